@@ -1,0 +1,36 @@
+"""Hand Arrow batches of a DataFrame to NumPy inside its tasks."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    """A float matrix of columns by rows, in which null is NaN."""
+    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64)
+
+
+def sum_over_batches(
+    df: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up a vector of ``size`` numbers that ``summarise`` computes from each batch's matrix.
+
+    Each task adds up its own batches and a shuffle adds up the tasks, so only one vector is
+    collected however many partitions there are.
+    """
+
+    def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size)
+        for batch in batches:
+            totals += summarise(as_matrix(batch.columns))
+        slots = np.flatnonzero(totals)
+        yield pa.record_batch({"slot": slots, "total": totals[slots]})
+
+    partials = df.mapInArrow(partition_totals, "slot long, total double")
+    table = partials.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
+    result = np.zeros(size)
+    result[table["slot"].to_numpy()] = table["total"].to_numpy()
+    return result
