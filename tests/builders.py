@@ -40,8 +40,9 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_NEWER_COLUMNS = ("congestion_surcharge", "airport_fee")
 _LEGACY_TRIPS = {
-    **{name: kind for name, kind in schemas.TRIPS.items() if name not in ("congestion_surcharge", "airport_fee")},
+    **{name: kind for name, kind in schemas.TRIPS.items() if name not in _NEWER_COLUMNS},
     **dict.fromkeys(schemas.TIME_COLUMNS, "string"),
     **dict.fromkeys(["vendorid", "passenger_count", "ratecodeid", "payment_type"], "int"),
 }
@@ -163,11 +164,12 @@ STUMPS = [
     ("is_airport_trip", 0.5, (0.0, 75), (8.0, 25)),
     ("ratecodeid", 1.5, (0.0, 75), (1.0, 25)),
 ]
+_EARLY_FLIGHT = ("pickup_hour", 6.0, (5.0, 1), (7.7, 4))
 DEEP_TREE = (
     "trip_distance",
     3.0,
     ("pickup_hour", 9.0, ("trip_distance", 1.0, (-3.1, 7), (-0.7, 20)), (0.3, 33)),
-    ("dolocationid", 20.0, (1.9, 11), ("is_airport_trip", 0.0, (2.3, 24), ("pickup_hour", 6.0, (5.0, 1), (7.7, 4)))),
+    ("dolocationid", 20.0, (1.9, 11), ("is_airport_trip", 0.0, (2.3, 24), _EARLY_FLIGHT)),
 )
 
 
@@ -234,19 +236,18 @@ def awkward_tables() -> dict[str, list[dict]]:
     # These bodies are broken on purpose.
     requests += [request(body) for body in (None, "", "[]", payload()[:-9], payload(dayofweek="1"))]
     log_tree = ("trip_distance", 2.5, (-0.4, 3), ("pickup_hour", 12.0, (0.5, 1), (0.7, 2)))
+    two_features = ["pickup_hour", "trip_distance"]
     models = model_tables(
         saved_model("dummy_mean", "baseline", [(0.0, 9)], "mean", base_score=14.0, hyperparams="{}"),
         saved_model("stumps.v2", "champion", [*STUMPS, DEEP_TREE]),
-        saved_model("plateau", "challenger", [*STUMPS, DEEP_TREE, *[(0.0, 1)] * 52, (-0.1, 1), (0.1, 1), (9.0, 1)]),
-        saved_model(
-            "log", "baseline", [log_tree], log_transform=True, base_score=2.5, features=["pickup_hour", "trip_distance"]
-        ),
+        saved_model("plateau", "challenger", [*STUMPS, DEEP_TREE, *[(0.0, 1)] * 52, (-0.1, 1)]),
+        saved_model("log", "baseline", [log_tree], log_transform=True, base_score=2.5, features=two_features),
     )
     return {
         "raw_trips": _awkward_records(draw),
         "legacy_trips": _awkward_legacy_records(),
         "zone_lookup": ZONES,
-        "holiday_calendar": [{"holiday_date": date(2023, 3, 12), "holiday_name": n} for n in ("A", "B", None)],
+        "holiday_calendar": [{"holiday_date": date(2023, 3, 12), "holiday_name": n} for n in ("A", None)],
         "trip_features": history,
         "live_trips": live + live[:30],
         "prediction_requests": requests + requests[-20:],
@@ -278,7 +279,8 @@ def _awkward_records(draw: random.Random) -> list[dict]:
     records += [raw_trip(datetime(2023, 1, 5), trip_distance=miles) for miles in (NAN, None)]
     strays = [None, datetime(2023, 1, 1), datetime(2023, 2, 1), datetime(2008, 12, 31)]
     records += [raw_trip(pickup, file_month="2023-01") for pickup in strays]
-    return [*records, raw_trip(tpep_dropoff_datetime=None), raw_trip(datetime(2023, 2, 28, 23, 59, 59, 999_999))]
+    last_instant = datetime(2023, 2, 28, 23, 59, 59, 999_999)
+    return [*records, raw_trip(tpep_dropoff_datetime=None), raw_trip(last_instant)]
 
 
 def _awkward_legacy_records() -> list[dict]:
@@ -296,10 +298,8 @@ def _awkward_legacy_records() -> list[dict]:
         "",
         None,
     ]
-    return [
-        raw_trip(file_month="2018-11", pickup_datetime=text, dropoff_datetime="2018-12-02 00:00:00", extra=NAN)
-        for text in times
-    ]
+    common = {"file_month": "2018-11", "dropoff_datetime": "2018-12-02 00:00:00", "extra": NAN}
+    return [raw_trip(pickup_datetime=text, **common) for text in times]
 
 
 def _awkward_reports(draw: random.Random, history: list[dict]) -> list[dict]:

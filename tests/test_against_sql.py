@@ -21,9 +21,7 @@ MODULES = (
     *(prepare_sql, audit_sql, profile_sql, train_sql, promote_sql),
     *(evaluate_sql, score_sql, explain_sql, monitor_sql, results_sql),
 )
-STATEMENTS = {
-    name: getattr(module, name.upper()) for module in MODULES for name in JOBS if hasattr(module, name.upper())
-}
+STATEMENTS = {name: sql for module in MODULES for name in JOBS if (sql := vars(module).get(name.upper()))}
 
 pytestmark = pytest.mark.filterwarnings("ignore:no zone lookup")
 

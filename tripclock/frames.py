@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 MAX_SMALL_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_AMPLE_PARTITIONS_PER_CORE = 8
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job cannot do without."""
@@ -56,6 +58,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFra
     return F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
 
 
+def spread(scanned: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Deal the rows of a filtered scan out over all cores before dear work is done on each.
+
+    A week of trips fills only a few of a table's partitions. A table with many partitions per
+    core keeps the cluster busy even so, and is left as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.rdd.getNumPartitions() >= _AMPLE_PARTITIONS_PER_CORE * cores:
+        return scanned
+    return scanned.repartition(cores, key)
+
+
 def attach_figures(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the figures of its group. Without keys they become literals."""
     if keys:

@@ -14,8 +14,8 @@ from tripclock.functions.numeric import feature_array
 from tripclock.models.trees import LEAF, Tree
 from tripclock.sources.folders import checkpoint
 
-_MIN_PARTITION_ROWS = 4_000
-_MAX_PARTITION_ROWS = 1_000_000
+_MIN_PARTITION_ROWS = 10_000
+_MAX_PARTITION_ROWS = 250_000
 
 # Labels are rounded to this many steps per unit. Their sums are then exact in any order, so equally
 # good splits stay tied and a rerun grows the same trees.
@@ -24,15 +24,16 @@ _LABEL_STEPS = 2**14
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
-def lay_out(rows: DataFrame, count: int) -> DataFrame:
+def lay_out(rows: DataFrame, count: int, concurrent_fits: int = 1) -> DataFrame:
     """Spread ``count`` training rows evenly, in an order set by ``trip_id``, and checkpoint them.
 
     MLlib samples rows by their position. A fixed layout makes a fit independent of the input's
-    files, and lets a lost executor's share be rebuilt exactly as it was.
+    files, and lets a lost executor's share be rebuilt exactly as it was. Every partition sends a
+    histogram per tree node, so there are no more of them than the fits' share of the cores needs.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(count / _MIN_PARTITION_ROWS))
-    partitions = max(worthwhile, math.ceil(count / _MAX_PARTITION_ROWS), 1)
+    worthwhile = min(cores // concurrent_fits, math.ceil(count / _MIN_PARTITION_ROWS))
+    partitions = max(worthwhile, math.ceil(count / _MAX_PARTITION_ROWS), 2)
     ordered = rows.repartition(partitions, "trip_id").sortWithinPartitions("trip_id")
     return checkpoint(ordered.drop("trip_id"))
 
@@ -50,7 +51,7 @@ def grow(
         array_to_vector(feature_array(features)).alias("features"),
         (F.rint(label * _LABEL_STEPS) / _LABEL_STEPS).alias("label"),
     )
-    return RandomForestRegressor(**params).fit(points)
+    return RandomForestRegressor(cacheNodeIds=True, **params).fit(points)
 
 
 def trees_of(forest: RandomForestRegressionModel) -> list[Tree]:

@@ -11,7 +11,7 @@ from tripclock.frames import require_columns
 from tripclock.functions.numeric import clip, log_target
 from tripclock.models.batches import as_matrix
 from tripclock.models.model import Model
-from tripclock.models.trees import Tree
+from tripclock.models.trees import Tree, sum_of_trees
 
 
 def require_features(trips: DataFrame, model: Model) -> None:
@@ -29,10 +29,7 @@ def tree_sum(trees: Sequence[Tree], features: Sequence[str]) -> Column:
     @F.arrow_udf("double")
     def walk_trees(*columns: pa.Array) -> pa.Array:
         matrix = as_matrix(columns)
-        total = np.zeros(matrix.shape[1])
-        for tree in trees:
-            total += tree.predict(matrix)
-        return pa.array(total, mask=np.isnan(matrix).any(axis=0))
+        return pa.array(sum_of_trees(trees, matrix), mask=np.isnan(matrix).any(axis=0))
 
     return walk_trees(*features)
 

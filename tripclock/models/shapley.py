@@ -7,22 +7,30 @@ A leaf's Shapley values therefore depend only on which of those few features a r
 They are tabulated once per leaf, and every row of a batch looks its own up.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripclock.models.batches import as_matrix
 from tripclock.models.model import Model
-from tripclock.models.trees import LEAF, Tree
+from tripclock.models.trees import LEAF, Tree, sum_of_trees
 
 _MAX_FEATURES = 16
+_EXPLANATION = "struct<attributions: array<double>, model_output: double>"
 
-# Gauss-Legendre points and weights on [0, 1], exact for the polynomials of that many features.
-_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(_MAX_FEATURES // 2)
-_POINTS, _WEIGHTS = (_POINTS[:, None, None] + 1) / 2, _WEIGHTS / 2
+# Tabulating the leaves costs the same for any number of rows, so Arrow batches are taken in groups.
+_BATCHES_AT_ONCE = 6
+
+# Gauss-Legendre points and weights on [0, 1]. Rule n // 2 is exact for a path of n features.
+_QUADRATURE = [
+    ((points[:, None, None] + 1) / 2, weights / 2)
+    for points, weights in map(np.polynomial.legendre.leggauss, range(1, _MAX_FEATURES // 2 + 2))
+]
 
 
 def base_value(model: Model) -> float:
@@ -30,26 +38,57 @@ def base_value(model: Model) -> float:
     return model.base_score + sum(tree.mean_value() for tree in model.trees)
 
 
-def attributions(model: Model) -> Column:
-    """Each row's Shapley values, in the order of the model's features and the unit of its output."""
-    if model.coefficients or len(model.features) > _MAX_FEATURES:
-        raise ValueError(f"attributions need a tree model with at most {_MAX_FEATURES} features")
-    trees = model.trees
+def explanations(models: Sequence[Model]) -> Column:
+    """A struct with a field ``m0``, ``m1``, ... per model, all from one trip through Python.
+
+    Each holds the row's ``attributions``, in the order of that model's features and the unit of its
+    output, and the ``model_output`` that they must add up to.
+    """
+    if any(model.coefficients or len(model.features) > _MAX_FEATURES for model in models):
+        raise ValueError(f"attributions need tree models with at most {_MAX_FEATURES} features")
+    fields = [f"m{position}" for position in range(len(models))]
+    inputs = dict.fromkeys(name for model in models for name in model.features)
+
+    @F.arrow_udf(", ".join(f"{name} {_EXPLANATION}" for name in fields))
+    def explain_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for group in itertools.batched(batches, _BATCHES_AT_ONCE):
+            rows = pa.concat_arrays(group)
+            yield pa.StructArray.from_arrays([_explain(model, rows) for model in models], fields)
+
+    return explain_batches(F.expr(f"struct({', '.join(inputs)})"))
 
-    @F.arrow_udf("array<double>")
-    def shapley_values(*columns: pa.Array) -> pa.Array:
-        matrix = as_matrix(columns)
-        values = np.zeros_like(matrix)
-        for tree in trees:
-            _add_tree(values, tree, matrix)
-        offsets = np.arange(0, values.size + 1, len(columns), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, values.ravel(order="F"))
 
-    return shapley_values(*model.features)
+def _explain(model: Model, rows: pa.StructArray) -> pa.StructArray:
+    matrix = as_matrix([rows.field(name) for name in model.features])
+    values = np.zeros_like(matrix)
+    for tree in model.trees:
+        _add_tree(values, tree, matrix)
+    offsets = np.arange(0, values.size + 1, len(matrix), dtype=np.int32)
+    attributions = pa.ListArray.from_arrays(offsets, values.ravel(order="F"))
+    output = model.base_score + sum_of_trees(model.trees, matrix)
+    return pa.StructArray.from_arrays([attributions, pa.array(output)], ["attributions", "model_output"])
 
 
 def _add_tree(values: np.ndarray, tree: Tree, matrix: np.ndarray) -> None:
+    """Rows that answer all of a tree's tests alike get the same values, so one stands for all."""
+    inner = tree.feature != LEAF
+    tests = sorted(set(zip(tree.feature[inner], tree.threshold[inner])))
+    kind = np.zeros(matrix.shape[1], dtype=np.intp)
+    for some_tests in itertools.batched(tests, 32):
+        answers = np.zeros(len(kind), dtype=np.uint32)
+        for feature, threshold in some_tests:
+            answers += answers + (matrix[feature] > threshold)
+        kind, _ = pd.factorize(kind << 32 | answers)
+    stand_ins = np.empty(kind.max(initial=-1) + 1, dtype=np.intp)
+    stand_ins[kind] = np.arange(len(kind))
+    by_kind = _tree_values(tree, matrix.take(stand_ins, axis=1))
+    for feature in np.unique(tree.feature[inner]):
+        values[feature] += by_kind[feature].take(kind)
+
+
+def _tree_values(tree: Tree, matrix: np.ndarray) -> np.ndarray:
     """Descend with each path's cover share per feature, and a bit per feature a row disagrees on."""
+    values = np.zeros_like(matrix)
     pending = [(0, {}, np.zeros(matrix.shape[1], dtype=np.uint16))]
     while pending:
         node, shares, disagrees = pending.pop()
@@ -66,6 +105,7 @@ def _add_tree(values: np.ndarray, tree: Tree, matrix: np.ndarray) -> None:
         for child, leaves_path in ((tree.left[node], goes_right), (tree.right[node], goes_right ^ bit)):
             share = shares[feature] * tree.cover[child] / tree.cover[node]
             pending.append((child, shares | {feature: share}, disagrees | leaves_path))
+    return values
 
 
 def _leaf_table(shares: Sequence[float]) -> np.ndarray:
@@ -74,8 +114,9 @@ def _leaf_table(shares: Sequence[float]) -> np.ndarray:
     By Owen's formula, a feature's value is its marginal effect integrated over the chance t that
     each other feature is in the set.
     """
+    points, weights = _QUADRATURE[len(shares) // 2]
     share = np.array(shares)[:, None]
     agrees = 1 - (np.arange(1 << len(shares)) >> np.arange(len(shares))[:, None] & 1)
-    factors = share + _POINTS * (agrees - share)
+    factors = share + points * (agrees - share)
     others = factors.prod(axis=1, keepdims=True) / factors
-    return (agrees - share) * np.einsum("t,tfp->fp", _WEIGHTS, others)
+    return (agrees - share) * np.einsum("t,tfp->fp", weights, others)

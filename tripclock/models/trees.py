@@ -1,6 +1,6 @@
-"""An ensemble of regression trees as flat arrays, the form in which it travels to tasks."""
+"""Regression trees as flat arrays, the form in which they travel to tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields, replace
 from typing import Self
 
@@ -75,3 +75,8 @@ class Tree:
 
 
 TREE_ARRAYS = tuple(field.name for field in fields(Tree))
+
+
+def sum_of_trees(trees: Iterable[Tree], columns: np.ndarray) -> np.ndarray:
+    """Each row's leaf values added up in tree order, so that equal rows get equal sums."""
+    return sum((tree.predict(columns) for tree in trees), start=np.zeros(columns.shape[1]))

@@ -43,18 +43,24 @@ def keep_passing(
     return trips.where(reduce(operator.and_, [rule(name, limits) for name in rules]))
 
 
-def with_duration(trips: DataFrame) -> DataFrame:
-    """Add ``trip_duration`` in seconds and ``trip_duration_min``, both signed and unrounded."""
+def with_duration(trips: DataFrame, filtered_on: bool = False) -> DataFrame:
+    """Add ``trip_duration`` in seconds and ``trip_duration_min``, both signed and unrounded.
+
+    Subtracting the times is the dearest part of cleaning, and the optimizer copies it into every
+    comparison of a later filter. With ``filtered_on`` it passes through a one-element generator,
+    which keeps it to once per row while filters on other columns still reach the scan.
+    """
     seconds = clock.duration_seconds(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    minutes = clock.duration_minutes(F.col("trip_duration"))
-    return trips.withColumn("trip_duration", seconds).withColumn(TARGET, minutes)
+    timed = trips.withColumn("trip_duration", F.explode(F.array(seconds)) if filtered_on else seconds)
+    return timed.withColumn(TARGET, clock.duration_minutes(F.col("trip_duration")))
 
 
 def clean_trips(
     trips: DataFrame, limits: CleaningLimits = CleaningLimits(), through: str = RULES[-1]
 ) -> DataFrame:
     """Add durations and apply the rules in order, up to and including ``through``."""
-    return keep_passing(with_duration(trips), RULES[: RULES.index(through) + 1], limits)
+    rules = RULES[: RULES.index(through) + 1]
+    return keep_passing(with_duration(trips, filtered_on="duration" in rules), rules, limits)
 
 
 def interim_trips(trips: DataFrame, limits: CleaningLimits = CleaningLimits()) -> DataFrame:
@@ -87,7 +93,7 @@ def rejected_trips(
         "first_rule": F.coalesce(*[F.when(fails, name) for name, fails in zip(rules, broken)]),
         "rules_broken": reduce(operator.add, [fails.cast("int") for fails in broken]),
     }
-    return with_duration(trips).withColumns(verdicts).where("first_rule IS NOT NULL")
+    return with_duration(trips, filtered_on=True).withColumns(verdicts).where("first_rule IS NOT NULL")
 
 
 def with_quality_segment(trips: DataFrame) -> DataFrame:

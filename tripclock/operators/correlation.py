@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripclock.frames import local_frame
 
 
 def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -13,47 +16,19 @@ def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
 def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``row_name``, ``column_name``, ``pair_count`` and ``pearson_r`` for each pair, in one scan.
 
-    Rows are summed per pattern of missing columns, so that a column's moments are computed once
-    for all its pairs. The result is null for a constant column, on which ``corr`` would fail.
+    Each task reduces its rows to one set of moments per pair of columns. The result is null for a
+    constant column, on which Spark's ``corr`` would fail.
     """
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    pattern = " + ".join(f"IF({name} IS NULL, {1 << i}L, 0L)" for i, name in enumerate(columns))
-    numbers = df.selectExpr(*[f"double({c}) AS {c}" for c in columns], f"{pattern} AS pattern")
-    moments = [
-        f"sum({c}) AS sum_{c}, sum({c} * {c}) AS squares_{c}, min({c}) AS min_{c}, max({c}) AS max_{c}"
-        for c in columns
-    ]
-    products = [f"sum({x} * {y}) AS products_{i}" for i, (x, y) in enumerate(pairs)]
-    cells = [
-        f"'{x}', '{y}', products_{i}, sum_{x}, squares_{x}, min_{x}, max_{x},"
-        f" sum_{y}, squares_{y}, min_{y}, max_{y}"
-        for i, (x, y) in enumerate(pairs)
-    ]
-    return df.sparkSession.sql(
-        f"""
-        WITH patterns AS (
-            SELECT count(*) AS n, {", ".join(moments + products)}
-            FROM (SELECT * FROM {{numbers}} UNION ALL SELECT {"NULL, " * len(columns)} -1)
-            GROUP BY pattern
-        ), cells AS (
-            SELECT n, stack({len(pairs)}, {", ".join(cells)})
-                AS (row_name, column_name, xy, x, xx, min_x, max_x, y, yy, min_y, max_y)
-            FROM patterns
-        ), pooled AS (
-            SELECT row_name, column_name,
-                {", ".join(f"sum({m}) FILTER (WHERE xy IS NOT NULL) AS {m}" for m in _SUMS)},
-                min(min_x) FILTER (WHERE xy IS NOT NULL) < max(max_x) FILTER (WHERE xy IS NOT NULL)
-                AND min(min_y) FILTER (WHERE xy IS NOT NULL) < max(max_y) FILTER (WHERE xy IS NOT NULL)
-                AS both_vary
-            FROM cells GROUP BY ALL
-        )
-        SELECT row_name, column_name, coalesce(n, 0) AS pair_count,
-            IF(both_vary, try_divide(xy - x * y / n, sqrt((xx - x * x / n) * (yy - y * y / n))), NULL)
-            AS pearson_r
-        FROM pooled
-        """,
-        numbers=numbers,
+    cells = ", ".join(f"{number}, double({x}), double({y})" for number, (x, y) in enumerate(pairs))
+    values = df.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair_no, x, y)").where("x + y IS NOT NULL")
+    pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
+    moments = values.groupBy("pair_no").agg(
+        F.expr("count(*) AS pair_count"),
+        F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS pearson_r"),
     )
-
-
-_SUMS = ("n", "xy", "x", "xx", "y", "yy")
+    names = local_frame(
+        df.sparkSession,
+        [(number, *pair) for number, pair in enumerate(pairs)],
+        "pair_no int, row_name string, column_name string",
+    )
+    return names.join(moments, "pair_no", "left").fillna(0, "pair_count").drop("pair_no")

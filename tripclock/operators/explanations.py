@@ -13,8 +13,8 @@ from tripclock.functions.labels import (
     decode_labels,
 )
 from tripclock.models.model import Model
-from tripclock.models.scoring import model_output, output_to_minutes, require_features
-from tripclock.models.shapley import attributions, base_value
+from tripclock.models.scoring import output_to_minutes, require_features
+from tripclock.models.shapley import base_value, explanations
 from tripclock.operators.quantiles import describe
 from tripclock.operators.ranking import earliest_trips, rank_by
 from tripclock.settings import TARGET
@@ -36,20 +36,11 @@ MAX_GAP = 1e-6
 _GAP = "abs(model_output - aggregate(attributions, base_value, (total, x) -> total + x))"
 
 
-def spread(trips: DataFrame) -> DataFrame:
-    """Deal scanned rows out evenly over all cores.
-
-    One week of trips sits in few of a table's files, and explaining a row costs far more than
-    moving it.
-    """
-    cores = trips.sparkSession.sparkContext.defaultParallelism
-    return trips.repartition(max(cores, trips.rdd.getNumPartitions()), "trip_id")
-
-
 def explain(trips: DataFrame, model: Model) -> DataFrame:
     """Add ``base_value``, ``attributions`` in the model's feature order, and ``model_output``."""
     require_features(trips, model)
-    return trips.withColumns(_explanation(model))
+    explained = trips.withColumns({"base_value": F.lit(base_value(model)), "by_model": explanations([model])})
+    return explained.selectExpr(*trips.columns, "base_value", "by_model.m0.*")
 
 
 def by_feature(explained: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
@@ -73,13 +64,15 @@ def additivity(trips: DataFrame, models: Sequence[Model]) -> DataFrame:
         F.struct(
             F.lit(model.name).alias("model_name"),
             F.lit("log_minutes" if model.log_transform else "minutes").alias("output_unit"),
-            *[column.alias(name) for name, column in _explanation(model).items()],
+            F.lit(base_value(model)).alias("base_value"),
+            F.col(f"by_model.m{position}.*"),
         )
-        for model in models
+        for position, model in enumerate(models)
     ]
     total_abs = "aggregate(attributions, 0D, (total, x) -> total + abs(x))"
     return (
-        trips.select(F.inline(F.array(*per_model)))
+        trips.select(explanations(models).alias("by_model"))
+        .select(F.inline(F.array(*per_model)))
         .groupBy("model_name", "output_unit")
         .agg(
             F.expr("count(*) AS trips"),
@@ -222,13 +215,5 @@ def waterfall(explained: DataFrame, model: Model, key: str) -> DataFrame:
     )
 
 
-def _explanation(model: Model) -> dict[str, Column]:
-    return {
-        "base_value": F.lit(base_value(model)),
-        "attributions": attributions(model),
-        "model_output": model_output(model),
-    }
-
-
 def _mean_attribution(model: Model, feature: str) -> Column:
     return F.avg(F.col("attributions")[model.features.index(feature)]).alias("mean_attribution")

@@ -1,15 +1,20 @@
 """Running totals over groups of any size.
 
-A plain window sorts a whole group in one task. Here a group is cut into ordered buckets. Each
-bucket is scanned on its own, and only one summary row per bucket is carried across them.
+A plain window sorts a whole group in one task, so it is used only after a check that every group is
+small. Otherwise groups are cut into ordered buckets. Each bucket is scanned on its own, and only one
+summary row per bucket is carried across them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BUCKETS_PER_E_FOLD = 256
+from tripclock.sources.folders import checkpoint
+
+MAX_WINDOW_ROWS = 250_000
+
+_BUCKETS_PER_E_FOLD = 1024
 
 
 def running_totals(
@@ -20,35 +25,49 @@ def running_totals(
     maxima: Sequence[str] = (),
     bucket_width: float | None = None,
 ) -> DataFrame:
-    """Accumulate columns along ``position`` within each group of ``keys``.
+    """Accumulate columns along ``position`` within each group of ``keys``, evaluating ``df`` once.
 
     Each column in ``sums`` or ``maxima`` gains ``<name>_through``, its sum or maximum over the
     group's rows at or before this position, and ``<name>_total``, the same over the whole group.
     Buckets widen with the position's magnitude, unless a fixed ``bucket_width`` is given.
     """
     functions = dict.fromkeys(sums, "sum") | dict.fromkeys(maxima, "max")
+    rows = checkpoint(df)
+    if rows.groupBy(*keys).count().where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
+        return rows.selectExpr(
+            "*",
+            *_over(functions, keys, f"ORDER BY {position}", "through"),
+            *_over(functions, keys, "", "total"),
+        )
+    return _bucket_by_bucket(rows, keys, position, functions, _bucket(F.col(position), bucket_width))
+
+
+def _bucket_by_bucket(
+    rows: DataFrame, keys: Sequence[str], position: str, functions: Mapping[str, str], bucket: Column
+) -> DataFrame:
     # Structs compare equal on null fields, so a null key is a group like any other.
-    cell = F.struct(*keys, _bucket(F.col(position), bucket_width).alias("bucket"))
-    cells = df.withColumn("cell", cell)
-
-    group = Window.partitionBy(*[f"cell.{key}" for key in keys]).orderBy("cell.bucket")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inside = Window.partitionBy("cell").orderBy(position)
-
-    per_bucket, carried, through = [], [], {}
-    for name, function in functions.items():
-        aggregate, before = F.expr(f"{function}({name})"), F.col(f"{name}_before")
-        per_bucket.append(aggregate.alias(name))
-        carried.append(aggregate.over(earlier).alias(f"{name}_before"))
-        carried.append(aggregate.over(whole).alias(f"{name}_total"))
-        local = aggregate.over(inside)
-        combined = local + F.zeroifnull(before) if function == "sum" else F.greatest(local, before)
-        through[f"{name}_through"] = combined
-
-    summaries = cells.groupBy("cell").agg(*per_bucket).select("cell", *carried)
-    helpers = ["cell", *[f"{name}_before" for name in functions]]
-    return cells.join(summaries, "cell").withColumns(through).drop(*helpers)
+    cells = rows.withColumn("cell", F.struct(*keys, bucket.alias("bucket")))
+    per_bucket = cells.groupBy("cell").agg(*[F.expr(f"{f}({n}) AS {n}") for n, f in functions.items()])
+    group = [f"cell.{key}" for key in keys]
+    earlier = "ORDER BY cell.bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = per_bucket.selectExpr(
+        "cell", *_over(functions, group, earlier, "before"), *_over(functions, group, "", "total")
+    )
+    combine = {"sum": "{0}_inside + zeroifnull({0}_before)", "max": "greatest({0}_inside, {0}_before)"}
+    return (
+        cells.selectExpr("*", *_over(functions, ["cell"], f"ORDER BY {position}", "inside"))
+        .join(carried, "cell")
+        .selectExpr(
+            *rows.columns,
+            *[f"{combine[f].format(name)} AS {name}_through" for name, f in functions.items()],
+            *[f"{name}_total" for name in functions],
+        )
+    )
+
+
+def _over(functions: Mapping[str, str], keys: Sequence[str], frame: str, suffix: str) -> list[str]:
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return [f"{f}({name}) OVER ({partition} {frame}) AS {name}_{suffix}" for name, f in functions.items()]
 
 
 def _bucket(position: Column, width: float | None) -> Column:

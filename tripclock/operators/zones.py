@@ -30,7 +30,7 @@ def enrich_zones(
     lookup = broadcast_if_small(lookup)
     for side in SIDES:
         end = lookup.toDF(f"{side}locationid", *[f"{side}_{name}" for name in lookup.columns[1:]])
-        trips = trips.join(end, f"{side}locationid", "left")
+        trips = trips.drop(*end.columns[1:]).join(end, f"{side}locationid", "left")
     from_airport, to_airport = (F.col(f"{s}_service_zone").isin(*airport_zones) for s in SIDES)
     return trips.withColumn("is_airport_trip", F.when(from_airport | to_airport, 1).otherwise(0))
 

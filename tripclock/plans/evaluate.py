@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.frames import local_frame
+from tripclock.frames import local_frame, spread
 from tripclock.functions.numeric import log_target
 from tripclock.models import store
 from tripclock.models.model import Model
@@ -24,13 +24,13 @@ from tripclock.training.selection import RELOAD_TOLERANCE
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all saved models on the val and test weeks, and mark the best on val."""
     held_out, models = read_split(spark, data_dir).held_out, store.read_saved_models(spark, data_dir)
-    return evaluation.leaderboard(evaluation.split_metrics(held_out, models))
+    return evaluation.leaderboard(evaluation.split_metrics(spread(held_out), models))
 
 
 def error_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the hours of the day in which the champion errs most or is biased."""
     champion = store.current_champion(spark, data_dir, out_dir)
-    scored = evaluation.with_residuals(read_split(spark, data_dir).test, champion)
+    scored = evaluation.with_residuals(spread(read_split(spark, data_dir).test), champion)
     return evaluation.error_by(scored, "pickup_hour")
 
 
@@ -39,7 +39,7 @@ def residual_histogram(
 ) -> DataFrame:
     """Compute the distribution of the champion's errors on the test week."""
     champion = store.current_champion(spark, data_dir, out_dir)
-    scored = evaluation.with_residuals(read_split(spark, data_dir).test, champion)
+    scored = evaluation.with_residuals(spread(read_split(spark, data_dir).test), champion)
     return histogram(checkpoint(scored.select("residual_min")), [], "residual_min", bins)
 
 
@@ -54,7 +54,7 @@ def predicted_actual_sample(
 
 def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
     """Trace each saved boosted model's val error round by round, up to where it should have stopped."""
-    val = read_split(spark, data_dir).val
+    val = spread(read_split(spark, data_dir).val)
 
     def trace(model: Model) -> list[tuple]:
         label = log_target(F.col(TARGET)) if model.log_transform else F.col(TARGET)
@@ -70,7 +70,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = PAT
 def record_run_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure each saved model and append it to the run table once, the challenger last."""
     out_dir = output_dir(spark, out_dir)
-    held_out = read_split(spark, data_dir).held_out
+    held_out = spread(read_split(spark, data_dir).held_out)
     models = evaluation.measure(held_out, store.read_saved_models(spark, data_dir))
     for is_challenger in (False, True):
         group = [model for model in models if (model.standing == store.CHALLENGER) == is_challenger]
@@ -107,7 +107,7 @@ def model_reload_check(spark: SparkSession, data_dir: str, out_dir: str | None =
     ]
     first = earliest_trips(test, 1).select("trip_id").first()
     is_first = F.col("trip_id") == (first.trip_id if first else None)
-    scored = test.select("trip_id", TARGET, is_first.alias("is_first"), F.inline(F.array(*copies)))
+    scored = spread(test).select("trip_id", TARGET, is_first.alias("is_first"), F.inline(F.array(*copies)))
     return scored.groupBy("model_name", "feature_count", "log_transform").agg(
         F.expr("count(*) AS trips"),
         F.expr("avg(after) AS mean_predicted_min"),

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripclock.frames import spread
 from tripclock.models.model import Model
 from tripclock.models.scoring import predicted_minutes
 from tripclock.models.store import current_champion, read_saved_models
@@ -47,7 +48,7 @@ def trip_attributions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def attribution_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for every saved model and test trip that the attributions add up to the output."""
-    test = explanations.spread(read_split(spark, data_dir).test)
+    test = spread(read_split(spark, data_dir).test)
     return explanations.additivity(test, read_saved_models(spark, data_dir))
 
 
@@ -94,12 +95,12 @@ def attribution_by_airport(spark: SparkSession, data_dir: str, out_dir: str | No
 def exemplar_waterfalls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trace the predictions of a short city trip and a long airport trip, feature by feature."""
     champion = current_champion(spark, data_dir, out_dir)
-    scored = read_split(spark, data_dir).test.withColumn("predicted_min", predicted_minutes(champion))
-    explained = explanations.explain(explanations.pick_exemplars(scored), champion)
-    return explanations.waterfall(explained, champion, "exemplar")
+    test = spread(read_split(spark, data_dir).test)
+    exemplars = explanations.pick_exemplars(test.withColumn("predicted_min", predicted_minutes(champion)))
+    return explanations.waterfall(explanations.explain(exemplars, champion), champion, "exemplar")
 
 
 def _explain_test_week(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, Model]:
-    test = explanations.spread(read_split(spark, data_dir).test)
+    test = spread(read_split(spark, data_dir).test)
     champion = current_champion(spark, data_dir, out_dir)
     return explanations.explain(test, champion), champion

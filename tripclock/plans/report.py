@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from tripclock.operators import profiles, quality
 from tripclock.operators.cleaning import clean_trips
 from tripclock.operators.zones import enrich_zones, unmatched_zones
-from tripclock.settings import CleaningLimits
+from tripclock.settings import TARGET, CleaningLimits
 from tripclock.sources.folders import join_path, output_dir
-from tripclock.sources.reports import write_reports
+from tripclock.sources.reports import write_reports, write_table
 from tripclock.sources.tables import read_trips, read_zones
 
+_PROFILED_COLUMNS = (
+    *("trip_id", "pickup_datetime", "trip_duration", TARGET, "trip_distance", "fare_amount"),
+    *("vendorid", "passenger_count", "ratecodeid", "store_and_fwd_flag", "payment_type", "is_airport_trip"),
+    *("pulocationid", "pu_borough", "pu_zone_listed", "dolocationid", "do_borough", "do_zone_listed"),
+)
+
 
 def trip_profile_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: CleaningLimits = CleaningLimits()
@@ -20,14 +26,16 @@ def trip_profile_report(
     """Write all audits and profiles to ``profile/<section>/<report>`` and return their index.
 
     The index has each report's ``section``, ``report_name``, ``row_count`` and ``column_names``.
-    Reports scan the source side by side, each reading only its own few columns.
+    Most reports describe the clean trips, so those are cleaned and joined to their zones once, and
+    kept in ``profile/clean_trips``. The reports then run side by side, each on its own few columns.
     """
+    folder = join_path(output_dir(spark, out_dir), "profile")
     trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
-    in_month, interim, counted, clean = (
-        clean_trips(trips, limits, through)
-        for through in ("month", "negative_duration", "null_block", "passengers")
+    in_month, interim, counted = (
+        clean_trips(trips, limits, through) for through in ("month", "negative_duration", "null_block")
     )
-    enriched = enrich_zones(clean, zones)
+    enriched = enrich_zones(clean_trips(trips, limits), zones)
+    clean = write_table(enriched.selectExpr(*_PROFILED_COLUMNS), join_path(folder, "clean_trips"))
     reports = {
         "audits/out_of_month": partial(quality.out_of_month_audit, trips, limits),
         "audits/shortest_trips": partial(quality.shortest_trips, in_month),
@@ -35,26 +43,26 @@ def trip_profile_report(
         "audits/missing_block": partial(quality.null_block_profile, interim),
         "audits/duplicates": partial(quality.duplicate_counts, counted),
         "audits/suspicious_values": partial(quality.threshold_counts, trips, limits),
-        "audits/unmatched_zones": partial(unmatched_zones, enriched),
+        "audits/unmatched_zones": partial(unmatched_zones, clean),
         "audits/cleaning_funnel": partial(quality.cleaning_funnel, trips, zones, limits),
         "distributions/percentiles": partial(profiles.measure_percentiles, trips, limits),
         "distributions/duration_ranges": partial(profiles.duration_ranges, trips, limits),
         "distributions/histograms": partial(profiles.measure_histograms, trips, limits),
-        "distributions/segment_histograms": partial(profiles.segment_histograms, enriched),
-        "distributions/box_plots": partial(profiles.duration_box_stats, enriched),
+        "distributions/segment_histograms": partial(profiles.segment_histograms, clean),
+        "distributions/box_plots": partial(profiles.duration_box_stats, clean),
         "distributions/scatter_samples": partial(profiles.scatter_samples, clean),
         "codes/frequencies": partial(profiles.code_frequencies, trips, zones, limits),
         "codes/rate_types": partial(profiles.rate_code_stats, clean),
-        "codes/duration_by_flag": partial(profiles.duration_by_flag, enriched),
+        "codes/duration_by_flag": partial(profiles.duration_by_flag, clean),
         "codes/duration_by_group": partial(profiles.duration_by_group, clean),
         "time/pickup_times": partial(profiles.pickup_time_summary, in_month),
         "time/volume": partial(profiles.volume_by_time, clean),
         "time/hour_weekday_medians": partial(profiles.hour_weekday_medians, clean),
-        "places/boroughs": partial(profiles.pickup_borough_stats, enriched),
-        "places/airport_hours": partial(profiles.airport_hourly_medians, enriched),
+        "places/boroughs": partial(profiles.pickup_borough_stats, clean),
+        "places/airport_hours": partial(profiles.airport_hourly_medians, clean),
         "correlations/matrix": partial(profiles.correlation_matrix, clean, zones),
     }
-    stored = write_reports(spark, join_path(output_dir(spark, out_dir), "profile"), reports)
+    stored = write_reports(spark, folder, reports)
     return reduce(DataFrame.union, [_index_entry(name, report) for name, report in stored.items()])
 
 

@@ -1,7 +1,8 @@
 """Start a Spark session, and run independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +25,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_conf(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those SQL settings that the session has not set itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def map_concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T], workers: int = 4
 ) -> list[R]:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripclock.session import default_conf
 from tripclock.sources.folders import exists, join_path, list_names
 from tripclock.sources.monthly_files import require_months
 from tripclock.sources.schemas import Schema, ddl, read_declared
@@ -18,10 +19,12 @@ _MONTH_FOLDER = "file_month="
 def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
     """Write the partitions that ``df`` has rows for, and leave all others alone.
 
-    Rows are not shuffled by partition first: that would send a whole month through one task.
+    Rows are not shuffled by partition first, which would send a whole month through one task.
+    Nor are they sorted: a task meets few partitions and can keep a file open for each.
     """
-    writer = df.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(columns))
+    with default_conf(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+        writer = df.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 
 
 def replace_partitions(df: DataFrame, path: str, scope: Mapping[str, Sequence[str]]) -> int:

@@ -1,17 +1,19 @@
 """What all streams share: reading a feed, dropping redeliveries, and writing each batch once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripclock.session import default_conf
 from tripclock.sources import schemas
 from tripclock.sources.folders import exists, is_file, join_path
 from tripclock.sources.stages import overwrite_partitions
 from tripclock.sources.tables import table_path
 
+type BatchHandler = Callable[[DataFrame, int], None]
+
 # The ids seen so far outgrow any heap, so they are kept on disk unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,13 +28,15 @@ class StreamSettings:
     """How a stream runs.
 
     Attributes:
-        files_per_batch: the most files that one micro-batch takes from a feed.
+        bytes_per_batch: a backlog is worked off in micro-batches of about this size per feed.
+        files_per_batch: bounds a micro-batch by its number of files instead.
         trigger_every: an interval such as '1 minute' keeps the stream running. Without one it
             takes in what has landed and returns.
         max_lateness: an interval such as '14 days' bounds the state, at the price of dropping
             rows that arrive later than that. Without one, every row counts and ids are kept.
     """
 
+    bytes_per_batch: int = 64 * 2**30
     files_per_batch: int | None = None
     trigger_every: str | None = None
     max_lateness: str | None = None
@@ -49,10 +53,17 @@ def read_feed(
     reader = spark.readStream.schema(schemas.ddl(schema))
     if settings.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", settings.bytes_per_batch)
     # By default a file is skipped if its timestamp is a week older than the newest one's.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def read_request_feed(spark: SparkSession, data_dir: str, settings: StreamSettings) -> DataFrame:
+    """The prediction requests as a stream."""
+    return read_feed(spark, data_dir, "prediction_requests", schemas.PREDICTION_REQUESTS, settings)
+
+
 def read_report_feed(spark: SparkSession, data_dir: str, settings: StreamSettings) -> DataFrame:
     """The finished trips as a stream, with NaN turned into null."""
     feed = read_feed(spark, data_dir, "live_trips", schemas.LIVE_TRIPS, settings)
@@ -70,29 +81,31 @@ def drop_redeliveries(
     return marked.dropDuplicatesWithinWatermark(keys).drop("event_time")
 
 
-def run_stream(
-    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], folder: str, settings: StreamSettings
-) -> None:
-    """Hand each micro-batch, evaluated once, to ``handle_batch``; progress is kept in ``folder``.
-
-    After a stop the unfinished batch comes again with the same id and rows, so the handler must be
-    safe to repeat. :func:`write_batch` is.
-    """
+def cached(handle_batch: BatchHandler) -> BatchHandler:
+    """Evaluate each batch once and whole before the handler sees it, as a stateful stream requires."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         try:
-            # Reading every row first also makes every partition commit its state.
             if batch.persist().count():
                 handle_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(handle_cached)
+    return handle_cached
+
+
+def run_stream(stream: DataFrame, handle_batch: BatchHandler, folder: str, settings: StreamSettings) -> None:
+    """Hand each micro-batch to ``handle_batch``; progress is kept in ``folder``.
+
+    After a stop the unfinished batch comes again with the same id and rows, so the handler must be
+    safe to repeat. :func:`write_batch` is.
+    """
+    writer = stream.writeStream.foreachBatch(handle_batch)
     if settings.trigger_every:
         writer = writer.trigger(processingTime=settings.trigger_every)
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
+    with default_conf(stream.sparkSession, _STATE_DEFAULTS):
         query = writer.start(checkpointLocation=join_path(folder, "progress"))
     query.awaitTermination()
 
@@ -105,16 +118,3 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -
 def read_output(spark: SparkSession, schema: schemas.Schema, path: str) -> DataFrame:
     """A stream's output table, which is empty until the first batch has been written."""
     return schemas.read_declared(spark, schema, *([path] if exists(spark, path) else []))
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are changed only that long."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -5,6 +5,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from tripclock.frames import spread
 from tripclock.models.boosting import BoostSettings
 from tripclock.models.forest import ForestSettings
 from tripclock.models.model import Model
@@ -51,7 +52,7 @@ def search_models(
 
     spark = split.trips.sparkSession
     fitted = map_concurrently(spark, run, range(len(trials)), settings.parallel_trials)
-    measured = measure(split.val, [model for model in fitted if model])
+    measured = measure(spread(split.val), [model for model in fitted if model])
     return sorted(measured, key=lambda model: model.val_metrics.mae)
 
 

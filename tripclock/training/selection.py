@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tripclock.frames import spread
 from tripclock.models.boosting import COMPACT, LOG_TARGET, BoostSettings, fit_boosted
 from tripclock.models.forest import ForestSettings, fit_forest
 from tripclock.models.linear import fit_linear, fit_mean
@@ -66,7 +67,7 @@ def record_runs(
     ``tables`` holds, by model name, the lookup tables to save with a model.
     """
     spark = split.trips.sparkSession
-    measured = measure(split.held_out, [with_provenance(m, split, boroughs) for m in models])
+    measured = measure(spread(split.held_out), [with_provenance(m, split, boroughs) for m in models])
 
     def save(model: Model) -> str:
         return model_shelf(spark, out_dir, model.name).publish(model, (tables or {}).get(model.name))
