@@ -20,7 +20,7 @@ from tests.builders import (
     saved_model,
     traffic,
 )
-from tests.comparing import by_key, rows_of
+from tests.comparing import by_key, duckdb_rows, rows_of
 from tripclock.frames import MissingColumnsError
 from tripclock.models import store
 from tripclock.models.boosting import BoostSettings
@@ -31,6 +31,7 @@ from tripclock.operators.splitting import EmptySplitError
 from tripclock.operators.target_encoding import encode_zones
 from tripclock.plans import end_to_end, evaluate, monitor, prepare, promote, score, train
 from tripclock.plans.inputs import read_split
+from tripclock.plans.promote_sql import RETRAINING_SPLIT
 from tripclock.settings import TARGET, CleaningLimits
 from tripclock.training.search import SearchSettings, draw_trials
 from tripclock.training.selection import Lineup
@@ -243,7 +244,7 @@ def test_end_to_end_run_resumes_and_redoes_only_what_changed(spark, tables, out_
         return [len(list(stage.glob("v*"))) for stage in stages]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(prepare, "publish_text", lambda *_: 1 / 0)
+        patch.setattr(prepare, "Versions", lambda *_: 1 / 0)
         run()
     counts = run()
     assert [counts[name] for name in ("raw", "interim", "processed")] == [302, 301, 300]
@@ -272,8 +273,9 @@ def test_slower_traffic_leads_to_a_new_champion(spark, tables, out_dir):
     live = traffic(900, AUGUST, pace=5.0, first_id=2 * 10**6)
     data = tables(trip_features=TRIPS, live_trips=[*live, live[0], TRIPS[0]], **model_tables())
     result = promote.retrain_on_drift(spark, data, out_dir, settings=BOOST).first()
-    train_end = max(trip["pickup_datetime"] for trip in live) - timedelta(days=14)
-    assert result.train_trips == sum(trip["pickup_datetime"] <= train_end for trip in TRIPS + live)
+    (expected,) = duckdb_rows(RETRAINING_SPLIT, data)
+    assert result.new_mae <= 0.65 * expected.pop("train_mean_mae")
+    assert {name: result[name] for name in expected} == pytest.approx(expected, rel=1e-9)
     assert result.triggered and result.promoted and result.new_mae < result.champion_mae
     assert store.current_champion(spark, data, out_dir).val_metrics.mae == result.new_mae
     assert read_runs(spark, out_dir).first().val_mae == result.new_mae

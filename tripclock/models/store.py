@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripclock.frames import collect_small
 from tripclock.models.model import Metrics, Model
 from tripclock.models.trees import LEAF, MAX_NODES, TREE_ARRAYS, Tree
-from tripclock.sources.folders import Versions, exists, join_path, publish_text
+from tripclock.sources.folders import Versions, exists, join_path
 from tripclock.sources.schemas import ddl, read_declared
 from tripclock.sources.tables import table_path
 
@@ -73,7 +73,7 @@ class ModelShelf:
             self._spark.createDataFrame(table, ddl(_TREES)).write.parquet(join_path(folder, "trees"))
         for name, rows in (tables or {}).items():
             rows.write.parquet(join_path(folder, name))
-        publish_text(self._spark, join_path(folder, _METADATA_FILE), metadata_json(model))
+        self._versions.finish(folder, metadata_json(model))
         return folder
 
     def latest_folder(self) -> str | None:

@@ -13,9 +13,14 @@ def rank_by(*order: Column | str, within: Sequence[str] = ()) -> Column:
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order))
 
 
+def top_rows(trips: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The first trips in the given order, without sorting the rest; the lower id wins a tie."""
+    return trips.orderBy(*order, "trip_id").limit(count)
+
+
 def earliest_trips(trips: DataFrame, count: int) -> DataFrame:
-    """The first trips by pickup time; the lower ``trip_id`` wins a tie."""
-    return trips.orderBy("pickup_datetime", "trip_id").limit(count)
+    """The first trips by pickup time."""
+    return top_rows(trips, count, "pickup_datetime")
 
 
 def smallest_row(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -41,6 +41,18 @@ def pickup_boroughs(trips: DataFrame, zones: DataFrame) -> list[str]:
     return distinct_values(used.join(zones, "locationid"), "borough")
 
 
+def borough_usage(enriched: DataFrame) -> DataFrame:
+    """Each borough's ``borough_id``, ``pickups`` and ``dropoffs``; without pickups it has no id."""
+    routes = enriched.groupBy("pu_borough", "do_borough").count()
+    ends = routes.unpivot("count", None, "side", "borough").where("borough IS NOT NULL")
+    usage = ends.groupBy("borough").agg(
+        F.expr("sum(IF(side = 'pu_borough', count, 0)) AS pickups"),
+        F.expr("sum(IF(side = 'do_borough', count, 0)) AS dropoffs"),
+    )
+    number = "IF(pickups > 0, int(count_if(pickups > 0) OVER (ORDER BY borough)) - 1, NULL) AS borough_id"
+    return usage.selectExpr("borough", number, "pickups", "dropoffs")
+
+
 def unmatched_zones(enriched: DataFrame) -> DataFrame:
     """Per side, count trips without a borough, telling unknown ids from gaps in the lookup."""
     per_side = [

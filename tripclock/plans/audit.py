@@ -63,6 +63,13 @@ def unmatched_zones(
     return zones.unmatched_zones(read_enriched(spark, data_dir, limits))
 
 
+def borough_numbering(
+    spark: SparkSession, data_dir: str, limits: CleaningLimits = CleaningLimits()
+) -> DataFrame:
+    """Show the id that each borough gets, and the trips lost by one that is only a destination."""
+    return zones.borough_usage(read_enriched(spark, data_dir, limits))
+
+
 def shortest_trip_per_month(
     spark: SparkSession, data_dir: str, limits: CleaningLimits = CleaningLimits()
 ) -> DataFrame:

@@ -74,6 +74,12 @@ _UNMATCHED_SIDES = " UNION ALL ".join(
 
 UNMATCHED_ZONES = f"WITH {TRIPS}, {ZONES} {_UNMATCHED_SIDES}"
 
+BOROUGH_NUMBERING = f"""WITH {ENRICHED}
+SELECT name AS borough, id AS borough_id, coalesce(pickups, 0) AS pickups, coalesce(dropoffs, 0) AS dropoffs
+FROM (SELECT pu_borough AS name, count(*) AS pickups FROM enriched GROUP BY ALL)
+FULL JOIN (SELECT do_borough AS name, count(*) AS dropoffs FROM enriched GROUP BY ALL) USING (name)
+LEFT JOIN numbering USING (name) WHERE name IS NOT NULL"""
+
 SHORTEST_TRIP_PER_MONTH = f"""WITH {TRIPS}
 SELECT file_month, trip_id, {RECORD_COLUMNS}, trip_duration FROM in_month WHERE trip_duration IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY file_month ORDER BY trip_duration, trip_id) = 1"""

@@ -12,7 +12,7 @@ from tripclock.models.scoring import predicted_minutes
 from tripclock.models.stopping import PATIENCE, find_stop, loss_curve
 from tripclock.operators import evaluation
 from tripclock.operators.histograms import histogram
-from tripclock.operators.ranking import earliest_trips
+from tripclock.operators.ranking import earliest_trips, top_rows
 from tripclock.operators.sampling import sample_exactly
 from tripclock.plans.inputs import read_split
 from tripclock.session import map_concurrently
@@ -34,6 +34,26 @@ def error_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return evaluation.error_by(scored, "pickup_hour")
 
 
+def error_by_segment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the rates, boroughs, weekdays and distances on which the champion errs or is biased."""
+    champion = store.current_champion(spark, data_dir, out_dir)
+    scored = evaluation.with_residuals(spread(read_split(spark, data_dir).test), champion)
+    segments = ["ratecodeid", "pu_borough_id", "is_airport_trip", "dayofweek"]
+    codes = scored.select("residual_min", *segments, F.floor("trip_distance").alias("whole_miles"))
+    keys = ["column_name", "code_value"]
+    return evaluation.error_by(codes.unpivot("residual_min", None, *keys), *keys)
+
+
+def largest_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 20
+) -> DataFrame:
+    """List the test trips that the champion misses by most, which often reveal bad labels."""
+    champion = store.current_champion(spark, data_dir, out_dir)
+    scored = evaluation.with_residuals(spread(read_split(spark, data_dir).test), champion)
+    shown = ["trip_id", "pickup_datetime", "trip_distance", "actual_min", "predicted_min", "residual_min"]
+    return top_rows(scored.select(*shown), top, F.abs("residual_min").desc())
+
+
 def residual_histogram(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bins: int = 100
 ) -> DataFrame:

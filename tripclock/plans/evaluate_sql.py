@@ -17,6 +17,21 @@ ERROR_BY_HOUR = f"""WITH RECURSIVE {SPLIT}, {scored("test")}
 SELECT pickup_hour, count(*) AS trips, avg(abs(residual_min)) AS mae, avg(residual_min) AS mean_residual
 FROM scored GROUP BY ALL"""
 
+ERROR_BY_SEGMENT = f"""WITH RECURSIVE {SPLIT}, {scored("test")}, codes AS (
+    SELECT residual_min,
+        unnest(['ratecodeid', 'pu_borough_id', 'is_airport_trip', 'dayofweek', 'whole_miles']) AS column_name,
+        unnest([ratecodeid, pu_borough_id, is_airport_trip, dayofweek, floor(trip_distance)::BIGINT])
+        AS code_value
+    FROM scored
+)
+SELECT column_name, code_value, count(*) AS trips, avg(abs(residual_min)) AS mae,
+    avg(residual_min) AS mean_residual
+FROM codes GROUP BY ALL"""
+
+LARGEST_ERRORS = f"""WITH RECURSIVE {SPLIT}, {scored("test")}
+SELECT trip_id, pickup_datetime, trip_distance, actual_min, predicted_min, residual_min
+FROM scored ORDER BY abs(residual_min) DESC, trip_id LIMIT 20"""
+
 RESIDUAL_HISTOGRAM = f"""WITH RECURSIVE {SPLIT}, {scored("test")},
 binned AS (SELECT model_id, 100 AS n, residual_min AS x FROM scored), {histogram("model_id")}
 SELECT bin_no, bin_start, trips FROM histogram"""

@@ -11,8 +11,8 @@ from tripclock.models.store import current_champion, read_saved_models
 from tripclock.operators import explanations
 from tripclock.operators.sampling import sample_exactly
 from tripclock.plans.inputs import read_split
-from tripclock.sources.folders import checkpoint, join_path, output_dir
-from tripclock.sources.reports import write_reports
+from tripclock.sources.folders import Versions, checkpoint, join_path, output_dir
+from tripclock.sources.results import write_reports
 
 
 def explain_champion_checklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,11 +32,10 @@ def explain_champion_checklist(spark: SparkSession, data_dir: str, out_dir: str
         "hours": explanations.by_hour,
         "airport": explanations.by_airport,
     }
-    reports = write_reports(
-        spark,
-        join_path(out_dir, "explanations"),
-        {name: partial(build, explained, champion) for name, build in builders.items()},
-    )
+    versions = Versions(spark, join_path(out_dir, "explanations"))
+    folder = versions.next_folder()
+    reports = write_reports(spark, folder, {n: partial(b, explained, champion) for n, b in builders.items()})
+    versions.finish(folder)
     return explanations.checklist(reports["importance"], reports["rate_codes"], reports["hours"])
 
 

@@ -7,8 +7,9 @@ from tripclock.functions import clock
 from tripclock.models.store import current_champion
 from tripclock.operators import monitoring
 from tripclock.operators.cleaning import once_per_trip
-from tripclock.operators.drift import value_counts
+from tripclock.operators.drift import drift_scores, value_counts
 from tripclock.operators.evaluation import error_by, with_residuals
+from tripclock.operators.quantiles import describe
 from tripclock.plans.inputs import read_labelled_live
 from tripclock.settings import FEATURES, MonitorSettings
 from tripclock.sources.folders import checkpoint_all, join_path, output_dir
@@ -30,14 +31,12 @@ def daily_drift_share(
     spark: SparkSession, data_dir: str, monitor: MonitorSettings = MonitorSettings()
 ) -> DataFrame:
     """Track which features drift each day from the same weekday in training; no labels needed."""
-    pickup = F.col("pickup_datetime")
-    calendar = {"pickup_date": clock.calendar_date(pickup), "weekday": F.weekday(pickup)}
-    live = once_per_trip(read_live_trips(spark, data_dir).dropna(subset=list(FEATURES)))
-    counts = checkpoint_all(
-        value_counts(live.withColumns(calendar), ["pickup_date", "weekday"]),
-        value_counts(read_trip_features(spark, data_dir).withColumns(calendar), ["weekday"]),
-    )
-    return monitoring.drift_by_period(*counts, ["pickup_date"], ["weekday"], monitor)
+    return monitoring.drift_by_period(*_daily_counts(spark, data_dir), ["pickup_date"], ["weekday"], monitor)
+
+
+def daily_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every feature's drift score per day, to see a shift building up before it is flagged."""
+    return drift_scores(*_daily_counts(spark, data_dir), ["pickup_date"], ["weekday"])
 
 
 def daily_mae_degradation(
@@ -77,3 +76,28 @@ def weekly_retrain_decision(
     path = join_path(out_dir, "weekly_decisions")
     overwrite_partitions(decisions, path, "week_start")
     return read_declared(spark, dict(decisions.dtypes), path)
+
+
+def report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe per week how many minutes after pickup trips are reported.
+
+    That tells how long a monitoring window keeps changing after it has ended.
+    """
+    pickup = F.col("pickup_datetime")
+    delay = clock.duration_minutes(clock.duration_seconds(pickup, F.col("reported_at")))
+    reports = once_per_trip(read_live_trips(spark, data_dir)).withColumns(
+        {"week_start": clock.week_start(pickup), "delay": delay}
+    )
+    statistics = {"trips": "count", "median_min": 0.5, "p95_min": 0.95, "p99_min": 0.99, "longest_min": "max"}
+    return describe(reports, ["week_start"], "delay", statistics)
+
+
+def _daily_counts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Value counts of the complete live trips per day, and of the training trips per weekday."""
+    pickup = F.col("pickup_datetime")
+    calendar = {"pickup_date": clock.calendar_date(pickup), "weekday": F.weekday(pickup)}
+    live = once_per_trip(read_live_trips(spark, data_dir).dropna(subset=list(FEATURES)))
+    return checkpoint_all(
+        value_counts(live.withColumns(calendar), ["pickup_date", "weekday"]),
+        value_counts(read_trip_features(spark, data_dir).withColumns(calendar), ["weekday"]),
+    )

@@ -17,6 +17,9 @@ SELECT period AS pickup_date, trips, drifted_features, drifted_names,
 FROM (SELECT {_DAY} AS period, count(*) AS trips FROM complete GROUP BY ALL)
 LEFT JOIN drifted USING (period)"""
 
+DAILY_DRIFT_SCORES = f"""WITH {LIVE}, {drift("complete", _DAY, "isodow(pickup_datetime)")}
+SELECT period AS pickup_date, feature, drift_score FROM drift"""
+
 DAILY_MAE_DEGRADATION = f"""WITH RECURSIVE {LIVE}, {scored("live")}
 SELECT *, 100 * (mae - reference_mae) / reference_mae AS degradation_pct, degradation_pct > 15 AS degraded
 FROM (
@@ -35,3 +38,8 @@ SELECT period AS week_start, trips, drifted_features, degradation_pct,
     CASE WHEN drifted_features >= 4 THEN if(degradation_pct > 15, 'both', 'drift')
          ELSE if(degradation_pct > 15, 'mae', 'none') END AS reason
 FROM weeks JOIN drifted USING (period)"""
+
+REPORT_DELAYS = f"""WITH {LIVE}
+SELECT {_WEEK} AS week_start, count(*) AS trips, median(x) AS median_min, quantile_cont(x, 0.95) AS p95_min,
+    quantile_cont(x, 0.99) AS p99_min, max(x) AS longest_min
+FROM (SELECT *, (epoch_us(reported_at) - epoch_us(pickup_datetime)) / 6e7 AS x FROM reports) GROUP BY ALL"""

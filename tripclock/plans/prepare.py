@@ -16,7 +16,7 @@ from tripclock.operators.zones import pickup_boroughs
 from tripclock.plans.inputs import read_clean, read_enriched
 from tripclock.settings import RUSH_HOURS, TARGET, CleaningLimits
 from tripclock.sources import schemas, tables
-from tripclock.sources.folders import Versions, join_path, output_dir, publish_text
+from tripclock.sources.folders import Versions, join_path, output_dir
 from tripclock.sources.history import TripHistory
 from tripclock.sources.monthly_files import require_months
 from tripclock.sources.stages import MonthlyStage, replace_partitions
@@ -75,7 +75,7 @@ def store_processed(
 
     versions = Versions(spark, join_path(out_dir, "boroughs"), "numbering.json")
     note = json.dumps({"boroughs": numbering, "months": list(months)}, indent=2, ensure_ascii=False)
-    publish_text(spark, join_path(versions.next_folder(), versions.seal), note)
+    versions.finish(versions.next_folder(), note)
     return count, numbering
 
 
@@ -132,7 +132,7 @@ def enrich_trip_zones(
 
 def load_zone_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the zone cells as quoted CSV, read that back typed, and count zones per borough."""
-    path = join_path(output_dir(spark, out_dir), "zone_export")
+    path = Versions(spark, join_path(output_dir(spark, out_dir), "zone_export")).next_folder()
     write_zone_csv(spark.read.parquet(tables.table_path(data_dir, "zone_lookup")), path)
     peers = "nullif(count(borough) OVER (PARTITION BY borough), 0) AS zones_in_borough"
     return read_zone_csv(spark, path).selectExpr("*", peers)

@@ -1,6 +1,6 @@
-"""The comparison of challenger and champion, in DuckDB's SQL."""
+"""The comparison of challenger and champion, and the split that retraining uses, in DuckDB's SQL."""
 
-from tripclock.plans.shared_sql import ERROR_METRICS, SPLIT, scored
+from tripclock.plans.shared_sql import ERROR_METRICS, FEATURE_TABLE_COLUMNS, LIVE, SPLIT, scored
 
 COMPARE_CHALLENGER = f"""WITH RECURSIVE {SPLIT}, {scored("val", "true")}, figures AS (
     SELECT *, max(mae) FILTER (standing = 'champion') OVER () AS champion_mae,
@@ -11,3 +11,12 @@ SELECT model_name, standing, mae, rmse, r2,
     round(100 * (mae - champion_mae) / nullif(champion_mae, 0), 2) AS vs_champion_pct,
     standing = if(won, 'challenger', 'champion') AS serves
 FROM figures"""
+
+RETRAINING_SPLIT = f"""WITH RECURSIVE {LIVE}, history AS (
+    SELECT {FEATURE_TABLE_COLUMNS} FROM live
+    UNION ALL SELECT {FEATURE_TABLE_COLUMNS} FROM trip_features ANTI JOIN live USING (trip_id)
+), {SPLIT.replace("trip_features", "history")}, {scored("val")}
+SELECT (SELECT count(*) FROM train) AS train_trips, count(*) AS val_trips,
+    avg(abs(residual_min)) AS champion_mae,
+    avg(abs(actual_min - (SELECT avg(trip_duration_min) FROM train))) AS train_mean_mae
+FROM scored"""

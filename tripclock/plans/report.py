@@ -9,8 +9,8 @@ from tripclock.operators import profiles, quality
 from tripclock.operators.cleaning import clean_trips
 from tripclock.operators.zones import enrich_zones, unmatched_zones
 from tripclock.settings import TARGET, CleaningLimits
-from tripclock.sources.folders import join_path, output_dir
-from tripclock.sources.reports import write_reports, write_table
+from tripclock.sources.folders import Versions, join_path, output_dir
+from tripclock.sources.results import write_reports, write_table
 from tripclock.sources.tables import read_trips, read_zones
 
 _PROFILED_COLUMNS = (
@@ -23,13 +23,14 @@ _PROFILED_COLUMNS = (
 def trip_profile_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: CleaningLimits = CleaningLimits()
 ) -> DataFrame:
-    """Write all audits and profiles to ``profile/<section>/<report>`` and return their index.
+    """Write all audits and profiles to a new version of ``profile/`` and return their index.
 
     The index has each report's ``section``, ``report_name``, ``row_count`` and ``column_names``.
     Most reports describe the clean trips, so those are cleaned and joined to their zones once, and
-    kept in ``profile/clean_trips``. The reports then run side by side, each on its own few columns.
+    kept there as ``clean_trips``. The reports then run side by side, each on its own few columns.
     """
-    folder = join_path(output_dir(spark, out_dir), "profile")
+    versions = Versions(spark, join_path(output_dir(spark, out_dir), "profile"))
+    folder = versions.next_folder()
     trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
     in_month, interim, counted = (
         clean_trips(trips, limits, through) for through in ("month", "negative_duration", "null_block")
@@ -63,6 +64,7 @@ def trip_profile_report(
         "correlations/matrix": partial(profiles.correlation_matrix, clean, zones),
     }
     stored = write_reports(spark, folder, reports)
+    versions.finish(folder)
     return reduce(DataFrame.union, [_index_entry(name, report) for name, report in stored.items()])
 
 

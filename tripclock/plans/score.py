@@ -11,7 +11,7 @@ from tripclock.operators.monitoring import with_degradation
 from tripclock.plans.inputs import read_clean
 from tripclock.settings import TARGET, CleaningLimits, MonitorSettings
 from tripclock.sources.folders import join_path, output_dir
-from tripclock.sources.reports import write_table
+from tripclock.sources.results import append_new
 from tripclock.sources.tables import read_live_trips, read_zones
 
 
@@ -19,20 +19,17 @@ def score_trips_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Score every live trip once with the champion, and set trips that lack a feature aside.
 
     Predictions go to ``trip_predictions/``. Incomplete trips go whole to ``unscored_trips/`` with
-    the feature they lack. A rerun replaces both tables.
+    the feature they lack. A rerun adds only the trips that are new.
     """
     out_dir = output_dir(spark, out_dir)
     champion, live = current_champion(spark, data_dir, out_dir), read_live_trips(spark, data_dir)
     require_features(live, champion)
     name, missing = F.lit(champion.name).alias("model_name"), first_missing_feature(champion)
     complete, incomplete = (once_per_trip(live.where(t)) for t in (missing.isNull(), missing.isNotNull()))
-    scored = write_table(
-        complete.select("trip_id", name, predicted_minutes(champion).alias("predicted_min")),
-        join_path(out_dir, "trip_predictions"),
-    )
-    rejected = write_table(
-        incomplete.select("*", name, missing.alias("missing_feature")), join_path(out_dir, "unscored_trips")
-    )
+    predictions = complete.select("trip_id", name, predicted_minutes(champion).alias("predicted_min"))
+    set_aside = incomplete.select("*", name, missing.alias("missing_feature"))
+    scored = append_new(predictions, join_path(out_dir, "trip_predictions"), "trip_id")
+    rejected = append_new(set_aside, join_path(out_dir, "unscored_trips"), "trip_id")
     outcome = "IF(missing_feature IS NULL, 'scored', 'rejected') AS outcome"
     return scored.unionByName(rejected, allowMissingColumns=True).selectExpr(
         "trip_id", "model_name", outcome, "missing_feature", "predicted_min"

@@ -25,8 +25,8 @@ from tripclock.plans.inputs import read_clean, read_split
 from tripclock.plans.prepare import build_processed_trips
 from tripclock.session import map_concurrently
 from tripclock.settings import FEATURES, TARGET, CleaningLimits
-from tripclock.sources.folders import Versions, checkpoint, join_path, output_dir, publish_text
-from tripclock.sources.reports import write_table
+from tripclock.sources.folders import Versions, checkpoint, join_path, output_dir
+from tripclock.sources.results import write_table
 from tripclock.training.selection import fit_trees, record_runs, with_provenance
 
 FLEX_FARE_FEATURES = ("trip_distance", "pulocationid", "dolocationid", "pickup_hour", "dayofweek")
@@ -56,7 +56,7 @@ def standardize_features(spark: SparkSession, data_dir: str, out_dir: str | None
     split = read_split(spark, data_dir).require_rows("train")
     scaler = Scaler.fit(split.train, available_features(split.trips))
     versions = Versions(spark, join_path(output_dir(spark, out_dir), "scaler"), "scaler.json")
-    publish_text(spark, join_path(versions.next_folder(), versions.seal), scaler.to_json())
+    versions.finish(versions.next_folder(), scaler.to_json())
     return split.trips.select("trip_id", "split_name", scaler.scaled().alias("scaled_values"))
 
 
@@ -64,7 +64,8 @@ def target_encode_zones(spark: SparkSession, data_dir: str, out_dir: str | None
     """Replace zone ids by mean durations learned out of fold, and save the means for scoring."""
     split = read_split(spark, data_dir)
     means = target_encoding.learn_zone_means(split.train)
-    write_table(target_encoding.scoring_means(means), join_path(output_dir(spark, out_dir), "zone_means"))
+    versions = Versions(spark, join_path(output_dir(spark, out_dir), "zone_means"))
+    write_table(target_encoding.scoring_means(means), versions.next_folder())
     encoded = target_encoding.encode_zones(target_encoding.with_fold(split.trips), means)
     return encoded.select("trip_id", "split_name", "fold_no", "pu_encoded", "do_encoded")
 

@@ -109,7 +109,7 @@ class Versions:
 
     spark: SparkSession
     path: str
-    seal: str
+    seal: str = "_SUCCESS"
 
     def latest(self) -> str | None:
         """The newest sealed folder."""
@@ -123,6 +123,10 @@ class Versions:
         """A folder that no earlier attempt has used, sealed or not."""
         return self._folder(max(self._numbers(), default=0) + 1)
 
+    def finish(self, folder: str, text: str = "") -> None:
+        """Write a folder's seal, which may carry a small text such as metadata."""
+        publish_text(self.spark, join_path(folder, self.seal), text)
+
     def _first_sealed(self, numbers: Iterable[int]) -> str | None:
         folders = map(self._folder, numbers)
         return next((f for f in folders if exists(self.spark, join_path(f, self.seal))), None)

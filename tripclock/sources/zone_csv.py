@@ -18,7 +18,7 @@ _TEXT_COLUMNS = ("borough", "zone_name", "service_zone")
 
 def write_zone_csv(zones: DataFrame, path: str) -> None:
     """Export the lookup with every cell quoted."""
-    zones.select(*schemas.ZONES).write.csv(path, mode="overwrite", quoteAll=True, **_DIALECT)
+    zones.select(*schemas.ZONES).write.csv(path, quoteAll=True, **_DIALECT)
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:

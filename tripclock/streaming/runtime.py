@@ -1,5 +1,6 @@
 """What all streams share: reading a feed, dropping redeliveries, and writing each batch once."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -81,19 +82,6 @@ def drop_redeliveries(
     return marked.dropDuplicatesWithinWatermark(keys).drop("event_time")
 
 
-def cached(handle_batch: BatchHandler) -> BatchHandler:
-    """Evaluate each batch once and whole before the handler sees it, as a stateful stream requires."""
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            if batch.persist().count():
-                handle_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return handle_cached
-
-
 def run_stream(stream: DataFrame, handle_batch: BatchHandler, folder: str, settings: StreamSettings) -> None:
     """Hand each micro-batch to ``handle_batch``; progress is kept in ``folder``.
 
@@ -110,6 +98,28 @@ def run_stream(stream: DataFrame, handle_batch: BatchHandler, folder: str, setti
     query.awaitTermination()
 
 
+def run_stateful(
+    stream: DataFrame, handle_batch: BatchHandler, folder: str, settings: StreamSettings
+) -> None:
+    """:func:`run_stream` for a stream with state, which needs each batch evaluated once and whole.
+
+    Spark runs such a stream in a copy of the session that has adaptive execution turned off. The
+    handler gets the batch in the original session, so that its joins and writes do adapt.
+    """
+    spark, view = stream.sparkSession, f"batch_{uuid.uuid4().hex}"
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        batch.persist().createOrReplaceGlobalTempView(view)
+        try:
+            if batch.count():
+                handle_batch(spark.table(f"global_temp.{view}"), batch_id)
+        finally:
+            batch.unpersist()
+            spark.catalog.dropGlobalTempView(view)
+
+    run_stream(stream, handle_cached, folder, settings)
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Append a micro-batch in partitions of its own, so that writing it again changes nothing."""
     overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, *partition_by, "batch_id")
