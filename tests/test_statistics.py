@@ -16,7 +16,7 @@ from tripclock.frames import local_frame
 from tripclock.operators import drift, running
 from tripclock.operators.correlation import correlate, lower_triangle
 from tripclock.operators.histograms import histogram
-from tripclock.operators.quantiles import box_stats, describe
+from tripclock.operators.quantiles import box_stats, describe, describe_ticks
 from tripclock.operators.sampling import sample_exactly
 from tripclock.plans import audit_sql, profile, profile_sql, report
 from tripclock.plans.shared_sql import TRIPS
@@ -57,9 +57,23 @@ def test_describe_equals_numpy(spark, either_way):
     for key, values in groups.items():
         values = [value for value in values if value is not None]
         expected = {name: np.quantile(values, share) for name, share in QUANTILES.items()}
-        stddev = np.std(values, ddof=1) if len(values) > 1 else None
-        expected |= {"n": len(values), "mean": np.mean(values), "stddev": stddev}
-        assert {name: found[key][name] for name in statistics} == pytest.approx(expected, rel=1e-9)
+        expected |= {"n": len(values), "mean": np.mean(values)}
+        if len(values) > 1:
+            expected["stddev"] = np.std(values, ddof=1)
+        figures = {name: found[key][name] for name in statistics if found[key][name] is not None}
+        assert figures == pytest.approx(expected, rel=1e-9)
+
+
+def test_quantiles_of_ticks_equal_numpy_also_across_bucket_edges(spark, either_way):
+    draw = random.Random(4)
+    many = [7] * 100 + [draw.randrange(-999, 10**4) for _ in range(200)]
+    groups = {"many": many, "two": [-5, 2_000], "one": [3]}
+    table = grouped(spark, {key: [*values, None] for key, values in groups.items()})
+    found = by_key(describe_ticks(table, ["key"], "x", QUANTILES, bucket_width=100), "key")
+    for key, values in groups.items():
+        quantiles = np.quantile(values, list(QUANTILES.values()))
+        expected = [len(values), min(values), max(values), sum(values), *quantiles]
+        assert [float(figure) for figure in list(found[key].values())[1:]] == pytest.approx(expected)
 
 
 def test_describing_nothing_gives_a_zero_count(spark, either_way):

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripclock.batches import as_matrix
 from tripclock.frames import require_columns
 from tripclock.functions.numeric import clip, log_target
-from tripclock.models.batches import as_matrix
 from tripclock.models.model import Model
 from tripclock.models.trees import Tree, sum_of_trees
 

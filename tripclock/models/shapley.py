@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripclock.models.batches import as_matrix
+from tripclock.batches import as_matrix
 from tripclock.models.model import Model
 from tripclock.models.trees import LEAF, Tree, sum_of_trees
 
@@ -83,7 +83,7 @@ def _add_tree(values: np.ndarray, tree: Tree, matrix: np.ndarray) -> None:
     stand_ins[kind] = np.arange(len(kind))
     by_kind = _tree_values(tree, matrix.take(stand_ins, axis=1))
     for feature in np.unique(tree.feature[inner]):
-        values[feature] += by_kind[feature].take(kind)
+        values[feature] += by_kind[feature][kind]
 
 
 def _tree_values(tree: Tree, matrix: np.ndarray) -> np.ndarray:
@@ -97,7 +97,7 @@ def _tree_values(tree: Tree, matrix: np.ndarray) -> np.ndarray:
             table = _leaf_table(list(shares.values())) * tree.value[node]
             pattern = disagrees.astype(np.intp)
             for position, by_pattern in zip(shares, table):
-                values[position] += by_pattern.take(pattern)
+                values[position] += by_pattern[pattern]
             continue
         shares = shares | {feature: shares.get(feature, 1.0)}
         bit = np.uint16(1 << list(shares).index(feature))

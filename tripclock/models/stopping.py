@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from tripclock.models.batches import sum_over_batches
+from tripclock.batches import sum_over_batches
 from tripclock.models.trees import Tree
 
 PATIENCE = 50

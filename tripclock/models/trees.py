@@ -11,6 +11,9 @@ LEAF = -1
 # Models are held whole by every task. At about 40 bytes a node, this bounds one at some 160 MB.
 MAX_NODES = 4_000_000
 
+# Up to this size, comparing whole columns is faster than looking up each row's own test.
+_SMALL_TREE_NODES = 63
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -34,21 +37,13 @@ class Tree:
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches, given a matrix of features by rows."""
-        rows = np.arange(columns.shape[1])
-        is_leaf = self.feature == LEAF
-        # A leaf is its own child, so all rows can take the same number of steps.
-        stay = np.arange(len(is_leaf))
-        children = np.where(is_leaf, stay, [self.left, self.right]).ravel(order="F")
-        column_start = np.where(is_leaf, 0, self.feature.astype(np.intp) * len(rows))
-        cells, node = columns.ravel(), np.zeros_like(rows)
-        for _ in self.inner_levels():
-            goes_right = cells.take(column_start.take(node) + rows) > self.threshold.take(node)
-            node = children.take(2 * node + goes_right)
-        return node
+        if 1 < len(self.feature) <= _SMALL_TREE_NODES:
+            return self._select(columns, 0).astype(np.intp)
+        return self._walk(columns)
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
-        return self.value.take(self.leaves(columns))
+        return self.value[self.leaves(columns)]
 
     def inner_levels(self) -> Iterator[np.ndarray]:
         """The inner nodes, level by level from the root."""
@@ -73,6 +68,24 @@ class Tree:
             cover[level] = cover[self.left[level]] + cover[self.right[level]]
         return replace(self, cover=cover)
 
+    def _walk(self, columns: np.ndarray) -> np.ndarray:
+        """Move all rows down a level at a time. A leaf is its own child, so rows can wait in it."""
+        rows, is_leaf = np.arange(columns.shape[1]), self.feature == LEAF
+        children = np.where(is_leaf, np.arange(len(is_leaf)), [self.left, self.right]).ravel(order="F")
+        column_start = np.where(is_leaf, 0, self.feature.astype(np.intp) * len(rows))
+        cells, node = columns.ravel(), np.zeros_like(rows)
+        for _ in self.inner_levels():
+            node = children[2 * node + (cells[column_start[node] + rows] > self.threshold[node])]
+        return node
+
+    def _select(self, columns: np.ndarray, node: int) -> np.ndarray:
+        """Put every test to every row, and pick between the two subtrees' leaves bytewise."""
+        if self.feature[node] == LEAF:
+            return np.uint8(node)
+        left, right = self._select(columns, self.left[node]), self._select(columns, self.right[node])
+        goes_right = columns[self.feature[node]] > self.threshold[node]
+        return left ^ (goes_right.view(np.uint8) * (left ^ right))
+
 
 TREE_ARRAYS = tuple(field.name for field in fields(Tree))
 

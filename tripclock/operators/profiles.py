@@ -17,7 +17,7 @@ from tripclock.operators.cleaning import clean_trips, rule, survived, with_rules
 from tripclock.operators.correlation import correlate, lower_triangle
 from tripclock.operators.features import with_calendar
 from tripclock.operators.histograms import histogram, range_distribution
-from tripclock.operators.quantiles import box_stats, describe
+from tripclock.operators.quantiles import box_stats, describe, describe_ticks
 from tripclock.operators.ranking import rank_by
 from tripclock.operators.sampling import sample_exactly
 from tripclock.operators.zones import enrich_zones, pickup_boroughs
@@ -61,24 +61,19 @@ def pickup_time_summary(in_month: DataFrame) -> DataFrame:
     start = clock.month_start(F.col("file_month"))
     offset = clock.whole_microseconds(clock.duration_seconds(start, F.col("pickup_datetime")))
     quartiles = {"q1_pickup": 0.25, "median_pickup": 0.5, "q3_pickup": 0.75}
-    offsets = describe(
-        in_month.withColumn("micros", offset),
-        ["file_month"],
-        "micros",
-        {"trips": "count", "earliest": "min", "latest": "max", "total": "integer_sum", **quartiles},
-        bucket_width=60e6,
-    )
+    timed = in_month.withColumn("micros", offset)
+    offsets = describe_ticks(timed, ["file_month"], "micros", quartiles, bucket_width=300_000_000)
 
     def moment(seconds: str) -> Column:
         return start + F.make_dt_interval(secs=F.expr(seconds))
 
     return offsets.select(
         "file_month",
-        "trips",
-        moment("earliest / 1e6").alias("first_pickup"),
+        F.col("value_count").alias("trips"),
+        moment("min_value * 0.000001").alias("first_pickup"),
         *[moment(f"floor({name}) DIV 1000000").alias(name) for name in quartiles],
-        moment("latest / 1e6").alias("last_pickup"),
-        moment("total DIV trips DIV 1000000").alias("mean_pickup"),
+        moment("max_value * 0.000001").alias("last_pickup"),
+        moment("value_sum DIV value_count DIV 1000000").alias("mean_pickup"),
     )
 
 

@@ -7,7 +7,7 @@ are ranked with :func:`running_totals`, and every statistic is a plain aggregate
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclock.frames import attach_figures
@@ -21,33 +21,67 @@ _NAMED_STATISTICS = {
     "max": "max(value)",
     "mean": "sum(mass) / sum(n)",
     "stddev": "sqrt(try_divide(sum(n * pow(value - mass_total / n_total, 2)), sum(n) - 1))",
-    "integer_sum": "sum(CAST(value AS decimal(18, 0)) * n)",
 }
 _WHISKER_REACH = 1.5
 
 
 def describe(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    statistics: Mapping[str, Statistic],
-    bucket_width: float | None = None,
+    df: DataFrame, keys: Sequence[str], value: str, statistics: Mapping[str, Statistic]
 ) -> DataFrame:
     """One row per group with the named statistics of the column ``value``; nulls are skipped.
 
-    A statistic is 'count', 'min', 'max', 'mean', 'stddev' (sample form), 'integer_sum' (exact, for
-    whole numbers), or a number in [0, 1] for that quantile, interpolated linearly.
+    A statistic is 'count', 'min', 'max', 'mean', 'stddev' (sample form), or a number in [0, 1] for
+    that quantile, interpolated linearly.
     """
     counts = df.groupBy(*keys, F.col(value).cast("double").alias("value")).count()
     weighted = counts.where("value IS NOT NULL").selectExpr(
         *keys, "value", "count AS n", "count * value AS mass"
     )
-    ranked = running_totals(weighted, keys, "value", sums=["n", "mass"], bucket_width=bucket_width)
+    ranked = running_totals(weighted, keys, "value", sums=["n", "mass"])
     return ranked.groupBy(*keys).agg(
         *[F.expr(f"{_formula(statistic)} AS {name}") for name, statistic in statistics.items()]
     )
 
 
+def describe_ticks(
+    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], bucket_width: int
+) -> DataFrame:
+    """Quantiles of whole numbers that hardly ever repeat, such as times, with no large shuffle.
+
+    A first scan counts rows per bucket, which shows the few buckets that hold a quantile. A second
+    scan looks inside those alone. Each group also gets its ``value_count``, ``min_value``,
+    ``max_value`` and exact ``value_sum``. Keys must not be null.
+    """
+    ticks = df.selectExpr(*keys, f"bigint({value}) AS value", f"floor({value} / {bucket_width}) AS bucket")
+    buckets = ticks.groupBy(*keys, "bucket").agg(
+        F.expr("count(*) AS n"),
+        F.expr("sum(CAST(value AS decimal(20, 0))) AS mass"),
+        F.expr("-min(value) AS negated_low"),
+        F.expr("max(value) AS high"),
+    )
+    ranked = running_totals(buckets.dropna(), keys, "bucket", ["n", "mass"], ["negated_low", "high"])
+    holds_a_quantile = " OR ".join(
+        f"n_through > floor({rank}) AND n_through - n <= ceil({rank})"
+        for rank in map(_rank, quantiles.values())
+    )
+    wanted = ranked.where(holds_a_quantile).selectExpr(
+        *keys,
+        "bucket",
+        "n_through - n AS n_before",
+        "n_total",
+        "-negated_low_total AS min_value",
+        "high_total AS max_value",
+        "mass_total AS value_sum",
+    )
+    inside = attach_figures(ticks, wanted, [*keys, "bucket"]).groupBy(*wanted.columns, "value").count()
+    through = F.col("n_before") + F.sum("count").over(Window.partitionBy(*keys, "bucket").orderBy("value"))
+    return (
+        inside.withColumn("n_through", through)
+        .groupBy(*keys, F.col("n_total").alias("value_count"), "min_value", "max_value", "value_sum")
+        .agg(*[F.expr(f"{_formula(quantile)} AS {name}") for name, quantile in quantiles.items()])
+    )
+
+
 def estimate_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -108,8 +142,12 @@ def _value_for(measure: str) -> Column:
 def _formula(statistic: Statistic) -> str:
     if isinstance(statistic, str):
         return _NAMED_STATISTICS[statistic]
-    if not 0 <= statistic <= 1:
-        raise ValueError(f"a quantile lies between 0 and 1, got {statistic}")
-    rank = f"({float(statistic)!r}D * (n_total - 1))"
+    rank = _rank(statistic)
     below, above = (f"min(IF(n_through > {f}({rank}), value, NULL))" for f in ("floor", "ceil"))
     return f"{below} + ({above} - {below}) * max({rank} - floor({rank}))"
+
+
+def _rank(quantile: float) -> str:
+    if not 0 <= quantile <= 1:
+        raise ValueError(f"a quantile lies between 0 and 1, got {quantile}")
+    return f"({float(quantile)!r}D * (n_total - 1))"

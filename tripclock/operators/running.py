@@ -7,7 +7,7 @@ summary row per bucket is carried across them.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.sources.folders import checkpoint
@@ -18,18 +18,12 @@ _BUCKETS_PER_E_FOLD = 1024
 
 
 def running_totals(
-    df: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    sums: Sequence[str] = (),
-    maxima: Sequence[str] = (),
-    bucket_width: float | None = None,
+    df: DataFrame, keys: Sequence[str], position: str, sums: Sequence[str] = (), maxima: Sequence[str] = ()
 ) -> DataFrame:
     """Accumulate columns along ``position`` within each group of ``keys``, evaluating ``df`` once.
 
     Each column in ``sums`` or ``maxima`` gains ``<name>_through``, its sum or maximum over the
     group's rows at or before this position, and ``<name>_total``, the same over the whole group.
-    Buckets widen with the position's magnitude, unless a fixed ``bucket_width`` is given.
     """
     functions = dict.fromkeys(sums, "sum") | dict.fromkeys(maxima, "max")
     rows = checkpoint(df)
@@ -39,12 +33,14 @@ def running_totals(
             *_over(functions, keys, f"ORDER BY {position}", "through"),
             *_over(functions, keys, "", "total"),
         )
-    return _bucket_by_bucket(rows, keys, position, functions, _bucket(F.col(position), bucket_width))
+    return _bucket_by_bucket(rows, keys, position, functions)
 
 
 def _bucket_by_bucket(
-    rows: DataFrame, keys: Sequence[str], position: str, functions: Mapping[str, str], bucket: Column
+    rows: DataFrame, keys: Sequence[str], position: str, functions: Mapping[str, str]
 ) -> DataFrame:
+    # Buckets widen with the position's magnitude, so even all doubles make a bounded number of them.
+    bucket = F.floor(F.signum(position) * F.log1p(F.abs(position)) * _BUCKETS_PER_E_FOLD)
     # Structs compare equal on null fields, so a null key is a group like any other.
     cells = rows.withColumn("cell", F.struct(*keys, bucket.alias("bucket")))
     per_bucket = cells.groupBy("cell").agg(*[F.expr(f"{f}({n}) AS {n}") for n, f in functions.items()])
@@ -68,9 +64,3 @@ def _bucket_by_bucket(
 def _over(functions: Mapping[str, str], keys: Sequence[str], frame: str, suffix: str) -> list[str]:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     return [f"{f}({name}) OVER ({partition} {frame}) AS {name}_{suffix}" for name, f in functions.items()]
-
-
-def _bucket(position: Column, width: float | None) -> Column:
-    if width:
-        return F.floor(position / width)
-    return F.floor(F.signum(position) * F.log1p(F.abs(position)) * _BUCKETS_PER_E_FOLD)
