@@ -94,3 +94,4 @@ def test_invalid_payloads_give_null(evaluate):
         "[" * 100_000,
     ]
     assert evaluate(payload_features, variants, "string") == [None] * len(variants)
+    assert evaluate(lambda raw: payload_features(raw.cast("string")), [b'{"\xff": 1}'], "binary") == [None]

@@ -7,14 +7,19 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tests.builders import model_tables
 from tripclock import frames
 from tripclock.models import shapley, store
+from tripclock.operators.skew import join_salted, thin_copies
 from tripclock.plans import audit, evaluate, prepare, profile
+from tripclock.session import default_conf
 from tripclock.sources import folders
 from tripclock.streaming import serving
 
+_COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def plan_of(df) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
@@ -63,6 +68,22 @@ def test_only_a_table_that_proves_small_is_broadcast_or_collected(spark):
         frames.collect_small(table, "ids", max_rows=10)
 
 
+def test_a_salted_join_is_whole_and_splits_the_hot_key(spark):
+    many = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    one = spark.range(20_000).selectExpr("id AS key", "id * 2 AS partner")
+    assert sorted(join_salted(many, one, "key").collect()) == sorted(many.join(one, "key").collect())
+    shuffle_join = {"spark.sql.autoBroadcastJoinThreshold": "-1", _COALESCE_PARTITIONS: "false"}
+    with default_conf(spark, shuffle_join):
+        tasks = join_salted(many, one, "key").groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in tasks.collect()) < 10_000
+
+
+def test_copies_are_thinned_out_before_any_shuffle(spark):
+    flood = spark.range(9_000, numPartitions=2).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    thinned = thin_copies(flood, ["key"])
+    assert thinned.count() == 6_002 and "Exchange" not in operators_of(thinned)
+
+
 def test_scratch_output_goes_to_the_folder_the_session_names(spark):
     assert folders.output_dir(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
 

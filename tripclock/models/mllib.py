@@ -31,9 +31,9 @@ def lay_out(rows: DataFrame, count: int, concurrent_fits: int = 1) -> DataFrame:
     files, and lets a lost executor's share be rebuilt exactly as it was. Every partition sends a
     histogram per tree node, so there are no more of them than the fits' share of the cores needs.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores // concurrent_fits, math.ceil(count / _MIN_PARTITION_ROWS))
-    partitions = max(worthwhile, math.ceil(count / _MAX_PARTITION_ROWS), 2)
+    cores = max(rows.sparkSession.sparkContext.defaultParallelism // concurrent_fits, 2)
+    waves = math.ceil(count / (cores * _MAX_PARTITION_ROWS))
+    partitions = max(min(waves * cores, math.ceil(count / _MIN_PARTITION_ROWS)), 2)
     ordered = rows.repartition(partitions, "trip_id").sortWithinPartitions("trip_id")
     return checkpoint(ordered.drop("trip_id"))
 

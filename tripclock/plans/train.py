@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.frames import distinct_values, local_frame
+from tripclock.frames import distinct_values, local_frame, spread
 from tripclock.functions.labels import FLEX_FARE_PAYMENT
 from tripclock.functions.numeric import feature_array, log_target
 from tripclock.models.boosting import COMPACT, LIGHT, LOG_TARGET, BoostSettings, fit_boosted
@@ -145,7 +145,7 @@ def fit_with_zone_encoding(
     tables = {"boosted_encoded_zones": {"zone_means": target_encoding.scoring_means(means)}}
     record_runs(split, models, output_dir(spark, out_dir), tables=tables)
     predictions = dict(zip(["plain_min", "encoded_min"], map(predicted_minutes, models)))
-    return split.held_out.withColumns(predictions).selectExpr(*_HELD_OUT_KEYS, *predictions)
+    return spread(split.held_out).withColumns(predictions).selectExpr(*_HELD_OUT_KEYS, *predictions)
 
 
 def fit_flex_fare_model(
@@ -212,4 +212,4 @@ def _save_and_predict(fitted: Model, split: TimeSplit, out_dir: str | None) -> D
         results["predicted_log"] = model_output(model)
     if model.best_round is not None:
         results["best_round"] = F.lit(model.best_round)
-    return split.held_out.withColumns(results).selectExpr(*_HELD_OUT_KEYS, *results)
+    return spread(split.held_out).withColumns(results).selectExpr(*_HELD_OUT_KEYS, *results)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripclock.operators.skew import thin_copies
 from tripclock.session import default_conf
 from tripclock.sources import schemas
 from tripclock.sources.folders import exists, is_file, join_path
@@ -75,6 +76,7 @@ def drop_redeliveries(
     stream: DataFrame, keys: list[str], arrival: str, settings: StreamSettings
 ) -> DataFrame:
     """Let each key through once, across micro-batches and restarts."""
+    stream = thin_copies(stream, keys)
     if not settings.max_lateness:
         return stream.dropDuplicates(keys)
     timed = stream.withColumn("event_time", F.col(arrival).cast("timestamp"))
