@@ -15,6 +15,7 @@ from tripclock.plans import (
     score_sql,
     train_sql,
 )
+from tripclock.session import map_concurrently
 from tripclock.streaming import results_sql
 
 MODULES = (
@@ -28,5 +29,7 @@ pytestmark = pytest.mark.filterwarnings("ignore:no zone lookup")
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_sql_on_sample_and_awkward_tables(spark, data_root, awkward_dir, name):
-    for data_dir in (str(data_root / "sf0.001"), awkward_dir):
+    def check(data_dir: str) -> None:
         assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    map_concurrently(spark, check, [str(data_root / "sf0.001"), awkward_dir])

@@ -122,6 +122,18 @@ def test_val_labels_only_choose_where_the_model_ends(split, boosted):
     assert predictions(early, stopped) == pytest.approx(as_arrays(early)[1], abs=1e-9)
 
 
+def test_losing_all_cached_rows_between_passes_changes_nothing(spark, split, boosted, monkeypatch):
+    grow = mllib.grow
+
+    def grow_after_loss(*arguments, **params):
+        spark.catalog.clearCache()
+        return grow(*arguments, **params)
+
+    monkeypatch.setattr(mllib, "grow", grow_after_loss)
+    refitted = fit_boosted(split.train, split.val, FEATURES, replace(SMALL_BOOST, log_target=True))
+    assert predictions(split.test, refitted) == pytest.approx(predictions(split.test, boosted), abs=1e-9)
+
+
 @pytest.mark.parametrize("count", [1, 40])
 def test_constant_labels_are_predicted_exactly(spark, count):
     rows = [featured_trip(minutes=7.3, trip_distance=1.0 + i) for i in range(count)]

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -109,7 +110,7 @@ def test_correlation_equals_pandas_with_gaps_constants_and_large_offsets(spark):
     assert len(found) == 15
     for row in found:
         pair = [row["row_name"], row["column_name"]]
-        wanted = expected.loc[*pair]
+        wanted = expected.loc[tuple(pair)]
         assert row["pair_count"] == len(table[pair].dropna())
         assert row["pearson_r"] == (None if math.isnan(wanted) else pytest.approx(wanted, rel=1e-7)), pair
 
@@ -204,6 +205,8 @@ def test_zone_hour_estimates_keep_their_rank_error(spark, awkward_dir):
 def test_the_report_folder_holds_what_the_single_jobs_give(spark, awkward_dir, out_dir):
     index = by_key(report.trip_profile_report(spark, awkward_dir, out_dir), "report_name")
     assert len(index) == 24 and all(entry["row_count"] for entry in index.values())
+    folder = Path(out_dir, "profile", "v000001")
+    assert "| 7 | incomplete |" in (folder / "report.md").read_text()
     for name, sql in REPORT_STATEMENTS.items():
-        stored = spark.read.parquet(f"{out_dir}/profile/{index[name]['section']}/{name}")
+        stored = spark.read.parquet(str(folder / index[name]["section"] / name))
         assert_matches_sql(stored, sql, awkward_dir)

@@ -96,6 +96,7 @@ def test_a_lateness_bound_drops_only_what_is_later_than_it(spark, tables, out_di
         land(data, "prediction_requests", delivery)
         answers = serving.score_request_stream(spark, data, out_dir, bounded)
     assert by_key(answers, "request_id", "predicted_min") == {first["request_id"]: 10, late["request_id"]: 10}
+    assert any(Path(out_dir).rglob("*.changelog")), "the ids should be kept in RocksDB"
 
 
 def test_the_loop_retrains_on_an_alarm_and_serves_the_new_model(spark, tables, stop_before_commit, out_dir):
@@ -114,15 +115,18 @@ def test_the_loop_retrains_on_an_alarm_and_serves_the_new_model(spark, tables, s
     deliver(asked[:2], slow)
     stop_before_commit(closed_loop.serve_monitor_retrain, spark, data, out_dir, **options)
     deliver(asked, [*slow[:50], featured_trip(AUGUST + timedelta(days=28), minutes=100.0)])
-    journal = closed_loop.serve_monitor_retrain(spark, data, out_dir, **options).orderBy("batch_id")
+    timeline = closed_loop.serve_monitor_retrain(spark, data, out_dir, **options)
+    (last,) = timeline.orderBy("window_start").tail(1)
+    assert (last.serving_models, last.trips, last.reason) == ("retrained_in_batch_1", 1, "mae")
 
+    folder = str(Path(out_dir, "closed_loop"))
+    journal = spark.read.parquet(f"{folder}/journal").orderBy("batch_id")
     columns = ["serving_model", "scored_requests", "rejected_requests", "live_trips", "action"]
     assert journal.select(columns).collect() == [
         ("stumps", 1, 1, 1, "none"),
         ("stumps", 1, 0, 500, "promoted"),
         ("retrained_in_batch_1", 1, 0, 1, "resting"),
     ]
-    folder = str(Path(out_dir, "closed_loop"))
     answers = by_key(serving.read_answers(spark, folder), "request_id", "predicted_min")
     before, during, after = (answers[entry["request_id"]] for entry in asked)
     assert before == during == 26 and after > 45

@@ -251,6 +251,8 @@ def test_end_to_end_run_resumes_and_redoes_only_what_changed(spark, tables, out_
     assert counts["train"] + counts["val"] + counts["test"] == 300
     assert run() == counts and attempts() == [1, 2, 1]
     assert store.champion_shelf(spark, out_dir).load().boroughs == ("Centre",)
+    hours = evaluate.error_by_hour(spark, data_dir=out_dir, out_dir=out_dir)
+    assert sum(hour.trips for hour in hours.collect()) == counts["test"]
 
     assert run(limits=CleaningLimits(max_miles=70))["processed"] == 301 and attempts() == [1, 3, 2]
     assert run(months=["2023-01"])["raw"] == sum(record["file_month"] == "2023-01" for record in records)

@@ -51,7 +51,7 @@ def explanations(models: Sequence[Model]) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} {_EXPLANATION}" for name in fields))
     def explain_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for group in itertools.batched(batches, _BATCHES_AT_ONCE):
+        while group := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
             rows = pa.concat_arrays(group)
             yield pa.StructArray.from_arrays([_explain(model, rows) for model in models], fields)
 
@@ -74,10 +74,10 @@ def _add_tree(values: np.ndarray, tree: Tree, matrix: np.ndarray) -> None:
     inner = tree.feature != LEAF
     tests = sorted(set(zip(tree.feature[inner], tree.threshold[inner])))
     kind = np.zeros(matrix.shape[1], dtype=np.intp)
-    for some_tests in itertools.batched(tests, 32):
+    for first in range(0, len(tests), 32):
         answers = np.zeros(len(kind), dtype=np.uint32)
-        for feature, threshold in some_tests:
-            answers += answers + (matrix[feature] > threshold)
+        for feature, threshold in tests[first : first + 32]:
+            answers = answers << 1 | (matrix[feature] > threshold)
         kind, _ = pd.factorize(kind << 32 | answers)
     stand_ins = np.empty(kind.max(initial=-1) + 1, dtype=np.intp)
     stand_ins[kind] = np.arange(len(kind))

@@ -14,7 +14,7 @@ from tripclock.frames import collect_small
 from tripclock.models.model import Metrics, Model
 from tripclock.models.trees import LEAF, MAX_NODES, TREE_ARRAYS, Tree
 from tripclock.sources.folders import Versions, exists, join_path
-from tripclock.sources.schemas import ddl, read_declared
+from tripclock.sources.schemas import MODEL_NODES, SAVED_MODELS, ddl, read_declared
 from tripclock.sources.tables import table_path
 
 CHAMPION = "champion"
@@ -130,14 +130,14 @@ def load_model(spark: SparkSession, folder: str) -> Model:
 
 def read_saved_models(spark: SparkSession, data_dir: str, standing: str | None = None) -> list[Model]:
     """The models in the tables ``saved_models`` and ``model_nodes``, by id; or those of one standing."""
-    catalogue = spark.read.parquet(table_path(data_dir, "saved_models")).withColumnsRenamed(
+    catalogue = read_declared(spark, SAVED_MODELS, table_path(data_dir, "saved_models")).withColumnsRenamed(
         {"model_name": "name", "model_family": "family", "hyperparams": "settings"}
     )
     if standing:
         catalogue = catalogue.where(F.col("standing") == standing)
     entries = collect_small(catalogue, "saved models").sort_by("model_id").to_pylist()
-    ids = [entry["model_id"] for entry in entries]
-    nodes = spark.read.parquet(table_path(data_dir, "model_nodes")).where(F.col("model_id").isin(ids))
+    is_listed = F.col("model_id").isin([entry["model_id"] for entry in entries])
+    nodes = read_declared(spark, MODEL_NODES, table_path(data_dir, "model_nodes")).where(is_listed)
     trees = _trees_by_model(collect_small(nodes, "model nodes", MAX_NODES))
     return [_from_metadata(entry, trees.get(entry["model_id"], [])) for entry in entries]
 
@@ -167,19 +167,13 @@ def _from_metadata(metadata: dict, trees: list[Tree]) -> Model:
 def _trees_by_model(nodes: pa.Table) -> dict[int, list[Tree]]:
     trees: dict[int, list[Tree]] = {}
     for (model_id, _), tree in nodes.sort_by("node_no").to_pandas().groupby(["model_id", "tree_no"]):
-        columns = {name: values.to_numpy() for name, values in tree.items()}
-        left, right = (
-            np.where(columns[side] < 0, LEAF, columns["node_no"].searchsorted(columns[side]))
-            for side in ("left_no", "right_no")
-        )
-        trees.setdefault(model_id, []).append(
-            Tree(
-                columns["feature_no"],
-                columns["threshold"],
-                left.astype(np.int32),
-                right.astype(np.int32),
-                columns["leaf_value"],
-                columns["cover"],
-            )
-        )
+        trees.setdefault(model_id, []).append(_tree_from_nodes(tree.to_records()))
     return trees
+
+
+def _tree_from_nodes(nodes: np.recarray) -> Tree:
+    """Node numbers may have gaps, so children are renumbered by their position."""
+    children = np.array([nodes.left_no, nodes.right_no])
+    left, right = np.where(children < 0, LEAF, nodes.node_no.searchsorted(children)).astype(np.int32)
+    threshold, value, cover = (nodes[name].copy() for name in ("threshold", "leaf_value", "cover"))
+    return Tree(nodes.feature_no.astype(np.int32), threshold, left, right, value, cover)

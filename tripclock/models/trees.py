@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields, replace
-from typing import Self
 
 import numpy as np
 
@@ -57,11 +56,11 @@ class Tree:
         is_leaf = self.feature == LEAF
         return float(np.average(self.value[is_leaf], weights=self.cover[is_leaf]))
 
-    def scaled(self, weight: float) -> Self:
+    def scaled(self, weight: float) -> "Tree":
         """The same tree with its leaf values multiplied."""
         return replace(self, value=self.value * weight)
 
-    def with_leaf_counts(self, counts: np.ndarray) -> Self:
+    def with_leaf_counts(self, counts: np.ndarray) -> "Tree":
         """The same tree with the cover that follows from the rows counted in its leaves."""
         cover = counts.astype(np.int64)
         for level in reversed(list(self.inner_levels())):

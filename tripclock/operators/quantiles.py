@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripclock.frames import attach_figures
 from tripclock.operators.running import running_totals
 
-type Statistic = str | float
+Statistic = str | float
 
 _NAMED_STATISTICS = {
     "count": "coalesce(sum(n), 0)",

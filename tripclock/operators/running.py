@@ -7,7 +7,7 @@ summary row per bucket is carried across them.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripclock.sources.folders import checkpoint
@@ -26,8 +26,9 @@ def running_totals(
     group's rows at or before this position, and ``<name>_total``, the same over the whole group.
     """
     functions = dict.fromkeys(sums, "sum") | dict.fromkeys(maxima, "max")
-    rows = checkpoint(df)
-    if rows.groupBy(*keys).count().where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
+    size = Observation()
+    rows = checkpoint(df.observe(size, F.count("*").alias("rows")))
+    if size.get["rows"] <= MAX_WINDOW_ROWS or _largest_group(rows, keys) <= MAX_WINDOW_ROWS:
         return rows.selectExpr(
             "*",
             *_over(functions, keys, f"ORDER BY {position}", "through"),
@@ -36,6 +37,10 @@ def running_totals(
     return _bucket_by_bucket(rows, keys, position, functions)
 
 
+def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
+
+
 def _bucket_by_bucket(
     rows: DataFrame, keys: Sequence[str], position: str, functions: Mapping[str, str]
 ) -> DataFrame:

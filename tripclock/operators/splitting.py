@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ class TimeSplit:
     ends: dict[str, datetime | None]
 
     @classmethod
-    def of(cls, trips: DataFrame, days: int = HOLDOUT_DAYS) -> Self:
+    def of(cls, trips: DataFrame, days: int = HOLDOUT_DAYS) -> "TimeSplit":
         """The last ``days`` before the latest pickup are test, as many before are val, the rest train."""
         require_columns(trips, ["pickup_datetime"], "splitting by time")
         latest = trips.agg(F.max("pickup_datetime")).first()[0]
@@ -67,7 +66,7 @@ class TimeSplit:
         """Rows per split."""
         return dict.fromkeys(SPLITS, 0) | dict(self.trips.groupBy("split_name").count().collect())
 
-    def require_rows(self, *names: str) -> Self:
+    def require_rows(self, *names: str) -> "TimeSplit":
         """Fail if one of the named splits, by default any, is empty."""
         sizes = self.sizes()
         empty = [name for name in names or SPLITS if not sizes[name]]

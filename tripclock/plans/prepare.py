@@ -34,7 +34,7 @@ def interim_stage(spark: SparkSession, out_dir: str) -> MonthlyStage:
 
 def processed_stage(spark: SparkSession, out_dir: str) -> MonthlyStage:
     """Model-ready trips."""
-    return MonthlyStage(spark, join_path(out_dir, "processed"), schemas.PROCESSED_TRIPS)
+    return MonthlyStage(spark, join_path(out_dir, tables.PROCESSED_STAGE), schemas.PROCESSED_TRIPS)
 
 
 def of_months(trips: DataFrame, months: Sequence[str]) -> DataFrame:

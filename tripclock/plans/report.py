@@ -1,13 +1,14 @@
 """The whole exploratory report in one run."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tripclock.frames import local_frame
 from tripclock.operators import profiles, quality
 from tripclock.operators.cleaning import clean_trips
 from tripclock.operators.zones import enrich_zones, unmatched_zones
+from tripclock.session import map_concurrently
 from tripclock.settings import TARGET, CleaningLimits
 from tripclock.sources.folders import Versions, join_path, output_dir
 from tripclock.sources.results import write_reports, write_table
@@ -18,6 +19,8 @@ _PROFILED_COLUMNS = (
     *("vendorid", "passenger_count", "ratecodeid", "store_and_fwd_flag", "payment_type", "is_airport_trip"),
     *("pulocationid", "pu_borough", "pu_zone_listed", "dolocationid", "do_borough", "do_zone_listed"),
 )
+_INDEX = "section string, report_name string, row_count bigint, column_names string"
+_LONGEST_PRINTED = 150
 
 
 def trip_profile_report(
@@ -25,11 +28,13 @@ def trip_profile_report(
 ) -> DataFrame:
     """Write all audits and profiles to a new version of ``profile/`` and return their index.
 
-    The index has each report's ``section``, ``report_name``, ``row_count`` and ``column_names``.
+    Each report is a Parquet table, and ``report.md`` prints them for reading. The index has each
+    report's ``section``, ``report_name``, ``row_count`` and ``column_names``.
+
     Most reports describe the clean trips, so those are cleaned and joined to their zones once, and
     kept there as ``clean_trips``. The reports then run side by side, each on its own few columns.
     """
-    versions = Versions(spark, join_path(output_dir(spark, out_dir), "profile"))
+    versions = Versions(spark, join_path(output_dir(spark, out_dir), "profile"), "report.md")
     folder = versions.next_folder()
     trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
     in_month, interim, counted = (
@@ -64,15 +69,23 @@ def trip_profile_report(
         "correlations/matrix": partial(profiles.correlation_matrix, clean, zones),
     }
     stored = write_reports(spark, folder, reports)
-    versions.finish(folder)
-    return reduce(DataFrame.union, [_index_entry(name, report) for name, report in stored.items()])
+    counts, chapters = zip(*map_concurrently(spark, lambda name: _chapter(name, stored[name]), stored))
+    versions.finish(folder, "\n".join(["# Trip profile\n", *chapters]))
+    index = [(*name.split("/"), n, ", ".join(stored[name].columns)) for name, n in zip(stored, counts)]
+    return local_frame(spark, index, _INDEX)
 
 
-def _index_entry(name: str, report: DataFrame) -> DataFrame:
-    section, report_name = name.split("/")
-    return report.agg(
-        F.lit(section).alias("section"),
-        F.lit(report_name).alias("report_name"),
-        F.count("*").alias("row_count"),
-        F.lit(", ".join(report.columns)).alias("column_names"),
-    )
+def _chapter(name: str, report: DataFrame) -> tuple[int, str]:
+    """A report's row count, and its Markdown. Long reports are chart data, so they are only named."""
+    rows = report.orderBy(*report.columns[:2]).head(_LONGEST_PRINTED + 1)
+    if len(rows) > _LONGEST_PRINTED:
+        count = report.count()
+        return count, f"## {name}\n\n{count:,} rows; see the Parquet table.\n"
+    table = [report.columns, ["---"] * len(report.columns), *[map(_cell, row) for row in rows]]
+    return len(rows), f"## {name}\n\n" + "".join(f"| {' | '.join(cells)} |\n" for cells in table)
+
+
+def _cell(value: object) -> str:
+    if value is None:
+        return ""
+    return f"{value:.6g}" if isinstance(value, float) else " ".join(str(value).replace("|", "/").split())

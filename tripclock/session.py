@@ -3,10 +3,14 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 # Results depend on none of these settings; they only make the jobs faster or tidier.
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -38,7 +42,7 @@ def default_conf(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[N
             spark.conf.unset(key)
 
 
-def map_concurrently[T, R](
+def map_concurrently(
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T], workers: int = 4
 ) -> list[R]:
     """Apply a function that launches Spark jobs to each item, several at a time, keeping order.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.frames import require_columns
 
-type Schema = Mapping[str, str]
+Schema = Mapping[str, str]
 
 TIME_PREFIX = "tpep_"
 TIME_COLUMNS = ("pickup_datetime", "dropoff_datetime")
@@ -73,6 +73,31 @@ ZONES = {
 }
 HOLIDAYS = {"holiday_date": "date", "holiday_name": "string"}
 
+SAVED_MODELS = {
+    "model_id": "bigint",
+    "model_name": "string",
+    "standing": "string",
+    "model_family": "string",
+    "trained_on": "string",
+    "features": "array<string>",
+    "boroughs": "array<string>",
+    "log_transform": "boolean",
+    "base_score": "double",
+    "val_metrics": "struct<mae: double, rmse: double, r2: double>",
+    "hyperparams": "string",
+}
+MODEL_NODES = {
+    "model_id": "bigint",
+    "tree_no": "bigint",
+    "node_no": "bigint",
+    "feature_no": "bigint",
+    "threshold": "double",
+    "left_no": "bigint",
+    "right_no": "bigint",
+    "leaf_value": "double",
+    "cover": "bigint",
+}
+
 _TEXT_TIME = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 

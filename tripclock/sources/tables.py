@@ -12,6 +12,8 @@ from tripclock.sources.folders import exists, join_path
 from tripclock.sources.monthly_files import read_monthly_files
 from tripclock.sources.zone_csv import blank_to_null, read_zone_csv
 
+PROCESSED_STAGE = "processed"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named Parquet table lies."""
@@ -35,8 +37,14 @@ def read_trips(spark: SparkSession, data_dir: str, name: str = "raw_trips") -> D
 
 
 def read_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model-ready trips. Features that the table lacks stay absent."""
-    return _read_featured(spark, table_path(data_dir, "trip_features"), schemas.TRIP_FEATURES)
+    """The model-ready trips. Features that the table lacks stay absent.
+
+    In a folder without that table the stored processed stage is read, so the output folder of one
+    job can be the data folder of the next.
+    """
+    path, stage = table_path(data_dir, "trip_features"), join_path(data_dir, PROCESSED_STAGE)
+    use_stage = not exists(spark, path) and exists(spark, stage)
+    return _read_featured(spark, stage if use_stage else path, schemas.TRIP_FEATURES)
 
 
 def read_live_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tripclock.sources.folders import exists, is_file, join_path
 from tripclock.sources.stages import overwrite_partitions
 from tripclock.sources.tables import table_path
 
-type BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], None]
 
 # The ids seen so far outgrow any heap, so they are kept on disk unless the session says otherwise.
 _STATE_DEFAULTS = {
