@@ -19,8 +19,16 @@ from tripclock.session import map_concurrently
 from tripclock.streaming import results_sql
 
 MODULES = (
-    *(prepare_sql, audit_sql, profile_sql, train_sql, promote_sql),
-    *(evaluate_sql, score_sql, explain_sql, monitor_sql, results_sql),
+    prepare_sql,
+    audit_sql,
+    profile_sql,
+    train_sql,
+    promote_sql,
+    evaluate_sql,
+    score_sql,
+    explain_sql,
+    monitor_sql,
+    results_sql,
 )
 STATEMENTS = {name: sql for module in MODULES for name in JOBS if (sql := vars(module).get(name.upper()))}
 

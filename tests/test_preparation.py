@@ -65,15 +65,15 @@ def test_a_rerun_replaces_only_the_months_it_brings(spark, tables, out_dir):
     january, backwards = raw_trip(JANUARY), raw_trip(JANUARY, seconds=-5)
     first = [january, backwards, raw_trip(FEBRUARY), raw_trip(MARCH)]
     prepare.ingest_raw_trips(spark, tables(raw_trips=first), out_dir)
-    untouched = files_under(f"{out_dir}/interim/file_month=2023-01")
+    untouched = files_under(f"{out_dir}/validated/part=interim/file_month=2023-01")
 
     february = raw_trip(FEBRUARY)
     second = tables(raw_trips=[february, raw_trip(None, file_month="2023-03")])
     for _ in range(2):
         interim = prepare.ingest_raw_trips(spark, second, out_dir)
         assert by_key(interim, "trip_id").keys() == {january["trip_id"], february["trip_id"]}
-    assert files_under(f"{out_dir}/interim/file_month=2023-01") == untouched
-    negative = spark.read.parquet(f"{out_dir}/negative_durations")
+    assert files_under(f"{out_dir}/validated/part=interim/file_month=2023-01") == untouched
+    negative = prepare.interim_stage(spark, out_dir, "negative_durations").read()
     assert by_key(negative, "trip_id", "trip_duration") == {backwards["trip_id"]: -5}
 
 

@@ -13,9 +13,7 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64)
 
 
-def sum_over_batches(
-    df: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], size: int
-) -> np.ndarray:
+def sum_over_batches(df: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Add up a vector of ``size`` numbers that ``summarise`` computes from each batch's matrix.
 
     Each task adds up its own batches and a shuffle adds up the tasks, so only one vector is

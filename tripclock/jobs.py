@@ -21,8 +21,21 @@ from tripclock.plans import (
 from tripclock.streaming import closed_loop, ingest, serving, watch
 
 _MODULES = (
-    *(prepare, audit, profile, report, train, promote, end_to_end, evaluate, score, explain, monitor),
-    *(ingest, serving, watch, closed_loop),
+    prepare,
+    audit,
+    profile,
+    report,
+    train,
+    promote,
+    end_to_end,
+    evaluate,
+    score,
+    explain,
+    monitor,
+    ingest,
+    serving,
+    watch,
+    closed_loop,
 )
 
 # A job is a public function of these modules that starts with a session and a data folder.

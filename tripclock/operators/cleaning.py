@@ -84,13 +84,11 @@ def survived(name: str) -> Column:
     return F.col("rules_passed") > RULES.index(name)
 
 
-def rejected_trips(
-    trips: DataFrame, limits: CleaningLimits = CleaningLimits(), rules: Sequence[str] = RULES
-) -> DataFrame:
+def rejected_trips(trips: DataFrame, limits: CleaningLimits = CleaningLimits()) -> DataFrame:
     """Whole records that break a rule, with the ``first_rule`` and the number of ``rules_broken``."""
-    broken = [~rule(name, limits).eqNullSafe(True) for name in rules]
+    broken = [~rule(name, limits).eqNullSafe(True) for name in RULES]
     verdicts = {
-        "first_rule": F.coalesce(*[F.when(fails, name) for name, fails in zip(rules, broken)]),
+        "first_rule": F.coalesce(*[F.when(fails, name) for name, fails in zip(RULES, broken)]),
         "rules_broken": reduce(operator.add, [fails.cast("int") for fails in broken]),
     }
     return with_duration(trips, filtered_on=True).withColumns(verdicts).where("first_rule IS NOT NULL")

@@ -22,9 +22,7 @@ def with_residuals(trips: DataFrame, model: Model) -> DataFrame:
     return scored.withColumn("residual_min", residual(F.col("actual_min"), F.col("predicted_min")))
 
 
-def predictions_by_model(
-    trips: DataFrame, models: Sequence[Model], keep: Sequence[str] = ()
-) -> DataFrame:
+def predictions_by_model(trips: DataFrame, models: Sequence[Model], keep: Sequence[str] = ()) -> DataFrame:
     """One row per trip and model: ``model_name``, ``actual_min``, ``predicted_min`` and ``keep``."""
     for model in models:
         require_features(trips, model)

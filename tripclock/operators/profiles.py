@@ -137,14 +137,13 @@ def code_frequencies(
 ) -> DataFrame:
     """Rank the values of each code column; passenger counts are taken before their limit."""
     enriched = enrich_zones(clean_trips(trips, limits, through="distance"), zones)
-    numbers = [f"string(bigint({name}))" for name in ("ratecodeid", "vendorid", "payment_type")]
-    names = ["ratecodeid", "vendorid", "payment_type"]
-    texts = ["store_and_fwd_flag", "pu_borough", "pu_service_zone"]
-    cells = enriched.groupBy("passenger_count", *names, *texts).count()
+    as_text = {name: f"string(bigint({name}))" for name in ("ratecodeid", "vendorid", "payment_type")}
+    as_text |= {name: name for name in ("store_and_fwd_flag", "pu_borough", "pu_service_zone")}
+    cells = enriched.groupBy("passenger_count", *as_text).count()
     codes = cells.withColumn("is_clean", rule("passengers", limits)).selectExpr(
         "count",
         "string(bigint(passenger_count)) AS passenger_count",
-        *[f"IF(is_clean, {code}, NULL) AS {n}" for n, code in zip(names + texts, numbers + texts)],
+        *[f"IF(is_clean, {text}, NULL) AS {name}" for name, text in as_text.items()],
     )
     rank = rank_by(F.desc("trips"), "code_value", within=["column_name"])
     return (

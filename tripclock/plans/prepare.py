@@ -5,7 +5,7 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.frames import distinct_values
@@ -27,9 +27,9 @@ log = logging.getLogger(__name__)
 LAYOUT_TABLES = {"current": "raw_trips", "legacy": "legacy_trips"}
 
 
-def interim_stage(spark: SparkSession, out_dir: str) -> MonthlyStage:
-    """Validated records with their duration in seconds."""
-    return MonthlyStage(spark, join_path(out_dir, "interim"), schemas.INTERIM_TRIPS)
+def interim_stage(spark: SparkSession, out_dir: str, part: str = "interim") -> MonthlyStage:
+    """Validated records with their duration in seconds, or the part 'negative_durations' beside them."""
+    return MonthlyStage(spark, join_path(out_dir, "validated", f"part={part}"), schemas.INTERIM_TRIPS)
 
 
 def processed_stage(spark: SparkSession, out_dir: str) -> MonthlyStage:
@@ -43,13 +43,23 @@ def of_months(trips: DataFrame, months: Sequence[str]) -> DataFrame:
 
 
 def store_interim(trips: DataFrame, months: Sequence[str], out_dir: str, limits: CleaningLimits) -> int:
-    """Replace ``months`` of the interim table, list negative durations apart, and count the rest."""
-    spark = trips.sparkSession
-    in_month = cleaning.clean_trips(trips, limits, through="month")
-    negative = MonthlyStage(spark, join_path(out_dir, "negative_durations"), schemas.INTERIM_TRIPS)
-    negative_count = negative.replace(in_month.where(~cleaning.rule("negative_duration")), months)
-    log.info("%d trips end before they start; they are listed in %s", negative_count, negative.path)
-    return interim_stage(spark, out_dir).replace(cleaning.interim_trips(trips, limits), months)
+    """Replace ``months`` of the interim table and return their row count.
+
+    The same pass lists the trips that end before they start in a table of their own.
+    """
+    spark, negative = trips.sparkSession, Observation()
+    timed = cleaning.clean_trips(trips, limits, through="month").where("dropoff_datetime IS NOT NULL")
+    part = F.when(cleaning.rule("negative_duration"), "interim").otherwise("negative_durations")
+    parts = timed.selectExpr(*schemas.INTERIM_TRIPS).withColumn("part", part)
+    written = replace_partitions(
+        parts.observe(negative, F.expr("count_if(trip_duration < 0) AS rows")),
+        join_path(out_dir, "validated"),
+        {"part": ("interim", "negative_durations"), "file_month": months},
+    )
+    log.info("%d trips end before they start", negative.get["rows"])
+    kept = written - negative.get["rows"]
+    interim_stage(spark, out_dir).verify(months, kept)
+    return kept
 
 
 def store_processed(

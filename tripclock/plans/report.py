@@ -15,9 +15,24 @@ from tripclock.sources.results import write_reports, write_table
 from tripclock.sources.tables import read_trips, read_zones
 
 _PROFILED_COLUMNS = (
-    *("trip_id", "pickup_datetime", "trip_duration", TARGET, "trip_distance", "fare_amount"),
-    *("vendorid", "passenger_count", "ratecodeid", "store_and_fwd_flag", "payment_type", "is_airport_trip"),
-    *("pulocationid", "pu_borough", "pu_zone_listed", "dolocationid", "do_borough", "do_zone_listed"),
+    "trip_id",
+    "pickup_datetime",
+    "trip_duration",
+    TARGET,
+    "trip_distance",
+    "fare_amount",
+    "vendorid",
+    "passenger_count",
+    "ratecodeid",
+    "store_and_fwd_flag",
+    "payment_type",
+    "is_airport_trip",
+    "pulocationid",
+    "pu_borough",
+    "pu_zone_listed",
+    "dolocationid",
+    "do_borough",
+    "do_zone_listed",
 )
 _INDEX = "section string, report_name string, row_count bigint, column_names string"
 _LONGEST_PRINTED = 150

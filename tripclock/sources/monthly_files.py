@@ -27,9 +27,7 @@ def require_months(wanted: Iterable[str], available: Iterable[str], where: str)
     return sorted(months)
 
 
-def read_monthly_files(
-    spark: SparkSession, folder: str, months: Iterable[str] | None = None
-) -> DataFrame:
+def read_monthly_files(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> DataFrame:
     """Read files named ``*YYYY-MM.parquet``, adding ``file_month`` and a stable ``trip_id``.
 
     The id is the month followed by the row's position in its file, so it is the same on every

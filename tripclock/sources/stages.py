@@ -16,6 +16,11 @@ from tripclock.sources.schemas import Schema, ddl, read_declared
 _MONTH_FOLDER = "file_month="
 
 
+def read_if_written(spark: SparkSession, schema: Schema, path: str) -> DataFrame:
+    """A partitioned table. Its folder appears only with its first row, and until then it is empty."""
+    return read_declared(spark, schema, *([path] if exists(spark, path) else []))
+
+
 def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
     """Write the partitions that ``df`` has rows for, and leave all others alone.
 
@@ -61,7 +66,7 @@ class MonthlyStage:
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the given months; files of other months are not even listed."""
         if months is None:
-            return read_declared(self.spark, self.schema, self.path)
+            return read_if_written(self.spark, self.schema, self.path)
         folders = [self._folder(m) for m in require_months(months, self.months(), self.path)]
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.functions.clock import calendar_date
-from tripclock.operators.cleaning import interim_trips, rejected_trips
+from tripclock.operators.cleaning import rule, with_duration
 from tripclock.sources.folders import join_path, output_dir
 from tripclock.sources.schemas import DELIVERED_TRIPS, INTERIM_TRIPS, conform_trips
+from tripclock.sources.stages import read_if_written
 from tripclock.streaming import runtime
 from tripclock.streaming.runtime import StreamSettings
 
@@ -16,21 +17,20 @@ def ingest_trip_file_stream(
 ) -> DataFrame:
     """Add landing trip files to an interim table exactly once, and total that table per day.
 
-    Rows outside their file's month, or ending before they start, go to ``rejected/`` instead.
+    Rows outside their file's month, or ending before they start, go to the table ``part=rejected``
+    beside ``part=interim``, in the same pass.
     """
     folder = join_path(output_dir(spark, out_dir), "ingest_stream")
-    interim_path = join_path(folder, "interim")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        valid = interim_trips(batch).selectExpr(*INTERIM_TRIPS)
-        runtime.write_batch(valid, interim_path, batch_id, "file_month")
-        rejected = rejected_trips(batch, rules=("month", "negative_duration"))
-        runtime.write_batch(rejected, join_path(folder, "rejected"), batch_id)
+        part = F.when(rule("month") & rule("negative_duration"), "interim").otherwise("rejected")
+        parts = with_duration(batch).selectExpr(*INTERIM_TRIPS).withColumn("part", part)
+        runtime.write_batch(parts, join_path(folder, "validated"), batch_id, "part", "file_month")
 
     feed = runtime.read_feed(spark, data_dir, "raw_trips", DELIVERED_TRIPS, stream)
     runtime.run_stream(conform_trips(feed), store, folder, stream)
 
-    interim = runtime.read_output(spark, INTERIM_TRIPS, interim_path)
+    interim = read_if_written(spark, INTERIM_TRIPS, join_path(folder, "validated", "part=interim"))
     return interim.groupBy(calendar_date(F.col("pickup_datetime")).alias("pickup_date")).agg(
         F.count("*").alias("trips"),
         F.sum("trip_duration").alias("total_seconds"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripclock.operators.skew import thin_copies
 from tripclock.session import default_conf
 from tripclock.sources import schemas
-from tripclock.sources.folders import exists, is_file, join_path
+from tripclock.sources.folders import is_file, join_path
 from tripclock.sources.stages import overwrite_partitions
 from tripclock.sources.tables import table_path
 
@@ -95,7 +95,11 @@ def run_stream(stream: DataFrame, handle_batch: BatchHandler, folder: str, setti
         writer = writer.trigger(processingTime=settings.trigger_every)
     else:
         writer = writer.trigger(availableNow=True)
-    with default_conf(stream.sparkSession, _STATE_DEFAULTS):
+    defaults, context = dict(_STATE_DEFAULTS), stream.sparkSession.sparkContext
+    if context.master.startswith("local"):
+        # Every shuffle partition gets a state store, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with default_conf(stream.sparkSession, defaults):
         query = writer.start(checkpointLocation=join_path(folder, "progress"))
     query.awaitTermination()
 
@@ -125,8 +129,3 @@ def run_stateful(
 def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Append a micro-batch in partitions of its own, so that writing it again changes nothing."""
     overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, *partition_by, "batch_id")
-
-
-def read_output(spark: SparkSession, schema: schemas.Schema, path: str) -> DataFrame:
-    """A stream's output table, which is empty until the first batch has been written."""
-    return schemas.read_declared(spark, schema, *([path] if exists(spark, path) else []))
