@@ -12,14 +12,14 @@ from tripclock.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A local session whose time zone has summer time, which no result may depend on."""
+    """A local session that retries a failed task once. Its time zone has summer time on purpose."""
     conf = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

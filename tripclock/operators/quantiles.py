@@ -15,12 +15,14 @@ from tripclock.operators.running import running_totals
 
 Statistic = str | float
 
+# The mean of a group with one distinct value can be off by a rounding error; its deviation is 0.
+_DEVIATION = "IF(n < n_total, value - mass_total / n_total, 0)"
 _NAMED_STATISTICS = {
     "count": "coalesce(sum(n), 0)",
     "min": "min(value)",
     "max": "max(value)",
     "mean": "sum(mass) / sum(n)",
-    "stddev": "sqrt(try_divide(sum(n * pow(value - mass_total / n_total, 2)), sum(n) - 1))",
+    "stddev": f"sqrt(try_divide(sum(n * pow({_DEVIATION}, 2)), sum(n) - 1))",
 }
 _WHISKER_REACH = 1.5
 
