@@ -84,6 +84,16 @@ def test_copies_are_thinned_out_before_any_shuffle(spark):
     assert thinned.count() == 6_002 and "Exchange" not in operators_of(thinned)
 
 
+def test_a_temporary_setting_lasts_until_its_last_user_is_done(spark):
+    defaults = {_COALESCE_PARTITIONS: "false", "spark.sql.shuffle.partitions": "3"}
+    first_user = contextlib.ExitStack()
+    first_user.enter_context(default_conf(spark, defaults))
+    with default_conf(spark, defaults):
+        first_user.close()
+        assert [spark.conf.get(key, None) for key in defaults] == ["false", "8"]
+    assert [spark.conf.get(key, None) for key in defaults] == [None, "8"]
+
+
 def test_scratch_output_goes_to_the_folder_the_session_names(spark):
     assert folders.output_dir(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -1,8 +1,10 @@
 """Start a Spark session, and run independent Spark actions side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,9 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
+# Lets a task keep a file open per output partition instead of sorting its rows first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 # Results depend on none of these settings; they only make the jobs faster or tidier.
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -20,8 +25,12 @@ DEFAULT_CONF = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **UNSORTED_WRITES,
 }
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master`` the choice is left to ``spark-submit``."""
@@ -31,15 +40,25 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def default_conf(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those SQL settings that the session has not set itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Apply, for the length of the block, those SQL settings that the session has not set itself.
+
+    Settings are shared by all threads of a session, and a write fails if one changes between its
+    planning and its run. A default is therefore taken back only when its last user is done.
+    """
+    with _defaults_lock:
+        ours = [key for key in defaults if _default_users[spark, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, defaults[key])
+            _default_users[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in ours:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def map_concurrently(

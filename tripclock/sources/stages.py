@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.session import default_conf
+from tripclock.session import UNSORTED_WRITES, default_conf
 from tripclock.sources.folders import exists, join_path, list_names
 from tripclock.sources.monthly_files import require_months
 from tripclock.sources.schemas import Schema, ddl, read_declared
@@ -27,7 +27,7 @@ def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
     Rows are not shuffled by partition first, which would send a whole month through one task.
     Nor are they sorted: a task meets few partitions and can keep a file open for each.
     """
-    with default_conf(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+    with default_conf(df.sparkSession, UNSORTED_WRITES):
         writer = df.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 
