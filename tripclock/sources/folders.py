@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,19 @@ def output_dir(spark: SparkSession, chosen: str | None) -> str:
     return str(chosen) if chosen else join_path(shared_dir(spark), f"tripclock-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove that one when the block ends."""
+    folder = join_path(shared_dir(spark), f"scratch-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"cannot make the new folder {folder}")
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Evaluate once and cut the lineage, in a way that survives the loss of executors."""
     shared_dir(df.sparkSession)
