@@ -82,3 +82,25 @@ def contamination(text: str | None, items: list[tuple[int, str | None]]) -> tupl
                 hit.update(range(start, start + width))
                 found.add(item_id)
     return len(sequence), sorted(hit), sorted(str(item_id) for item_id in found - {None})
+
+
+def base_spans(text: str | None) -> list[tuple[str, int, int]]:
+    def digits(value: str) -> list[int]:
+        return [int(sign) for sign in value if sign in string.digits]
+
+    def is_card(value: str) -> bool:
+        terms = [sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])]
+        return 13 <= len(terms) <= 19 and sum(terms) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
+    }
+    return [
+        (kind, *match.span())
+        for kind, (pattern, valid) in rules.items()
+        for match in re.finditer(pattern, text or "")
+        if valid(match[0])
+    ]

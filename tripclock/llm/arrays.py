@@ -1,7 +1,7 @@
 """Helpers for tasks that work on Arrow batches of texts with NumPy."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -103,6 +103,10 @@ class Words:
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
         return cls(data, starts, ends, np.searchsorted(starts, bounds))
 
+    def lowered(self) -> "Words":
+        """The same words with A-Z in lower case."""
+        return replace(self, data=np.frombuffer(self.data.tobytes().lower(), np.uint8))
+
     def encode(self) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number in the vocabulary, and that vocabulary as ``bytes`` objects."""
         count = len(self.starts)
@@ -112,3 +116,15 @@ class Words:
         gaps_and_words = pa.Array.from_buffers(pa.large_binary(), 2 * count, buffers)
         encoded = gaps_and_words.take(np.arange(1, 2 * count, 2)).dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary.to_numpy(zero_copy_only=False)
+
+    def encode_with_ends(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """:meth:`encode` with an end token after each text, and the offsets that count it too.
+
+        The end token is spelt as a space, which no word is.
+        """
+        numbers, vocabulary = self.encode()
+        return (
+            np.insert(numbers, self.offsets[1:], len(vocabulary)),
+            np.append(vocabulary, np.array([b" "], object)),
+            self.offsets + np.arange(len(self.offsets)),
+        )

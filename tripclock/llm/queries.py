@@ -3,16 +3,61 @@
 Texts, spans and lists are reported as SHA-256 digests, which makes two runs cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.llm.corpus import read_table
+from tripclock.llm.corpus import fold, read_table
 from tripclock.llm.decontamination import measure_contamination
 from tripclock.llm.exact_dedup import exact_groups, normalised_text
+from tripclock.llm.language_model import score_texts
 from tripclock.llm.mixing import mix_sources
+from tripclock.llm.pii import find_personal_data
+from tripclock.llm.pii_candidates import KINDS
 from tripclock.llm.simhash import near_duplicate_groups
+from tripclock.llm.style_tree import extract_main_text
 from tripclock.llm.substring_dedup import remove_repeated_passages
 from tripclock.llm.suffix_dedup import remove_repeated_bytes
+from tripclock.llm.toxicity import THRESHOLD, fit_toxicity
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels to learn from. A third of the ids is held out, to judge the result by."""
+    return read_table(spark, data_dir, "labels").where(fold(3) != 1)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that is likely enough to reject it."""
+    docs = read_table(spark, data_dir, "documents")
+    return (
+        fit_toxicity(docs, training_labels(spark, data_dir))
+        .score(docs)
+        .select(
+            "doc_id",
+            (fold(3) == 1).alias("held_out"),
+            "score",
+            (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+            "toxic_loglik",
+            "ordinary_loglik",
+        )
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's validated personal data by kind, and all spans that would be redacted."""
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +65,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents")).usage()
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents")).select(
@@ -27,6 +78,14 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model learnt from four fifths of the corpus."""
+    held_out = fold(5) == 1
+    return score_texts(read_table(spark, data_dir, "documents"), training=~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 20 words that came earlier in the corpus."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
