@@ -14,7 +14,7 @@ from tests.builders import DEEP_TREE, STUMPS, arrow_table, featured_trip, model_
 from tests.comparing import assert_same_rows, by_key, rows_of
 from tripclock.functions.numeric import feature_array
 from tripclock.models import mllib, store
-from tripclock.models.boosting import BoostSettings, fit_boosted
+from tripclock.models.boosting import COMPACT, BoostSettings, fit_boosted
 from tripclock.models.forest import ForestSettings, fit_forest, forest_importance
 from tripclock.models.linear import Scaler, fit_linear, fit_mean
 from tripclock.models.model import Metrics
@@ -27,7 +27,7 @@ from tripclock.plans import evaluate, explain
 from tripclock.settings import FEATURES, TARGET
 from tripclock.sources import folders
 
-SMALL_BOOST = BoostSettings(max_rounds=12, max_depth=3, learning_rate=0.25, trees_per_pass=4, patience=4)
+SMALL_BOOST = BoostSettings(max_rounds=12, max_depth=3, learning_rate=0.25, patience=4)
 SMALL_FOREST = ForestSettings(tree_count=27, max_depth=5)
 
 
@@ -73,7 +73,8 @@ def test_scaler_survives_json(split):
 
 
 def test_converted_trees_predict_what_mllib_predicts(split):
-    grown = mllib.grow(split.train, FEATURES, F.col(TARGET) / 1e4 - 0.001, numTrees=3, maxDepth=7, seed=1)
+    points = mllib.as_points(split.train, FEATURES, F.col(TARGET) / 1e4 - 0.001)
+    grown = mllib.grow(points, numTrees=3, maxDepth=7, seed=1)
     scored = grown.transform(split.val.withColumn("features", array_to_vector(feature_array(FEATURES))))
     gap = F.abs(F.col("prediction") - tree_sum(mllib.trees_of(grown), FEATURES) / 3)
     assert scored.select(F.max(gap)).first()[0] < 1e-15
@@ -101,16 +102,35 @@ def test_forest_importance_finds_the_distance(split):
     assert shares["trip_distance"] > 0.5 and shares["passenger_count"] < 0.02
 
 
-def test_every_round_takes_the_learning_rate_times_the_best_step(split):
-    settings = replace(SMALL_BOOST, max_rounds=11, trees_per_pass=2)
-    model = fit_boosted(split.train, None, FEATURES, settings)
+def test_every_round_fits_the_residuals_that_all_earlier_rounds_left(split):
+    model = fit_boosted(split.train, None, FEATURES, replace(COMPACT, max_rounds=11))
     x, y = as_arrays(split.train)
     residual = y - y.mean()
     assert model.best_round == 10 and model.base_score == pytest.approx(y.mean())
     for tree in model.trees:
-        step = tree.predict(x)
-        assert step @ step / (step @ residual) == pytest.approx(settings.learning_rate)
-        residual = residual - step
+        leaves = tree.leaves(x)
+        means = [residual[leaves == leaf].mean() for leaf in leaves]
+        assert tree.predict(x) / COMPACT.learning_rate == pytest.approx(means, abs=1e-4)
+        residual = residual - tree.predict(x)
+
+
+def test_no_leaf_of_a_forest_has_fewer_rows_than_asked(split):
+    for tree in fit_forest(split.train, FEATURES, ForestSettings(tree_count=10)).trees:
+        assert tree.cover.min() >= 10 and (tree.feature < 0).sum() > 20
+
+
+def test_any_two_of_265_zones_can_be_told_apart(spark):
+    rows = [featured_trip(pulocationid=zone, minutes=50.0 if zone == 100 else 10.0) for zone in range(1, 266)]
+    trips = spark.createDataFrame(arrow_table("trip_features", rows))
+    settings = replace(COMPACT, max_rounds=1, learning_rate=1, min_leaf_rows=1)
+    model = fit_boosted(trips, None, ["pulocationid"], settings)
+    assert predictions(trips, model) == pytest.approx([row[TARGET] for row in rows], abs=1e-3)
+
+
+def test_the_training_layout_does_not_depend_on_the_number_of_cores(spark, split, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1000)
+    points = mllib.lay_out(split.train, FEATURES, F.col(TARGET), count=2_000_000)
+    assert points.rdd.getNumPartitions() == 8
 
 
 def test_val_labels_only_choose_where_the_model_ends(split, boosted):
@@ -122,7 +142,7 @@ def test_val_labels_only_choose_where_the_model_ends(split, boosted):
     assert predictions(early, stopped) == pytest.approx(as_arrays(early)[1], abs=1e-9)
 
 
-def test_losing_all_cached_rows_between_passes_changes_nothing(spark, split, boosted, monkeypatch):
+def test_losing_all_cached_rows_between_rounds_changes_nothing(spark, split, boosted, monkeypatch):
     grow = mllib.grow
 
     def grow_after_loss(*arguments, **params):

@@ -10,10 +10,16 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripclock.batches import sum_over_batches
 from tripclock.functions.numeric import feature_array
 from tripclock.models.trees import LEAF, Tree
+from tripclock.settings import TARGET
 from tripclock.sources.folders import checkpoint
 
+# Enough thresholds to separate any two of 265 zone ids.
+MAX_BINS = 265
+
+_FEW_PARTITIONS = 4
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 250_000
 
@@ -24,18 +30,22 @@ _LABEL_STEPS = 2**14
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
-def lay_out(rows: DataFrame, count: int, concurrent_fits: int = 1) -> DataFrame:
-    """Spread ``count`` training rows evenly, in an order set by ``trip_id``, and checkpoint them.
+def as_points(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
+    """The rows as MLlib takes them. The vectors' stated length saves each fit a look at them."""
+    vector = array_to_vector(feature_array(features))
+    return rows.select(vector.alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}), label.alias("label"))
+
 
-    MLlib samples rows by their position. A fixed layout makes a fit independent of the input's
-    files, and lets a lost executor's share be rebuilt exactly as it was. Every partition sends a
-    histogram per tree node, so there are no more of them than the fits' share of the cores needs.
+def lay_out(rows: DataFrame, features: Sequence[str], label: Column, count: int) -> DataFrame:
+    """Spread ``count`` training rows evenly, in an order set by ``trip_id``, and checkpoint their points.
+
+    MLlib samples rows by their position. A layout that depends on the rows alone makes a fit the
+    same for any files and any cluster, and lets a lost executor's share be rebuilt as it was. Every
+    partition sends a histogram per tree node, so there are few until the rows call for more.
     """
-    cores = max(rows.sparkSession.sparkContext.defaultParallelism // concurrent_fits, 2)
-    waves = math.ceil(count / (cores * _MAX_PARTITION_ROWS))
-    partitions = max(min(waves * cores, math.ceil(count / _MIN_PARTITION_ROWS)), 2)
-    ordered = rows.repartition(partitions, "trip_id").sortWithinPartitions("trip_id")
-    return checkpoint(ordered.drop("trip_id"))
+    few = min(math.ceil(count / _MIN_PARTITION_ROWS), _FEW_PARTITIONS)
+    ordered = rows.repartition(max(math.ceil(count / _MAX_PARTITION_ROWS), few, 2), "trip_id")
+    return checkpoint(as_points(ordered.sortWithinPartitions("trip_id"), features, label))
 
 
 def derived_seed(seed: int, step: int) -> int:
@@ -43,15 +53,25 @@ def derived_seed(seed: int, step: int) -> int:
     return int(np.random.SeedSequence([seed, step]).generate_state(1)[0])
 
 
-def grow(
-    rows: DataFrame, features: Sequence[str], label: Column, **params: object
-) -> RandomForestRegressionModel:
-    """Fit MLlib's forest, which grows all its trees in the same passes over the rows."""
-    points = rows.select(
-        array_to_vector(feature_array(features)).alias("features"),
-        (F.rint(label * _LABEL_STEPS) / _LABEL_STEPS).alias("label"),
-    )
-    return RandomForestRegressor(**params).fit(points)
+def grow(points: DataFrame, **params: object) -> RandomForestRegressionModel:
+    """Fit MLlib's forest, which grows all its trees in the same passes over the points."""
+    rounded = points.selectExpr("features", f"rint(label * {_LABEL_STEPS}) / {_LABEL_STEPS} AS label")
+    return RandomForestRegressor(**params).fit(rounded)
+
+
+def leaf_totals(trees: Sequence[Tree], trips: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+    """Per tree, two rows from one scan: the trips that end in each node, and the sum of their minutes."""
+
+    def totals(matrix: np.ndarray) -> np.ndarray:
+        per_tree = []
+        for tree in trees:
+            leaves = tree.leaves(matrix[:-1])
+            per_tree.append([np.bincount(leaves, weights, len(tree.value)) for weights in (None, matrix[-1])])
+        return np.hstack(per_tree).ravel()
+
+    ends = np.cumsum([len(tree.value) for tree in trees])
+    summed = sum_over_batches(trips.selectExpr(*features, TARGET), totals, 2 * ends[-1])
+    return np.split(summed.reshape(2, -1), ends[:-1], axis=1)
 
 
 def trees_of(forest: RandomForestRegressionModel) -> list[Tree]:

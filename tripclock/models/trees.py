@@ -60,12 +60,31 @@ class Tree:
         """The same tree with its leaf values multiplied."""
         return replace(self, value=self.value * weight)
 
+    def summed_up(self, per_leaf: np.ndarray) -> np.ndarray:
+        """For each node, the total of a figure over the leaves below it."""
+        totals = per_leaf.copy()
+        for level in reversed(list(self.inner_levels())):
+            totals[level] = totals[self.left[level]] + totals[self.right[level]]
+        return totals
+
     def with_leaf_counts(self, counts: np.ndarray) -> "Tree":
         """The same tree with the cover that follows from the rows counted in its leaves."""
-        cover = counts.astype(np.int64)
+        return replace(self, cover=self.summed_up(counts.astype(np.int64)))
+
+    def without_small_sides(self, min_rows: int) -> "Tree":
+        """Replace each split that has fewer rows on one side by its larger side. Count the cover anew."""
+        stand_in = np.arange(len(self.feature), dtype=np.int32)
         for level in reversed(list(self.inner_levels())):
-            cover[level] = cover[self.left[level]] + cover[self.right[level]]
-        return replace(self, cover=cover)
+            left, right = self.left[level], self.right[level]
+            larger = np.where(self.cover[left] >= self.cover[right], left, right)
+            stand_in[level] = np.where(self.cover[level] - self.cover[larger] < min_rows, stand_in[larger], level)
+        levels = [stand_in[:1]]
+        while (inner := levels[-1][self.feature[levels[-1]] != LEAF]).size:
+            levels.append(stand_in[np.r_[self.left[inner], self.right[inner]]])
+        kept, position = np.concatenate(levels), np.zeros_like(stand_in)
+        position[kept] = np.arange(len(kept))
+        left, right = np.where(self.feature[kept] == LEAF, LEAF, position[stand_in[[self.left[kept], self.right[kept]]]])
+        return Tree(self.feature[kept], self.threshold[kept], left, right, self.value[kept], self.cover[kept])
 
     def _walk(self, columns: np.ndarray) -> np.ndarray:
         """Move all rows down a level at a time. A leaf is its own child, so rows can wait in it."""

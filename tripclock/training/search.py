@@ -1,9 +1,11 @@
 """Random search over tree families and their settings, within a time budget."""
 
 import random
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
+from threading import Lock
+from time import monotonic
 
 from tripclock.frames import spread
 from tripclock.models.boosting import BoostSettings
@@ -22,61 +24,55 @@ _COMPULSORY_TRIALS = 2
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """No trial starts after ``budget_seconds``; ``max_trials`` makes a short search repeatable."""
+    """Trials start until ``budget_seconds`` have passed. ``max_trials`` makes a short search repeatable."""
 
     budget_seconds: float = 300.0
-    max_trials: int = 4
+    max_trials: int | None = None
     parallel_trials: int = 4
     seed: int = SEED
 
 
-def draw_trials(settings: SearchSettings) -> list[BoostSettings | ForestSettings]:
-    """The settings to try, in order. A longer search begins with the trials of a shorter one."""
-    draw = random.Random(settings.seed)
-    count = max(settings.max_trials, _COMPULSORY_TRIALS)
-    families = [_FAMILY_CYCLE[number % len(_FAMILY_CYCLE)] for number in range(count)]
-    return [(_draw_forest if f == "forest" else _draw_boosted)(draw, settings.seed) for f in families]
-
-
-def search_models(
-    split: TimeSplit, features: Sequence[str], settings: SearchSettings = SearchSettings()
-) -> list[Model]:
-    """Run the trials, each a fit on all train rows. Returns them measured on val, best first."""
-    deadline = time.monotonic() + settings.budget_seconds
-    trials = draw_trials(settings)
-
-    def run(number: int) -> Model | None:
-        if number >= _COMPULSORY_TRIALS and time.monotonic() >= deadline:
-            return None
-        return fit_trees(split, features, trials[number], f"trial_{number}")
-
-    spark = split.trips.sparkSession
-    fitted = map_concurrently(spark, run, range(len(trials)), settings.parallel_trials)
-    measured = measure(spread(split.val), [model for model in fitted if model])
-    return sorted(measured, key=lambda model: model.val_metrics.mae)
-
-
-def _draw_boosted(draw: random.Random, seed: int) -> BoostSettings:
-    trees_per_pass = draw.choice([5, 8, 12])
+def draw_trial(number: int, seed: int = SEED) -> BoostSettings | ForestSettings:
+    """The settings of the trial with this number. They range up to the line-up's full-size models."""
+    draw = random.Random(f"{seed}/{number}")
+    if _FAMILY_CYCLE[number % len(_FAMILY_CYCLE)] == "forest":
+        return ForestSettings(
+            tree_count=draw.choice([25, 50, 100, 200]),
+            max_depth=draw.randint(8, 12),
+            min_leaf_rows=draw.choice([5, 10, 20]),
+            feature_share=draw.choice([0.5, 0.7, 1.0]),
+            seed=seed,
+        )
+    learning_rate, patience = draw.choice([(0.05, 50), (0.1, 25), (0.15, 16), (0.2, 12), (0.3, 10)])
     return BoostSettings(
-        max_rounds=10 * trees_per_pass,
-        max_depth=draw.randint(5, 9),
-        learning_rate=round(draw.uniform(0.8, 1.4) / trees_per_pass, 3),
+        max_depth=draw.randint(3, 9),
+        learning_rate=learning_rate,
         row_share=draw.choice([0.6, 0.8, 1.0]),
-        feature_share=draw.choice([0.5, 0.7, 0.9]),
+        feature_share=draw.choice([0.5, 0.8, 1.0]),
         min_leaf_rows=draw.choice([10, 20, 50]),
-        patience=2 * trees_per_pass,
+        patience=patience,
         log_target=draw.random() < 0.5,
-        trees_per_pass=trees_per_pass,
         seed=seed,
     )
 
 
-def _draw_forest(draw: random.Random, seed: int) -> ForestSettings:
-    return ForestSettings(
-        tree_count=draw.choice([25, 50]),
-        max_depth=draw.randint(8, 12),
-        min_leaf_rows=draw.choice([5, 10, 20]),
-        feature_share=draw.choice([0.5, 0.7, 1.0]),
-        seed=seed,
-    )
+def search_models(
+    split: TimeSplit, features: Sequence[str], settings: SearchSettings = SearchSettings()
+) -> list[Model]:
+    """Run trials, each a whole fit on all train rows. Returns them measured on val, best first."""
+    deadline, numbers, turn = monotonic() + settings.budget_seconds, count(), Lock()
+    val, finished = spread(split.val), {}
+
+    def next_trial() -> int | None:
+        with turn:
+            number = next(numbers)
+        allowed = settings.max_trials is None or number < settings.max_trials
+        return number if number < _COMPULSORY_TRIALS or allowed and monotonic() < deadline else None
+
+    def work(_: int) -> None:
+        for number in iter(next_trial, None):
+            fitted = fit_trees(split, features, draw_trial(number, settings.seed), f"trial_{number}")
+            (finished[number],) = measure(val, [fitted])
+
+    map_concurrently(val.sparkSession, work, range(settings.parallel_trials), settings.parallel_trials)
+    return [finished[number] for number in sorted(finished, key=lambda n: (finished[n].val_metrics.mae, n))]
