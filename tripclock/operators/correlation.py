@@ -1,17 +1,9 @@
 """Pearson correlation over the rows in which both columns are present."""
 
 from collections.abc import Sequence
-from statistics import median_low
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from tripclock.batches import sum_over_batches
-from tripclock.frames import local_frame
-
-# A spread below this share of the sum of squares is what rounding leaves of a constant column.
-_ROUNDING_NOISE = 1e-11
-
 
 def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
     """Each pair of column names once, the later name first."""
@@ -21,38 +13,17 @@ def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
 def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``row_name``, ``column_name``, ``pair_count`` and ``pearson_r`` for each pair, in one scan.
 
-    Each task reduces its rows to four small matrices of sums. The result is null for a constant
-    column, on which Spark's ``corr`` would fail.
-    """
-    names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    numbers = df.selectExpr(*[f"double({name}) AS {name}" for name in names])
-    origin = _typical_values(numbers)
-
-    def pairwise_sums(matrix: np.ndarray) -> np.ndarray:
-        present, x = 1.0 - np.isnan(matrix), np.nan_to_num(matrix - origin[:, None])
-        factors = (present, present), (x, present), (x * x, present), (x, x)
-        return np.ravel([np.einsum("ir,jr->ij", left, right) for left, right in factors])
-
-    totals = sum_over_batches(numbers, pairwise_sums, 4 * len(names) ** 2)
-    count, sums, squares, products = totals.reshape(4, len(names), len(names))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread = squares - sums**2 / count
-        pearson = np.clip((products - sums * sums.T / count) / np.sqrt(spread * spread.T), -1, 1)
-    varies = spread > _ROUNDING_NOISE * squares
-
-    rows = []
-    for pair in pairs:
-        i, j = map(names.index, pair)
-        rows.append((*pair, int(count[i, j]), pearson[i, j] if varies[i, j] and varies[j, i] else None))
-    schema = "row_name string, column_name string, pair_count bigint, pearson_r double"
-    return local_frame(df.sparkSession, rows, schema)
-
-
-def _typical_values(numbers: DataFrame) -> np.ndarray:
-    """A value near the middle of each column, from a few rows.
-
-    A correlation is the same around any origin; sums taken around this one keep their precision.
+    The result is null for a constant column, on which Spark's ``corr`` would fail.
     """
-    few = numbers.head(100)
-    present = [[row[name] for row in few if row[name] is not None] for name in numbers.columns]
-    return np.array([median_low(values or [0.0]) for values in present])
+    names = dict.fromkeys(name for pair in pairs for name in pair)
+    moments = [
+        f"struct('{y}', '{x}', regr_count({y}, {x}), regr_sxy({y}, {x}), regr_sxx({y}, {x}) * regr_syy({y}, {x}))"
+        for y, x in pairs
+    ]
+    return (
+        df.selectExpr(*[f"double({name}) AS {name}" for name in names])
+        .selectExpr(f"array({', '.join(moments)}) AS moments")
+        .selectExpr("inline(moments) AS (row_name, column_name, pair_count, joint, separate)")
+        .selectExpr("*", "IF(separate > 0, greatest(-1, least(1, joint / sqrt(separate))), NULL) AS pearson_r")
+        .drop("joint", "separate")
+    )

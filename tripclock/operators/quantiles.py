@@ -25,6 +25,7 @@ _NAMED_STATISTICS = {
     "stddev": f"sqrt(try_divide(sum(n * pow({_DEVIATION}, 2)), sum(n) - 1))",
 }
 _WHISKER_REACH = 1.5
+_MAX_SKETCHES = 20_000
 
 
 def describe(
@@ -94,8 +95,8 @@ def estimate_quantiles(
     """``value_count`` and quantiles within ``rank_error``, from mergeable sketches in one shuffle."""
     # Merging sketches can use up their whole allowance, so they are built with room to spare.
     sketch = F.percentile_approx(value, list(quantiles.values()), round(4 / rank_error))
-    # One task merges all sketches of a group, so their number must not grow with the table.
-    readers = df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+    # One task merges all sketches of a group, so a very large table is read several splits to a task.
+    readers = df.coalesce(_MAX_SKETCHES) if df.rdd.getNumPartitions() > _MAX_SKETCHES else df
     groups = readers.groupBy(*keys).agg(F.count(value).alias("value_count"), sketch.alias("estimates"))
     columns = [f"estimates[{i}] AS {name}" for i, name in enumerate(quantiles)]
     return groups.where("value_count > 0").selectExpr(*keys, "value_count", *columns)
