@@ -74,10 +74,11 @@ def write_tables(folder: Path, **tables: list[dict] | pa.Table) -> str:
 
 
 def land(folder: str, name: str, rows: list[dict]) -> None:
-    """Deliver one more file to a feed."""
+    """Deliver one more file to a feed. It is hidden until it is whole."""
     feed = Path(folder) / f"{name}.parquet"
     feed.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), feed / f"part-{next(_ids)}.parquet")
+    pq.write_table(arrow_table(name, rows), feed / ".landing")
+    (feed / ".landing").rename(feed / f"part-{next(_ids)}.parquet")
 
 
 def raw_trip(pickup: datetime | None = datetime(2023, 1, 10, 12), seconds: float = 600, **changes) -> dict:

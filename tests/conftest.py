@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from tests import builders
 from tripclock.session import build_session
+from tripclock.streaming import runtime
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,3 +51,19 @@ def tables(tmp_path_factory):
 def out_dir(tmp_path) -> str:
     """An output folder that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Run a job whose stream dies after its first batch is written but before it is committed."""
+    run_stream = runtime.run_stream
+
+    def dying(stream, handle_batch, *arguments):
+        run_stream(stream, lambda *batch: (handle_batch(*batch), 1 / 0), *arguments)
+
+    def run(job, *arguments, **options):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivision"):
+            patch.setattr(runtime, "run_stream", dying)
+            job(*arguments, **options)
+
+    return run

@@ -61,6 +61,17 @@ def test_borough_numbering_follows_pickups_and_is_saved(spark, tables, out_dir):
     assert saved == {"boroughs": ["Centre", "Zed", "centre ", "Évora"], "months": ["2023-01"]}
 
 
+def test_months_that_are_added_later_keep_the_stored_numbering(spark, tables, out_dir):
+    def add(pickup: datetime, *zones: int):
+        trips = [raw_trip(pickup, pulocationid=zone, dolocationid=zone) for zone in zones]
+        return prepare.build_processed_trips(spark, tables(raw_trips=trips, zone_lookup=ZONES), out_dir)
+
+    add(JANUARY, 1, 4)
+    assert sorted(add(FEBRUARY, 4).select("pulocationid", "pu_borough_id").collect()) == [(1, 0), (4, 1), (4, 1)]
+    with pytest.raises(ValueError, match="Évora.*process all months together"):
+        add(MARCH, 3)
+
+
 def test_a_rerun_replaces_only_the_months_it_brings(spark, tables, out_dir):
     january, backwards = raw_trip(JANUARY), raw_trip(JANUARY, seconds=-5)
     first = [january, backwards, raw_trip(FEBRUARY), raw_trip(MARCH)]

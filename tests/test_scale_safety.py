@@ -3,20 +3,25 @@
 import contextlib
 import io
 import pickle
+import re
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tests.builders import model_tables
+from tests.builders import AUGUST, arrow_table, model_tables, raw_trip, traffic
 from tripclock import frames
 from tripclock.models import shapley, store
 from tripclock.operators.skew import join_salted, thin_copies
 from tripclock.plans import audit, evaluate, prepare, profile
 from tripclock.session import default_conf
 from tripclock.sources import folders
+from tripclock.sources.history import TripHistory
 from tripclock.streaming import serving
+from tripclock.streaming.slots import SlotTable
 
 _COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
@@ -55,9 +60,66 @@ def test_the_split_cutoff_reaches_the_scan_and_trips_are_scored_once(spark, awkw
     assert operators_of(board).count("ArrowEvalPython") == 1
 
 
-def test_payloads_are_parsed_once(spark, awkward_dir):
+def test_payloads_are_parsed_once_and_without_python(spark, awkward_dir):
     parsed = serving.parse_requests(spark.read.parquet(f"{awkward_dir}/prediction_requests.parquet"))
-    assert plan_of(parsed).count("read_payloads(") == 1
+    assert plan_of(parsed).count("from_json(") == 1 and "Python" not in operators_of(parsed)
+
+
+def test_correlations_take_one_scan_without_python(spark, awkward_dir):
+    operators = operators_of(profile.target_correlations(spark, awkward_dir))
+    assert operators.count("Scan parquet") == 1 and "Python" not in operators and "Arrow" not in operators
+
+
+def test_the_cleaning_ranges_reach_the_scan(spark, awkward_dir):
+    with default_conf(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        pushed = re.search("PushedFilters: .*", plan_of(profile.volume_by_time(spark, awkward_dir)))[0]
+    assert "LessThanOrEqual(trip_distance,50.0)" in pushed and "GreaterThanOrEqual(passenger_count,1.0)" in pushed
+
+
+def test_sketches_are_built_by_as_many_tasks_as_the_scan_has(spark, awkward_dir):
+    assert "Coalesce" not in operators_of(profile.approx_monthly_percentiles(spark, awkward_dir))
+
+
+def test_a_small_merge_does_not_shuffle_the_history(spark, out_dir):
+    history = TripHistory(spark, out_dir)
+    history.start_from(spark.createDataFrame(arrow_table("trip_features", traffic(20))))
+    with default_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert " Exchange" not in operators_of(history.stored_months(spark.range(3).toDF("trip_id")))
+
+
+def test_only_new_or_changed_raw_months_are_stored_again(spark, tables, out_dir):
+    january, march = raw_trip(), raw_trip(datetime(2023, 3, 10))
+
+    def files(data: str) -> list[str]:
+        return sorted(prepare.read_requested_months(spark, data, out_dir).inputFiles())
+
+    data = tables(raw_trips=[january, march])
+    first, again, corrected = files(data), files(data), files(tables(raw_trips=[january, march | {"extra": 1.0}]))
+    assert first == again and corrected[0] == first[0] and corrected[1] != first[1]
+
+
+def test_a_late_batch_reads_no_more_state_than_an_early_one(spark, out_dir, monkeypatch):
+    read, rows_read = SlotTable.read, {}
+
+    def counting(table, *arguments):
+        rows = read(table, *arguments)
+        rows_read[batch] += sum(pq.read_metadata(path).num_rows for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(SlotTable, "read", counting)
+    for batch in range(21):
+        # Each batch quotes fifty new trips and the very first trip, and reports the fifty before.
+        rows_read[batch], window = 0, AUGUST + timedelta(hours=6 * batch)
+        quotes = [(0, trip_id, window, 12.0) for trip_id in [0, *range(2000 * batch, 2000 * batch + 50)]]
+        outcomes = [(trip_id - 2000, 10.0) for _, trip_id, *_ in quotes[1:] if batch]
+        serving.match_quotes(
+            frames.local_frame(spark, quotes, "request_id long, trip_id long, window_start timestamp_ntz, predicted_min double"),
+            frames.local_frame(spark, outcomes, "trip_id long, trip_duration_min double"),
+            batch,
+            out_dir,
+        )
+    assert 0 < rows_read[20] == rows_read[2]
+    assert read(SlotTable(spark, f"{out_dir}/pending_quotes", {"trip_id": "bigint"})).count() == 50
 
 
 def test_only_a_table_that_proves_small_is_broadcast_or_collected(spark):

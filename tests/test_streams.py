@@ -2,19 +2,34 @@
 
 import random
 import shutil
-from datetime import timedelta
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from pathlib import Path
 from statistics import pstdev
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import AUGUST, featured_trip, land, model_tables, payload, request, traffic
-from tests.comparing import assert_matches_sql, by_key, duckdb_rows
+from tests.builders import (
+    AUGUST,
+    ZONES,
+    arrow_table,
+    featured_trip,
+    land,
+    model_tables,
+    payload,
+    raw_trip,
+    request,
+    traffic,
+)
+from tests.comparing import assert_matches_sql, assert_same_rows, by_key, duckdb_rows, rows_of
 from tests.definitions import plain_wasserstein
 from tripclock.models import store
 from tripclock.models.boosting import BoostSettings
+from tripclock.plans import prepare
 from tripclock.streaming import closed_loop, ingest, results_sql, runtime, serving, watch
 from tripclock.streaming.runtime import StreamSettings
 
@@ -38,22 +53,6 @@ def deliver_half(awkward_dir, tmp_path):
     return deliver
 
 
-@pytest.fixture
-def stop_before_commit(monkeypatch):
-    """Run a job whose stream dies after its first batch is written but before it is committed."""
-    run_stream = runtime.run_stream
-
-    def dying(stream, handle_batch, *arguments):
-        run_stream(stream, lambda *batch: (handle_batch(*batch), 1 / 0), *arguments)
-
-    def run(job, *arguments, **options):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivision"):
-            patch.setattr(runtime, "run_stream", dying)
-            job(*arguments, **options)
-
-    return run
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -99,35 +98,94 @@ def test_a_lateness_bound_drops_only_what_is_later_than_it(spark, tables, out_di
     assert any(Path(out_dir).rglob("*.changelog")), "the ids should be kept in RocksDB"
 
 
-def test_the_loop_retrains_on_an_alarm_and_serves_the_new_model(spark, tables, stop_before_commit, out_dir):
-    data = tables(trip_features=traffic(200), **model_tables())
-    options = {"settings": BoostSettings(max_rounds=8, max_depth=4, learning_rate=0.3, trees_per_pass=4)}
-    long_ride = payload(trip_distance=15.0)
-    asked = [request(long_ride), request(long_ride), request(long_ride, AUGUST + timedelta(days=28))]
-    slow = traffic(500, AUGUST, pace=5.0, first_id=2 * 10**6)
-
-    def deliver(requests: list[dict], reports: list[dict]) -> None:
-        land(data, "prediction_requests", requests)
-        land(data, "live_trips", reports)
-
-    deliver([asked[0], request("not json")], [featured_trip(AUGUST)])
-    closed_loop.serve_monitor_retrain(spark, data, out_dir, **options)
-    deliver(asked[:2], slow)
-    stop_before_commit(closed_loop.serve_monitor_retrain, spark, data, out_dir, **options)
-    deliver(asked, [*slow[:50], featured_trip(AUGUST + timedelta(days=28), minutes=100.0)])
-    timeline = closed_loop.serve_monitor_retrain(spark, data, out_dir, **options)
-    (last,) = timeline.orderBy("window_start").tail(1)
-    assert (last.serving_models, last.trips, last.reason) == ("retrained_in_batch_1", 1, "mae")
-
-    folder = str(Path(out_dir, "closed_loop"))
-    journal = spark.read.parquet(f"{folder}/journal").orderBy("batch_id")
-    columns = ["serving_model", "scored_requests", "rejected_requests", "live_trips", "action"]
-    assert journal.select(columns).collect() == [
-        ("stumps", 1, 1, 1, "none"),
-        ("stumps", 1, 0, 500, "promoted"),
-        ("retrained_in_batch_1", 1, 0, 1, "resting"),
-    ]
-    answers = by_key(serving.read_answers(spark, folder), "request_id", "predicted_min")
-    before, during, after = (answers[entry["request_id"]] for entry in asked)
-    assert before == during == 26 and after > 45
-    assert store.champion_shelf(spark, folder).load().name == "retrained_in_batch_1"
+def test_the_loop_decides_by_feed_time_whatever_the_files_and_stops(spark, tables, tmp_path, monkeypatch):
+    options = {"settings": BoostSettings(max_rounds=5, max_depth=3, learning_rate=0.5), "rest_hours": 12 * 24}
+    reports = traffic(500, AUGUST, pace=5.0, first_id=2 * 10**6)
+    asked = [request(payload(trip_distance=15.0), AUGUST + timedelta(hours=h)) for h in range(0, 28 * 24, 5)]
+    asked.append(request("not json"))
+
+    def run(data: str, out: str, first_day: int, last_day: int) -> list[dict]:
+        start, end = (AUGUST + timedelta(days=days) for days in (first_day, last_day))
+        land(data, "prediction_requests", [r for r in asked if start <= r["received_at"] < end])
+        land(data, "live_trips", [r for r in reports if start <= r["reported_at"] < end])
+        timeline = closed_loop.serve_monitor_retrain_loop(spark, data, str(tmp_path / out), **options)
+        return rows_of(timeline.orderBy("window_start"))
+
+    def answers(out: str) -> dict:
+        return by_key(serving.read_answers(spark, f"{tmp_path}/{out}/closed_loop/requests"), "request_id", "predicted_min")
+
+    whole, in_parts = (tables(trip_features=traffic(200), **model_tables()) for _ in range(2))
+    timeline = run(whole, "whole", 0, 30)
+    attempts = [row for row in timeline if row["new_mae"]]
+    assert len(attempts) == 3 and attempts[0]["window_start"] == AUGUST and attempts[0]["action"] == "promoted"
+    assert {"resting", "promoted"} <= {row["action"] for row in timeline}
+    assert answers("whole")[asked[0]["request_id"]] == 26 and answers("whole")[asked[3]["request_id"]] > 40
+    champion = store.current_champion(spark, whole, str(tmp_path / "whole"))
+    assert champion.name == [row["serving_models"] for row in timeline if row["scored_requests"]][-1] != "stumps"
+
+    promote = store.promote
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivision"):
+        patch.setattr(store, "promote", lambda *arguments: (promote(*arguments), 1 / 0))
+        run(in_parts, "parts", 0, 10)
+    assert_same_rows(run(in_parts, "parts", 9, 30), timeline)
+    assert answers("parts") == pytest.approx(answers("whole"))
+    shelves = [store.champion_shelf(spark, str(tmp_path / out)) for out in ("whole", "parts")]
+    one, other = ([shelf.describe(v).effective_from for v in shelf.versions()] for shelf in shelves)
+    assert one == other
+
+
+def test_a_live_loop_answers_while_it_trains(spark, tables, out_dir, monkeypatch):
+    data, training, answered = tables(trip_features=traffic(50), **model_tables()), Event(), Event()
+    land(data, "live_trips", [featured_trip(AUGUST + timedelta(hours=hours), 100.0) for hours in (0, 6)])
+    land(data, "prediction_requests", [])
+    monkeypatch.setattr(closed_loop, "retrain", lambda *_: (training.set(), answered.wait(120), 1 / 0))
+    with ThreadPoolExecutor() as pool:
+        live = StreamSettings(trigger_every="1 second")
+        loop = pool.submit(closed_loop.serve_monitor_retrain_loop, spark, data, out_dir, live)
+        assert training.wait(120)
+        land(data, "prediction_requests", [request(payload())])
+        while not loop.done() and serving.read_answers(spark, f"{out_dir}/closed_loop/requests").isEmpty():
+            time.sleep(0.5)
+        assert not loop.done()
+        answered.set()
+        assert "ZeroDivision" in str(loop.exception(120))
+    assert not spark.streams.active
+
+
+def publish(data: str, name: str, records: list[dict]) -> None:
+    Path(data, "raw_trips").mkdir(exist_ok=True)
+    pq.write_table(arrow_table("raw_trips", records).drop_columns(["trip_id", "file_month"]), f"{data}/raw_trips/{name}")
+
+
+def test_published_files_give_the_same_interim_table_by_stream_as_by_batch(spark, tables, out_dir):
+    data = tables()
+    publish(data, "rides_2023-01.parquet", [raw_trip(), raw_trip(), raw_trip(datetime(2023, 2, 1, 8))])
+    assert ingest.ingest_trip_file_stream(spark, data, out_dir).first().trips == 2
+    by_stream = prepare.interim_stage(spark, out_dir).read()
+    assert_same_rows(rows_of(by_stream), rows_of(prepare.ingest_raw_trips(spark, data)))
+    assert prepare.interim_stage(spark, out_dir, "rejected").read().count() == 1
+
+    publish(data, "rides_latest.parquet", [raw_trip()])
+    with pytest.raises(StreamingQueryException, match="rides_latest.parquet holds no month"):
+        ingest.ingest_trip_file_stream(spark, data, out_dir)
+
+
+def test_only_a_new_borough_renumbers_earlier_months(spark, tables, out_dir, stop_before_commit):
+    data, job = tables(zone_lookup=ZONES), ingest.process_published_files_stream
+
+    def publish_month(month: int, *routes: tuple[int, int]) -> None:
+        records = [raw_trip(datetime(2023, month, 9), pulocationid=a, dolocationid=b) for a, b in routes]
+        publish(data, f"rides_2023-0{month}.parquet", records)
+
+    def borough_ids() -> list:
+        return sorted(job(spark, data, out_dir).select("file_month", "pu_borough_id", "do_borough_id").collect())
+
+    publish_month(1, (4, 4), (4, 1))
+    assert borough_ids() == [("2023-01", 0, 0)]
+    january = set(Path(out_dir, "processed/file_month=2023-01").iterdir())
+    publish_month(2, (4, 4))
+    assert borough_ids() == [("2023-01", 0, 0), ("2023-02", 0, 0)]
+    assert set(Path(out_dir, "processed/file_month=2023-01").iterdir()) == january
+    publish_month(3, (1, 4))
+    stop_before_commit(job, spark, data, out_dir)
+    assert borough_ids() == [("2023-01", 1, 0), ("2023-01", 1, 1), ("2023-02", 1, 1), ("2023-03", 0, 1)]

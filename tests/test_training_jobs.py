@@ -25,6 +25,7 @@ from tripclock.frames import MissingColumnsError
 from tripclock.models import store
 from tripclock.models.boosting import BoostSettings
 from tripclock.models.forest import ForestSettings
+from tripclock.models.model import Model
 from tripclock.models.runs import read_runs
 from tripclock.models.scoring import predicted_minutes
 from tripclock.operators.splitting import EmptySplitError
@@ -33,10 +34,11 @@ from tripclock.plans import end_to_end, evaluate, monitor, prepare, promote, sco
 from tripclock.plans.inputs import read_split
 from tripclock.plans.promote_sql import RETRAINING_SPLIT
 from tripclock.settings import TARGET, CleaningLimits
-from tripclock.training.search import SearchSettings, draw_trials
+from tripclock.training import search
+from tripclock.training.search import SearchSettings
 from tripclock.training.selection import Lineup
 
-BOOST = BoostSettings(max_rounds=8, max_depth=4, learning_rate=0.3, trees_per_pass=4, patience=4)
+BOOST = BoostSettings(max_rounds=8, max_depth=4, learning_rate=0.3, patience=4)
 FOREST = ForestSettings(tree_count=5, max_depth=5)
 LINEUP = Lineup(
     random_forest=FOREST,
@@ -128,7 +130,8 @@ def test_selection_records_every_run_and_ignores_test_labels(spark, tables, out_
     board = promote.train_and_select_model(spark, tables(trip_features=TRIPS), out_dir, LINEUP)
     val = by_key(board.where("split_name = 'val'"), "model_name", "mae")
     winner = store.champion_shelf(spark, out_dir).load()
-    assert len(val) == 6 and winner.name == min(val, key=val.get) and winner.rival_val_mae == val
+    assert len(val) == 6 and winner.name == min(val, key=val.get)
+    assert {name: metrics["val"]["mae"] for name, metrics in winner.rival_metrics.items()} == val
     marked = by_key(board.where("is_best"), "split_name", "model_name")
     assert marked == {"val": winner.name, "test": winner.name}
     runs = by_key(read_runs(spark, out_dir), "model_name")
@@ -155,8 +158,38 @@ def test_search_tries_both_families_even_without_time_and_promotes_only_a_better
     assert store.current_champion(spark, data, out_dir).val_metrics.mae == first["search"]["val_mae"]
 
 
-def test_a_longer_search_starts_like_a_shorter_one():
-    assert draw_trials(SearchSettings(max_trials=9))[:4] == draw_trials(SearchSettings(max_trials=4))
+@pytest.mark.parametrize(("max_trials", "expected"), [(None, [0, 50, 100, 150, 200, 250]), (3, [0, 50, 100])])
+def test_trials_start_until_the_budget_or_the_limit_ends_them(spark, tables, monkeypatch, max_trials, expected):
+    started = []
+
+    def fit_in_fifty_seconds(split, features, settings, name):
+        assert settings == search.draw_trial(len(started))
+        started.append(search.monotonic())
+        return Model(name, "mean", (), base_score=len(started))
+
+    monkeypatch.setattr(search, "monotonic", lambda: 50 * len(started))
+    monkeypatch.setattr(search, "fit_trees", fit_in_fifty_seconds)
+    settings = SearchSettings(max_trials=max_trials, parallel_trials=1)
+    models = search.search_models(read_split(spark, tables(trip_features=TRIPS)), (), settings)
+    assert started == expected and models[0].name == f"trial_{len(expected) - 1}"
+
+
+def test_the_search_space_holds_full_size_models():
+    trials = [search.draw_trial(number) for number in range(40)]
+    assert {trial.max_rounds for trial in trials if isinstance(trial, BoostSettings)} == {500}
+    assert max(trial.tree_count for trial in trials if isinstance(trial, ForestSettings)) == 200
+
+
+def test_a_newly_trained_champion_scores_the_same_raw_trips(spark, tables, out_dir):
+    raw = {"raw_trips": [raw_trip(), raw_trip(pulocationid=3), raw_trip(dolocationid=7)], "zone_lookup": ZONES}
+    data = tables(trip_features=TRIPS, **raw, **model_tables())
+    assert score.score_raw_months(spark, data, out_dir).first().scored_trips == 2
+    promote.train_and_select_model(spark, data, out_dir, NO_TREES)
+    assert score.score_raw_months(spark, data, out_dir).first().scored_trips == 2
+
+    promote.train_and_select_model(spark, tables(trip_features=TRIPS), out_dir, NO_TREES)
+    with pytest.raises(ValueError, match="without their numbering"):
+        score.score_raw_months(spark, data, out_dir)
 
 
 @pytest.mark.parametrize(("challenger_minutes", "serving"), [(11.0, "old"), (9.0, "old"), (10.999, "new")])
@@ -273,7 +306,8 @@ def test_retraining_thresholds_are_strict(spark, tables, shifted_features, minut
 
 def test_slower_traffic_leads_to_a_new_champion(spark, tables, out_dir):
     live = traffic(900, AUGUST, pace=5.0, first_id=2 * 10**6)
-    data = tables(trip_features=TRIPS, live_trips=[*live, live[0], TRIPS[0]], **model_tables())
+    implausible = [featured_trip(AUGUST, trip_distance=0.0), TRIPS[1] | {"passenger_count": 0}]
+    data = tables(trip_features=TRIPS, live_trips=[*live, live[0], TRIPS[0], *implausible], **model_tables())
     result = promote.retrain_on_drift(spark, data, out_dir, settings=BOOST).first()
     (expected,) = duckdb_rows(RETRAINING_SPLIT, data)
     assert result.new_mae <= 0.65 * expected.pop("train_mean_mae")

@@ -15,6 +15,7 @@ from tripclock.plans import (
     profile,
     promote,
     report,
+    rollout,
     score,
     train,
 )
@@ -27,6 +28,7 @@ _MODULES = (
     report,
     train,
     promote,
+    rollout,
     end_to_end,
     evaluate,
     score,

@@ -1,7 +1,9 @@
 """A fitted duration model together with everything needed to use and to judge it."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import hashlib
+import json
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from tripclock.models.trees import MAX_NODES, Tree
@@ -31,7 +33,8 @@ class Model:
         boroughs: the borough numbering of the training trips, which new trips must share.
         best_round: the last boosting round kept, from 0.
         cutoffs: the inclusive end of each split of the training table.
-        rival_val_mae: validation errors of the models that this one was chosen from.
+        rival_metrics: per model that this one was chosen from, its metrics on 'val' and 'test'.
+        effective_from: the feed time from which a champion serves; without one it serves at once.
     """
 
     name: str
@@ -49,15 +52,32 @@ class Model:
     cutoffs: Mapping[str, str] = field(default_factory=dict)
     val_metrics: Metrics | None = None
     test_metrics: Metrics | None = None
-    rival_val_mae: Mapping[str, float] = field(default_factory=dict)
+    rival_metrics: Mapping[str, Mapping[str, dict | None]] = field(default_factory=dict)
     model_id: int | None = None
     standing: str | None = None
+    effective_from: str | None = None
 
     def __post_init__(self) -> None:
         nodes = sum(len(tree.feature) for tree in self.trees)
         if nodes > MAX_NODES:
             raise ValueError(f"model {self.name} has {nodes:,} nodes; at most {MAX_NODES:,} fit a task")
 
+    @property
+    def version(self) -> str:
+        """A short digest of the name and of all that decides a prediction. Saving does not change it."""
+        terms = [self.name, self.features, self.base_score, self.coefficients, self.log_transform]
+        digest = hashlib.sha256(json.dumps([*terms, *map(float, self.clip_to or ())]).encode())
+        for tree in self.trees:
+            for values in (tree.feature, tree.threshold, tree.left, tree.right, tree.value):
+                digest.update(values.astype("<f8").tobytes())
+        return f"m{digest.hexdigest()[:12]}"
+
+    def chosen_from(self, rivals: Iterable["Model"]) -> "Model":
+        """The same model, with the metrics of all that it was compared with."""
+        measured = {rival.name: {"val": rival.val_metrics, "test": rival.test_metrics} for rival in rivals}
+        plain = {name: {split: m and m._asdict() for split, m in found.items()} for name, found in measured.items()}
+        return replace(self, rival_metrics=plain)
+
     def beats(self, other: "Model") -> bool:
         """Whether the validation error is strictly lower. Measure both on the same trips first."""
         if self.val_metrics is None or other.val_metrics is None:

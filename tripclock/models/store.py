@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import fields, replace
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tripclock.frames import collect_small
 from tripclock.models.model import Metrics, Model
 from tripclock.models.trees import LEAF, MAX_NODES, TREE_ARRAYS, Tree
-from tripclock.sources.folders import Versions, exists, join_path
+from tripclock.sources.folders import Versions, exists, join_path, read_text
 from tripclock.sources.schemas import MODEL_NODES, SAVED_MODELS, ddl, read_declared
 from tripclock.sources.tables import table_path
 
@@ -21,26 +22,6 @@ CHAMPION = "champion"
 CHALLENGER = "challenger"
 
 _METADATA_FILE = "metadata.json"
-_METRICS = "struct<mae: double, rmse: double, r2: double, trips: bigint>"
-_METADATA = {
-    "name": "string",
-    "family": "string",
-    "features": "array<string>",
-    "base_score": "double",
-    "coefficients": "array<double>",
-    "log_transform": "boolean",
-    "clip_to": "array<double>",
-    "settings": "string",
-    "boroughs": "array<string>",
-    "best_round": "int",
-    "trained_on": "string",
-    "cutoffs": "map<string, string>",
-    "val_metrics": _METRICS,
-    "test_metrics": _METRICS,
-    "rival_val_mae": "map<string, double>",
-    "model_id": "bigint",
-    "standing": "string",
-}
 _TREES = {
     "tree_no": "bigint",
     "feature": "array<int>",
@@ -80,9 +61,17 @@ class ModelShelf:
         """The folder of the version in force, if there is one."""
         return self._versions.latest()
 
-    def first_folder(self) -> str | None:
-        """The folder of the first version, if there is one."""
-        return self._versions.oldest()
+    def versions(self) -> list[int]:
+        """The numbers of all published versions, oldest first."""
+        return self._versions.sealed()
+
+    def folder(self, version: int) -> str:
+        """Where a version lies."""
+        return self._versions.folder(version)
+
+    def describe(self, version: int) -> Model:
+        """A version without its trees."""
+        return _read_metadata(self._spark, self.folder(version))
 
     def load(self) -> Model:
         """The version in force."""
@@ -102,9 +91,15 @@ def model_shelf(spark: SparkSession, out_dir: str, name: str) -> ModelShelf:
     return ModelShelf(spark, join_path(out_dir, "models", re.sub(r"[^\w-]", "-", name)))
 
 
-def promote(shelf: ModelShelf, model: Model, tables: Mapping[str, DataFrame] | None = None) -> str:
+def promote(
+    shelf: ModelShelf,
+    model: Model,
+    tables: Mapping[str, DataFrame] | None = None,
+    effective_from: datetime | None = None,
+) -> str:
     """Publish a model as the champion. Its validation error is what monitoring expects from then on."""
-    return shelf.publish(replace(model, standing=CHAMPION), tables)
+    start = effective_from and effective_from.isoformat()
+    return shelf.publish(replace(model, standing=CHAMPION, effective_from=start), tables)
 
 
 def metadata_json(model: Model) -> str:
@@ -117,15 +112,13 @@ def metadata_json(model: Model) -> str:
 
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Load one version folder, from which alone the model predicts as it did when saved."""
-    reader = spark.read.schema(ddl(_METADATA)).options(multiLine=True, mode="FAILFAST")
-    metadata = reader.json(join_path(folder, _METADATA_FILE)).first().asDict(recursive=True)
     trees = []
     if exists(spark, join_path(folder, "trees")):
         stored = read_declared(spark, _TREES, join_path(folder, "trees"))
         table = collect_small(stored, "trees").sort_by("tree_no")
         arrays = [table[name].to_numpy() for name in TREE_ARRAYS]
         trees = [Tree(*columns) for columns in zip(*arrays)]
-    return _from_metadata(metadata, trees)
+    return replace(_read_metadata(spark, folder), trees=tuple(trees))
 
 
 def read_saved_models(spark: SparkSession, data_dir: str, standing: str | None = None) -> list[Model]:
@@ -139,7 +132,10 @@ def read_saved_models(spark: SparkSession, data_dir: str, standing: str | None =
     is_listed = F.col("model_id").isin([entry["model_id"] for entry in entries])
     nodes = read_declared(spark, MODEL_NODES, table_path(data_dir, "model_nodes")).where(is_listed)
     trees = _trees_by_model(collect_small(nodes, "model nodes", MAX_NODES))
-    return [_from_metadata(entry, trees.get(entry["model_id"], [])) for entry in entries]
+    return [
+        _from_metadata(entry | {"settings": json.loads(entry["settings"]), "trees": trees.get(entry["model_id"])})
+        for entry in entries
+    ]
 
 
 def current_champion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Model:
@@ -152,16 +148,19 @@ def current_champion(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return champions[0]
 
 
-def _from_metadata(metadata: dict, trees: list[Tree]) -> Model:
+def _read_metadata(spark: SparkSession, folder: str) -> Model:
+    return _from_metadata(json.loads(read_text(spark, join_path(folder, _METADATA_FILE))))
+
+
+def _from_metadata(metadata: dict) -> Model:
     values = {
-        name: tuple(value) if isinstance(value, list) else value
-        for name, value in metadata.items()
-        if name in _METADATA and value is not None
+        field.name: tuple(value) if isinstance(value, list) else value
+        for field in fields(Model)
+        if (value := metadata.get(field.name)) is not None
     }
-    values["settings"] = json.loads(values["settings"])
     for name in values.keys() & {"val_metrics", "test_metrics"}:
         values[name] = Metrics(**values[name])
-    return Model(trees=tuple(trees), **values)
+    return Model(**values)
 
 
 def _trees_by_model(nodes: pa.Table) -> dict[int, list[Tree]]:

@@ -43,6 +43,12 @@ def keep_passing(
     return trips.where(reduce(operator.and_, [rule(name, limits) for name in rules]))
 
 
+def plain_ranges(limits: CleaningLimits, through: str = RULES[-1]) -> Column:
+    """Those rules up to ``through`` that compare one delivered column with constants, as a scan can."""
+    names = [name for name in RULES[: RULES.index(through) + 1] if name in ("distance", "passengers")]
+    return reduce(operator.and_, [rule(name, limits) for name in names], F.lit(True))
+
+
 def with_duration(trips: DataFrame, filtered_on: bool = False) -> DataFrame:
     """Add ``trip_duration`` in seconds and ``trip_duration_min``, both signed and unrounded.
 

@@ -13,7 +13,8 @@ def read_clean(
     spark: SparkSession, data_dir: str, limits: CleaningLimits, through: str = cleaning.RULES[-1]
 ) -> DataFrame:
     """The raw trips that pass the cleaning rules up to and including ``through``."""
-    return cleaning.clean_trips(read_trips(spark, data_dir), limits, through)
+    trips = read_trips(spark, data_dir, where=cleaning.plain_ranges(limits, through))
+    return cleaning.clean_trips(trips, limits, through)
 
 
 def read_enriched(spark: SparkSession, data_dir: str, limits: CleaningLimits) -> DataFrame:

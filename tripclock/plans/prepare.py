@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.frames import distinct_values
+from tripclock.frames import collect_small, distinct_values
 from tripclock.functions.clock import duration_minutes
 from tripclock.operators import cleaning, features
 from tripclock.operators.quantiles import keep_up_to_quantile
@@ -16,7 +16,8 @@ from tripclock.operators.zones import pickup_boroughs
 from tripclock.plans.inputs import read_clean, read_enriched
 from tripclock.settings import RUSH_HOURS, TARGET, CleaningLimits
 from tripclock.sources import schemas, tables
-from tripclock.sources.folders import Versions, join_path, output_dir
+from tripclock.sources.boroughs import save_numbering, saved_numbering
+from tripclock.sources.folders import Versions, join_path, output_dir, read_text, signature
 from tripclock.sources.history import TripHistory
 from tripclock.sources.monthly_files import require_months
 from tripclock.sources.stages import MonthlyStage, replace_partitions
@@ -25,11 +26,13 @@ from tripclock.sources.zone_csv import read_zone_csv, require_unique_ids, write_
 log = logging.getLogger(__name__)
 
 LAYOUT_TABLES = {"current": "raw_trips", "legacy": "legacy_trips"}
+VALIDATED = "validated"
+VALIDATION_PARTS = ("interim", "negative_durations", "rejected")
 
 
 def interim_stage(spark: SparkSession, out_dir: str, part: str = "interim") -> MonthlyStage:
-    """Validated records with their duration in seconds, or the part 'negative_durations' beside them."""
-    return MonthlyStage(spark, join_path(out_dir, "validated", f"part={part}"), schemas.INTERIM_TRIPS)
+    """Validated records with their duration in seconds, or another of the :data:`VALIDATION_PARTS`."""
+    return MonthlyStage(spark, join_path(out_dir, VALIDATED, f"part={part}"), schemas.INTERIM_TRIPS)
 
 
 def processed_stage(spark: SparkSession, out_dir: str) -> MonthlyStage:
@@ -42,24 +45,29 @@ def of_months(trips: DataFrame, months: Sequence[str]) -> DataFrame:
     return trips.where(F.col("file_month").isin(list(months)))
 
 
+def with_validation_part(trips: DataFrame, limits: CleaningLimits) -> DataFrame:
+    """The interim columns and ``part``. Rejected are trips outside their file's month or without a time."""
+    interim, negative, rejected = VALIDATION_PARTS
+    in_month, forwards = cleaning.rule("month", limits), cleaning.rule("negative_duration")
+    part = F.when(in_month & forwards, interim).when(in_month & ~forwards, negative).otherwise(rejected)
+    return cleaning.with_duration(trips).selectExpr(*schemas.INTERIM_TRIPS).withColumn("part", part)
+
+
 def store_interim(trips: DataFrame, months: Sequence[str], out_dir: str, limits: CleaningLimits) -> int:
     """Replace ``months`` of the interim table and return their row count.
 
-    The same pass lists the trips that end before they start in a table of their own.
+    The same pass keeps the trips that end before they start, and the other rejected ones, apart.
     """
-    spark, negative = trips.sparkSession, Observation()
-    timed = cleaning.clean_trips(trips, limits, through="month").where("dropoff_datetime IS NOT NULL")
-    part = F.when(cleaning.rule("negative_duration"), "interim").otherwise("negative_durations")
-    parts = timed.selectExpr(*schemas.INTERIM_TRIPS).withColumn("part", part)
-    written = replace_partitions(
-        parts.observe(negative, F.expr("count_if(trip_duration < 0) AS rows")),
-        join_path(out_dir, "validated"),
-        {"part": ("interim", "negative_durations"), "file_month": months},
+    counts = Observation()
+    per_part = [F.count_if(F.col("part") == name).alias(name) for name in VALIDATION_PARTS]
+    replace_partitions(
+        with_validation_part(trips, limits).observe(counts, *per_part),
+        join_path(out_dir, VALIDATED),
+        {"part": VALIDATION_PARTS, "file_month": months},
     )
-    log.info("%d trips end before they start", negative.get["rows"])
-    kept = written - negative.get["rows"]
-    interim_stage(spark, out_dir).verify(months, kept)
-    return kept
+    log.info("validated trips by part: %s", counts.get)
+    interim_stage(trips.sparkSession, out_dir).verify(months, counts.get["interim"])
+    return counts.get["interim"]
 
 
 def store_processed(
@@ -73,19 +81,25 @@ def store_processed(
 ) -> tuple[int, list[str]]:
     """Replace ``months`` of the processed table; return their row count and borough numbering.
 
-    The numbering is saved in a new version of ``boroughs/``, with the months it applies to.
+    The numbering is saved in a new version of ``boroughs/``. While other months stay stored, it
+    must remain the one they were written with.
     """
     spark = trips.sparkSession
     # A left join on unique ids keeps the row count: it can neither lose nor multiply trips.
     require_unique_ids(zones)
     clean = cleaning.clean_trips(trips, limits)
-    numbering = list(boroughs) if boroughs else pickup_boroughs(clean, zones)
+    stage, numbering = processed_stage(spark, out_dir), list(boroughs or pickup_boroughs(clean, zones))
+    others = sorted(set(stage.months()) - set(months))
+    if others and (saved := saved_numbering(spark, out_dir)):
+        if not (numbering == saved if boroughs else set(numbering) <= set(saved)):
+            raise ValueError(
+                f"the stored months {', '.join(others)} number the boroughs {saved}, but these trips need"
+                f" {numbering}; process all months together"
+            )
+        numbering = saved
     processed = features.drop_incomplete(features.derive_features(clean, zones, numbering, rush_hours))
-    count = processed_stage(spark, out_dir).replace(processed, months)
-
-    versions = Versions(spark, join_path(out_dir, "boroughs"), "numbering.json")
-    note = json.dumps({"boroughs": numbering, "months": list(months)}, indent=2, ensure_ascii=False)
-    versions.finish(versions.next_folder(), note)
+    count = stage.replace(processed, months)
+    save_numbering(spark, out_dir, numbering, months)
     return count, numbering
 
 
@@ -113,13 +127,13 @@ def build_processed_trips(
 ) -> DataFrame:
     """Clean the raw trips, derive the twelve features and write the model-ready table.
 
-    Boroughs are numbered from these trips' pickups. To add months to an existing table, pass its
-    saved numbering as ``boroughs``.
+    Boroughs are numbered from these trips' pickups. Months that are added to an existing table take
+    over its numbering, and a borough that it lacks is an error.
     """
     out_dir = output_dir(spark, out_dir)
-    trips, zones = tables.read_trips(spark, data_dir), tables.read_zones(spark, data_dir)
-    months = distinct_values(trips, "file_month")
-    store_processed(trips, zones, months, out_dir, limits, rush_hours, boroughs)
+    months = distinct_values(tables.read_trips(spark, data_dir), "file_month")
+    trips = tables.read_trips(spark, data_dir, where=cleaning.plain_ranges(limits))
+    store_processed(trips, tables.read_zones(spark, data_dir), months, out_dir, limits, rush_hours, boroughs)
     return processed_stage(spark, out_dir).read()
 
 
@@ -153,12 +167,14 @@ def read_requested_months(
 ) -> DataFrame:
     """Store the raw trips by month, then summarise only the months asked for.
 
-    By default those are the earliest and the latest. A month that is not stored is an error.
+    By default those are the earliest and the latest. A month that is not stored is an error. A
+    rerun stores only the months that are new or changed, and does not scan an unchanged delivery.
     """
-    delivered = spark.read.parquet(tables.table_path(data_dir, "raw_trips"))
-    stage = MonthlyStage(spark, join_path(output_dir(spark, out_dir), "raw"), dict(delivered.dtypes))
-    brought = distinct_values(delivered, "file_month")
-    stage.replace(delivered, brought)
+    out_dir, source = output_dir(spark, out_dir), tables.table_path(data_dir, "raw_trips")
+    delivered = spark.read.parquet(source)
+    stage = MonthlyStage(spark, join_path(out_dir, "raw"), dict(delivered.dtypes))
+    receipts = Versions(spark, join_path(out_dir, "raw_receipts"), "receipt.json")
+    brought = _store_changed_months(delivered, signature(spark, source), stage, receipts)
     requested = schemas.conform_trips(stage.read(months or brought[:1] + brought[-1:]))
     first_day = F.col("file_month").cast("date")
     return requested.groupBy(F.year(first_day).alias("file_year"), F.month(first_day).alias("month_no")).agg(
@@ -266,3 +282,22 @@ def merge_live_into_history(
     plausible = cleaning.keep_passing(labelled, ["distance", "passengers"], limits)
     history.merge(cleaning.once_per_trip(plausible))
     return history.read()
+
+
+def _store_changed_months(delivered: DataFrame, files: str, stage: MonthlyStage, receipts: Versions) -> list[str]:
+    """Return the delivered months. A receipt notes the delivery's ``files`` and a digest per stored month."""
+    latest = receipts.latest()
+    receipt = json.loads(read_text(stage.spark, join_path(latest, receipts.seal))) if latest else {"digests": {}}
+    if receipt.get("files") == files:
+        return receipt["months"]
+    row_hash = F.xxhash64(*delivered.columns, *map(F.isnull, delivered.columns)).cast("decimal(38, 0)")
+    sums = delivered.groupBy("file_month").agg(F.sum(row_hash).cast("string")).dropna()
+    digests = dict(zip(*collect_small(sums, "months").to_pydict().values()))
+    changed = [month for month, digest in digests.items() if receipt["digests"].get(month) != digest]
+    # The changed months are struck off first, so that a stop while writing leaves none vouched for.
+    unchanged = {month: digest for month, digest in receipt["digests"].items() if month not in changed}
+    receipts.finish(receipts.next_folder(), json.dumps({"digests": unchanged}))
+    stage.replace(of_months(delivered, changed), changed)
+    receipt = {"files": files, "months": sorted(digests), "digests": unchanged | digests}
+    receipts.finish(receipts.next_folder(), json.dumps(receipt))
+    return receipt["months"]

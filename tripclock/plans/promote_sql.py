@@ -12,9 +12,11 @@ SELECT model_name, standing, mae, rmse, r2,
     standing = if(won, 'challenger', 'champion') AS serves
 FROM figures"""
 
-RETRAINING_SPLIT = f"""WITH RECURSIVE {LIVE}, history AS (
-    SELECT {FEATURE_TABLE_COLUMNS} FROM live
-    UNION ALL SELECT {FEATURE_TABLE_COLUMNS} FROM trip_features ANTI JOIN live USING (trip_id)
+RETRAINING_SPLIT = f"""WITH RECURSIVE {LIVE}, plausible AS (
+    FROM live WHERE trip_distance > 0 AND trip_distance <= 50 AND passenger_count BETWEEN 1 AND 6
+), history AS (
+    SELECT {FEATURE_TABLE_COLUMNS} FROM plausible
+    UNION ALL SELECT {FEATURE_TABLE_COLUMNS} FROM trip_features ANTI JOIN plausible USING (trip_id)
 ), {SPLIT.replace("trip_features", "history")}, {scored("val")}
 SELECT (SELECT count(*) FROM train) AS train_trips, count(*) AS val_trips,
     avg(abs(residual_min)) AS champion_mae,

@@ -1,10 +1,12 @@
 """Jobs that apply the champion to whole tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.models.scoring import first_missing_feature, predicted_minutes, require_features
-from tripclock.models.store import current_champion
+from tripclock.models.succession import champion_before
 from tripclock.operators.cleaning import once_per_trip
 from tripclock.operators.features import derive_features
 from tripclock.operators.monitoring import with_degradation
@@ -15,21 +17,25 @@ from tripclock.sources.results import append_new
 from tripclock.sources.tables import read_live_trips, read_zones
 
 
-def score_trips_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_trips_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, before: datetime | None = None
+) -> DataFrame:
     """Score every live trip once with the champion, and set trips that lack a feature aside.
 
     Predictions go to ``trip_predictions/``. Incomplete trips go whole to ``unscored_trips/`` with
-    the feature they lack. A rerun adds only the trips that are new.
+    the feature they lack. Both are kept per model version, and a rerun with the same champion adds
+    only the trips that are new. ``before`` chooses the champion of an earlier time.
     """
     out_dir = output_dir(spark, out_dir)
-    champion, live = current_champion(spark, data_dir, out_dir), read_live_trips(spark, data_dir)
+    champion, live = champion_before(spark, data_dir, out_dir, before), read_live_trips(spark, data_dir)
     require_features(live, champion)
     name, missing = F.lit(champion.name).alias("model_name"), first_missing_feature(champion)
     complete, incomplete = (once_per_trip(live.where(t)) for t in (missing.isNull(), missing.isNotNull()))
     predictions = complete.select("trip_id", name, predicted_minutes(champion).alias("predicted_min"))
     set_aside = incomplete.select("*", name, missing.alias("missing_feature"))
-    scored = append_new(predictions, join_path(out_dir, "trip_predictions"), "trip_id")
-    rejected = append_new(set_aside, join_path(out_dir, "unscored_trips"), "trip_id")
+    version = f"model_version={champion.version}"
+    scored = append_new(predictions, join_path(out_dir, "trip_predictions", version), "trip_id")
+    rejected = append_new(set_aside, join_path(out_dir, "unscored_trips", version), "trip_id")
     outcome = "IF(missing_feature IS NULL, 'scored', 'rejected') AS outcome"
     return scored.unionByName(rejected, allowMissingColumns=True).selectExpr(
         "trip_id", "model_name", outcome, "missing_feature", "predicted_min"
@@ -42,9 +48,12 @@ def score_raw_months(
     out_dir: str | None = None,
     limits: CleaningLimits = CleaningLimits(),
     monitor: MonitorSettings = MonitorSettings(),
+    before: datetime | None = None,
 ) -> DataFrame:
     """Measure the champion on each raw month, numbering boroughs as they were in its training."""
-    champion = current_champion(spark, data_dir, out_dir)
+    champion = champion_before(spark, data_dir, out_dir, before)
+    if not champion.boroughs and {"pu_borough_id", "do_borough_id"} & set(champion.features):
+        raise ValueError(f"model {champion.name} takes borough ids but was saved without their numbering")
     clean, zones = read_clean(spark, data_dir, limits), read_zones(spark, data_dir)
     error = F.abs(F.col(TARGET) - predicted_minutes(champion))
     errors = derive_features(clean, zones, champion.boroughs).select(

@@ -15,8 +15,8 @@ from tripclock.models.forest import ForestSettings, forest_importance
 from tripclock.models.linear import Scaler, fit_linear, fit_mean
 from tripclock.models.model import Model
 from tripclock.models.scoring import model_output, predicted_minutes
-from tripclock.models.store import load_model, model_shelf
-from tripclock.operators import target_encoding
+from tripclock.models.store import current_champion, load_model, model_shelf
+from tripclock.operators import explanations, target_encoding
 from tripclock.operators.cleaning import keep_passing
 from tripclock.operators.evaluation import split_metrics
 from tripclock.operators.features import available_features, with_calendar
@@ -148,6 +148,35 @@ def fit_with_zone_encoding(
     return spread(split.held_out).withColumns(predictions).selectExpr(*_HELD_OUT_KEYS, *predictions)
 
 
+def prune_weak_features(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostSettings = LIGHT,
+    min_importance: float = 0.5,
+) -> DataFrame:
+    """Measure what it costs to drop the features that barely move the champion's predictions.
+
+    Importance is the mean absolute attribution on val, and the most important feature always stays.
+    One boosted model is fitted on all features and one on those kept. Both are saved and recorded;
+    the champion is left alone.
+    """
+    split, champion = read_split(spark, data_dir).require_rows(), current_champion(spark, data_dir, out_dir)
+    ranked = explanations.importance(explanations.explain(spread(split.val), champion), champion)
+    matters = (F.col("mean_abs_attribution") >= min_importance) | (F.col("importance_rank") == 1)
+    strong, features = distinct_values(ranked.where(matters), "feature"), available_features(split.trips)
+    inputs = {"boosted_full": features, "boosted_pruned": [name for name in features if name in strong]}
+    models = map_concurrently(spark, lambda name: fit_trees(split, inputs[name], settings, name), inputs)
+    record_runs(split, models, output_dir(spark, out_dir), champion.boroughs)
+    return spread(split.held_out).select(
+        "trip_id",
+        "split_name",
+        F.lit(",".join(sorted(set(features) - set(strong)))).alias("dropped_features"),
+        F.col(TARGET).alias("actual_min"),
+        *[predicted_minutes(model).alias(name) for name, model in zip(("full_min", "pruned_min"), models)],
+    )
+
+
 def fit_flex_fare_model(
     spark: SparkSession,
     data_dir: str,
@@ -169,9 +198,15 @@ def fit_flex_fare_model(
 
 
 def multi_month_backtest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = LIGHT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostSettings = replace(LIGHT, max_rounds=60),
 ) -> DataFrame:
-    """Predict each month from a model fitted on all earlier ones, to see how accuracy holds up."""
+    """Predict each month from a model fitted on all earlier ones, to see how accuracy holds up.
+
+    No trips are held back to stop on, so each model has ``max_rounds`` rounds.
+    """
     processed = build_processed_trips(spark, data_dir, out_dir)
 
     def predict(month: str) -> DataFrame:

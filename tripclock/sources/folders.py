@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -127,31 +127,31 @@ class Versions:
 
     def latest(self) -> str | None:
         """The newest sealed folder."""
-        return self._first_sealed(reversed(self._numbers()))
+        return next(map(self.folder, filter(self._is_sealed, reversed(self._numbers()))), None)
 
-    def oldest(self) -> str | None:
-        """The first folder that was sealed."""
-        return self._first_sealed(self._numbers())
+    def sealed(self) -> list[int]:
+        """The numbers of all sealed folders, oldest first."""
+        return list(filter(self._is_sealed, self._numbers()))
+
+    def folder(self, number: int) -> str:
+        """Where the version with this number lies."""
+        return join_path(self.path, f"v{number:06d}")
 
     def next_folder(self) -> str:
         """A folder that no earlier attempt has used, sealed or not."""
-        return self._folder(max(self._numbers(), default=0) + 1)
+        return self.folder(max(self._numbers(), default=0) + 1)
 
     def finish(self, folder: str, text: str = "") -> None:
         """Write a folder's seal, which may carry a small text such as metadata."""
         publish_text(self.spark, join_path(folder, self.seal), text)
 
-    def _first_sealed(self, numbers: Iterable[int]) -> str | None:
-        folders = map(self._folder, numbers)
-        return next((f for f in folders if exists(self.spark, join_path(f, self.seal))), None)
+    def _is_sealed(self, number: int) -> bool:
+        return exists(self.spark, join_path(self.folder(number), self.seal))
 
     def _numbers(self) -> list[int]:
         names = list_names(self.spark, self.path)
         return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
 
-    def _folder(self, number: int) -> str:
-        return join_path(self.path, f"v{number:06d}")
-
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """PySpark has no file API of its own, so this is the one place that reaches for Hadoop's."""

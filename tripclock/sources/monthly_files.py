@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripclock.sources.folders import join_path, list_names
 from tripclock.sources.schemas import conform_trips
 
-_FILE_NAME = re.compile(r"(?![._]).*?(\d{4}-\d{2})\.parquet")
+_FILE_NAME = re.compile(r"(?![._]).*?(\d{4}-(?:0[1-9]|1[0-2]))\.parquet")
 _IDS_PER_MONTH = 10**12
 
 
@@ -27,17 +27,32 @@ def require_months(wanted: Iterable[str], available: Iterable[str], where: str)
     return sorted(months)
 
 
+def files_by_month(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each month's file. Two files for one month are an error, since their ids would clash."""
+    paths = {}
+    for match in filter(None, map(_FILE_NAME.fullmatch, list_names(spark, folder))):
+        if match[1] in paths:
+            raise ValueError(f"{folder} has more than one file for {match[1]}")
+        paths[match[1]] = join_path(folder, match[0])
+    return paths
+
+
+def with_keys_from_file(scanned: DataFrame) -> DataFrame:
+    """Fill in ``file_month`` and ``trip_id`` where a file lacks them, as :func:`read_monthly_files` does."""
+    name = F.col("_metadata.file_name")
+    complaint = F.format_string("the name of %s holds no month, as in rides_2023-01.parquet", name)
+    month = F.coalesce(F.nullif(F.regexp_extract(name, f"^{_FILE_NAME.pattern}$", 1), F.lit("")), F.raise_error(complaint))
+    trip_id = F.replace(month, F.lit("-")).cast("long") * _IDS_PER_MONTH + F.col("_metadata.row_index")
+    return scanned.withColumns({"file_month": F.coalesce("file_month", month), "trip_id": F.coalesce("trip_id", trip_id)})
+
+
 def read_monthly_files(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> DataFrame:
     """Read files named ``*YYYY-MM.parquet``, adding ``file_month`` and a stable ``trip_id``.
 
     The id is the month followed by the row's position in its file, so it is the same on every
     run. Each file is conformed on its own, since names and types change over the years.
     """
-    paths = {}
-    for match in filter(None, map(_FILE_NAME.fullmatch, list_names(spark, folder))):
-        if match[1] in paths:
-            raise ValueError(f"{folder} has more than one file for {match[1]}")
-        paths[match[1]] = join_path(folder, match[0])
+    paths = files_by_month(spark, folder)
     chosen = require_months(months or paths, paths, folder)
     if not chosen:
         raise MonthUnavailableError(f"{folder} has no monthly trip files")

@@ -4,7 +4,7 @@ Two tables may also be given as they are published: trips as a folder ``<name>/`
 and the zones as ``zone_lookup.csv``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripclock.frames import require_columns
 from tripclock.sources import schemas
@@ -28,12 +28,17 @@ def find_input(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
-def read_trips(spark: SparkSession, data_dir: str, name: str = "raw_trips") -> DataFrame:
-    """Monthly meter records, typed and named alike whatever layout they were delivered in."""
+def read_trips(
+    spark: SparkSession, data_dir: str, name: str = "raw_trips", where: Column | str = "true"
+) -> DataFrame:
+    """Monthly meter records, typed and named alike whatever layout they were delivered in.
+
+    ``where`` is applied to a table as delivered, where it reaches the Parquet scan but may meet NaN.
+    """
     path = find_input(spark, data_dir, name)
     if path.endswith(".parquet"):
-        return schemas.conform_trips(spark.read.parquet(path))
-    return read_monthly_files(spark, path)
+        return schemas.conform_trips(spark.read.parquet(path).where(where))
+    return read_monthly_files(spark, path).where(where)
 
 
 def read_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,90 @@
-"""Take trip files in as they land."""
+"""Take trip files in as they land, into the same tables that the batch stages write and read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripclock.frames import distinct_values
 from tripclock.functions.clock import calendar_date
-from tripclock.operators.cleaning import rule, with_duration
-from tripclock.sources.folders import join_path, output_dir
-from tripclock.sources.schemas import DELIVERED_TRIPS, INTERIM_TRIPS, conform_trips
-from tripclock.sources.stages import read_if_written
+from tripclock.operators.cleaning import clean_trips
+from tripclock.operators.zones import pickup_boroughs
+from tripclock.plans import prepare
+from tripclock.session import UNSORTED_WRITES, default_conf
+from tripclock.settings import CleaningLimits
+from tripclock.sources.boroughs import saved_numbering
+from tripclock.sources.folders import exists, join_path, output_dir
+from tripclock.sources.monthly_files import files_by_month, with_keys_from_file
+from tripclock.sources.schemas import DELIVERED_TRIPS, conform_trips, read_declared
+from tripclock.sources.tables import find_input, read_zones
 from tripclock.streaming import runtime
 from tripclock.streaming.runtime import StreamSettings
 
 
 def ingest_trip_file_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stream: StreamSettings = StreamSettings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stream: StreamSettings = StreamSettings(),
+    limits: CleaningLimits = CleaningLimits(),
 ) -> DataFrame:
-    """Add landing trip files to an interim table exactly once, and total that table per day.
+    """Add landing trip files to the interim table exactly once, and total that table per day.
 
-    Rows outside their file's month, or ending before they start, go to the table ``part=rejected``
-    beside ``part=interim``, in the same pass.
+    A file may hold any trips if it has ``trip_id`` and ``file_month``; otherwise it must be named
+    after its month. Rejected rows go to the parts beside ``part=interim``, in the same pass.
     """
-    folder = join_path(output_dir(spark, out_dir), "ingest_stream")
+    out_dir = output_dir(spark, out_dir)
+    validated = join_path(out_dir, prepare.VALIDATED)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        part = F.when(rule("month") & rule("negative_duration"), "interim").otherwise("rejected")
-        parts = with_duration(batch).selectExpr(*INTERIM_TRIPS).withColumn("part", part)
-        runtime.write_batch(parts, join_path(folder, "validated"), batch_id, "part", "file_month")
+    def append(batch: DataFrame, _: int) -> None:
+        parts = prepare.with_validation_part(batch, limits)
+        if exists(spark, validated):
+            # Leaving out stored ids makes a repeated batch harmless. Their range lets the scan skip files.
+            lowest, highest = batch.agg(F.min("trip_id"), F.max("trip_id")).first()
+            stored = read_declared(batch.sparkSession, {"trip_id": "bigint"}, validated)
+            parts = parts.join(stored.where(F.col("trip_id").between(lowest, highest)), "trip_id", "left_anti")
+        with default_conf(batch.sparkSession, UNSORTED_WRITES):
+            parts.write.parquet(validated, mode="append", partitionBy=["part", "file_month"])
 
-    feed = runtime.read_feed(spark, data_dir, "raw_trips", DELIVERED_TRIPS, stream)
-    runtime.run_stream(conform_trips(feed), store, folder, stream)
+    feed = _read_trip_feed(spark, find_input(spark, data_dir, "raw_trips"), stream)
+    runtime.run_stream(feed, append, join_path(out_dir, "ingest_stream"), stream)
 
-    interim = read_if_written(spark, INTERIM_TRIPS, join_path(folder, "validated", "part=interim"))
+    interim = prepare.interim_stage(spark, out_dir).read()
     return interim.groupBy(calendar_date(F.col("pickup_datetime")).alias("pickup_date")).agg(
         F.count("*").alias("trips"),
         F.sum("trip_duration").alias("total_seconds"),
         F.max("pickup_datetime").alias("last_pickup"),
     )
+
+
+def process_published_files_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    stream: StreamSettings = StreamSettings(),
+    limits: CleaningLimits = CleaningLimits(),
+) -> DataFrame:
+    """Keep the interim and the model-ready table current as files named ``*YYYY-MM.parquet`` land.
+
+    They land in ``landing_dir``, by default ``raw_trips/`` in the data folder. All months share one
+    borough numbering. Earlier months are rebuilt from the interim table only when a file brings a
+    new pickup borough. Returns the model-ready trips.
+    """
+    out_dir, landing = output_dir(spark, out_dir), landing_dir or join_path(data_dir, "raw_trips")
+    interim, zones = prepare.interim_stage(spark, out_dir), read_zones(spark, data_dir)
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        files_by_month(spark, landing)
+        months = distinct_values(batch, "file_month")
+        prepare.store_interim(batch, months, out_dir, limits)
+        known = saved_numbering(spark, out_dir) or []
+        brought = pickup_boroughs(clean_trips(prepare.of_months(interim.read(), months), limits), zones)
+        if not set(brought) <= set(known):
+            known, months = sorted({*known, *brought}), sorted({*months, *interim.months()})
+        prepare.store_processed(prepare.of_months(interim.read(), months), zones, months, out_dir, limits, boroughs=known)
+
+    runtime.run_stream(_read_trip_feed(spark, landing, stream), take_in, join_path(out_dir, "file_stream"), stream)
+    return prepare.processed_stage(spark, out_dir).read().drop("trip_id")
+
+
+def _read_trip_feed(spark: SparkSession, path: str, stream: StreamSettings) -> DataFrame:
+    return conform_trips(with_keys_from_file(runtime.read_feed(spark, path, DELIVERED_TRIPS, stream)))

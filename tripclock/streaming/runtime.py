@@ -1,14 +1,15 @@
 """What all streams share: reading a feed, dropping redeliveries, and writing each batch once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripclock.operators.cleaning import labelled_reports
 from tripclock.operators.skew import thin_copies
-from tripclock.session import default_conf
+from tripclock.session import default_conf, map_concurrently
 from tripclock.sources import schemas
 from tripclock.sources.folders import is_file, join_path
 from tripclock.sources.stages import overwrite_partitions
@@ -45,14 +46,12 @@ class StreamSettings:
     max_lateness: str | None = None
 
 
-def read_feed(
-    spark: SparkSession, data_dir: str, name: str, schema: schemas.Schema, settings: StreamSettings
-) -> DataFrame:
-    """Stream the Parquet files that land in a table's folder."""
-    path = table_path(data_dir, name)
+def read_feed(spark: SparkSession, path: str, schema: schemas.Schema, settings: StreamSettings) -> DataFrame:
+    """Stream the Parquet files that land in a folder."""
     if is_file(spark, path):
         # The file source refuses a lone file, but takes a pattern that matches only that file.
-        path = join_path(data_dir, f"{{{name}.parquet}}")
+        folder, _, name = path.rpartition("/")
+        path = join_path(folder, f"{{{name}}}")
     reader = spark.readStream.schema(schemas.ddl(schema))
     if settings.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
@@ -64,15 +63,21 @@ def read_feed(
 
 def read_request_feed(spark: SparkSession, data_dir: str, settings: StreamSettings) -> DataFrame:
     """The prediction requests as a stream."""
-    return read_feed(spark, data_dir, "prediction_requests", schemas.PREDICTION_REQUESTS, settings)
+    return read_feed(spark, table_path(data_dir, "prediction_requests"), schemas.PREDICTION_REQUESTS, settings)
 
 
 def read_report_feed(spark: SparkSession, data_dir: str, settings: StreamSettings) -> DataFrame:
     """The finished trips as a stream, with NaN turned into null."""
-    feed = read_feed(spark, data_dir, "live_trips", schemas.LIVE_TRIPS, settings)
+    feed = read_feed(spark, table_path(data_dir, "live_trips"), schemas.LIVE_TRIPS, settings)
     return schemas.conform(feed, schemas.LIVE_TRIPS)
 
 
+def read_labelled_feed(spark: SparkSession, data_dir: str, settings: StreamSettings) -> DataFrame:
+    """A stream of each finished trip once, if it has every feature and a plausible duration."""
+    reports = labelled_reports(read_report_feed(spark, data_dir, settings))
+    return drop_redeliveries(reports, ["trip_id"], "reported_at", settings)
+
+
 def drop_redeliveries(
     stream: DataFrame, keys: list[str], arrival: str, settings: StreamSettings
 ) -> DataFrame:
@@ -101,7 +106,7 @@ def run_stream(stream: DataFrame, handle_batch: BatchHandler, folder: str, setti
         # Every shuffle partition gets a state store, and Spark's 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with default_conf(stream.sparkSession, defaults):
-        query = writer.start(checkpointLocation=join_path(folder, "progress"))
+        query = writer.start(queryName=folder, checkpointLocation=join_path(folder, "progress"))
     query.awaitTermination()
 
 
@@ -127,6 +132,27 @@ def run_stateful(
     run_stream(stream, handle_cached, folder, settings)
 
 
+def run_together(spark: SparkSession, streams: Sequence[Callable[[], None]], folder: str, settings: StreamSettings) -> None:
+    """Run streams that keep their progress below ``folder``.
+
+    A backlog is worked off in the order given. Live streams run side by side, and all end when one does.
+    """
+
+    def run_until_one_ends(run: Callable[[], None]) -> None:
+        try:
+            run()
+        finally:
+            for query in spark.streams.active:
+                if f"{query.name}/".startswith(f"{folder}/"):
+                    query.stop()
+
+    if settings.trigger_every:
+        map_concurrently(spark, run_until_one_ends, streams, len(streams))
+    else:
+        for run in streams:
+            run()
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Append a micro-batch in partitions of its own, so that writing it again changes nothing."""
     overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, *partition_by, "batch_id")

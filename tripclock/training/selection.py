@@ -93,7 +93,7 @@ def train_and_select(
 
     models = record_runs(split, fitted, out_dir, boroughs)
     models.sort(key=lambda model: (model.val_metrics.mae, model.name))
-    winner = replace(models[0], rival_val_mae={m.name: m.val_metrics.mae for m in models})
+    winner = models[0].chosen_from(models)
     folder = promote(champion_shelf(spark, out_dir), winner)
     _check_reload(winner, load_model(spark, folder), earliest_trips(split.test, 1))
     return models
