@@ -78,7 +78,8 @@ def test_the_language_model_beats_its_base_on_held_out_texts(spark, data_dir):
 
 def test_toxicity_is_accurate_on_held_out_labels(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    judged = queries.toxicity_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
+    labels = read_table(spark, data_dir, "labels")
+    judged = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     outcomes = Counter((row.toxic, row.predicted) for row in judged.collect())
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])

@@ -27,7 +27,7 @@ _LETTERS = bytes(code >= 128 or chr(code).isalnum() for code in range(256))
 _MIN_DOCUMENTS = 3
 _COMMON_DOCUMENTS = 12
 _MIN_ODDS_RATIO = 3
-_ONE_PERCENT_LEVEL = 6.63
+_FIVE_PERCENT_LEVEL = 3.84
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def learn_vocabulary(examples: DataFrame, store: Store) -> Vocabulary:
         .where(F.col("trials") >= _MIN_DOCUMENTS)
     )
     tested, share = spread.agg(F.count("*"), F.sum("positive") / F.sum("trials")).first()
-    candidates = _hashes(spread.where(_departs_from(share, _ONE_PERCENT_LEVEL)))
+    candidates = _hashes(spread.where(_departs_from(share, _FIVE_PERCENT_LEVEL)))
 
     # Each distinct context has one vote, divided between the classes as its occurrences are.
     votes = (
@@ -110,10 +110,9 @@ def _departs_from(share: float | None, threshold: float) -> Column:
     """Whether ``positive`` of ``trials`` is far from the share, both in odds and by the G-test."""
     if not share or share == 1:
         return F.lit(False)
-    trials, positive = F.col("trials"), F.col("positive")
-    sides = [(count, count / (trials * expected)) for count, expected in ((positive, share), (trials - positive, 1 - share))]
-    statistic = 2 * sum(F.zeroifnull(count * F.log(excess)) for count, excess in sides)
-    excesses = [excess for _, excess in sides]
+    counts = F.col("positive"), F.col("trials") - F.col("positive")
+    excesses = [count / (F.col("trials") * expected) for count, expected in zip(counts, (share, 1 - share))]
+    statistic = 2 * sum(F.zeroifnull(count * F.log(excess)) for count, excess in zip(counts, excesses))
     return (statistic >= threshold) & (F.greatest(*excesses) >= _MIN_ODDS_RATIO * F.least(*excesses))
 
 

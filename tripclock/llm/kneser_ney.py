@@ -90,7 +90,7 @@ def fit_class_models(examples: DataFrame, store: Store) -> ClassModels:
         return Backoff.of(kept["pair"].to_numpy(), kept[name].to_numpy(), totals[name], word_mass)
 
     def most_frequent(condition: str) -> pa.Table:
-        numbered = pairs.where(condition).select((F.col("context") * size + F.col("word")).alias("pair"), "total", *tables)
+        numbered = pairs.where(condition).selectExpr(f"context * {size} + word AS pair", "total", *tables)
         return numbered.orderBy(F.desc("total"), "pair").limit(MAX_ENTRIES).toArrow().sort_by("pair")
 
     own_pairs, own_words = most_frequent("own_pair"), find(vocabulary.distinctive, vocabulary.units) >= 0

@@ -144,7 +144,8 @@ def mix_sources(
         rows = rows.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
         placed = checkpoint(_lay_end_to_end(rows, max(totals["docs"], default=0), seed))
 
-    draws = _draw_shards(np.array(sizes, np.int64), np.array([*map(round, targets)], np.int64), block_words, shards, seed)
+    quotas = np.array([round(target) for target in targets], np.int64)
+    draws = _draw_shards(np.array(sizes, np.int64), quotas, block_words, shards, seed)
     slots = (
         spark.createDataFrame(draws, _DRAW_SCHEMA)
         .repartition(spark.sparkContext.defaultParallelism, "shard", "source_no")

@@ -56,7 +56,7 @@ def format_examples(spark: SparkSession, count: int = 4000) -> DataFrame:
         drawn = [F.when(symbol == mark, pick(F.lit(list(signs)), place)) for mark, signs in _ALPHABETS.items()]
         return F.coalesce(*drawn, symbol)
 
-    lessons = [F.struct(F.lit(kind).cast("string"), F.lit(intros), F.lit(formats)) for kind, intros, formats in _LESSONS]
+    lessons = [F.struct(F.lit(kind).cast("string"), *map(F.lit, choices)) for kind, *choices in _LESSONS]
     lesson = pick(F.array(*lessons), F.lit("lesson")).alias("lesson")
     value = F.array_join(F.transform(F.split(pick(F.col("formats"), F.lit("format")), ""), fill), "")
     ending = pick(F.lit(["", ".", " or so", ", thanks"]), F.lit("ending"))
