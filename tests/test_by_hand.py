@@ -100,7 +100,7 @@ def test_unknown_zones_blank_boroughs_and_boroughs_without_pickups(spark, tables
 def test_a_zone_is_encoded_from_other_folds_only(spark, tables):
     described = [(JULY, 10.0, 1), (JULY + timedelta(days=5), 20.0, 1), (JULY + timedelta(days=1), 60.0, 1)]
     described += [(JULY + timedelta(days=2), 30.0, 4), (VAL_DAY, 99.0, 1), (TEST_DAY, 99.0, 9)]
-    trips = [featured_trip(at, minutes, trip_id=i, pulocationid=zone) for i, (at, minutes, zone) in enumerate(described)]
+    trips = [featured_trip(*ride, trip_id=i, pulocationid=zone) for i, (*ride, zone) in enumerate(described)]
     assert_rows(
         train.target_encode_zones(spark, tables(trip_features=trips)),
         (0, "train", 1, 60.0, 45.0),

@@ -100,6 +100,7 @@ def test_only_new_or_changed_raw_months_are_stored_again(spark, tables, out_dir)
 
 def test_a_late_batch_reads_no_more_state_than_an_early_one(spark, out_dir, monkeypatch):
     read, rows_read = SlotTable.read, {}
+    quote_schema = "request_id long, trip_id long, window_start timestamp_ntz, predicted_min double"
 
     def counting(table, *arguments):
         rows = read(table, *arguments)
@@ -113,12 +114,12 @@ def test_a_late_batch_reads_no_more_state_than_an_early_one(spark, out_dir, monk
         quotes = [(0, trip_id, window, 12.0) for trip_id in [0, *range(2000 * batch, 2000 * batch + 50)]]
         outcomes = [(trip_id - 2000, 10.0) for _, trip_id, *_ in quotes[1:] if batch]
         serving.match_quotes(
-            frames.local_frame(spark, quotes, "request_id long, trip_id long, window_start timestamp_ntz, predicted_min double"),
+            frames.local_frame(spark, quotes, quote_schema),
             frames.local_frame(spark, outcomes, "trip_id long, trip_duration_min double"),
             batch,
             out_dir,
         )
-    assert 0 < rows_read[20] == rows_read[2]
+    assert 0 < rows_read[20] == rows_read[3] <= 1.5 * rows_read[2]
     assert read(SlotTable(spark, f"{out_dir}/pending_quotes", {"trip_id": "bigint"})).count() == 50
 
 

@@ -30,7 +30,7 @@ from tests.definitions import plain_wasserstein
 from tripclock.models import store
 from tripclock.models.boosting import BoostSettings
 from tripclock.plans import prepare
-from tripclock.streaming import closed_loop, ingest, results_sql, runtime, serving, watch
+from tripclock.streaming import closed_loop, ingest, results_sql, serving, watch
 from tripclock.streaming.runtime import StreamSettings
 
 FEEDS = ("raw_trips", "live_trips", "prediction_requests")
@@ -112,7 +112,8 @@ def test_the_loop_decides_by_feed_time_whatever_the_files_and_stops(spark, table
         return rows_of(timeline.orderBy("window_start"))
 
     def answers(out: str) -> dict:
-        return by_key(serving.read_answers(spark, f"{tmp_path}/{out}/closed_loop/requests"), "request_id", "predicted_min")
+        stored = serving.read_answers(spark, f"{tmp_path}/{out}/closed_loop/requests")
+        return by_key(stored, "request_id", "predicted_min")
 
     whole, in_parts = (tables(trip_features=traffic(200), **model_tables()) for _ in range(2))
     timeline = run(whole, "whole", 0, 30)
@@ -154,7 +155,8 @@ def test_a_live_loop_answers_while_it_trains(spark, tables, out_dir, monkeypatch
 
 def publish(data: str, name: str, records: list[dict]) -> None:
     Path(data, "raw_trips").mkdir(exist_ok=True)
-    pq.write_table(arrow_table("raw_trips", records).drop_columns(["trip_id", "file_month"]), f"{data}/raw_trips/{name}")
+    table = arrow_table("raw_trips", records).drop_columns(["trip_id", "file_month"])
+    pq.write_table(table, f"{data}/raw_trips/{name}")
 
 
 def test_published_files_give_the_same_interim_table_by_stream_as_by_batch(spark, tables, out_dir):

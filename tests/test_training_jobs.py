@@ -33,7 +33,7 @@ from tripclock.operators.target_encoding import encode_zones
 from tripclock.plans import end_to_end, evaluate, monitor, prepare, promote, score, train
 from tripclock.plans.inputs import read_split
 from tripclock.plans.promote_sql import RETRAINING_SPLIT
-from tripclock.settings import TARGET, CleaningLimits
+from tripclock.settings import FEATURES, TARGET, CleaningLimits
 from tripclock.training import search
 from tripclock.training.search import SearchSettings
 from tripclock.training.selection import Lineup
@@ -233,6 +233,20 @@ def test_the_encoded_model_can_score_from_its_folder_alone(spark, tables, out_di
     assert by_key(rescored, "trip_id", "minutes") == by_key(result, "trip_id", "encoded_min")
 
 
+@pytest.mark.parametrize(
+    ("min_importance", "kept"), [(0.5, ["trip_distance", "pickup_hour", "is_airport_trip"]), (99, ["trip_distance"])]
+)
+def test_weak_features_are_pruned_but_never_the_strongest(spark, tables, out_dir, min_importance, kept):
+    data = tables(trip_features=TRIPS, **model_tables())
+    rows = rows_of(train.prune_weak_features(spark, data, out_dir, BOOST, min_importance))
+    assert {row["dropped_features"] for row in rows} == {",".join(sorted(set(FEATURES) - set(kept)))}
+    assert max(mae(rows, "full_min"), mae(rows, "pruned_min")) < spread_of(rows) / 2
+    recorded = by_key(read_runs(spark, out_dir), "model_name", "features")
+    assert recorded == {"boosted_full": list(FEATURES), "boosted_pruned": kept}
+    assert store.model_shelf(spark, out_dir, "boosted_pruned").load().features == tuple(kept)
+    assert store.current_champion(spark, data, out_dir).name == "stumps"
+
+
 def test_backtest_learns_from_earlier_months_only(spark, tables):
     records = raw_traffic(900, days=88)
     slow_march = [

@@ -8,7 +8,6 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tripclock.batches import sum_over_batches
 from tripclock.functions.numeric import feature_array
@@ -32,8 +31,9 @@ _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 def as_points(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
     """The rows as MLlib takes them. The vectors' stated length saves each fit a look at them."""
-    vector = array_to_vector(feature_array(features))
-    return rows.select(vector.alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}), label.alias("label"))
+    length = {"ml_attr": {"num_attrs": len(features)}}
+    vector = array_to_vector(feature_array(features)).alias("features", metadata=length)
+    return rows.select(vector, label.alias("label"))
 
 
 def lay_out(rows: DataFrame, features: Sequence[str], label: Column, count: int) -> DataFrame:

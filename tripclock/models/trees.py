@@ -83,7 +83,8 @@ class Tree:
             levels.append(stand_in[np.r_[self.left[inner], self.right[inner]]])
         kept, position = np.concatenate(levels), np.zeros_like(stand_in)
         position[kept] = np.arange(len(kept))
-        left, right = np.where(self.feature[kept] == LEAF, LEAF, position[stand_in[[self.left[kept], self.right[kept]]]])
+        children = position[stand_in[[self.left[kept], self.right[kept]]]]
+        left, right = np.where(self.feature[kept] == LEAF, LEAF, children)
         return Tree(self.feature[kept], self.threshold[kept], left, right, self.value[kept], self.cover[kept])
 
     def _walk(self, columns: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Put the saved models in the shared champion folder, say which one serves, and move all jobs over to it."""
 
+import operator
 from datetime import datetime
 from functools import reduce
 
@@ -29,14 +30,14 @@ def serving_model_info(spark: SparkSession, data_dir: str, out_dir: str | None =
     shelf = _publish_saved_models(spark, data_dir, output_dir(spark, out_dir))
     models = {version: shelf.describe(version) for version in shelf.versions()}
     rows = [
-        (number, m.name, m.family, m.trained_on, m.log_transform, len(m.features), m.val_metrics.mae, number == max(models))
+        (number, m.name, m.family, m.trained_on, m.log_transform, len(m.features), m.val_metrics.mae)
         for number, m in models.items()
     ]
     schema = (
         "version_no int, model_name string, model_family string, trained_on string,"
-        " log_transform boolean, feature_count int, val_mae double, serves boolean"
+        " log_transform boolean, feature_count int, val_mae double"
     )
-    return local_frame(spark, rows, schema)
+    return local_frame(spark, rows, schema).withColumn("serves", F.col("version_no") == max(models))
 
 
 def roll_out_champion(
@@ -56,11 +57,12 @@ def roll_out_champion(
         return rows.selectExpr("count(predicted_min)", "avg(predicted_min)", "double(NULL)")
 
     def errors(rows: DataFrame, trips: str) -> DataFrame:
-        return rows.selectExpr(f"zeroifnull(sum({trips}))", "double(NULL)", f"try_divide(sum({trips} * mae), sum({trips}))")
+        mae = f"try_divide(sum({trips} * mae), sum({trips}))"
+        return rows.selectExpr(f"zeroifnull(sum({trips}))", "double(NULL)", mae)
 
     rows = []
-    for phase, until in (("before", moment), ("after", None)):
-        received, started = ((F.col(time) < wall_clock(moment)) == bool(until) for time in ("received_at", "window_start"))
+    for phase, until, compare in (("before", moment, operator.lt), ("after", None, operator.ge)):
+        received, started = (compare(F.col(time), wall_clock(moment)) for time in ("received_at", "window_start"))
         figures = {
             score_trips_batch: predictions(score_trips_batch(spark, data_dir, out_dir, until)),
             score_raw_months: errors(score_raw_months(spark, data_dir, out_dir, before=until), "scored_trips"),

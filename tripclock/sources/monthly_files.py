@@ -41,9 +41,11 @@ def with_keys_from_file(scanned: DataFrame) -> DataFrame:
     """Fill in ``file_month`` and ``trip_id`` where a file lacks them, as :func:`read_monthly_files` does."""
     name = F.col("_metadata.file_name")
     complaint = F.format_string("the name of %s holds no month, as in rides_2023-01.parquet", name)
-    month = F.coalesce(F.nullif(F.regexp_extract(name, f"^{_FILE_NAME.pattern}$", 1), F.lit("")), F.raise_error(complaint))
-    trip_id = F.replace(month, F.lit("-")).cast("long") * _IDS_PER_MONTH + F.col("_metadata.row_index")
-    return scanned.withColumns({"file_month": F.coalesce("file_month", month), "trip_id": F.coalesce("trip_id", trip_id)})
+    named_month = F.nullif(F.regexp_extract(name, f"^{_FILE_NAME.pattern}$", 1), F.lit(""))
+    month = F.coalesce(named_month, F.raise_error(complaint))
+    first_id = F.replace(month, F.lit("-")).cast("long") * _IDS_PER_MONTH
+    keys = {"file_month": month, "trip_id": first_id + F.col("_metadata.row_index")}
+    return scanned.withColumns({key: F.coalesce(key, derived) for key, derived in keys.items()})
 
 
 def read_monthly_files(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> DataFrame:

@@ -80,7 +80,8 @@ def process_published_files_stream(
         brought = pickup_boroughs(clean_trips(prepare.of_months(interim.read(), months), limits), zones)
         if not set(brought) <= set(known):
             known, months = sorted({*known, *brought}), sorted({*months, *interim.months()})
-        prepare.store_processed(prepare.of_months(interim.read(), months), zones, months, out_dir, limits, boroughs=known)
+        trips = prepare.of_months(interim.read(), months)
+        prepare.store_processed(trips, zones, months, out_dir, limits, boroughs=known)
 
     runtime.run_stream(_read_trip_feed(spark, landing, stream), take_in, join_path(out_dir, "file_stream"), stream)
     return prepare.processed_stage(spark, out_dir).read().drop("trip_id")

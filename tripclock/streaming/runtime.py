@@ -132,7 +132,9 @@ def run_stateful(
     run_stream(stream, handle_cached, folder, settings)
 
 
-def run_together(spark: SparkSession, streams: Sequence[Callable[[], None]], folder: str, settings: StreamSettings) -> None:
+def run_together(
+    spark: SparkSession, streams: Sequence[Callable[[], None]], folder: str, settings: StreamSettings
+) -> None:
     """Run streams that keep their progress below ``folder``.
 
     A backlog is worked off in the order given. Live streams run side by side, and all end when one does.
