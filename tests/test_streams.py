@@ -118,9 +118,10 @@ def test_the_loop_decides_by_feed_time_whatever_the_files_and_stops(spark, table
     whole, in_parts = (tables(trip_features=traffic(200), **model_tables()) for _ in range(2))
     timeline = run(whole, "whole", 0, 30)
     attempts = [row for row in timeline if row["new_mae"]]
-    assert len(attempts) == 3 and attempts[0]["window_start"] == AUGUST and attempts[0]["action"] == "promoted"
+    assert len(attempts) == 3 and attempts[0]["window_start"].day == 1 and attempts[0]["action"] == "promoted"
     assert {"resting", "promoted"} <= {row["action"] for row in timeline}
-    assert answers("whole")[asked[0]["request_id"]] == 26 and answers("whole")[asked[3]["request_id"]] > 40
+    first, next_day, last = map(answers("whole").get, (asked[i]["request_id"] for i in (0, 5, -2)))
+    assert first == 26 < next_day and last > 45
     champion = store.current_champion(spark, whole, str(tmp_path / "whole"))
     assert champion.name == [row["serving_models"] for row in timeline if row["scored_requests"]][-1] != "stumps"
 

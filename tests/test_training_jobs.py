@@ -234,7 +234,7 @@ def test_the_encoded_model_can_score_from_its_folder_alone(spark, tables, out_di
 
 
 @pytest.mark.parametrize(
-    ("min_importance", "kept"), [(0.5, ["trip_distance", "pickup_hour", "is_airport_trip"]), (99, ["trip_distance"])]
+    ("min_importance", "kept"), [(0.6, ["trip_distance", "pickup_hour", "is_airport_trip"]), (99, ["trip_distance"])]
 )
 def test_weak_features_are_pruned_but_never_the_strongest(spark, tables, out_dir, min_importance, kept):
     data = tables(trip_features=TRIPS, **model_tables())
@@ -291,7 +291,7 @@ def test_end_to_end_run_resumes_and_redoes_only_what_changed(spark, tables, out_
         return [len(list(stage.glob("v*"))) for stage in stages]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(prepare, "Versions", lambda *_: 1 / 0)
+        patch.setattr(prepare, "save_numbering", lambda *_: 1 / 0)
         run()
     counts = run()
     assert [counts[name] for name in ("raw", "interim", "processed")] == [302, 301, 300]
