@@ -23,6 +23,8 @@ SCHEMA = "page_id long, url string, html string"
         ("<ul><li><a href=/>Home</a><li><a href=/b>More</a></ul><p>see <a href=/c>this</a> page", "see this page"),
         ('<p>a<span hidden>h</span>b<svg/>c<button>go</button><i style="display: none">n</i>', "abc"),
         ("</div><table><tr><td>a<td>b<tr><td>c</table><p>cut off <a href='", "a b c cut off"),
+        ("<form>Search<article>x<form>f</form></article></form>", "x"),
+        pytest.param(f"&#{'9' * 5000};", "\ufffd", id="endless number"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
 )

@@ -48,6 +48,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OUT_OF_RANGE = re.compile("&#[0-9]{100,};?")
 
 # Elements nested deeper than this are merged into their ancestor. Their text is kept.
 _MAX_DEPTH = 48
@@ -63,7 +64,7 @@ class _Element:
     tag: str
     path: tuple[int, ...]
     hidden: bool = False
-    furniture: bool = False
+    marks: frozenset[str] = frozenset()
     in_article: bool = False
     siblings: dict[str, int] = field(default_factory=dict)
 
@@ -92,15 +93,15 @@ class PageStructure:
                 self._add_text(text)
         self._end_run()
 
-        has_article = any(element.in_article and not element.furniture for element, *_ in self._runs)
+        has_article = any(element.in_article and not element.marks for element, *_ in self._runs)
         self.blocks = [
-            (path, text, element.furniture or (not element.in_article if has_article else mostly_links))
+            (path, text, bool(element.marks) or (not element.in_article if has_article else mostly_links))
             for element, path, text, mostly_links in self._runs
         ]
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].hidden:
-            self._pieces.append(text := unescape(text))
+            self._pieces.append(text := unescape(_OUT_OF_RANGE.sub("\ufffd", text)))
             self._linked += len(text.strip()) if self._in_link else 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -122,10 +123,10 @@ class PageStructure:
         if tag in _CONTAINERS:
             parent.siblings[label] = number = parent.siblings.get(label, 0) + 1
             label = f"{label}:{number}"
-        # An article's own header holds its headline.
-        furniture = parent.furniture or bool(marks - {"header"} if parent.in_article else marks)
-        path = self._child(parent, label)[:_MAX_DEPTH]
-        self._open.append(_Element(tag, path, parent.hidden or hidden, furniture, parent.in_article or article))
+        # An article's own header holds its headline, and some sites wrap the whole page in a form.
+        harmless = {"header"} if parent.in_article else {"form"} if article else set()
+        marks, path = (parent.marks | marks) - harmless, self._child(parent, label)[:_MAX_DEPTH]
+        self._open.append(_Element(tag, path, parent.hidden or hidden, marks, parent.in_article or article))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
