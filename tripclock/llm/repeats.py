@@ -103,18 +103,15 @@ class Extension:
     def repeats(self, docs: DataFrame, anchors: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
         """Spans (key, ``start``, ``end``), which may overlap, that the repeated windows cover.
 
-        ``anchors`` has a key, ``position`` and ``seed``. ``seeds`` lists the seeds to extend, with
-        the ``count`` of their anchors.
+        ``anchors`` has a key, ``position``, ``seed``, and ``settled`` for those that are needed only
+        as partners. ``seeds`` lists the seeds to extend, with the ``count`` of their anchors.
         """
         sized = store(seeds.select("seed", F.ceil(F.col("count") / self.part_size).alias("parts")))
         # Part 0 is a whole seed.
         part = F.when(F.col("parts") > 1, 1 + F.pmod(F.xxhash64(*KEY, "position"), "parts")).otherwise(0)
-        wanted = (
-            anchors.join(sized, "seed")
-            .groupBy(*KEY)
-            .agg(F.collect_list(F.struct("position", "seed", part.cast("int").alias("part"))).alias("anchors"))
-        )
-        schema = f"{KEY_SCHEMA}, position int, seed long, part int, context binary"
+        anchor = F.struct("position", "settled", "seed", part.cast("int").alias("part"))
+        wanted = anchors.join(sized, "seed").groupBy(*KEY).agg(F.collect_list(anchor).alias("anchors"))
+        schema = f"{KEY_SCHEMA}, position int, settled boolean, seed long, part int, context binary"
         found = store(
             keyed_bytes(docs)
             .dropDuplicates(KEY)
@@ -154,33 +151,50 @@ class Extension:
                 yield pa.record_batch({**keys_at(batch, rows[some]), **columns, "context": contexts})
 
     def _extend(self, batches: Batches) -> Batches:
+        """Copies of a context are repeats from end to end, so only the first of them is extended."""
         for batch, first_of_seed in whole_groups(batches, ["seed", "part"]):
-            symbols, offsets, spell = self._symbols(batch["context"])
-            position = batch["position"].to_numpy()
+            everyone, position = np.arange(batch.num_rows), batch["position"].to_numpy()
             before = np.minimum(position, self.reach - 1)
-            at = offsets[:-1] + before
-            after = offsets[1:] - at
-            split = batch["part"].to_numpy() > 0
+            spelling = batch["context"].dictionary_encode().indices.to_numpy()
+            original = _earliest(everyone, _earliest(everyone, first_of_seed, before), spelling)
+            distinct, copy_of, copies = np.unique(original, return_inverse=True, return_counts=True)
 
-            leftwards = list(islice(_matches(symbols, at - 1, -1, before, first_of_seed), self.reach))
-            rightwards = islice(_matches(symbols, at, 1, after, first_of_seed), self.width - self.reach + 1, None)
+            symbols, offsets, spell = self._symbols(batch["context"].take(distinct))
+            at = offsets[:-1] + before[distinct]
+            split = batch["part"].to_numpy()[distinct] > 0
             start, end = position.copy(), position.copy()
-            for shift, right in zip(reversed(range(self.reach)), rightwards):
-                rows = np.flatnonzero((before >= shift) & (after >= self.width - shift))
-                earliest = _earliest(rows, leftwards[shift][rows], right[rows])
+            passed_on = []
+            for shift, rows, earliest in self._equal_windows(symbols, offsets, at, copy_of[first_of_seed[distinct]]):
                 later = earliest != rows
-                hit = rows[later] if self.spare_first else np.r_[rows[later], earliest[later]]
+                hit = distinct[rows[later] if self.spare_first else np.r_[rows[later], earliest[later]]]
                 # All windows of an anchor overlap, so together they cover one span.
                 start[hit] = np.minimum(start[hit], position[hit] - shift)
                 end[hit] = position[hit] - shift + self.width
+                firsts = rows[~later & split[rows]]
+                passed_on.append([firsts, at[firsts] - shift])
 
-                if len(passed_on := rows[~later & split[rows]]):
-                    digests = [xxh3_128_digest(spell(i, i + self.width)) for i in (at[passed_on] - shift).tolist()]
-                    begin = position[passed_on] - shift
-                    yield _span_batch(batch, passed_on, begin, begin + self.width, pa.array(digests))
-            rows = np.flatnonzero(end > start)
+            length = np.diff(offsets)[copy_of]
+            whole = (original != everyone if self.spare_first else copies[copy_of] > 1) & (length >= self.width)
+            start[whole], end[whole] = (position - before)[whole], (position - before + length)[whole]
+            rows = np.flatnonzero((end > start) & ~batch["settled"].to_numpy(zero_copy_only=False))
             yield _span_batch(batch, rows, start[rows], end[rows], pa.nulls(len(rows), pa.binary()))
 
+            rows, windows = np.hstack(passed_on)
+            digests = pa.array([xxh3_128_digest(spell(i, i + self.width)) for i in windows.tolist()], pa.binary())
+            start = (position[distinct[rows]] + windows - at[rows]).astype(np.int32)
+            yield _span_batch(batch, distinct[rows], start, start + self.width, digests)
+
+    def _equal_windows(
+        self, symbols: np.ndarray, offsets: np.ndarray, at: np.ndarray, partner: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each shift to the left, largest first: the rows with a window there, and who has it first."""
+        before, after = at - offsets[:-1], offsets[1:] - at
+        leftwards = list(islice(_matches(symbols, at - 1, -1, before, partner), self.reach))
+        rightwards = islice(_matches(symbols, at, 1, after, partner), self.width - self.reach + 1, None)
+        for shift, right in zip(reversed(range(self.reach)), rightwards):
+            rows = np.flatnonzero((before >= shift) & (after >= self.width - shift))
+            yield shift, rows, _earliest(rows, leftwards[shift][rows], right[rows])
+
     def _symbols(self, contexts: pa.Array) -> tuple[np.ndarray, np.ndarray, Callable[[int, int], np.ndarray]]:
         """Symbols as small numbers, their offsets, and a spelling of any run that all tasks share."""
         if not self.in_words:

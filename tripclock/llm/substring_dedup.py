@@ -10,9 +10,10 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripclock.llm.arrays import Batches, Words, by_size, chain_hashes, hash_all, keys_at
-from tripclock.llm.corpus import KEY, KEY_SCHEMA, keyed_bytes
+from tripclock.llm.corpus import KEY_SCHEMA, keyed_bytes
 from tripclock.llm.naming import name_by_sorting
 from tripclock.llm.repeats import ANCHORS_PER_PART, Extension, cut_out, winnow
 from tripclock.llm.scratch import scratch_tables
@@ -42,7 +43,8 @@ def remove_repeated_passages(
         schema = f"{KEY_SCHEMA}, position int, gram long"
         anchors = keyed_bytes(docs).mapInArrow(partial(_anchors, seed_words, reach), schema)
         shared = name_by_sorting(anchors, ["gram"], store, drop_unique=True).withColumnRenamed("name", "seed")
-        spans = extension.repeats(docs, shared, shared.groupBy("seed").count(), store)
+        seeds = shared.groupBy("seed").count()
+        spans = extension.repeats(docs, shared.withColumn("settled", F.lit(False)), seeds, store)
         return cut_out(docs, spans, in_words=True)
 
 

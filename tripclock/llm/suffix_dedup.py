@@ -1,24 +1,25 @@
 """Remove every long repeated byte string with a sparse suffix array, built by prefix doubling.
 
 Sorting a suffix per byte would shuffle the corpus some hundred times over. Suffixes start at
-winnowed anchors instead, which cut equal text into equal *phrases* wherever it stands.
+winnowed anchors instead, which fall on the same places of equal text wherever it stands.
 
-1. Suffixes are ranked by a 64-bit fingerprint of their first phrase.
-2. Spark sorts the pairs of a suffix's rank and the rank 1, 2, 4, ... phrases further on, and reranks.
-   A suffix leaves when it is unique, or when it is still tied past the length threshold. In that
-   case its prefix is a repeat.
+1. Suffixes are ranked by a 64-bit fingerprint of their *stem*, a prefix of a third of the length
+   threshold or more that ends on a later anchor.
+2. Spark sorts the pairs of a suffix's rank and the rank at the end of its prefix, and reranks, which
+   about doubles the prefix. A suffix leaves when it is unique, or when it is still tied past the
+   threshold. In that case its prefix is a repeat.
 3. Repeats rarely begin or end on an anchor. Their ends, and repeats that only just reach the
-   threshold, are settled byte by byte among the suffixes that stayed tied long enough.
+   threshold, are settled byte by byte among the suffixes with the same stem.
 """
 
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.llm.arrays import Batches, by_size, flat_bytes, hash_all, keys_at, scramble
+from tripclock.llm.arrays import Batches, by_size, flat_bytes, hash_all, keys_at, whole_groups
 from tripclock.llm.corpus import KEY, KEY_SCHEMA, keyed_bytes
 from tripclock.llm.naming import name_by_sorting
 from tripclock.llm.repeats import ANCHORS_PER_PART, Extension, cut_out, winnow
@@ -27,7 +28,8 @@ from tripclock.llm.scratch import Store, scratch_tables
 MIN_BYTES = 400
 
 _GRAM = 8
-_MAX_LEVELS = 32
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+_PREFIX = f"{KEY_SCHEMA}, start int, length int"
 
 
 def remove_repeated_bytes(
@@ -45,88 +47,88 @@ def remove_repeated_bytes(
     reach = (min_bytes - _GRAM + 2) // 3
     extension = Extension(in_words=False, width=min_bytes, reach=reach, spare_first=False, part_size=part_size)
     with scratch_tables(docs.sparkSession) as store:
-        schema = f"{KEY_SCHEMA}, slot int, start int, length int, stem int, phrase long"
-        phrases = keyed_bytes(docs).mapInArrow(partial(_phrases, min_bytes, reach), schema)
-        tied = store(_with_runs(_double_prefixes(phrases, min_bytes, store)))
-        runs = tied.where("opens_run AND run_end > run_start").select(*KEY, "run_start", "run_end")
+        stems = keyed_bytes(docs).mapInArrow(partial(_stems, min_bytes, reach), f"{_PREFIX}, stem long")
+        ranked = name_by_sorting(stems, ["stem"], store, drop_unique=True)
+        findings = ranked.unionByName(double_prefixes(ranked, min_bytes, store), allowMissingColumns=True)
+        merge = partial(_merge_runs, min_bytes, reach)
+        merged = store(_by_document(findings).mapInArrow(merge, f"{_PREFIX}, seed long, settled boolean"))
+        runs = merged.where("seed IS NULL").selectExpr(*KEY, "start", "start + length AS end")
 
-        anchors = tied.where("seed IS NOT NULL").withColumnRenamed("start", "position")
-        inside = F.col("position").between(F.col("run_start") + reach - 1, F.col("run_end") - min_bytes)
-        seeds = anchors.groupBy("seed").agg(F.count("*").alias("count"), F.every(inside).alias("settled"))
-        spans = extension.repeats(docs, anchors, seeds.where("count > 1 AND NOT settled"), store).union(runs)
-        return cut_out(docs, spans, in_words=False)
+        anchors = merged.where("seed IS NOT NULL").withColumnRenamed("start", "position")
+        seeds = anchors.groupBy("seed").agg(F.count("*").alias("count"), F.every("settled").alias("settled"))
+        ends = extension.repeats(docs, anchors, seeds.where("NOT settled"), store)
+        return cut_out(docs, runs.union(ends), in_words=False)
 
 
-def _phrases(min_bytes: int, reach: int, batches: Batches) -> Batches:
-    """One row per suffix. A phrase runs from an anchor through the gram at the next one.
+def double_prefixes(ranked: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+    """Key, ``start`` and ``length`` of the prefixes that are still tied at ``min_bytes`` or more.
 
-    ``stem`` counts the phrases that lie in every window whose first anchor this is. Equal windows
-    have equal stems. It is 0 where the text ends too soon for such a window.
+    ``ranked`` holds the tied suffixes, each with its rank as ``name``.
+    """
+    long_enough, repeats = F.col("length") >= min_bytes, []
+    while True:
+        repeats.append(ranked.where(long_enough).drop("name"))
+        if ranked.where(~long_enough).isEmpty():
+            return reduce(DataFrame.union, repeats)
+        pairs = _by_document(ranked).mapInArrow(partial(_pair_ranks, min_bytes), f"{_PREFIX}, head long, tail long")
+        ranked = name_by_sorting(pairs, ["head", "tail"], store, drop_unique=True)
+
+
+def _stems(min_bytes: int, reach: int, batches: Batches) -> Batches:
+    """One row per suffix that is long enough to hold a window's first anchor.
+
+    The stem lies inside every such window, and is cut alike in all occurrences of one.
     """
     for batch in by_size(batches, 1 << 17):
         data, offsets = flat_bytes(batch["text"])
         text = data.tobytes()
         grams = np.ndarray(len(text), "<u8", text + bytes(_GRAM), strides=1)
-        anchors = winnow(scramble(grams.copy()), offsets, _GRAM, reach)
+        anchors = winnow(grams * _SCATTER, offsets, _GRAM, reach)
         rows = np.searchsorted(offsets, anchors, side="right") - 1
-        last_stretch = anchors + min_bytes - _GRAM - 2 * (reach - 1)
-        stems = np.searchsorted(anchors, last_stretch) - np.arange(len(anchors))
-        stems[anchors + min_bytes - reach + 1 > offsets[rows + 1]] = 0
-
-        at = np.flatnonzero(rows[1:] == rows[:-1])
-        starts, ends = anchors[at], anchors[at + 1] + _GRAM
-        numbers = {
-            "slot": at - np.searchsorted(rows, rows[at]),
-            "start": starts - offsets[rows[at]],
-            "length": ends - starts,
-            "stem": stems[at],
-        }
-        yield pa.record_batch(
-            {
-                **keys_at(batch, rows[at]),
-                **{name: values.astype(np.int32) for name, values in numbers.items()},
-                "phrase": hash_all(text[a:b] for a, b in zip(starts.tolist(), ends.tolist())).view(np.int64),
-            }
-        )
-
-
-def _double_prefixes(phrases: DataFrame, min_bytes: int, store: Store) -> DataFrame:
-    """The findings of all levels, as rows of key, ``start``, ``end`` and ``seed``.
-
-    ``end`` lies beyond ``start`` where the bytes between are a repeat. ``seed`` is a suffix's rank
-    at the last level that stays within its stem, if it is still tied there.
-    """
-    ranked = name_by_sorting(phrases, ["phrase"], store, drop_unique=True)
-    long_enough = F.col("length") >= min_bytes
-    findings = []
-    for level in range(_MAX_LEVELS):
-        offset = 1 << level
-        seed = F.when(F.col("stem").between(offset, 2 * offset - 1), F.col("name") * _MAX_LEVELS + level)
-        end = F.col("start") + F.when(long_enough, F.col("length")).otherwise(0)
-        findings.append(
-            ranked.where(long_enough | seed.isNotNull()).select(*KEY, "start", end.alias("end"), seed.alias("seed"))
-        )
-        if ranked.where(~long_enough).isEmpty():
-            break
-        further_on = Window.partitionBy(*KEY).orderBy("slot").rangeBetween(offset, offset)
-        pairs = (
-            ranked.withColumns({f"next_{n}": F.max(n).over(further_on) for n in ("name", "length")})
-            .where(~long_enough & F.col("next_name").isNotNull())
-            .withColumn("length", F.col("length") + F.col("next_length") - _GRAM)
-            .select(*KEY, "slot", "start", "length", "stem", F.col("name").alias("own_name"), "next_name")
-        )
-        ranked = name_by_sorting(pairs, ["own_name", "next_name"], store, drop_unique=True)
-    return reduce(DataFrame.union, findings)
-
-
-def _with_runs(findings: DataFrame) -> DataFrame:
-    """Give each finding the run of overlapping repeats that it lies in; outside any, an empty one."""
-    so_far = Window.partitionBy(*KEY).orderBy("start", "end", "seed")
-    covered = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        findings.withColumn("opens_run", F.col("start") > F.coalesce(covered, F.lit(-1)))
-        .withColumn("run_start", F.max(F.when(F.col("opens_run"), F.col("start"))).over(so_far))
-        .withColumn("run_end", F.max("end").over(Window.partitionBy(*KEY, "run_start")))
-        .where("opens_run OR seed IS NOT NULL")
-        .drop("end")
-    )
+        has_room = anchors + min_bytes - reach + 1 <= offsets[rows + 1]
+        starts, rows = anchors[has_room], rows[has_room]
+        last_stretch = starts + min_bytes - _GRAM - 2 * (reach - 1)
+        ends = anchors[np.searchsorted(anchors, last_stretch)] + _GRAM
+        stems = hash_all(text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+        yield _prefixes(batch, rows, starts - offsets[rows], ends - starts, stem=stems.view(np.int64))
+
+
+def _by_document(prefixes: DataFrame) -> DataFrame:
+    return prefixes.repartition(*KEY).sortWithinPartitions(*KEY, "start")
+
+
+def _pair_ranks(min_bytes: int, batches: Batches) -> Batches:
+    """A prefix that ends where no tied suffix starts gets no pair."""
+    for batch, document in whole_groups(batches, KEY):
+        start, length, rank = (batch[name].to_numpy() for name in ("start", "length", "name"))
+        place = document << 32 | start
+        onward = place + length - _GRAM
+        there = np.minimum(np.searchsorted(place, onward), len(place) - 1)
+        rows = np.flatnonzero((length < min_bytes) & (place[there] == onward))
+        doubled = length + length[there] - _GRAM
+        yield _prefixes(batch, rows, start[rows], doubled[rows], head=rank[rows], tail=rank[there[rows]])
+
+
+def _merge_runs(min_bytes: int, reach: int, batches: Batches) -> Batches:
+    """Merge the repeats, which have no name, into runs. A stem is settled if a run holds all its windows."""
+    for batch, document in whole_groups(batches, KEY):
+        start, length = batch["start"].to_numpy(), batch["length"].to_numpy()
+        is_repeat = batch["name"].is_null().to_numpy(zero_copy_only=False)
+        place = document << 32 | start
+        covered = np.maximum.accumulate(place + length * is_repeat)
+        opens_run = np.r_[True, place[1:] > covered[:-1]]
+        run = np.cumsum(opens_run) - 1
+        before, after = place - place[opens_run][run], covered[np.roll(opens_run, -1)][run] - place
+
+        runs, stems = np.flatnonzero(opens_run & (after > 0)), np.flatnonzero(~is_repeat)
+        rows = np.r_[runs, stems]
+        seeds = pa.concat_arrays([pa.nulls(len(runs), pa.int64()), batch["name"].take(stems)])
+        settled = (before >= reach - 1) & (after >= min_bytes)
+        yield _prefixes(batch, rows, start[rows], np.r_[after[runs], length[stems]], seed=seeds, settled=settled[rows])
+
+
+def _prefixes(
+    batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, length: np.ndarray, **more: np.ndarray | pa.Array
+) -> pa.RecordBatch:
+    sizes = {"start": start.astype(np.int32), "length": length.astype(np.int32)}
+    return pa.record_batch({**keys_at(batch, rows), **sizes, **more})
