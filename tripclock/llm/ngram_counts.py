@@ -13,6 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +61,12 @@ class Block:
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the distinct n-grams, and which of them ends at each token."""
         if order == 1:
-            distinct, number = np.unique(self.vocabulary, return_inverse=True)
+            distinct, number = _distinct(self.vocabulary)
             return distinct, number[self.tokens]
         grams = words = self.vocabulary[self.tokens]
         for _ in range(order - 1):
             grams = chain_hashes(self.shifted(grams, _TEXT_START), words)
-        return np.unique(grams, return_inverse=True)
+        return _distinct(grams)
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,7 @@ def _ask(order: int, shards: int, batches: Batches) -> Batches:
 
 def _answer(questions: pa.Table) -> pa.Table:
     asked = [_unpack(cell) for cell in questions["grams"]]
-    _, number = np.unique(np.concatenate(asked), return_inverse=True)
+    _, number = _distinct(np.concatenate(asked))
     counts = np.concatenate([_unpack(cell) for cell in questions["counts"]]).reshape(-1, PARTS)
     totals = np.stack([np.bincount(number, weights).astype(np.int64) for weights in counts.T], axis=1)
     numbers = np.split(number, np.cumsum([len(grams) for grams in asked[:-1]], dtype=np.int64))
@@ -161,15 +162,37 @@ def _answer(questions: pa.Table) -> pa.Table:
     return pa.table({"shard": questions["shard"], "block": questions["block"], "counts": answers, "types": types})
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and each hash's position among them.
+
+    Sorting the hashes with their index in the low bits is several times faster than sorting indices,
+    and leaves the exact sort that follows next to nothing to do.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    exact = np.argsort(ordered, kind="stable")
+    ordered, number = ordered[exact], np.empty_like(order)
+    is_new = np.r_[True, ordered[1:] != ordered[:-1]]
+    number[order[exact]] = np.cumsum(is_new) - 1
+    return ordered[is_new], number
+
+
 def _pack(values: np.ndarray) -> bytes:
-    return values.tobytes() + values.dtype.char.encode()
+    """Compress an array. Small numbers go byte plane by byte plane, since their upper bytes are mostly 0."""
+    octets = np.ascontiguousarray(values).view(np.uint8).reshape(-1, _planes(values.dtype))
+    return values.dtype.char.encode() + zstandard.compress(octets.T.tobytes(), 1)
 
 
 def _pack_counts(counts: np.ndarray) -> bytes:
-    """Most counts fit one byte, which makes them far cheaper to shuffle than an SQL array of longs."""
     return _pack(counts.astype(np.min_scalar_type(counts.max())))
 
 
 def _unpack(cell: pa.BinaryScalar) -> np.ndarray:
     packed = cell.as_py()
-    return np.frombuffer(memoryview(packed)[:-1], chr(packed[-1]))
+    kind, octets = np.dtype(chr(packed[0])), np.frombuffer(zstandard.decompress(packed[1:]), np.uint8)
+    return np.stack(octets.reshape(_planes(kind), -1), axis=1).ravel().view(kind)
+
+
+def _planes(kind: np.dtype) -> int:
+    return 1 if kind == np.uint64 else kind.itemsize
