@@ -204,9 +204,9 @@ def test_zone_hour_estimates_keep_their_rank_error(spark, awkward_dir):
 
 def test_the_report_folder_holds_what_the_single_jobs_give(spark, awkward_dir, out_dir):
     index = by_key(report.trip_profile_report(spark, awkward_dir, out_dir), "report_name")
-    assert len(index) == 24 and all(entry["row_count"] for entry in index.values())
+    assert len(index) == 25 and all(entry["row_count"] for entry in index.values())
     folder = Path(out_dir, "profile", "v000001")
-    assert "| 7 | incomplete |" in (folder / "report.md").read_text()
+    assert all(row in (folder / "report.md").read_text() for row in ("| 7 | incomplete |", "| CMT |"))
     for name, sql in REPORT_STATEMENTS.items():
         stored = spark.read.parquet(str(folder / index[name]["section"] / name))
         assert_matches_sql(stored, sql, awkward_dir)

@@ -28,6 +28,9 @@ PAYMENT_LABELS = {
     6: "Voided trip",
 }
 
+# The companies behind the meter vendor codes.
+VENDOR_LABELS = {1: "CMT", 2: "Curb Mobility / VeriFone"}
+
 WEEKDAY_LABELS = {0: "Mon", 1: "Tue", 2: "Wed", 3: "Thu", 4: "Fri", 5: "Sat", 6: "Sun"}
 
 STANDARD_RATE = 1

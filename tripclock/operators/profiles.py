@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripclock.frames import local_frame
 from tripclock.functions import clock
-from tripclock.functions.labels import PAYMENT_LABELS, RATE_LABELS, WEEKDAY_LABELS, decode_labels
+from tripclock.functions.labels import PAYMENT_LABELS, RATE_LABELS, VENDOR_LABELS, WEEKDAY_LABELS, decode_labels
 from tripclock.functions.numeric import clip, percent
 from tripclock.operators.cleaning import clean_trips, rule, survived, with_rules_passed
 from tripclock.operators.correlation import correlate, lower_triangle
@@ -230,6 +230,12 @@ def rate_code_stats(clean: DataFrame) -> DataFrame:
     return stats.withColumn("volume_rank", rank_by(F.desc("trips"), "rate_label"))
 
 
+def vendor_stats(clean: DataFrame) -> DataFrame:
+    """Volume and typical duration per meter vendor, by name. Other codes are left out."""
+    named = clean.select(decode_labels(F.col("vendorid"), VENDOR_LABELS).alias("vendor"), TARGET).dropna()
+    return describe(named, ["vendor"], TARGET, _TYPICAL_DURATION)
+
+
 def duration_by_group(clean: DataFrame) -> DataFrame:
     """Typical duration per value of each candidate feature."""
     candidates = (

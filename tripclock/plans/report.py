@@ -74,6 +74,7 @@ def trip_profile_report(
         "distributions/scatter_samples": partial(profiles.scatter_samples, clean),
         "codes/frequencies": partial(profiles.code_frequencies, trips, zones, limits),
         "codes/rate_types": partial(profiles.rate_code_stats, clean),
+        "codes/vendors": partial(profiles.vendor_stats, clean),
         "codes/duration_by_flag": partial(profiles.duration_by_flag, clean),
         "codes/duration_by_group": partial(profiles.duration_by_group, clean),
         "time/pickup_times": partial(profiles.pickup_time_summary, in_month),
