@@ -64,6 +64,11 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_layout(docs):
     assert taken(docs, 1) == taken(docs.repartition(5), 1) != taken(docs, 2)
 
 
+def test_the_slots_are_never_broadcast(docs, capsys):
+    mix_sources(docs).usage().explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_repeated_rows_and_null_ids_each_count(spark):
     rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c", "s")]
     mixture = mix_sources(with_clashing_columns(local_frame(spark, rows, SCHEMA), "size", "taken"))

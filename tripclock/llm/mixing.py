@@ -151,7 +151,8 @@ def mix_sources(
         .repartition(spark.sparkContext.defaultParallelism, "shard", "source_no")
         .mapInArrow(partial(_fill_slots, block_words, seed), _SLOT_SCHEMA)
     )
-    return Mixture(docs, placed, slots, block_words)
+    # Spark estimates the slots' size from the few draws, and would broadcast them however many they are.
+    return Mixture(docs, placed, slots.hint("merge"), block_words)
 
 
 def capped_targets(caps: Sequence[int], weights: Sequence[float], budget: Fraction) -> list[Fraction]:
