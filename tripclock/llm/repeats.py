@@ -7,6 +7,7 @@ enough to compare texts around anchors that are known to match. Such a set of an
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, islice
 
 import numpy as np
@@ -19,12 +20,17 @@ from tripclock.llm.arrays import Batches, Words, by_size, flat_bytes, hash_all,
 from tripclock.llm.corpus import KEY, KEY_SCHEMA, attach, keyed_bytes, spare_name, whole_text
 from tripclock.llm.scratch import Store
 from tripclock.sources.folders import checkpoint
+from tripclock.sources.schemas import ddl
 
-ANCHORS_PER_PART = 20_000
+ANCHORS_PER_PART = 2500
 
 _POSITION_BITS = np.uint64(2**32 - 1)
 _CONTEXTS_PER_BATCH = 10_000
 
+# An anchor with the text around it, which starts ``before`` symbols earlier.
+_CONTEXT = {"position": "int", "settled": "boolean", "seed": "long", "before": "int", "context": "binary"}
+_FINDING = f"{KEY_SCHEMA}, start int, end int, digest binary, unfinished struct<{ddl(_CONTEXT)}>"
+
 
 def winnow(hashes: np.ndarray, offsets: np.ndarray, gram: int, reach: int) -> np.ndarray:
     """The anchors of texts laid end to end, given the hash of the ``gram`` symbols at each position.
@@ -89,9 +95,12 @@ def _cut_text(text: bytes, runs: list[tuple[int, int]], in_words: bool) -> tuple
 class Extension:
     """Finds the repeated windows of ``width`` symbols that start within ``reach`` of a seed's anchors.
 
-    With ``spare_first`` the earliest occurrence of a window is not reported. A seed with more than
-    ``part_size`` anchors is split into parts. Each part settles its own repeats and passes on one
-    occurrence per distinct window, and those meet by a 128-bit digest of the window.
+    With ``spare_first`` the earliest occurrence of a window is not reported.
+
+    A seed with more than ``part_size`` anchors is split into parts, each of which settles its own
+    repeats. Their distinct contexts are then regrouped by where and how they leave the passage that
+    they share, and extended again. Parts of groups that are still too large pass on one occurrence
+    per distinct window, and those meet by a 128-bit digest.
     """
 
     in_words: bool
@@ -106,28 +115,38 @@ class Extension:
         ``anchors`` has a key, ``position``, ``seed``, and ``settled`` for those that are needed only
         as partners. ``seeds`` lists the seeds to extend, with the ``count`` of their anchors.
         """
-        sized = store(seeds.select("seed", F.ceil(F.col("count") / self.part_size).alias("parts")))
-        # Part 0 is a whole seed.
-        part = F.when(F.col("parts") > 1, 1 + F.pmod(F.xxhash64(*KEY, "position"), "parts")).otherwise(0)
-        anchor = F.struct("position", "settled", "seed", part.cast("int").alias("part"))
-        wanted = anchors.join(sized, "seed").groupBy(*KEY).agg(F.collect_list(anchor).alias("anchors"))
-        schema = f"{KEY_SCHEMA}, position int, settled boolean, seed long, part int, context binary"
-        found = store(
-            keyed_bytes(docs)
-            .dropDuplicates(KEY)
-            .join(wanted, KEY)
-            .mapInArrow(self._cut_contexts, schema)
-            .repartition("seed", "part")
-            .sortWithinPartitions("seed", "part", *KEY, "position")
-            .mapInArrow(self._extend, f"{KEY_SCHEMA}, start int, end int, digest binary")
-        )
+        anchor = F.struct("position", "settled", "seed", "part")
+        wanted = self._with_parts(anchors, seeds, store).groupBy(*KEY).agg(F.collect_list(anchor).alias("anchors"))
+        schema, span = f"{KEY_SCHEMA}, {ddl(_CONTEXT)}", [*KEY, "start", "end"]
+        texts = keyed_bytes(docs).dropDuplicates(KEY).join(wanted, KEY)
+        found = store(self._extend_parts(texts.mapInArrow(self._cut_contexts, f"{schema}, part int"), last=False))
+        spans, unfinished = found.where("unfinished IS NULL").select(span), found.where("unfinished IS NOT NULL")
+        if unfinished.isEmpty():
+            return spans
+
+        one_of_each = F.min_by("unfinished", F.xxhash64(*KEY, "start")).alias("pattern")
+        contexts = unfinished.select(*KEY, "start", "unfinished", "unfinished.*")
+        patterns = store(contexts.groupBy("seed").agg(one_of_each))
+        regrouped = store(contexts.drop("unfinished").join(patterns, "seed").mapInArrow(self._regroup, schema))
+        parts = self._with_parts(regrouped, regrouped.groupBy("seed").count(), store)
+        found = store(self._extend_parts(parts, last=True))
+
         # Neighbouring anchors may pass on the same occurrence, so places are compared, not counted.
         place, same_window = F.struct(*KEY, "start"), Window.partitionBy("digest")
         latest = place if self.spare_first else F.max(place).over(same_window)
         repeated = F.min(place).over(same_window) < latest
         across_parts = found.where("digest IS NOT NULL").withColumn("repeated", repeated).where("repeated")
-        span = [*KEY, "start", "end"]
-        return found.where("digest IS NULL").select(span).union(across_parts.select(span))
+        return spans.union(found.where("digest IS NULL").select(span)).union(across_parts.select(span))
+
+    def _with_parts(self, anchors: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
+        """Give the anchors of the listed seeds a ``part``, which is 0 for a seed that stays whole."""
+        sized = store(seeds.select("seed", F.ceil(F.col("count") / self.part_size).alias("parts")))
+        part = F.when(F.col("parts") > 1, 1 + F.pmod(F.xxhash64(*KEY, "position"), "parts")).otherwise(0)
+        return anchors.join(sized, "seed").withColumn("part", part.cast("int")).drop("parts")
+
+    def _extend_parts(self, contexts: DataFrame, last: bool) -> DataFrame:
+        ordered = contexts.repartition("seed", "part").sortWithinPartitions("seed", "part", *KEY, "position")
+        return ordered.mapInArrow(partial(self._extend, last), _FINDING)
 
     def _cut_contexts(self, batches: Batches) -> Batches:
         """For each anchor, the text of all windows that can start within reach before it."""
@@ -141,20 +160,51 @@ class Extension:
             at = offsets[rows] + anchors["position"].to_numpy()
             starts = np.maximum(at - self.reach + 1, offsets[rows])
             ends = np.minimum(at + self.width, offsets[rows + 1])
+            anchors = anchors.append_column("before", pa.array(at - starts, pa.int32()))
             if self.in_words:
                 starts, ends = words.starts[starts], words.ends[ends - 1]
             text = data.tobytes()
             for first in range(0, len(rows), _CONTEXTS_PER_BATCH):
                 some = slice(first, first + _CONTEXTS_PER_BATCH)
                 contexts = [text[start:end] for start, end in zip(starts[some].tolist(), ends[some].tolist())]
-                columns = {name: anchors[name][some] for name in anchors.schema.names}
-                yield pa.record_batch({**keys_at(batch, rows[some]), **columns, "context": contexts})
+                columns = {name: anchors[name][some] for name in anchors.schema.names} | {"context": contexts}
+                yield pa.record_batch(keys_at(batch, rows[some]) | columns).select([*KEY, *_CONTEXT, "part"])
+
+    def _regroup(self, batches: Batches) -> Batches:
+        """Compare each context with its seed's ``pattern``, and give it up to three new seeds.
 
-    def _extend(self, batches: Batches) -> Batches:
+        A window that reaches a margin beyond the first mismatch on one side can only equal windows
+        that have the same text on that side, which becomes its seed. The other windows keep their
+        seed, in a context trimmed to them. Most trimmed contexts are copies of each other.
+        """
+        margin = 1 if self.in_words else 3
+        for batch in batches:
+            pattern = pa.RecordBatch.from_struct_array(batch["pattern"])
+            symbols, offsets, spell = self._symbols(pa.concat_arrays([batch["context"], pattern["context"]]))
+            before = np.array([batch["before"].to_numpy(), pattern["before"].to_numpy()])
+            at = offsets[:-1].reshape(2, -1) + before
+            after = offsets[1:].reshape(2, -1) - at
+            starts = at[0] - _agreement(symbols, at - 1, -1, before.min(axis=0)) - margin
+            ends = at[0] + _agreement(symbols, at, 1, after.min(axis=0)) + margin
+
+            contexts, first, last = batch.select([*KEY, *_CONTEXT]), at[0] - before[0], at[0] + after[0]
+            sides = (starts >= first, starts, at[0]), (ends <= last, at[0], ends)
+            for side, (reaches, low, high) in enumerate(sides):
+                # With the side's number, a context whose two sides read alike does not meet itself.
+                text = hash_all(map(spell, low[reaches].tolist(), high[reaches].tolist())).view(np.int64)
+                yield _with_columns(contexts.filter(reaches), seed=batch["seed"].to_numpy()[reaches] ^ text ^ side)
+            low, high = np.maximum(starts + 1, first) - first, np.minimum(ends - 1, last) - first
+            trimmed = [self._slice(*cut) for cut in zip(batch["context"].to_pylist(), low.tolist(), high.tolist())]
+            yield _with_columns(contexts, before=before[0] - low, context=trimmed).filter(high - low >= self.width)
+
+    def _slice(self, text: bytes, start: int, end: int) -> bytes:
+        return b" ".join(text.split()[start:end]) if self.in_words else text[start:end]
+
+    def _extend(self, last: bool, batches: Batches) -> Batches:
         """Copies of a context are repeats from end to end, so only the first of them is extended."""
         for batch, first_of_seed in whole_groups(batches, ["seed", "part"]):
             everyone, position = np.arange(batch.num_rows), batch["position"].to_numpy()
-            before = np.minimum(position, self.reach - 1)
+            before = batch["before"].to_numpy()
             spelling = batch["context"].dictionary_encode().indices.to_numpy()
             original = _earliest(everyone, _earliest(everyone, first_of_seed, before), spelling)
             distinct, copy_of, copies = np.unique(original, return_inverse=True, return_counts=True)
@@ -177,12 +227,17 @@ class Extension:
             whole = (original != everyone if self.spare_first else copies[copy_of] > 1) & (length >= self.width)
             start[whole], end[whole] = (position - before)[whole], (position - before + length)[whole]
             rows = np.flatnonzero((end > start) & ~batch["settled"].to_numpy(zero_copy_only=False))
-            yield _span_batch(batch, rows, start[rows], end[rows], pa.nulls(len(rows), pa.binary()))
-
-            rows, windows = np.hstack(passed_on)
-            digests = pa.array([xxh3_128_digest(spell(i, i + self.width)) for i in windows.tolist()], pa.binary())
-            start = (position[distinct[rows]] + windows - at[rows]).astype(np.int32)
-            yield _span_batch(batch, distinct[rows], start, start + self.width, digests)
+            yield _findings(batch, rows, start[rows], end[rows])
+
+            if last:
+                rows, windows = np.hstack(passed_on)
+                digests = [xxh3_128_digest(spell(i, i + self.width)) for i in windows.tolist()]
+                start = (position[distinct[rows]] + windows - at[rows]).astype(np.int32)
+                yield _findings(batch, distinct[rows], start, start + self.width, digest=digests)
+            else:
+                rows = distinct[split]
+                contexts = batch.select(list(_CONTEXT)).take(rows).to_struct_array()
+                yield _findings(batch, rows, position[rows], position[rows], unfinished=contexts)
 
     def _equal_windows(
         self, symbols: np.ndarray, offsets: np.ndarray, at: np.ndarray, partner: np.ndarray
@@ -231,7 +286,24 @@ def _earliest(rows: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarra
     return rows[first[group]]
 
 
-def _span_batch(
-    batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.ndarray, digest: pa.Array
+def _agreement(symbols: np.ndarray, origins: np.ndarray, step: int, room: np.ndarray) -> np.ndarray:
+    """Over how many symbols, at most ``room``, the texts at two rows of origins agree."""
+    length, rows = np.zeros(len(room), np.int64), np.arange(len(room))
+    while len(rows := rows[length[rows] < room[rows]]):
+        one, other = symbols[origins[:, rows] + step * length[rows]]
+        rows = rows[one == other]
+        length[rows] += 1
+    return length
+
+
+def _with_columns(batch: pa.RecordBatch, **columns: object) -> pa.RecordBatch:
+    return pa.record_batch({name: columns.get(name, batch[name]) for name in batch.schema.names}, schema=batch.schema)
+
+
+def _findings(
+    batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.ndarray, **passed_on: object
 ) -> pa.RecordBatch:
-    return pa.record_batch({**keys_at(batch, rows), "start": start, "end": end, "digest": digest})
+    """Spans that are repeats, unless they come with a ``digest`` or an ``unfinished`` context."""
+    kinds = {"digest": pa.binary(), "unfinished": pa.struct(batch.select(list(_CONTEXT)).schema)}
+    blank = {name: pa.nulls(len(rows), kind) for name, kind in kinds.items()}
+    return _with_columns(pa.record_batch({**keys_at(batch, rows), "start": start, "end": end, **blank}), **passed_on)
