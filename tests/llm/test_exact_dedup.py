@@ -26,6 +26,13 @@ def test_names_follow_the_values_across_tasks_and_batches(spark, many_small_task
     assert len(names) == len({row.shown for row in named})
 
 
+def test_names_stay_exact_when_the_hashes_of_wide_values_collide(spark, many_small_tasks):
+    rows = spark.range(600).selectExpr("id", "id % 2 AS hash", "string(id % 30) AS value")
+    with scratch_tables(spark) as store:
+        named = name_by_sorting(rows, ["hash", "value"], store, wide="value").collect()
+    assert len({row.name for row in named}) == len({(row.id % 30, row.name) for row in named}) == 30
+
+
 @pytest.mark.parametrize("block_bytes", [4, 2048])
 def test_groups_match_brute_force(spark, block_bytes):
     rng = random.Random(1)

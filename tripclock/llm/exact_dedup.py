@@ -43,9 +43,8 @@ def exact_groups(docs: DataFrame, *carry: Column, block_bytes: int = BLOCK_BYTES
     empty and blank texts are one group. Repeated rows each count towards ``group_size``, and
     exactly one row of a group is ``kept``.
     """
-    return _judge_rows(docs, carry, block_bytes).select(
-        "carried.doc_id", "keep_id", "group_size", "kept", *[F.col("carried")[n].alias(n) for n in docs.select(*carry).columns]
-    )
+    carried = [F.col("carried")[name].alias(name) for name in docs.select(*carry).columns]
+    return _judge_rows(docs, carry, block_bytes).select("carried.doc_id", "keep_id", "group_size", "kept", *carried)
 
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -59,7 +58,8 @@ def name_documents(docs: DataFrame, store: Store, block_bytes: int = BLOCK_BYTES
         raise ValueError("block_bytes must be positive")
     schema = f"{KEY_SCHEMA}, slot int, slots int, block binary"
     blocks = keyed_bytes(docs).mapInArrow(partial(_cut_blocks, block_bytes), schema)
-    named = name_by_sorting(blocks, ["block"], store)
+    # The hash only decides which task sorts a block.
+    named = name_by_sorting(blocks.withColumn("task", F.xxhash64("block")), ["task", "block"], store, wide="block")
     finished = []
     for level in count():
         identity = F.struct(F.lit(level).alias("level"), "name").alias("identity")

@@ -7,7 +7,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -19,7 +19,7 @@ _NAMES_PER_PARTITION = 1 << 36
 
 
 def name_by_sorting(
-    rows: DataFrame, values: Sequence[str], store: Store, drop_unique: bool = False
+    rows: DataFrame, values: Sequence[str], store: Store, drop_unique: bool = False, wide: str | None = None
 ) -> DataFrame:
     """Replace the columns ``values`` by ``name``, a number that rises with their sort order.
 
@@ -29,20 +29,24 @@ def name_by_sorting(
     The other columns break ties in the sort, so even a value that fills a third of the table is
     spread over many tasks. Each task numbers its own runs of equal values. Only its first and last
     run can go on in another task, and those few names are reconciled afterwards.
+
+    Spark collects a sample of the columns that it deals rows out by. A ``wide`` last value column is
+    kept out of that sample and only sorted within the tasks, so the columns before it should nearly
+    determine it, as a hash does. Names are then exact too, but may not follow that column's order.
     """
     others = [name for name in rows.columns if name not in values]
-    order = [*values, *others]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    leading = [name for name in values if name != wide]
+    ordered = rows.repartitionByRange(*leading, *others).sortWithinPartitions(*values, *others)
     schema = StructType(list(rows.schema.toNullable())).add("name", LongType()).add("tied", BooleanType())
-    numbered = store(ordered.mapInArrow(partial(_number_runs, values, drop_unique), schema))
+    numbered = store(ordered.mapInArrow(partial(_number_runs, values, leading, drop_unique), schema))
 
-    same_value = Window.partitionBy(*values)
     aliases = (
         numbered.where(F.col(values[0]).isNotNull())
-        .withColumns({"lowest": F.min("name").over(same_value), "highest": F.max("name").over(same_value)})
-        .where("lowest < highest")
-        .dropDuplicates([*values, "name"])
-        .select("name", "lowest")
+        .groupBy(*values)
+        .agg(F.collect_set("name").alias("names"))
+        .where("size(names) > 1")
+        .selectExpr("names", "array_min(names) AS lowest")
+        .selectExpr("explode(names) AS name", "lowest")
     )
     named = numbered.join(broadcast_if_small(aliases), "name", "left")
     if drop_unique:
@@ -50,16 +54,19 @@ def name_by_sorting(
     return named.select(*others, F.coalesce("lowest", "name").alias("name"))
 
 
-def _number_runs(values: Sequence[str], drop_unique: bool, batches: Batches) -> Batches:
-    """Name a sorted partition's rows. Only its first and last row keep their values."""
+def _number_runs(values: Sequence[str], leading: Sequence[str], drop_unique: bool, batches: Batches) -> Batches:
+    """Name a sorted partition's rows. Values are kept only for runs that another task may have too."""
     name, before = TaskContext.get().partitionId() * _NAMES_PER_PARTITION, None
     for batch, after in pairwise(chain(_distinct_rows(batches), [None])):
-        breaks = np.r_[_breaks(before, batch, values), changes(batch, values), _breaks(batch, after, values)]
+        breaks, leading_breaks = (
+            np.r_[_breaks(before, batch, columns), changes(batch, columns), _breaks(batch, after, columns)]
+            for columns in (values, leading)
+        )
         names = name + np.cumsum(breaks[:-1])
         tied = ~(breaks[:-1] & breaks[1:])
-        outer = np.zeros(batch.num_rows, np.bool_)
-        outer[0] = before is None
-        outer[-1] |= after is None
+        open_ends = breaks & ~leading_breaks
+        open_ends[[0, -1]] |= before is None, after is None
+        outer = open_ends[:-1] | open_ends[1:]
 
         kept = np.flatnonzero(tied | outer | (not drop_unique))
         shown = pa.array(kept, mask=~outer[kept])
