@@ -39,13 +39,9 @@ def measure_contamination(
     if at least one in ``words_per_hit`` of its words is hit. Texts and items without words hit
     nothing. A repeated item counts once, and one with a null id hits words but is not listed.
     """
-    hits = find_hits(docs, benchmark, window_words, max_broadcast_bytes)
-    clean = {
-        "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
-        "hit_words": F.array(),
-        "item_ids": F.array(),
-    }
-    return attach(docs, hits, clean).withColumns(
+    hits = find_hits(docs, benchmark, window_words, max_broadcast_bytes).drop("n_words")
+    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    return attach(counted, hits, {"hit_words": F.array(), "item_ids": F.array()}).withColumns(
         {"n_hit": F.size("hit_words").cast("long"), "contaminated": _is_contaminated(words_per_hit)}
     )
 
