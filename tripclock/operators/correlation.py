@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -13,17 +14,19 @@ def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
 def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``row_name``, ``column_name``, ``pair_count`` and ``pearson_r`` for each pair, in one scan.
 
-    The result is null for a constant column, on which Spark's ``corr`` would fail.
+    The result is null for a constant column, on which Spark's ``corr`` would fail. Pairs become rows
+    before the aggregate, since one with hundreds of columns would be too wide to compile.
     """
-    names = dict.fromkeys(name for pair in pairs for name in pair)
-    moments = [
-        f"struct('{y}', '{x}', regr_count({y}, {x}), regr_sxy({y}, {x}), regr_sxx({y}, {x}) * regr_syy({y}, {x}))"
-        for y, x in pairs
-    ]
+    cells = ", ".join(f"{number}, double({y}), double({x})" for number, (y, x) in enumerate(pairs))
+    names = ", ".join(f"struct('{y}' AS row_name, '{x}' AS column_name)" for y, x in pairs)
+    every_pair = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id)", "NULL", "NULL")
+    moments = "regr_count(y, x) AS pair_count", "regr_sxy(y, x) AS joint", "regr_sxx(y, x) * regr_syy(y, x) AS apart"
+    pearson = "IF(apart > 0, greatest(-1, least(1, joint / sqrt(apart))), NULL) AS pearson_r"
     return (
-        df.selectExpr(*[f"double({name}) AS {name}" for name in names])
-        .selectExpr(f"array({', '.join(moments)}) AS moments")
-        .selectExpr("inline(moments) AS (row_name, column_name, pair_count, joint, separate)")
-        .selectExpr("*", "IF(separate > 0, greatest(-1, least(1, joint / sqrt(separate))), NULL) AS pearson_r")
-        .drop("joint", "separate")
+        df.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, y, x)")
+        .union(every_pair)
+        .groupBy("pair")
+        .agg(*map(F.expr, moments))
+        .selectExpr(f"array({names})[pair] AS names", "pair_count", pearson)
+        .select("names.*", "pair_count", "pearson_r")
     )
