@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpora import BLANK_TEXTS, by_id, frame, numbered, patchwork, prose, with_clashing_columns
 from tripclock.llm.language_model import fit_weights, score_texts
-from tripclock.llm.ngram_counts import count_ngrams
+from tripclock.llm.ngram_counts import FAN_OUT, count_ngrams
 from tripclock.llm.scratch import scratch_tables
 
 TEXTS = [*patchwork(1, 40, 30), *BLANK_TEXTS, prose(random.Random(1), 20_000)]
@@ -24,18 +24,22 @@ def ngrams(text, order):
     return list(zip(*(tokens[i:] for i in range(order))))
 
 
-def test_every_token_gets_its_corpus_wide_counts(spark):
+@pytest.mark.parametrize("fan_out", [pytest.param(FAN_OUT, id="direct"), pytest.param(3, id="two relays")])
+def test_every_token_gets_its_corpus_wide_counts(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+
     def listed(block, counts):
         rows = np.split(np.hstack(counts).astype(np.int64), block.offsets[1:-1])
         return pa.table({"doc_id": block.key_id, "counts": [row.tolist() for row in rows]})
 
     with scratch_tables(spark) as store:
-        corpus = count_ngrams(numbered(spark, TEXTS), F.col("doc_id") % 3 - 1, 3, store, block_bytes=1000)
+        corpus = count_ngrams(numbered(spark, TEXTS), F.col("doc_id") % 3 - 1, 3, store, 1000, fan_out)
         rows = by_id(corpus.map_blocks(listed, "doc_id long, counts array<array<long>>"))
     parts = [Counter(g for text in TEXTS[first::3] for n in (1, 2, 3) for g in ngrams(text, n)) for first in (1, 2)]
     for row, text in zip(rows, TEXTS, strict=True):
         per_token = zip(*(ngrams(text, order) for order in (1, 2, 3)))
         assert row["counts"] == [[part[gram] for gram in grams for part in parts] for grams in per_token]
+    assert corpus.types == len({gram for part in parts for gram in part if len(gram) == 1})
 
 
 def test_base_scores_match_their_formula_on_odd_rows(spark):

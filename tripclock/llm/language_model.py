@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.llm.corpus import KEY, KEY_SCHEMA, attach, key_columns
-from tripclock.llm.ngram_counts import BLOCK_BYTES, Block, count_ngrams
+from tripclock.llm.ngram_counts import BLOCK_BYTES, FAN_OUT, Block, count_ngrams
 from tripclock.llm.scratch import scratch_tables
 from tripclock.sources.folders import checkpoint
 
@@ -35,20 +35,21 @@ _TOLERANCE = 1e-6
 
 
 def score_texts(
-    docs: DataFrame, training: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, training: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Learn from the rows where ``training`` is true, and add every text's log10 probability as ``score``.
 
     Also adds ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens`` and ``base_score``,
     the log10 probability under unigram counts with a half added. An empty text is its end token
     alone. Repeated rows each count in training. Without training texts, every score is 0.
+    ``block_bytes`` and ``fan_out`` do not affect results.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be between 1 and {_MAX_ORDER}")
     deleted = F.pmod(F.xxhash64(*key_columns()), F.lit(_DELETE_ONE_IN)) == 0
     part = F.when(training & deleted, _DELETED).when(training, _RETAINED).otherwise(-1)
     with scratch_tables(docs.sparkSession) as store:
-        corpus = count_ngrams(docs, part, order, store, block_bytes)
+        corpus = count_ngrams(docs, part, order, store, block_bytes, fan_out)
         tally = (
             corpus.map_blocks(partial(_tally, corpus.tokens[_RETAINED], corpus.types), "cell long, tokens long")
             .groupBy("cell")

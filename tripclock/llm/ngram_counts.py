@@ -4,12 +4,17 @@ Documents are packed into blocks of a few megabytes. A block sends each of its d
 with its own count, to the shard that owns the n-gram's 64-bit hash. The shard adds the counts up and
 answers each block with the totals in the order it asked. However frequent an n-gram is, it travels
 once per block, and what a block sends to a shard is one row.
+
+Blocks and shards both grow with the corpus, so those rows would end up holding one n-gram each. No
+block therefore asks more than ``fan_out`` shards. If more are needed, it asks coarser ones, in which
+*relays* pool the questions of many blocks, put them to the finer shards and hand the answers back.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,7 @@ from tripclock.llm.corpus import keyed_bytes
 from tripclock.llm.scratch import Store
 
 BLOCK_BYTES = 3 << 20
+FAN_OUT = 2048
 
 # Counts are kept apart for this many parts of the corpus. A document of part -1 is not counted.
 PARTS = 2
@@ -31,6 +37,10 @@ _TOKENS_PER_SHARD = 1_000_000
 _SIZES = ["uncounted_tokens", *(f"tokens_in_{part}" for part in range(PARTS))]
 _TEXT_START = np.uint64(1)
 
+# ``block`` is the number of the block or relay that asks.
+_QUESTIONS = "shard int, block long, grams binary, counts binary"
+_ANSWERS = "shard int, block long, counts binary, types long"
+
 
 @dataclass(frozen=True)
 class Block:
@@ -89,37 +99,56 @@ class CountedCorpus:
             counts = []
             for order in orders:
                 rows = by_shard[answers["order"].to_numpy()[by_shard] == order]
-                totals = np.concatenate([_unpack(cell) for cell in answers["counts"].take(rows)])
-                counts.append(totals.reshape(-1, PARTS).take(block.ngrams(order)[1], axis=0))
+                counts.append(_unpack_counts(answers["counts"].take(rows)).take(block.ngrams(order)[1], axis=0))
             return function(block, counts)
 
         return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(apply, schema)
 
 
 def count_ngrams(
-    docs: DataFrame, part: Column, order: int, store: Store, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, part: Column, order: int, store: Store, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> CountedCorpus:
     """Count the n-grams up to ``order``. Tokens are words with A-Z lower-cased, and one end per text."""
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     schema = ", ".join([*(f"{n} long" for n in ["block", *_SIZES]), *(f"{f.name} binary" for f in fields(Block))])
     texts = keyed_bytes(docs, part.cast("byte").alias("part"))
     blocks = store(texts.mapInArrow(partial(_pack_blocks, block_bytes), schema))
     uncounted, *tokens = blocks.agg(*[F.zeroifnull(F.sum(size)) for size in _SIZES]).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = max((uncounted + sum(tokens)) // _TOKENS_PER_SHARD, 4 * cores)
+    hops = next(hops for hops in count(1) if fan_out**hops >= shards)
+    width = min(math.ceil(shards ** (1 / hops)), fan_out)
 
     # One order at a time, the largest first, so that the disks hold only one of these shuffles.
     answers = [
-        store(
-            blocks.mapInArrow(partial(_ask, n, shards), "shard int, block long, grams binary, counts binary")
-            .groupBy("shard")
-            .applyInArrow(_answer, "shard int, block long, counts binary, types long")
-        ).withColumn("order", F.lit(n))
+        _resolve(blocks.mapInArrow(partial(_ask, n, width), _QUESTIONS), width, width, hops - 1, store)
+        .withColumn("order", F.lit(n))
         for n in range(order, 0, -1)
     ]
     types = answers[-1].agg(F.zeroifnull(F.sum("types"))).first()[0]
     return CountedCorpus(blocks, reduce(DataFrame.union, answers), order, tuple(tokens), types)
 
 
+def _resolve(questions: DataFrame, shards: int, width: int, hops_left: int, store: Store) -> DataFrame:
+    """Answer questions put to so many ``shards``. Each further hop divides a shard into ``width`` finer ones.
+
+    There are as many relays in a hop as shards in the last, so every group is about the same size.
+    """
+    if not hops_left:
+        return store(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS))
+
+    def ask_on(pooled: pa.Table) -> pa.Table:
+        grams, numbers = _pool(pooled)
+        return pa.table(_questions(pooled["relay"][0], grams, _add_up(pooled, numbers), shards * width))
+
+    relay = F.pmod(F.xxhash64("block"), F.lit(width**hops_left))
+    relays = store(questions.withColumn("relay", relay)).groupBy("shard", "relay")
+    answers = _resolve(relays.applyInArrow(ask_on, _QUESTIONS), shards * width, width, hops_left - 1, store)
+    by_relay = answers.withColumn("coarser", F.expr(f"int(shard div {width})")).groupBy("coarser", "block")
+    return store(relays.cogroup(by_relay).applyInArrow(_hand_back, _ANSWERS))
+
+
 def _pack_blocks(block_bytes: int, batches: Batches) -> Batches:
     first_number = TaskContext.get().partitionId() << 32
     for number, batch in enumerate(by_size(batches, block_bytes), first_number):
@@ -138,28 +167,57 @@ def _ask(order: int, shards: int, batches: Batches) -> Batches:
             grams, number = block.ngrams(order)
             parts = block.token_parts()
             counts = np.stack([np.bincount(number[parts == p], minlength=len(grams)) for p in range(PARTS)], axis=1)
-            shard = ((grams >> 32) * shards >> 32).astype(np.int32)
-            cuts = np.flatnonzero(np.diff(shard, prepend=-1))
-            pieces = [slice(start, end) for start, end in pairwise([*cuts, len(grams)])]
-            yield pa.record_batch(
-                {
-                    "shard": shard[cuts],
-                    "block": pa.repeat(batch["block"][row], len(cuts)),
-                    "grams": [_pack(grams[piece]) for piece in pieces],
-                    "counts": [_pack_counts(counts[piece]) for piece in pieces],
-                }
-            )
+            yield _questions(batch["block"][row], grams, counts, shards)
+
+
+def _questions(asker: pa.Scalar, grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Sorted n-grams with their counts, as one row for each shard that owns some of them."""
+    shard = ((grams >> 32) * shards >> 32).astype(np.int32)
+    cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+    pieces = [slice(start, end) for start, end in pairwise([*cuts, len(grams)])]
+    return pa.record_batch(
+        {
+            "shard": shard[cuts],
+            "block": pa.repeat(asker, len(cuts)),
+            "grams": [_pack(grams[piece]) for piece in pieces],
+            "counts": [_pack_counts(counts[piece]) for piece in pieces],
+        }
+    )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
+    _, numbers = _pool(questions)
+    totals = _add_up(questions, numbers)
+    return _replies(questions, numbers, totals, np.count_nonzero(reduce(np.add, totals.T)))
+
+
+def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    totals = _unpack_counts(answers.sort_by("shard")["counts"])
+    return _replies(questions, _pool(questions)[1], totals, answers["types"].to_numpy().sum())
+
+
+def _pool(questions: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted distinct n-grams of all questions, and which of them each question asks for."""
     asked = [_unpack(cell) for cell in questions["grams"]]
-    _, number = _distinct(np.concatenate(asked))
-    counts = np.concatenate([_unpack(cell) for cell in questions["counts"]]).reshape(-1, PARTS)
-    totals = np.stack([np.bincount(number, weights).astype(np.int64) for weights in counts.T], axis=1)
-    numbers = np.split(number, np.cumsum([len(grams) for grams in asked[:-1]], dtype=np.int64))
-    answers = [_pack_counts(totals.take(wanted, axis=0)) for wanted in numbers]
-    types = [np.count_nonzero(reduce(np.add, totals.T))] + [0] * (len(asked) - 1)
-    return pa.table({"shard": questions["shard"], "block": questions["block"], "counts": answers, "types": types})
+    distinct, number = _distinct(np.concatenate(asked))
+    return distinct, np.split(number, np.cumsum([len(grams) for grams in asked[:-1]], dtype=np.int64))
+
+
+def _add_up(questions: pa.Table, numbers: list[np.ndarray]) -> np.ndarray:
+    number, counts = np.concatenate(numbers), _unpack_counts(questions["counts"])
+    return np.stack([np.bincount(number, weights).astype(np.int64) for weights in counts.T], axis=1)
+
+
+def _replies(questions: pa.Table, numbers: list[np.ndarray], totals: np.ndarray, types: int) -> pa.Table:
+    """Each question's totals. The first reply also carries the number of distinct n-grams counted."""
+    return pa.table(
+        {
+            "shard": questions["shard"],
+            "block": questions["block"],
+            "counts": [_pack_counts(totals.take(wanted, axis=0)) for wanted in numbers],
+            "types": [types] + [0] * (len(numbers) - 1),
+        }
+    )
 
 
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,5 +252,9 @@ def _unpack(cell: pa.BinaryScalar) -> np.ndarray:
     return np.stack(octets.reshape(_planes(kind), -1), axis=1).ravel().view(kind)
 
 
+def _unpack_counts(cells: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_unpack(cell) for cell in cells]).reshape(-1, PARTS)
+
+
 def _planes(kind: np.dtype) -> int:
     return 1 if kind == np.uint64 else kind.itemsize
