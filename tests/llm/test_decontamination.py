@@ -7,7 +7,12 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import BLANK_TEXTS, by_id, frame, numbered, prose, with_clashing_columns
 from tripclock.frames import local_frame
-from tripclock.llm.decontamination import cut_contaminated_spans, drop_contaminated, measure_contamination
+from tripclock.llm.decontamination import (
+    cut_contaminated_spans,
+    drop_contaminated,
+    measure_contamination,
+    probe_lengths,
+)
 
 QUESTION = " ".join(f"q{i}" for i in range(13))
 
@@ -34,6 +39,15 @@ def test_hits_match_brute_force(spark, max_broadcast_bytes):
     assert found == [brute_force.contamination(text, items) for text in texts]
 
 
+def test_an_item_of_one_word_does_not_weaken_the_probes_of_the_others(spark):
+    assert probe_lengths([1, 6, 7, 12, 13]) == [1, 6, 13]
+    assert probe_lengths([]) == [13] and probe_lengths([1, 2], window_words=2) == [1, 2]
+    items = [(0, "Zork"), *((i, f"the answer is number {i} of" + " all" * (i % 5)) for i in range(1, 2000))]
+    texts = ["the " * 50_000 + "answer is number 7 of all all", "the answer is number 7 of all", "the zork"]
+    found = by_id(measure_contamination(numbered(spark, texts), benchmark_of(spark, items)))
+    assert [(row["n_hit"], row["item_ids"]) for row in found] == [(8, ["7"]), (0, []), (1, ["0"])]
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     rows = [(1, QUESTION + " pad" * 247), (2, QUESTION + " pad" * 248), (None, QUESTION), (3, None), (3, None)]
     docs = with_clashing_columns(frame(spark, rows), "n_words", "hit_words")

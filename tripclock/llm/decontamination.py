@@ -7,6 +7,7 @@ hit is verified word by word. Only the hits are shuffled.
 """
 
 import string
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 MAX_BROADCAST_BYTES = 128 << 20
 
+# So many words in a row are rare enough to stand for a longer window.
+_SELECTIVE_WORDS = 4
+
 # What separates words, in a text that may still have capitals.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
@@ -85,16 +89,15 @@ def find_hits(
     windows = checkpoint(_windows(benchmark, window_words))
     strings = F.concat("window", "item_ids")
     footprint = 64 + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
-    shortest, size = windows.agg(F.min(F.size("window")), F.sum(footprint)).first()
+    lengths, size = windows.agg(F.collect_set(F.size("window")), F.sum(footprint)).first()
 
-    # Windows of short items are all probed by as many words as the shortest has.
-    shortest = shortest or window_words
+    probed = probe_lengths(lengths, window_words)
     window, position, words = F.col("window"), F.col("position"), F.col("words")
-    probe = F.when(F.size(window) == window_words, _hash_from(window, F.lit(0), window_words))
-    windows = windows.withColumn("probe", probe.otherwise(_hash_from(window, F.lit(0), shortest)))
+    fitting = [F.when(F.size(window) >= length, _hash_from(window, F.lit(0), length)) for length in probed]
+    windows = windows.withColumn("probe", F.coalesce(*reversed(fitting)))
     windows = F.broadcast(windows) if (size or 0) <= max_broadcast_bytes else windows.hint("merge")
 
-    probes = [_hash_from(words, position, length) for length in sorted({shortest, window_words})]
+    probes = [_hash_from(words, position, length) for length in probed]
     positions = (
         docs.select(*key_columns(), _words().alias("words"))
         .select(*KEY, words, F.posexplode_outer(words).alias("position", "word"))
@@ -120,6 +123,16 @@ def find_hits(
     )
 
 
+def probe_lengths(window_lengths: Collection[int], window_words: int = WINDOW_WORDS) -> list[int]:
+    """The numbers of words that every position hashes. A window is found by the largest that it has.
+
+    Short windows share one probe, which saves hashing. Very short ones keep their own: a shared probe
+    of one word would pair every "the" in the corpus with every short item that starts with it.
+    """
+    shared = min((length for length in window_lengths if length >= _SELECTIVE_WORDS), default=window_words)
+    return sorted({*(length for length in window_lengths if length < _SELECTIVE_WORDS), shared, window_words})
+
+
 def _words() -> Column:
     text = whole_text()
     is_ascii = F.octet_length(text) == F.length(text)
