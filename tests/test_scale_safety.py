@@ -87,6 +87,17 @@ def test_a_small_merge_does_not_shuffle_the_history(spark, out_dir):
         assert " Exchange" not in operators_of(history.stored_months(spark.range(3).toDF("trip_id")))
 
 
+def test_ingest_learns_its_months_while_it_writes(spark, tables, out_dir, monkeypatch):
+    monkeypatch.delattr(prepare, "distinct_values")
+    january, march = raw_trip(), raw_trip(datetime(2023, 3, 10))
+    prepare.ingest_raw_trips(spark, tables(raw_trips=[january, march]), out_dir)
+    # March comes again without a valid trip, which must empty that month and no other.
+    rejected = march | {"tpep_pickup_datetime": None}
+    interim = prepare.ingest_raw_trips(spark, tables(raw_trips=[rejected]), out_dir)
+    assert [row.trip_id for row in interim.collect()] == [january["trip_id"]]
+    assert prepare.ingest_raw_trips(spark, tables(raw_trips=[]), out_dir).count() == 1
+
+
 def test_only_new_or_changed_raw_months_are_stored_again(spark, tables, out_dir):
     january, march = raw_trip(), raw_trip(datetime(2023, 3, 10))
 

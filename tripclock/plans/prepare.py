@@ -53,19 +53,20 @@ def with_validation_part(trips: DataFrame, limits: CleaningLimits) -> DataFrame:
     return cleaning.with_duration(trips).selectExpr(*schemas.INTERIM_TRIPS).withColumn("part", part)
 
 
-def store_interim(trips: DataFrame, months: Sequence[str], out_dir: str, limits: CleaningLimits) -> int:
-    """Replace ``months`` of the interim table and return their row count.
+def store_interim(trips: DataFrame, months: Sequence[str] | None, out_dir: str, limits: CleaningLimits) -> int:
+    """Replace ``months`` of the interim table, or all that the trips have, and return their row count.
 
     The same pass keeps the trips that end before they start, and the other rejected ones, apart.
     """
     counts = Observation()
     per_part = [F.count_if(F.col("part") == name).alias(name) for name in VALIDATION_PARTS]
     replace_partitions(
-        with_validation_part(trips, limits).observe(counts, *per_part),
+        with_validation_part(trips, limits).observe(counts, F.collect_set("file_month").alias("months"), *per_part),
         join_path(out_dir, VALIDATED),
         {"part": VALIDATION_PARTS, "file_month": months},
     )
     log.info("validated trips by part: %s", counts.get)
+    months = counts.get["months"] if months is None else months
     interim_stage(trips.sparkSession, out_dir).verify(months, counts.get["interim"])
     return counts.get["interim"]
 
@@ -112,8 +113,7 @@ def ingest_raw_trips(
     A rerun replaces only the months that it brings.
     """
     out_dir = output_dir(spark, out_dir)
-    trips = tables.read_trips(spark, data_dir)
-    store_interim(trips, distinct_values(trips, "file_month"), out_dir, limits)
+    store_interim(tables.read_trips(spark, data_dir), None, out_dir, limits)
     return interim_stage(spark, out_dir).read()
 
 

@@ -32,16 +32,19 @@ def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
         writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 
 
-def replace_partitions(df: DataFrame, path: str, scope: Mapping[str, Sequence[str]]) -> int:
+def replace_partitions(df: DataFrame, path: str, scope: Mapping[str, Sequence[str] | None]) -> int:
     """Make the partitions in ``scope`` hold exactly the rows of ``df``; return their number.
 
-    ``scope`` lists the values of each partition column that this run covers. Dynamic overwrite
-    alone would keep the old rows of a covered partition that has no rows any more.
+    ``scope`` lists the values of each partition column that this run covers; ``None`` stands for
+    those that ``df`` has. Dynamic overwrite alone would keep the old rows of a covered partition
+    that has no rows any more.
     """
     written = Observation()
+    found = [F.collect_set(name).alias(name) for name, values in scope.items() if values is None]
     figures = F.count("*").alias("rows"), F.collect_set(F.concat_ws("/", *scope)).alias("filled")
-    overwrite_partitions(df.observe(written, *figures), path, *scope)
-    for values in itertools.product(*scope.values()):
+    overwrite_partitions(df.observe(written, *figures, *found), path, *scope)
+    covered = [written.get[name] if values is None else values for name, values in scope.items()]
+    for values in itertools.product(*covered):
         is_plain_name = all(re.fullmatch(r"[\w-]+", value) for value in values)
         if is_plain_name and "/".join(values) not in written.get["filled"]:
             folder = join_path(path, *[f"{name}={value}" for name, value in zip(scope, values)])
