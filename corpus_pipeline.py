@@ -7,6 +7,9 @@ Repeated rows are copies too. A null id loses every tie, a null source is a sour
 documents give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.llm.corpus import read_table
@@ -16,6 +19,7 @@ from tripclock.llm.mixing import mix_sources
 from tripclock.llm.queries import training_labels
 from tripclock.llm.simhash import drop_near_duplicates
 from tripclock.llm.toxicity import fit_toxicity
+from tripclock.session import build_session
 from tripclock.sources.folders import join_path, output_dir
 
 
@@ -60,3 +64,20 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(path := join_path(folder, name))
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the stages; the mix is in mixing/")
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    arguments = parser.parse_args(argv)
+    spark = build_session(arguments.master)
+    run(spark, arguments.data, arguments.out)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(join_path(arguments.out, name)).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -48,3 +48,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, out_
 
 def test_no_documents_give_no_blocks(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).count() == 0
+
+
+def test_the_command_line_reports_what_each_stage_kept(spark, tmp_path, out_dir, monkeypatch, capsys):
+    stages = [("all", lambda _, docs, __: docs), ("odd", lambda _, docs, __: docs.where("doc_id % 2 = 1"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    data_dir = write_corpus(spark, tmp_path, [(i, "text", "web") for i in range(5)], [], [])
+    corpus_pipeline.main(["--data", data_dir, "--out", out_dir])
+    assert capsys.readouterr().out.splitlines() == ["all: 5 rows", "odd: 2 rows"]
