@@ -54,6 +54,47 @@ def test_entropy_removes_a_template_that_no_markup_gives_away(spark):
     assert texts[-1] == "Welcome to the site Buy Alone. Tell a friend Imprint Terms"
 
 
+def texts_of(spark, pages: list[tuple[str, str]], **options) -> list[str]:
+    rows = [(i, f"https://{host}.example/{i}", html) for i, (host, html) in enumerate(pages)]
+    return [row.text for row in sorted(extract_main_text(local_frame(spark, rows, SCHEMA), **options).collect())]
+
+
+@pytest.mark.parametrize("use_markup", [True, False])
+def test_three_page_hosts_keep_what_other_hosts_reprint_but_not_their_adverts(spark, use_markup):
+    rng, pages, expected = random.Random(2), [], []
+    layouts = [
+        "<article><h1>{}</h1><p>{}</p><p>{}</p></article>",
+        "<main><div>{}</div><div>{}</div><div>{}</div></main>",
+        "<div><div><h1>{}</h1></div><div><p>{}</p><ul><li>{}</ul></div></div>",
+        "<div><div>{}</div><div>{}</div><div>{}</div></div>",
+        "<div><table><tr><th>{}<tr><td>{}<tr><td>{}</table></div>",
+    ]
+    for number, layout in enumerate(layouts):
+        for story in range(3):
+            headline, body, ending = prose(rng, 5), prose(rng, 40), prose(rng, 10)
+            near_copies = [(headline, body, f"{ending} v{copy}") for copy in range(4)]
+            for host, parts in enumerate([*near_copies, (f"Our own headline {story}", body, f"{ending} v0")]):
+                html = f"<div>Buy item {story}</div>{layout.format(*parts)}<div><p>Imprint</p></div>"
+                pages.append((f"site{number}-{host}", html))
+                expected.append(" ".join(parts))
+    assert texts_of(spark, pages, use_markup=use_markup) == expected
+
+
+def test_near_copies_within_a_host_are_not_its_template(spark):
+    rng = random.Random(3)
+    bodies, pages, expected = [prose(rng, 30) for _ in range(12)], [], []
+    for i in range(3):
+        pages.append(("small", f"<article><h1>Same story</h1><p>{bodies[0]} v{i}</p><div>Print</div></article>"))
+        expected.append(f"Same story {bodies[0]} v{i}")
+        pages.append(("large", f"<section><p>Photo desk</p></section><section><p>{bodies[i]}</p></section>"))
+        expected.append(bodies[i])
+    for i, body in enumerate(bodies):
+        quote = "Quoted three times" if i < 3 else ""
+        pages.append(("large", f"<div><p>{body}</p><blockquote>{quote}</blockquote><div>Print</div></div>"))
+        expected.append(f"{body} {quote}".strip())
+    assert texts_of(spark, pages) == expected
+
+
 def test_copies_nulls_and_clashing_columns(spark):
     rows = [(1, "https://a.example/", f"<nav>menu {i}</nav><p>Only article") for i in (0, 0, 1, 2, 3)]
     rows += [(None, None, "plain"), (2, "junk", None), (3, "", "")]

@@ -18,6 +18,9 @@ _CONTAINERS = frozenset(
 )
 # Elements of running text. However many siblings there are, they are one node.
 _FLOW = frozenset("address blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split())
+_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+# Elements whose children belong together, so that no branch of the page starts inside them.
+_UNDIVIDED = _FLOW | frozenset("table tbody tfoot thead tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INVISIBLE = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
 # The open elements that a start tag closes, besides a paragraph.
@@ -66,6 +69,8 @@ class _Element:
     hidden: bool = False
     marks: frozenset[str] = frozenset()
     in_article: bool = False
+    running: bool = False
+    branch_depth: int = 1
     siblings: dict[str, int] = field(default_factory=dict)
 
 
@@ -75,6 +80,10 @@ class PageStructure:
     ``styles`` maps each element's path to the labels of its children. ``blocks`` lists, in page
     order, each run of text as its path, its text, and whether the markup says it is no part of the
     article: it is furniture, lies outside a marked article, or is mostly links where none is marked.
+
+    ``roles`` says of each block whether it lies in a marked article, whether it is that article's running
+    text (its headline, or text without a box or class of its own), whether it is a heading or paragraph,
+    and how many nodes of its path lead to the branch that it shares with its neighbours.
     """
 
     def __init__(self, html: str):
@@ -98,6 +107,15 @@ class PageStructure:
             (path, text, bool(element.marks) or (not element.in_article if has_article else mostly_links))
             for element, path, text, mostly_links in self._runs
         ]
+        self.roles = [
+            (
+                has_article and element.in_article,
+                element.running and element.tag in _FLOW and not element.marks,
+                element.tag in _PROSE,
+                element.branch_depth,
+            )
+            for element, *_ in self._runs
+        ]
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].hidden:
@@ -126,7 +144,10 @@ class PageStructure:
         # An article's own header holds its headline, and some sites wrap the whole page in a form.
         harmless = {"header"} if parent.in_article else {"form"} if article else set()
         marks, path = (parent.marks | marks) - harmless, self._child(parent, label)[:_MAX_DEPTH]
-        self._open.append(_Element(tag, path, parent.hidden or hidden, marks, parent.in_article or article))
+        in_article = parent.in_article or article
+        running = article or parent.running and (label in _FLOW or tag in ("h1", "header"))
+        branch_depth = parent.branch_depth if parent.tag in _UNDIVIDED else len(parent.path)
+        self._open.append(_Element(tag, path, parent.hidden or hidden, marks, in_article, running, branch_depth))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:

@@ -2,19 +2,24 @@
 
 The pages of a host are merged into one tree by grouping their nodes by path. An element's
 *presentation importance* is the entropy of the ways its children are arranged. A text node's
-*content importance* is the mean of exp(-H) over its texts, where H is the entropy of a text's spread
-over pages. Both are near 0 for what a template repeats and 1 for what differs on every page. Branches
-without an important node are removed.
+*content importance* is the mean of 1 - H over its texts, where H is the entropy of a text's spread over
+the host's pages, as a share of the most that so many pages allow. Both are near 0 for what a template
+repeats and 1 for what differs on every page. Branches without an important node are removed, except for
+the running text of a marked article.
 
-A text's spread is counted over all hosts that have it at the same path. That exposes adverts and
-notices which rotate too fast for one small host to show them twice.
+Two stricter measures apply only outside a page's main branch, since they would take a reprinted article
+for a template. One takes the entropy over just the pages that have the node, which exposes the template
+of a small section. The other counts a text over all hosts that have it at the same path, which exposes
+adverts and notices that rotate too fast for one small host to show them twice.
 
 Entropy cannot see furniture that changes from page to page, such as reader comments, nor judge a
 host with very few pages. What a page's own markup declares to be furniture is therefore removed too.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,7 +38,12 @@ _ATTENUATION = 0.9
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _NODE = ["host", "node"]
 _NODES = "content long, nodes array<struct<path: array<long>, is_text: boolean, features: array<long>>>"
-_BLOCKS = "blocks array<struct<path: array<long>, text: string, marked: boolean>>"
+_BLOCKS = (
+    "blocks array<struct<path: array<long>, text: string, marked: boolean, "
+    "in_article: boolean, running: boolean, prose: boolean, branch_depth: int>>"
+)
+# The pages among which a node is judged: its host's, those of them that have the node, and all.
+_SCOPES = ("in_host", "in_section", "across_hosts")
 
 
 def extract_main_text(
@@ -53,10 +63,10 @@ def extract_main_text(
         trees = store(_parse(pages, ["host"], _NODES))
         judged = node_importance(trees, store).where(F.col("pages") >= min_pages)
         noisy = store(
-            judged.select("host", F.explode("path").alias("node"), "importance")
+            judged.select("host", F.explode("path").alias("node"), *_SCOPES)
             .groupBy(*_NODE)
-            .agg(F.max("importance").alias("importance"))
-            .where(F.col("importance") < min_importance)
+            .agg(*[(F.max(scope) < min_importance).alias(scope) for scope in _SCOPES])
+            .where(" OR ".join(_SCOPES))
         )
         # A host's pages with the same text nodes share a layout, whose list of branches is as short as a page.
         paths = F.filter("nodes", lambda node: node["is_text"])["path"]
@@ -65,27 +75,60 @@ def extract_main_text(
             .distinct()
             .join(noisy, _NODE)
             .groupBy("layout")
-            .agg(F.collect_set("node").alias("noisy"))
+            .agg(*[F.collect_set(F.when(F.col(scope), F.col("node"))).alias(scope) for scope in _SCOPES])
         )
 
     unmarked = F.filter("blocks", lambda block: ~block["marked"]) if use_markup else F.col("blocks")
-    important = F.filter(unmarked, lambda block: ~F.arrays_overlap(block["path"], F.coalesce("noisy", F.array())))
-    kept = F.when(F.size(important) > 0, important).otherwise(unmarked)
+    own = F.filter("unmarked", lambda block: block["running"] | ~_is_noise(block, "in_host"))
+    kept = F.when(F.size("important") > 0, F.col("important")).otherwise(F.col("unmarked"))
     return (
         _parse(pages, ["page_id", "url"], _BLOCKS)
         .join(broadcast_if_small(branches), "layout", "left")
+        .withColumn("unmarked", unmarked)
+        .withColumn("own", own)
+        .withColumn("important", _without_surroundings(F.col("own")))
         .select("page_id", "url", F.array_join(kept["text"], " ").alias("text"))
     )
 
 
+def _is_noise(block: Column, scope: str) -> Column:
+    return F.arrays_overlap(block["path"], F.coalesce(scope, F.array()))
+
+
+def _without_surroundings(blocks: Column) -> Column:
+    """Leave out the blocks outside the main branch that a section or other hosts repeat.
+
+    The main branch is the marked article. Without one it is the smallest branch that holds the headings,
+    the paragraphs and the longest text, leaving aside those of the section's template.
+    """
+    varied = F.filter(blocks, lambda block: ~_is_noise(block, "in_section"))
+
+    def by_length(block: Column) -> Column:
+        return F.struct(F.length(block["text"]), F.slice(block["path"], 1, block["branch_depth"]).alias("branch"))
+
+    def keep(in_main: Callable[[Column], Column]) -> Column:
+        return F.filter(
+            blocks, lambda block: in_main(block) | ~(_is_noise(block, "in_section") | _is_noise(block, "across_hosts"))
+        )
+
+    # As the last step of the aggregate, the filter gets the branch once instead of finding it for each block.
+    by_structure = F.aggregate(
+        F.filter(varied, lambda block: block["prose"]),
+        F.coalesce(F.array_max(F.transform(varied, by_length))["branch"], F.array()),
+        lambda branch, block: F.filter(branch, lambda node: F.array_contains(block["path"], node)),
+        lambda branch: keep(lambda block: F.slice(block["path"], 1, F.size(branch)) == branch),
+    )
+    by_markup = keep(lambda block: block["in_article"])
+    return F.when(F.array_contains(blocks["in_article"], True), by_markup).otherwise(by_structure)
+
+
 def node_importance(trees: DataFrame, store: Store) -> DataFrame:
-    """The merged trees: each node's ``host`` and ``path``, the ``pages`` that have it, and its ``importance``."""
+    """The merged trees: each node's ``host`` and ``path``, the ``pages`` that have it, and its importance per scope."""
     spread = store(
         _features(trees, ["content"]).where("is_text").groupBy("node", "feature").count().where("count > 1")
     )
     n, pages, kinds = F.col("n"), F.col("pages"), F.col("kinds")
     presentation = 1 - F.zeroifnull(F.try_divide(F.sum(n * F.log(n)), F.sum(n) * F.log(F.sum(n))))
-    content = F.avg(1 / F.coalesce("count", F.lit(1)))
     nodes = store(
         _features(trees, ["host", "content"])
         .groupBy(*_NODE, "path", "is_text", "feature")
@@ -95,18 +138,28 @@ def node_importance(trees: DataFrame, store: Store) -> DataFrame:
         .agg(
             F.sum(pages).alias("pages"),
             F.count("*").alias("kinds"),
-            F.when(F.col("is_text"), content).otherwise(presentation).alias("own"),
+            presentation.alias("presentation"),
+            F.avg(F.log(n)).alias("entropy"),
+            F.avg(1 / F.coalesce("count", F.lit(1))).alias("rarity"),
         )
     )
+    hosts = nodes.groupBy("host").agg(F.max(pages).alias("host_pages"))
+    content = {
+        "in_host": 1 - F.zeroifnull(F.try_divide("entropy", F.log("host_pages"))),
+        "in_section": 1 - F.zeroifnull(F.try_divide("entropy", F.log(pages))),
+        "across_hosts": F.col("rarity"),
+    }
     below = (
         nodes.where("is_text")
-        .select("host", F.explode("path").alias("node"), "own", kinds)
+        .join(hosts, "host")
+        .withColumn("node", F.explode("path"))
         .groupBy(*_NODE)
-        .agg((F.sum(kinds * F.col("own")) / F.sum(kinds)).alias("content"))
+        .agg(*[(F.sum(kinds * content[scope]) / F.sum(kinds)).alias(scope) for scope in _SCOPES])
     )
     of_content = F.when(F.col("is_text"), 1.0).otherwise(F.pow(_ATTENUATION, kinds))
-    importance = (1 - of_content) * F.col("own") + of_content * F.col("content")
-    return nodes.join(below, _NODE).select("host", "path", pages, F.round(importance, 9).alias("importance"))
+    of_style = (1 - of_content) * F.col("presentation")
+    importances = [F.round(of_style + of_content * F.col(scope), 9).alias(scope) for scope in _SCOPES]
+    return nodes.join(below, _NODE).select("host", "path", pages, *importances)
 
 
 def _features(trees: DataFrame, same_page: list[str]) -> DataFrame:
@@ -158,4 +211,4 @@ def _nodes(page: PageStructure, host: str) -> dict:
 
 
 def _blocks(page: PageStructure, host: str) -> dict:
-    return {"blocks": page.blocks}
+    return {"blocks": [block + role for block, role in zip(page.blocks, page.roles)]}
