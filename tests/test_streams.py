@@ -32,6 +32,7 @@ from tripclock.models.boosting import BoostSettings
 from tripclock.plans import prepare
 from tripclock.streaming import closed_loop, ingest, results_sql, serving, watch
 from tripclock.streaming.runtime import StreamSettings
+from tripclock.training.retraining import Contest
 
 FEEDS = ("raw_trips", "live_trips", "prediction_requests")
 
@@ -136,6 +137,21 @@ def test_the_loop_decides_by_feed_time_whatever_the_files_and_stops(spark, table
     assert one == other
 
 
+def test_every_alarm_leads_to_an_attempt_even_after_a_lost_one(spark, tables, out_dir, monkeypatch):
+    data, history_sizes = tables(trip_features=traffic(50), **model_tables()), []
+    land(data, "live_trips", [featured_trip(AUGUST + timedelta(hours=hours), 100.0) for hours in (0, 6, 12)])
+    land(data, "prediction_requests", [])
+
+    def tie(history, champion, *_) -> Contest:
+        history_sizes.append(history.count())
+        return Contest(None, champion, champion)
+
+    monkeypatch.setattr(closed_loop, "retrain", tie)
+    timeline = rows_of(closed_loop.serve_monitor_retrain_loop(spark, data, out_dir).orderBy("window_start"))
+    assert [row["action"] for row in timeline] == ["kept_champion", "kept_champion", None]
+    assert history_sizes == [51, 52]
+
+
 def test_a_live_loop_answers_while_it_trains(spark, tables, out_dir, monkeypatch):
     data, training, answered = tables(trip_features=traffic(50), **model_tables()), Event(), Event()
     land(data, "live_trips", [featured_trip(AUGUST + timedelta(hours=hours), 100.0) for hours in (0, 6)])
