@@ -1,8 +1,10 @@
 """The operators' definitions, spelt out in plain Python for texts in the order of their ids."""
 
+import math
 import re
 import string
 from collections import Counter
+from hashlib import sha256
 
 from xxhash import xxh64_intdigest
 
@@ -104,3 +106,57 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text or "")
         if valid(match[0])
     ]
+
+
+def digest(*parts: str) -> str:
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(*fields: object) -> str:
+    return digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def hash_tree(nodes: list[str], fan_out: int) -> tuple[str, list[list[str]]]:
+    """The root, and each leaf's siblings from the bottom up."""
+    if len(nodes) == 1:
+        return nodes[0], [[]]
+    runs = [nodes[start : start + fan_out] for start in range(0, len(nodes), fan_out)]
+    root, above = hash_tree([digest(*run) for run in runs], fan_out)
+    return root, [run[:slot] + run[slot + 1 :] + rest for run, rest in zip(runs, above) for slot in range(len(run))]
+
+
+def manifest(rows: list[tuple], fan_out: int = 16) -> Counter:
+    """Id, leaf, subroot, root and siblings of rows that start with an id and a source."""
+    sources = sorted({row[1] for row in rows}, key=lambda name: (name is not None, (name or "").encode()))
+    ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, leaf(*row)))
+    groups = [[row for row in ordered if row[1] == source] for source in sources]
+    trees = [hash_tree([leaf(*row) for row in group], fan_out) for group in groups]
+    root, above = hash_tree([subroot for subroot, _ in trees], fan_out)
+    return Counter(
+        (row[0], leaf(*row), subroot, root, "".join(siblings + rest))
+        for group, (subroot, proofs), rest in zip(groups, trees, above)
+        for row, siblings in zip(group, proofs)
+    )
+
+
+def ranking(docs: list[tuple], items: list[tuple], top: int = 10) -> set[tuple]:
+    """Item, rank, document and score, from rows of an id and a text."""
+
+    def terms(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower(text))
+
+    counted = [(doc_id, Counter(terms(text))) for doc_id, text in docs if terms(text)]
+    holders = Counter(term for _, counts in counted for term in counts)
+    size, length = len(counted), sum(counts.total() for _, counts in counted)
+
+    def score(query: set[str], counts: Counter) -> int:
+        m = 10 + 90 * counts.total() * size // length
+        weights = {term: math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1))) for term in query}
+        return sum(w * (10**9 * counts[term] // (1000 * counts[term] + 8 * m)) for term, w in weights.items())
+
+    rows = set()
+    for item_id in {item_id for item_id, _ in items}:
+        query = {term for other, text in items if other == item_id for term in terms(text)}
+        scored = sorted((-score(query, counts), doc_id is None, doc_id or 0, doc_id) for doc_id, counts in counted)
+        rows |= {(item_id, rank, row[-1], -row[0]) for rank, row in enumerate(scored[:top], start=1) if row[0]}
+    return rows
