@@ -107,14 +107,18 @@ class Words:
         """The same words with A-Z in lower case."""
         return replace(self, data=np.frombuffer(self.data.tobytes().lower(), np.uint8))
 
-    def encode(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's number in the vocabulary, and that vocabulary as ``bytes`` objects."""
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
         count = len(self.starts)
         edges = np.zeros(2 * count + 1, np.int64)
         edges[1::2], edges[2::2] = self.starts, self.ends
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
         gaps_and_words = pa.Array.from_buffers(pa.large_binary(), 2 * count, buffers)
-        encoded = gaps_and_words.take(np.arange(1, 2 * count, 2)).dictionary_encode()
+        return gaps_and_words.take(np.arange(1, 2 * count, 2))
+
+    def encode(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number in the vocabulary, and that vocabulary as ``bytes`` objects."""
+        encoded = self.spellings().dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary.to_numpy(zero_copy_only=False)
 
     def encode_with_ends(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
