@@ -1,18 +1,23 @@
 """The reports over the sample tables, against SQL, brute force or held-out labels."""
 
 import html
+import os
 import re
 from collections import Counter
 from hashlib import sha256
+from zlib import crc32
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from tests.llm import brute_force
 from tests.llm.corpora import by_id
 from tripclock.llm import queries, queries_sql
 from tripclock.llm.corpus import read_table
+from tripclock.llm.manifest import FIELDS
+from tripclock.llm.piece_model import DEFAULT_MODEL
 from tripclock.llm.style_tree import extract_main_text
 
 
@@ -91,3 +96,30 @@ def test_the_articles_of_the_sample_pages_are_extracted(spark, data_root, scale,
     articles = {row.page_id: re.search("<article>(.*)</article>", row.html, re.DOTALL)[1] for row in pages.collect()}
     expected = {i: " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for i, article in articles.items()}
     assert {row.page_id: row.text for row in extract_main_text(pages, use_markup=use_markup).collect()} == expected
+
+
+def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
+    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def test_pieces_are_those_of_the_sentencepiece_library(spark, data_dir, texts):
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    expected = [
+        (len(ids), brute_force.digest(",".join(map(str, ids))), brute_force.digest(library.decode(ids)))
+        for ids in library.encode(texts)
+    ]
+    assert [tuple(row.values())[1:] for row in by_id(queries.piece_round_trip(spark, data_dir))] == expected
+
+
+def test_proofs_match_brute_force_and_expose_exactly_the_changed_documents(spark, data_dir):
+    docs, rows = table_rows(data_dir, "documents", *FIELDS), queries.manifest_proofs(spark, data_dir).collect()
+    expected = [(*entry, brute_force.digest(siblings)) for *entry, siblings in brute_force.manifest(docs)]
+    assert sorted(row[:5] for row in rows) == sorted(expected)
+    changed = {i for i, *_, text in docs if crc32(str(i).encode()) % 5 == 0 and text != brute_force.lower(text)}
+    assert changed and {row.doc_id for row in rows if not row.verified} == changed
+
+
+def test_benchmark_search_matches_brute_force(spark, data_dir):
+    docs = table_rows(data_dir, "documents", "doc_id", "text")
+    expected = brute_force.ranking(docs, table_rows(data_dir, "benchmark", "item_id", "text"))
+    assert sorted(map(tuple, queries.benchmark_search(spark, data_dir).collect())) == sorted(expected)

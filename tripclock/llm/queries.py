@@ -1,8 +1,10 @@
-"""Each operator applied to a whole table of a data folder, as a report with one row per document.
+"""Each operator applied to a whole table of a data folder, as a report, mostly with one row per document.
 
 Texts, spans and lists are reported as SHA-256 digests, which makes two runs cheap to compare.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,11 @@ from tripclock.llm.corpus import fold, read_table
 from tripclock.llm.decontamination import measure_contamination
 from tripclock.llm.exact_dedup import exact_groups, normalised_text
 from tripclock.llm.language_model import score_texts
+from tripclock.llm.lexical_search import rank_documents
+from tripclock.llm.manifest import FIELDS, build_manifest, folded_root, leaf_digest
 from tripclock.llm.mixing import mix_sources
+from tripclock.llm.piece_coding import decode_pieces, encode_pieces
+from tripclock.llm.piece_model import PieceModel
 from tripclock.llm.pii import find_personal_data
 from tripclock.llm.pii_candidates import KINDS
 from tripclock.llm.simhash import near_duplicate_groups
@@ -121,3 +127,39 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and the text that they decode to."""
+    model = PieceModel.read(model_path)
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the corpus manifest, and whether its proof holds.
+
+    As a drill, a fifth of the documents are presented with A-Z lower-cased. Those that this changes must fail.
+    """
+    text = F.when(fold(5) == 0, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    presented = leaf_digest(*[text if name == "text" else name for name in FIELDS]).alias("presented")
+    entries = build_manifest(read_table(spark, data_dir, "documents"), presented).entries
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return entries.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        folded_root(F.col("presented"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
