@@ -81,6 +81,7 @@ def test_a_trip_on_a_cutoff_belongs_to_the_earlier_split(spark, tables):
         train.fit_linear_model,
         train.fit_random_forest,
         train.fit_boosted_trees,
+        train.fit_leafwise_regularized,
         train.fit_with_zone_encoding,
         promote.train_and_select_model,
     ],

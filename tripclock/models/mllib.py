@@ -5,12 +5,15 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripclock.batches import sum_over_batches
+from tripclock.batches import as_matrix, sum_over_batches
 from tripclock.functions.numeric import feature_array
+from tripclock.models.scoring import broadcast_trees
 from tripclock.models.trees import LEAF, Tree
 from tripclock.settings import TARGET
 from tripclock.sources.folders import checkpoint
@@ -26,6 +29,12 @@ _MAX_PARTITION_ROWS = 250_000
 # good splits stay tied and a rerun grows the same trees.
 _LABEL_STEPS = 2**14
 
+# The rows on which a sequence spends its first tree. Powers of two keep their sums and means exact.
+_DECOY_FEATURE, _DECOY_LABEL, _DECOY_WEIGHT = -(2.0**200), 2.0**200, 2.0**-100
+_DECOYS_PER_SAMPLE = 30
+
+Ensemble = RandomForestRegressionModel | GBTRegressionModel
+
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
@@ -36,6 +45,44 @@ def as_points(rows: DataFrame, features: Sequence[str], label: Column) -> DataFr
     return rows.select(vector, label.alias("label"))
 
 
+def as_columns(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The points with a column per feature, and their ``label``."""
+    values = points.select(vector_to_array("features").alias("x"), "label")
+    return values.selectExpr(*[f"x[{position}] AS {name}" for position, name in enumerate(features)], "label")
+
+
+def without_trees(points: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+    """Take the trees' values off the labels one by one, so that it does not matter how many come at once."""
+    shared = broadcast_trees(trees)
+
+    @F.arrow_udf("double")
+    def remaining(vectors: pa.Array, labels: pa.Array) -> pa.Array:
+        columns = np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
+        (residuals,) = as_matrix([labels])
+        for tree in shared():
+            residuals -= tree.predict(columns)
+        return pa.array(residuals)
+
+    return points.withColumn("label", remaining(vector_to_array("features"), "label"))
+
+
+def with_leaf(points: DataFrame, tree: RandomForestRegressionModel) -> DataFrame:
+    """Add the ``leaf`` that each point reaches in a forest of one tree, counted in the order of the nodes."""
+    placed = tree.setLeafCol("leaf").transform(points)
+    return placed.select("features", "label", vector_to_array("leaf")[0].cast("int").alias("leaf"))
+
+
+def totals_by_leaf(placed: DataFrame) -> np.ndarray:
+    """Two rows: the points in each leaf of the tree that was grown on them, and the sum of their labels."""
+    return np.array(sorted(placed.groupBy("leaf").agg(F.expr("count(*)"), F.expr("sum(label)")).collect())).T[1:]
+
+
+def without_leaf_values(placed: DataFrame, values: np.ndarray) -> DataFrame:
+    """The points with the value of their leaf taken off the label."""
+    listed = ", ".join(f"{value!r}D" for value in values.tolist())
+    return placed.selectExpr("features", f"label - array({listed})[leaf] AS label")
+
+
 def lay_out(rows: DataFrame, features: Sequence[str], label: Column, count: int) -> DataFrame:
     """Spread ``count`` training rows evenly, in an order set by ``trip_id``, and checkpoint their points.
 
@@ -53,14 +100,41 @@ def derived_seed(seed: int, step: int) -> int:
     return int(np.random.SeedSequence([seed, step]).generate_state(1)[0])
 
 
-def grow(points: DataFrame, **params: object) -> RandomForestRegressionModel:
-    """Fit MLlib's forest, which grows all its trees in the same passes over the points."""
-    rounded = points.selectExpr("features", f"rint(label * {_LABEL_STEPS}) / {_LABEL_STEPS} AS label")
-    return RandomForestRegressor(**params).fit(rounded)
+def grow(points: DataFrame, learner: type = RandomForestRegressor, **params: object) -> Ensemble:
+    """Fit one of MLlib's ensembles, by default the forest, which grows all its trees in the same passes."""
+    rounded = points.withColumn("label", F.expr(f"rint(label * {_LABEL_STEPS}) / {_LABEL_STEPS}"))
+    return learner(**params).fit(rounded)
+
+
+def grow_sequence(points: DataFrame, count: int, rounds: int, rate: float, **params: object) -> list[Tree]:
+    """Boost ``count`` points for some rounds, and return the trees, each shrunk by ``rate``.
+
+    ``GBTRegressor`` bins and caches the points once for all rounds, but does not shrink its first tree.
+    That tree is therefore spent on a few decoy rows, which lie below all points and have a label so large
+    that it cuts them off, gives all others 0 and is done. Their weight is too small to move a later
+    tree's values, though they count towards the size of its lowest leaf.
+
+    No trees come back if the first one did more than that. It happens when it drew no feature with few
+    enough values to have a threshold just above the decoys.
+    """
+    samples = count / max(params["maxBins"] ** 2, 10_000) + 1 + params["minInstancesPerNode"] / 10
+    copies, field = math.ceil(_DECOYS_PER_SAMPLE * samples / params["subsamplingRate"]), points.schema["features"]
+    lowest = F.array_repeat(F.lit(_DECOY_FEATURE), field.metadata["ml_attr"]["num_attrs"])
+    decoys = points.sparkSession.range(copies, numPartitions=math.ceil(copies / _MAX_PARTITION_ROWS))
+    decoys = decoys.select(array_to_vector(lowest), F.lit(_DECOY_LABEL), F.lit(_DECOY_WEIGHT))
+
+    # MLlib fits twice the residual, and the decoys take up a bin.
+    params |= {"maxIter": rounds + 1, "stepSize": rate / 2, "maxBins": params["maxBins"] + 1, "weightCol": "weight"}
+    first, *trees = trees_of(grow(points.withColumn("weight", F.lit(1.0)).union(decoys), GBTRegressor, **params))
+    only_decoys = first.left[first.threshold < _DECOY_FEATURE / 4]
+    is_spent = set(np.flatnonzero(first.value)) == set(only_decoys) and first.value.max() == _DECOY_LABEL
+    return [tree.scaled(rate / 2) for tree in trees] if is_spent else []
 
 
-def leaf_totals(trees: Sequence[Tree], trips: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
-    """Per tree, two rows from one scan: the trips that end in each node, and the sum of their minutes."""
+def leaf_totals(
+    trees: Sequence[Tree], trips: DataFrame, features: Sequence[str], figure: str = TARGET
+) -> list[np.ndarray]:
+    """Per tree, two rows from one scan: the trips that end in each node, and the sum of their ``figure``."""
 
     def totals(matrix: np.ndarray) -> np.ndarray:
         per_tree = []
@@ -70,18 +144,18 @@ def leaf_totals(trees: Sequence[Tree], trips: DataFrame, features: Sequence[str]
         return np.hstack(per_tree).ravel()
 
     ends = np.cumsum([len(tree.value) for tree in trees])
-    summed = sum_over_batches(trips.selectExpr(*features, TARGET), totals, 2 * ends[-1])
+    summed = sum_over_batches(trips.selectExpr(*features, figure), totals, 2 * ends[-1])
     return np.split(summed.reshape(2, -1), ends[:-1], axis=1)
 
 
-def trees_of(forest: RandomForestRegressionModel) -> list[Tree]:
-    """The forest's unweighted trees, their cover still to be counted.
+def trees_of(ensemble: Ensemble) -> list[Tree]:
+    """The ensemble's unweighted trees, their cover still to be counted.
 
     The model's description, which lists nodes in preorder, is PySpark's only public view of them.
     """
-    listings = forest.toDebugString.split("  Tree ")[1:]
+    listings = ensemble.toDebugString.split("  Tree ")[1:]
     trees = [_from_preorder(_NODE_LINE.findall(listing)) for listing in listings]
-    if sum(len(tree.feature) for tree in trees) != forest.totalNumNodes:
+    if sum(len(tree.feature) for tree in trees) != ensemble.totalNumNodes:
         raise RuntimeError("this Spark version describes its trees in an unknown format")
     return trees
 

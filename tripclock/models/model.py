@@ -35,6 +35,7 @@ class Model:
         cutoffs: the inclusive end of each split of the training table.
         rival_metrics: per model that this one was chosen from, its metrics on 'val' and 'test'.
         effective_from: the feed time from which a champion serves; without one it serves at once.
+        started_from: the 'name' and the 'version' of the model whose splits a warm start kept.
     """
 
     name: str
@@ -56,6 +57,8 @@ class Model:
     model_id: int | None = None
     standing: str | None = None
     effective_from: str | None = None
+    started_from: Mapping[str, str] | None = None
+    fit_seconds: float | None = None
 
     def __post_init__(self) -> None:
         nodes = sum(len(tree.feature) for tree in self.trees)
@@ -72,6 +75,11 @@ class Model:
                 digest.update(values.astype("<f8").tobytes())
         return f"m{digest.hexdigest()[:12]}"
 
+    def require_numbering(self) -> None:
+        """Fail if borough ids cannot be derived for new trips as they were for the training trips."""
+        if not self.boroughs and {"pu_borough_id", "do_borough_id"} & set(self.features):
+            raise ValueError(f"model {self.name} takes borough ids but was saved without their numbering")
+
     def chosen_from(self, rivals: Iterable["Model"]) -> "Model":
         """The same model, with the metrics of all that it was compared with."""
         measured = {rival.name: {"val": rival.val_metrics, "test": rival.test_metrics} for rival in rivals}

@@ -1,9 +1,10 @@
 """A model's predictions as columns. Scoring is a map over the trips and shuffles nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +20,27 @@ def require_features(trips: DataFrame, model: Model) -> None:
     require_columns(trips, model.features, f"model {model.name}")
 
 
+def broadcast_trees(trees: Sequence[Tree]) -> Callable[[], list[Tree]]:
+    """Send a model's trees to each executor once, and return the function with which tasks get them.
+
+    They travel as plain arrays, so executors need no copy of the package. A model's size is checked.
+    """
+    shared = SparkContext.getOrCreate().broadcast([vars(tree) for tree in trees])
+    return lambda: [Tree(**arrays) for arrays in shared.value]
+
+
 def tree_sum(trees: Sequence[Tree], features: Sequence[str]) -> Column:
     """The sum of the leaves that a row reaches; null if it lacks a feature.
 
     Thousands of nested ``CASE`` branches outgrow what the JVM will compile, so the trees are walked
     with NumPy, a whole Arrow batch at a time.
     """
+    shared = broadcast_trees(trees)
 
     @F.arrow_udf("double")
     def walk_trees(*columns: pa.Array) -> pa.Array:
         matrix = as_matrix(columns)
-        return pa.array(sum_of_trees(trees, matrix), mask=np.isnan(matrix).any(axis=0))
+        return pa.array(sum_of_trees(shared(), matrix), mask=np.isnan(matrix).any(axis=0))
 
     return walk_trees(*features)
 

@@ -121,6 +121,21 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     return replace(_read_metadata(spark, folder), trees=tuple(trees))
 
 
+def read_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trees of one version folder with a row per node, laid out like ``model_nodes``."""
+    stored = read_declared(spark, _TREES, join_path(folder, "trees"))
+    return stored.select("tree_no", F.posexplode(F.arrays_zip(*TREE_ARRAYS)).alias("node_no", "node")).selectExpr(
+        "int(tree_no) AS tree_no",
+        "node_no",
+        "node.feature AS feature_no",
+        "node.threshold",
+        "node.left AS left_no",
+        "node.right AS right_no",
+        "node.value AS leaf_value",
+        "node.cover",
+    )
+
+
 def read_saved_models(spark: SparkSession, data_dir: str, standing: str | None = None) -> list[Model]:
     """The models in the tables ``saved_models`` and ``model_nodes``, by id; or those of one standing."""
     catalogue = read_declared(spark, SAVED_MODELS, table_path(data_dir, "saved_models")).withColumnsRenamed(

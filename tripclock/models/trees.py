@@ -1,6 +1,6 @@
 """Regression trees as flat arrays, the form in which they travel to tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, fields, replace
 
 import numpy as np
@@ -34,6 +34,15 @@ class Tree:
     value: np.ndarray
     cover: np.ndarray
 
+    @classmethod
+    def from_lists(cls, lists: Mapping[str, list]) -> "Tree":
+        """The tree that :meth:`to_lists` describes."""
+        return cls(**{name: np.array(values) for name, values in lists.items()})
+
+    def to_lists(self) -> dict[str, list]:
+        """The arrays by name, as JSON can hold them."""
+        return {name: values.tolist() for name, values in vars(self).items()}
+
     def leaves(self, columns: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches, given a matrix of features by rows."""
         if 1 < len(self.feature) <= _SMALL_TREE_NODES:
@@ -78,6 +87,14 @@ class Tree:
             left, right = self.left[level], self.right[level]
             larger = np.where(self.cover[left] >= self.cover[right], left, right)
             stand_in[level] = np.where(self.cover[level] - self.cover[larger] < min_rows, stand_in[larger], level)
+        return self._renumbered(stand_in)
+
+    def reachable(self) -> "Tree":
+        """The same tree without the nodes that lie below its leaves."""
+        return self._renumbered(np.arange(len(self.feature), dtype=np.int32))
+
+    def _renumbered(self, stand_in: np.ndarray) -> "Tree":
+        """The nodes that the root reaches, level by level, when each is replaced by its stand-in."""
         levels = [stand_in[:1]]
         while (inner := levels[-1][self.feature[levels[-1]] != LEAF]).size:
             levels.append(stand_in[np.r_[self.left[inner], self.right[inner]]])

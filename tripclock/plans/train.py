@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tripclock.frames import distinct_values, local_frame, spread
 from tripclock.functions.labels import FLEX_FARE_PAYMENT
 from tripclock.functions.numeric import feature_array, log_target
-from tripclock.models.boosting import COMPACT, LIGHT, LOG_TARGET, BoostSettings, fit_boosted
+from tripclock.models.boosting import COMPACT, LEAFWISE, LIGHT, LOG_TARGET, BoostSettings, fit_boosted
 from tripclock.models.forest import ForestSettings, forest_importance
 from tripclock.models.linear import Scaler, fit_linear, fit_mean
 from tripclock.models.model import Model
 from tripclock.models.scoring import model_output, predicted_minutes
-from tripclock.models.store import current_champion, load_model, model_shelf
+from tripclock.models.store import current_champion, load_model, model_shelf, read_nodes
 from tripclock.operators import explanations, target_encoding
 from tripclock.operators.cleaning import keep_passing
 from tripclock.operators.evaluation import split_metrics
@@ -25,6 +25,7 @@ from tripclock.plans.inputs import read_clean, read_split
 from tripclock.plans.prepare import build_processed_trips
 from tripclock.session import map_concurrently
 from tripclock.settings import FEATURES, TARGET, CleaningLimits
+from tripclock.sources.boroughs import numbering_of_trip_features
 from tripclock.sources.folders import Versions, checkpoint, join_path, output_dir
 from tripclock.sources.results import write_table
 from tripclock.training.selection import fit_trees, record_runs, with_provenance
@@ -126,6 +127,21 @@ def fit_boosted_compact(
     return _fit_tree_model(spark, data_dir, out_dir, settings, "boosted_compact")
 
 
+def fit_leafwise_regularized(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = LEAFWISE
+) -> DataFrame:
+    """Fit boosted trees with best-first leaves and L1 and L2 penalties, and list the saved model's nodes.
+
+    The run is recorded in ``runs/``. Given the same ``out_dir`` again, a stopped fit goes on where it was.
+    """
+    out_dir, split = output_dir(spark, out_dir), read_split(spark, data_dir).require_rows()
+    model = fit_trees(split, available_features(split.trips), settings, "boosted_leafwise", out_dir)
+    record_runs(split, [model], out_dir, numbering_of_trip_features(spark, data_dir))
+    shelf = model_shelf(spark, out_dir, model.name)
+    base_score = shelf.describe(shelf.versions()[-1]).base_score
+    return read_nodes(spark, shelf.latest_folder()).withColumn("base_score", F.lit(base_score))
+
+
 def fit_with_zone_encoding(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = LIGHT
 ) -> DataFrame:
@@ -233,7 +249,7 @@ def _fit_tree_model(
     name: str,
 ) -> DataFrame:
     split = read_split(spark, data_dir).require_rows()
-    model = fit_trees(split, available_features(split.trips), settings, name)
+    model = fit_trees(split, available_features(split.trips), settings, name, out_dir)
     return _save_and_predict(model, split, out_dir)
 
 

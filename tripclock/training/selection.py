@@ -1,8 +1,9 @@
 """Fit the standard line-up of models, compare them on a time split, and promote the best."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from time import monotonic
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,7 @@ from tripclock.operators.ranking import earliest_trips
 from tripclock.operators.splitting import TimeSplit
 from tripclock.session import map_concurrently
 from tripclock.settings import FEATURES, HOLDOUT_DAYS
+from tripclock.sources.folders import join_path
 
 RELOAD_TOLERANCE = 1e-9
 
@@ -37,12 +39,26 @@ class Lineup:
 
 
 def fit_trees(
-    split: TimeSplit, features: Sequence[str], settings: ForestSettings | BoostSettings, name: str
+    split: TimeSplit,
+    features: Sequence[str],
+    settings: ForestSettings | BoostSettings,
+    name: str,
+    out_dir: str | None = None,
 ) -> Model:
-    """Fit the family of tree model that the settings describe."""
+    """Fit the family of tree model that the settings describe, and note how long that takes.
+
+    Boosting saves its rounds in ``fits/`` of the output folder, if there is one, and resumes from them.
+    """
     if isinstance(settings, ForestSettings):
-        return fit_forest(split.train, features, settings, name)
-    return fit_boosted(split.train, split.val, features, settings, name)
+        return timed(lambda: fit_forest(split.train, features, settings, name))
+    progress_dir = out_dir and join_path(out_dir, "fits", name)
+    return timed(lambda: fit_boosted(split.train, split.val, features, settings, name, progress_dir))
+
+
+def timed(fit: Callable[[], Model]) -> Model:
+    """The fitted model with its ``fit_seconds``."""
+    start = monotonic()
+    return replace(fit(), fit_seconds=monotonic() - start)
 
 
 def with_provenance(model: Model, split: TimeSplit, boroughs: Sequence[str] = ()) -> Model:
@@ -84,7 +100,7 @@ def train_and_select(
     features = available_features(trips, lineup.features)
     split = TimeSplit.of(trips, lineup.holdout_days).require_rows()
     fits = [
-        partial(fit_trees, split, features, settings, name)
+        partial(fit_trees, split, features, settings, name, out_dir)
         for name, settings in vars(lineup).items()
         if isinstance(settings, ForestSettings | BoostSettings)
     ]
