@@ -20,6 +20,12 @@ class EmptySplitError(ValueError):
     """The trips do not span enough time to fill a split that the job needs."""
 
 
+def split_ends(latest: datetime | None, days: int = HOLDOUT_DAYS) -> dict[str, datetime | None]:
+    """The inclusive end of each split, given the latest pickup."""
+    step = timedelta(days=days)
+    return {"train": latest and latest - 2 * step, "val": latest and latest - step, "test": latest}
+
+
 @dataclass(frozen=True)
 class TimeSplit:
     """Trips labelled with their ``split_name``, and the inclusive end of each split."""
@@ -31,9 +37,11 @@ class TimeSplit:
     def of(cls, trips: DataFrame, days: int = HOLDOUT_DAYS) -> "TimeSplit":
         """The last ``days`` before the latest pickup are test, as many before are val, the rest train."""
         require_columns(trips, ["pickup_datetime"], "splitting by time")
-        latest = trips.agg(F.max("pickup_datetime")).first()[0]
-        step = timedelta(days=days)
-        ends = {"train": latest and latest - 2 * step, "val": latest and latest - step, "test": latest}
+        return cls.at(trips, split_ends(trips.agg(F.max("pickup_datetime")).first()[0], days))
+
+    @classmethod
+    def at(cls, trips: DataFrame, ends: dict[str, datetime | None]) -> "TimeSplit":
+        """Split at known ends."""
         pickup = F.col("pickup_datetime")
         name = (
             F.when(pickup > wall_clock(ends["val"]), "test")

@@ -19,15 +19,20 @@ from tripclock.training.selection import fit_trees
 
 # Boosting usually wins, so it gets most of the trials. The first two try each family once.
 _FAMILY_CYCLE = ("boosted", "forest", "boosted", "boosted")
-_COMPULSORY_TRIALS = 2
+COMPULSORY_TRIALS = 2
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Trials start until ``budget_seconds`` have passed. ``max_trials`` makes a short search repeatable."""
+    """Trials start until ``budget_seconds`` have passed. ``max_trials`` makes a short search repeatable.
+
+    With ``halving``, those ``max_trials`` compete and the worse ones are dropped early. Otherwise, and always
+    without a limit, each trial is a whole fit.
+    """
 
     budget_seconds: float = 300.0
     max_trials: int | None = None
+    halving: bool = False
     parallel_trials: int = 4
     seed: int = SEED
 
@@ -67,7 +72,7 @@ def search_models(
         with turn:
             number = next(numbers)
         allowed = settings.max_trials is None or number < settings.max_trials
-        return number if number < _COMPULSORY_TRIALS or allowed and monotonic() < deadline else None
+        return number if number < COMPULSORY_TRIALS or allowed and monotonic() < deadline else None
 
     def work(_: int) -> None:
         for number in iter(next_trial, None):
