@@ -28,7 +28,9 @@ from tests.builders import (
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key, duckdb_rows, rows_of
 from tests.definitions import plain_wasserstein
 from tripclock.models import store
-from tripclock.models.boosting import BoostSettings
+from tripclock.models.boosting import LIGHT, BoostSettings
+from tripclock.models.runs import read_runs
+from tripclock.models.warm import WarmSettings
 from tripclock.plans import prepare
 from tripclock.streaming import closed_loop, ingest, results_sql, serving, watch
 from tripclock.streaming.runtime import StreamSettings
@@ -137,6 +139,27 @@ def test_the_loop_decides_by_feed_time_whatever_the_files_and_stops(spark, table
     assert one == other
 
 
+def test_warm_starts_answer_every_alarm_alike_in_one_batch_and_in_two(spark, tables, tmp_path):
+    reports = [trip | {"trip_duration_min": 100.0} for trip in traffic(120, AUGUST, days=2, first_id=2 * 10**6)]
+
+    def run(out: str, *deliveries: list[dict]) -> list[dict]:
+        data = tables(trip_features=traffic(600, days=31, pace=5.0), **model_tables())
+        land(data, "prediction_requests", [])
+        for delivery in deliveries:
+            land(data, "live_trips", delivery)
+            timeline = closed_loop.serve_monitor_retrain_loop(spark, data, out, settings=WarmSettings(steps=2))
+        return rows_of(timeline.orderBy("window_start"))
+
+    whole, in_parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    timeline, ordered = run(whole, reports), sorted(reports, key=lambda report: report["reported_at"])
+    attempts = [row for row in timeline if row["action"]]
+    assert len(attempts) >= 7 and attempts[0]["action"] == "promoted" and all(row["new_mae"] for row in attempts)
+    assert_same_rows(run(in_parts, ordered[:50], ordered[50:]), timeline)
+    runs = rows_of(read_runs(spark, in_parts).orderBy("run_id"))
+    assert [run["val_mae"] for run in runs] == pytest.approx([row["new_mae"] for row in attempts])
+    assert {run["started_from"] for run in runs} == {"stumps"}
+
+
 def test_every_alarm_leads_to_an_attempt_even_after_a_lost_one(spark, tables, out_dir, monkeypatch):
     data, history_sizes = tables(trip_features=traffic(50), **model_tables()), []
     land(data, "live_trips", [featured_trip(AUGUST + timedelta(hours=hours), 100.0) for hours in (0, 6, 12)])
@@ -147,7 +170,8 @@ def test_every_alarm_leads_to_an_attempt_even_after_a_lost_one(spark, tables, ou
         return Contest(None, champion, champion)
 
     monkeypatch.setattr(closed_loop, "retrain", tie)
-    timeline = rows_of(closed_loop.serve_monitor_retrain_loop(spark, data, out_dir).orderBy("window_start"))
+    timeline = closed_loop.serve_monitor_retrain_loop(spark, data, out_dir, settings=LIGHT)
+    timeline = rows_of(timeline.orderBy("window_start"))
     assert [row["action"] for row in timeline] == ["kept_champion", "kept_champion", None]
     assert history_sizes == [51, 52]
 
@@ -156,7 +180,7 @@ def test_a_live_loop_answers_while_it_trains(spark, tables, out_dir, monkeypatch
     data, training, answered = tables(trip_features=traffic(50), **model_tables()), Event(), Event()
     land(data, "live_trips", [featured_trip(AUGUST + timedelta(hours=hours), 100.0) for hours in (0, 6)])
     land(data, "prediction_requests", [])
-    monkeypatch.setattr(closed_loop, "retrain", lambda *_: (training.set(), answered.wait(120), 1 / 0))
+    monkeypatch.setattr(closed_loop, "WarmContests", lambda *_: (training.set(), answered.wait(120), 1 / 0))
     with ThreadPoolExecutor() as pool:
         live = StreamSettings(trigger_every="1 second")
         loop = pool.submit(closed_loop.serve_monitor_retrain_loop, spark, data, out_dir, live)
