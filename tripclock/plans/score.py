@@ -1,20 +1,24 @@
 """Jobs that apply the champion to whole tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripclock.models.package import package_model
 from tripclock.models.scoring import first_missing_feature, predicted_minutes, require_features
+from tripclock.models.store import current_champion
 from tripclock.models.succession import champion_before
 from tripclock.operators.cleaning import once_per_trip
 from tripclock.operators.features import derive_features
 from tripclock.operators.monitoring import with_degradation
 from tripclock.plans.inputs import read_clean
-from tripclock.settings import TARGET, CleaningLimits, MonitorSettings
-from tripclock.sources.folders import join_path, output_dir
+from tripclock.settings import RUSH_HOURS, TARGET, CleaningLimits, MonitorSettings
+from tripclock.sources.folders import Versions, join_path, output_dir
 from tripclock.sources.results import append_new
-from tripclock.sources.tables import read_live_trips, read_zones
+from tripclock.sources.tables import read_live_trips, read_trips, read_zones
 
 
 def score_trips_batch(
@@ -52,8 +56,7 @@ def score_raw_months(
 ) -> DataFrame:
     """Measure the champion on each raw month, numbering boroughs as they were in its training."""
     champion = champion_before(spark, data_dir, out_dir, before)
-    if not champion.boroughs and {"pu_borough_id", "do_borough_id"} & set(champion.features):
-        raise ValueError(f"model {champion.name} takes borough ids but was saved without their numbering")
+    champion.require_numbering()
     clean, zones = read_clean(spark, data_dir, limits), read_zones(spark, data_dir)
     error = F.abs(F.col(TARGET) - predicted_minutes(champion))
     errors = derive_features(clean, zones, champion.boroughs).select(
@@ -63,3 +66,20 @@ def score_raw_months(
         F.count("*").alias("clean_trips"), F.count("error").alias("scored_trips"), F.avg("error").alias("mae")
     )
     return with_degradation(months, champion.val_metrics.mae, monitor)
+
+
+def score_with_packaged_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rush_hours: Sequence[int] = RUSH_HOURS
+) -> DataFrame:
+    """Package the champion with its feature derivation, and predict all raw trips with the loaded package.
+
+    The package is a new version of ``package/``, which ``PipelineModel.load`` reads without any other table.
+    Trips are not cleaned. One that lacks a feature gets that feature's name instead of a prediction.
+    """
+    out_dir = output_dir(spark, out_dir)
+    versions = Versions(spark, join_path(out_dir, "package"))
+    folder, champion = versions.next_folder(), current_champion(spark, data_dir, out_dir)
+    package_model(champion, read_zones(spark, data_dir), rush_hours).save(folder)
+    versions.finish(folder)
+    bookings = read_trips(spark, data_dir).withColumnRenamed("pickup_datetime", "tpep_pickup_datetime")
+    return PipelineModel.load(folder).transform(bookings).select("trip_id", "missing_feature", "predicted_min")

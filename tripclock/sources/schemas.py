@@ -1,6 +1,6 @@
 """The declared schema of each input table, and the cast of a delivered layout to it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,18 +116,25 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[name.lower().removeprefix(TIME_PREFIX) for name in df.columns])
 
 
-def conform(df: DataFrame, schema: Schema, add_absent: bool = True) -> DataFrame:
+def layout_of(columns: Iterable[str]) -> str:
+    """'current' for meter records whose times have the prefix, else 'legacy'."""
+    return "current" if TIME_PREFIX + TIME_COLUMNS[0] in map(str.lower, columns) else "legacy"
+
+
+def conform(df: DataFrame, schema: Schema, add_absent: bool = True, keep: Iterable[str] = ()) -> DataFrame:
     """Select and cast the schema's columns by name, turning NaN into null.
 
-    Columns that the table lacks become null, or are left out if ``add_absent`` is false.
+    Columns that the table lacks become null, or are left out if ``add_absent`` is false. Those in
+    ``keep`` come first, as they are.
     """
     found = dict(df.dtypes)
     return df.selectExpr(
+        *keep,
         *[
             f"{_conversion(name, found.get(name), kind)} AS {name}"
             for name, kind in schema.items()
             if add_absent or name in found
-        ]
+        ],
     )
 
 
