@@ -13,6 +13,7 @@ from tripclock.settings import FEATURES, TARGET, CleaningLimits
 
 RULES = ("month", "negative_duration", "null_block", "duration", "distance", "passengers")
 SEGMENTS = ("flex_fare", "unknown_rate", "standard")
+ACCEPTED = "accepted"
 
 
 def rule(name: str, limits: CleaningLimits = CleaningLimits()) -> Column:
@@ -74,6 +75,16 @@ def interim_trips(trips: DataFrame, limits: CleaningLimits = CleaningLimits()) -
     return clean_trips(trips, limits, through="negative_duration")
 
 
+def with_outcome(trips: DataFrame, limits: CleaningLimits = CleaningLimits()) -> DataFrame:
+    """Add durations and ``outcome``: :data:`ACCEPTED` for an interim trip, else the first reason against it."""
+    outcome = (
+        F.when(F.isnull("trip_duration"), "missing_time")
+        .when(~rule("month", limits).eqNullSafe(True), "other_month")
+        .when(~rule("negative_duration"), "negative_duration")
+    )
+    return with_duration(trips).withColumn("outcome", outcome.otherwise(ACCEPTED))
+
+
 def with_rules_passed(trips: DataFrame, limits: CleaningLimits = CleaningLimits()) -> DataFrame:
     """Add durations and ``rules_passed``, the number of rules passed before the first failure.
 

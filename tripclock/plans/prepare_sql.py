@@ -52,11 +52,13 @@ _TEXT_TIMES = ", ".join(
     for name in ("pickup_datetime", "dropoff_datetime")
 )
 
-UNION_SCHEMA_VERSIONS = f"""WITH {TRIPS}, layouts AS (
+LAYOUTS = f"""layouts AS (
     SELECT 'current' AS layout, * FROM records
     UNION ALL BY NAME
     SELECT 'legacy' AS layout, * REPLACE ({_TEXT_TIMES}) FROM legacy_trips
-)
+)"""
+
+UNION_SCHEMA_VERSIONS = f"""WITH {TRIPS}, {LAYOUTS}
 SELECT layout, trip_id, file_month, {RECORD_COLUMNS}, {SECONDS} AS trip_duration
 FROM (SELECT * REPLACE ({WITHOUT_NAN}) FROM layouts) WHERE {IN_FILE_MONTH} AND trip_duration >= 0"""
 

@@ -12,6 +12,7 @@ from tripclock.sources.schemas import conform_trips
 
 _FILE_NAME = re.compile(r"(?![._]).*?(\d{4}-(?:0[1-9]|1[0-2]))\.parquet")
 _IDS_PER_MONTH = 10**12
+_NO_MONTH = "the name of %s holds no month, as in rides_2023-01.parquet"
 
 
 class MonthUnavailableError(LookupError):
@@ -37,15 +38,23 @@ def files_by_month(spark: SparkSession, folder: str) -> dict[str, str]:
     return paths
 
 
+def month_in_name(name: str) -> str:
+    """The month that a file is named after."""
+    if match := _FILE_NAME.fullmatch(name):
+        return match[1]
+    raise ValueError(_NO_MONTH % name)
+
+
 def with_keys_from_file(scanned: DataFrame) -> DataFrame:
     """Fill in ``file_month`` and ``trip_id`` where a file lacks them, as :func:`read_monthly_files` does."""
     name = F.col("_metadata.file_name")
-    complaint = F.format_string("the name of %s holds no month, as in rides_2023-01.parquet", name)
+    complaint = F.format_string(_NO_MONTH, name)
     named_month = F.nullif(F.regexp_extract(name, f"^{_FILE_NAME.pattern}$", 1), F.lit(""))
     month = F.coalesce(named_month, F.raise_error(complaint))
     first_id = F.replace(month, F.lit("-")).cast("long") * _IDS_PER_MONTH
     keys = {"file_month": month, "trip_id": first_id + F.col("_metadata.row_index")}
-    return scanned.withColumns({key: F.coalesce(key, derived) for key, derived in keys.items()})
+    given = keys.keys() & map(str.lower, scanned.columns)
+    return scanned.withColumns(keys | {key: F.coalesce(key, keys[key]) for key in given})
 
 
 def read_monthly_files(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> DataFrame:

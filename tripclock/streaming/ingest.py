@@ -1,23 +1,27 @@
-"""Take trip files in as they land, into the same tables that the batch stages write and read."""
+"""Take trip files in as they land, in the current or the older layout."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.frames import distinct_values
 from tripclock.functions.clock import calendar_date
-from tripclock.operators.cleaning import clean_trips
+from tripclock.operators.cleaning import ACCEPTED, clean_trips, with_outcome
 from tripclock.operators.zones import pickup_boroughs
 from tripclock.plans import prepare
 from tripclock.session import UNSORTED_WRITES, default_conf
 from tripclock.settings import CleaningLimits
 from tripclock.sources.boroughs import saved_numbering
 from tripclock.sources.folders import exists, join_path, output_dir
-from tripclock.sources.monthly_files import files_by_month, with_keys_from_file
-from tripclock.sources.schemas import DELIVERED_TRIPS, conform_trips, read_declared
+from tripclock.sources.monthly_files import files_by_month
+from tripclock.sources.schemas import TRIP_RECORD, read_declared
+from tripclock.sources.stages import MonthlyStage, read_if_written
 from tripclock.sources.tables import find_input, read_zones
 from tripclock.streaming import runtime
+from tripclock.streaming.landing import take_in_trip_files
 from tripclock.streaming.runtime import StreamSettings
 
+_LANDED = {"layout": "string", "file_month": "string", "outcome": "string", **TRIP_RECORD, "trip_duration": "double"}
+
 
 def ingest_trip_file_stream(
     spark: SparkSession,
@@ -44,8 +48,8 @@ def ingest_trip_file_stream(
         with default_conf(batch.sparkSession, UNSORTED_WRITES):
             parts.write.parquet(validated, mode="append", partitionBy=["part", "file_month"])
 
-    feed = _read_trip_feed(spark, find_input(spark, data_dir, "raw_trips"), stream)
-    runtime.run_stream(feed, append, join_path(out_dir, "ingest_stream"), stream)
+    landing = find_input(spark, data_dir, "raw_trips")
+    take_in_trip_files(spark, landing, append, join_path(out_dir, "ingest_stream"), stream)
 
     interim = prepare.interim_stage(spark, out_dir).read()
     return interim.groupBy(calendar_date(F.col("pickup_datetime")).alias("pickup_date")).agg(
@@ -83,9 +87,35 @@ def process_published_files_stream(
         trips = prepare.of_months(interim.read(), months)
         prepare.store_processed(trips, zones, months, out_dir, limits, boroughs=known)
 
-    runtime.run_stream(_read_trip_feed(spark, landing, stream), take_in, join_path(out_dir, "file_stream"), stream)
+    take_in_trip_files(spark, landing, take_in, join_path(out_dir, "file_stream"), stream)
     return prepare.processed_stage(spark, out_dir).read().drop("trip_id")
 
 
-def _read_trip_feed(spark: SparkSession, path: str, stream: StreamSettings) -> DataFrame:
-    return conform_trips(with_keys_from_file(runtime.read_feed(spark, path, DELIVERED_TRIPS, stream)))
+def ingest_mixed_layouts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    stream: StreamSettings = StreamSettings(),
+    limits: CleaningLimits = CleaningLimits(),
+) -> DataFrame:
+    """Take landing files of old and current layouts into one table, and account for every record.
+
+    Files named ``*YYYY-MM.parquet`` land in ``landing_dir``, by default ``raw_trips/`` in the data folder.
+    A month may come in several files, and equal records all stay. Returns each stored record with its
+    ``layout`` and its ``outcome``: 'accepted', or the reason for which it is kept apart.
+    """
+    out_dir, landing = output_dir(spark, out_dir), landing_dir or join_path(data_dir, "raw_trips")
+    records = join_path(out_dir, "landed")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        runtime.write_batch(with_outcome(batch, limits).select(*_LANDED), records, batch_id, "outcome", "file_month")
+
+    take_in_trip_files(spark, landing, append, join_path(out_dir, "landing_stream"), stream)
+    return read_if_written(spark, _LANDED, records)
+
+
+def landed_stage(spark: SparkSession, out_dir: str, outcome: str = ACCEPTED) -> MonthlyStage:
+    """The interim table of :func:`ingest_mixed_layouts_stream`, or the records it rejected for one reason."""
+    schema = {name: kind for name, kind in _LANDED.items() if name != "outcome"}
+    return MonthlyStage(spark, join_path(out_dir, "landed", f"outcome={outcome}"), schema)

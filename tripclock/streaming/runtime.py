@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tripclock.operators.cleaning import labelled_reports
 from tripclock.operators.skew import thin_copies
@@ -18,7 +19,7 @@ from tripclock.sources.tables import table_path
 BatchHandler = Callable[[DataFrame, int], None]
 
 # The ids seen so far outgrow any heap, so they are kept on disk unless the session says otherwise.
-_STATE_DEFAULTS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -48,17 +49,13 @@ class StreamSettings:
 
 def read_feed(spark: SparkSession, path: str, schema: schemas.Schema, settings: StreamSettings) -> DataFrame:
     """Stream the Parquet files that land in a folder."""
-    if is_file(spark, path):
-        # The file source refuses a lone file, but takes a pattern that matches only that file.
-        folder, _, name = path.rpartition("/")
-        path = join_path(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(schemas.ddl(schema))
-    if settings.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", settings.bytes_per_batch)
-    # By default a file is skipped if its timestamp is a week older than the newest one's.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return _follow(spark, spark.readStream.format("parquet").schema(schemas.ddl(schema)), path, settings)
+
+
+def read_file_names(spark: SparkSession, path: str, settings: StreamSettings) -> DataFrame:
+    """Stream the ``path`` of each file that lands in a folder, without opening it."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    return _follow(spark, spark.readStream.format("binaryFile").schema(listing), path, settings).select("path")
 
 
 def read_request_feed(spark: SparkSession, data_dir: str, settings: StreamSettings) -> DataFrame:
@@ -101,7 +98,7 @@ def run_stream(stream: DataFrame, handle_batch: BatchHandler, folder: str, setti
         writer = writer.trigger(processingTime=settings.trigger_every)
     else:
         writer = writer.trigger(availableNow=True)
-    defaults, context = dict(_STATE_DEFAULTS), stream.sparkSession.sparkContext
+    defaults, context = dict(STATE_DEFAULTS), stream.sparkSession.sparkContext
     if context.master.startswith("local"):
         # Every shuffle partition gets a state store, and Spark's 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
@@ -158,3 +155,16 @@ def run_together(
 def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Append a micro-batch in partitions of its own, so that writing it again changes nothing."""
     overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, *partition_by, "batch_id")
+
+
+def _follow(spark: SparkSession, reader: DataStreamReader, path: str, settings: StreamSettings) -> DataFrame:
+    if is_file(spark, path):
+        # The file source refuses a lone file, but takes a pattern that matches only that file.
+        folder, _, name = path.rpartition("/")
+        path = join_path(folder, f"{{{name}}}")
+    if settings.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", settings.bytes_per_batch)
+    # By default a file is skipped if its timestamp is a week older than the newest one's.
+    return reader.option("maxFileAge", "36500d").load(path)
