@@ -18,6 +18,12 @@ def wall_clock(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def as_instant(moment: Column) -> Column:
+    """The time read as UTC, for watermarks, which take no time without a zone."""
+    since_epoch = (moment - wall_clock(datetime(1970, 1, 1))).cast("decimal(18,6)")
+    return F.timestamp_seconds(since_epoch)
+
+
 def duration_seconds(start: Column, end: Column) -> Column:
     """Signed seconds from start to end, with fractions."""
     return (end - start).cast("decimal(18,6)").cast("double")

@@ -19,7 +19,7 @@ from tripclock.plans import (
     score,
     train,
 )
-from tripclock.streaming import closed_loop, ingest, serving, watch
+from tripclock.streaming import closed_loop, final_windows, ingest, serving, watch
 
 _MODULES = (
     prepare,
@@ -37,6 +37,7 @@ _MODULES = (
     ingest,
     serving,
     watch,
+    final_windows,
     closed_loop,
 )
 

@@ -34,8 +34,8 @@ SELECT time_bucket(INTERVAL 6 HOUR, received_at) AS window_start, count(*) AS sc
     count(actual_min) AS matched_requests, avg(abs(residual_min)) AS mae
 FROM scored GROUP BY ALL"""
 
-MONITOR_WINDOWS_STREAM = f"""WITH RECURSIVE {LIVE}, {scored("live")},
-{drift("live", _WINDOW, _WINDOW_OF_WEEK)}, windows AS (
+_VERDICTS = f"""{scored("watched")},
+{drift("watched", _WINDOW, _WINDOW_OF_WEEK)}, windows AS (
     SELECT {_WINDOW} AS period, count(*) AS trips, avg(abs(residual_min)) AS mae,
         100 * (mae / {CHAMPION_MAE} - 1) AS degradation_pct
     FROM scored GROUP BY period
@@ -43,3 +43,10 @@ MONITOR_WINDOWS_STREAM = f"""WITH RECURSIVE {LIVE}, {scored("live")},
 SELECT period AS window_start, trips, drifted_features, mae, degradation_pct,
     (degradation_pct > 15 OR trips >= 200 AND drifted_features >= 4) IS TRUE AS retrain
 FROM windows LEFT JOIN drifted USING (period)"""
+
+MONITOR_WINDOWS_STREAM = f"WITH RECURSIVE {LIVE}, watched AS (FROM live), {_VERDICTS}"
+
+CLOSE_MONITOR_WINDOWS_STREAM = f"""WITH RECURSIVE {LIVE}, watched AS (
+    SELECT *, {_WINDOW} + INTERVAL 12 HOUR AS deadline FROM live
+    WHERE reported_at < deadline AND deadline <= (SELECT max(reported_at) FROM live)
+), {_VERDICTS}"""
