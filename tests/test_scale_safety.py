@@ -5,6 +5,7 @@ import io
 import pickle
 import re
 from datetime import datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from tripclock.session import default_conf
 from tripclock.sources import folders
 from tripclock.sources.history import TripHistory
 from tripclock.streaming import serving
-from tripclock.streaming.slots import SlotTable
+from tripclock.streaming.slots import SlotLog, SlotTable
 
 _COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
@@ -109,27 +110,37 @@ def test_only_new_or_changed_raw_months_are_stored_again(spark, tables, out_dir)
     assert first == again and corrected[0] == first[0] and corrected[1] != first[1]
 
 
-def test_a_late_batch_reads_no_more_state_than_an_early_one(spark, out_dir, monkeypatch):
-    read, rows_read = SlotTable.read, {}
+def match_quotes(spark, quotes: list[tuple], outcomes: list[tuple], batch: int, folder: str) -> None:
     quote_schema = "request_id long, trip_id long, window_start timestamp_ntz, predicted_min double"
+    reported = frames.local_frame(spark, outcomes, "trip_id long, trip_duration_min double")
+    serving.match_quotes(frames.local_frame(spark, quotes, quote_schema), reported, batch, folder)
+
+
+def test_outcomes_are_written_once_even_if_every_batch_touches_every_slot(spark, out_dir):
+    for batch in range(3):
+        # Each batch also quotes one trip of every earlier batch.
+        quotes = [(0, 1024 + earlier, AUGUST, 12.0) for earlier in range(batch)]
+        match_quotes(spark, quotes, [(1024 * n + batch, 10.0) for n in range(5_000)], batch, out_dir)
+    assert sum(pq.read_metadata(path).num_rows for path in Path(out_dir, "outcomes").rglob("*.parquet")) == 15_000
+    assert SlotTable(spark, f"{out_dir}/windows", {"matched_requests": "bigint"}).read().collect() == [(3,)]
+
+
+def test_a_late_batch_reads_no_more_state_than_an_early_one(spark, out_dir, monkeypatch):
+    read, read_log, rows_read = SlotTable.read, SlotLog.read, {}
 
     def counting(table, *arguments):
-        rows = read(table, *arguments)
+        rows = (read if isinstance(table, SlotTable) else read_log)(table, *arguments)
         rows_read[batch] += sum(pq.read_metadata(path).num_rows for path in rows.inputFiles())
         return rows
 
     monkeypatch.setattr(SlotTable, "read", counting)
+    monkeypatch.setattr(SlotLog, "read", counting)
     for batch in range(21):
         # Each batch quotes fifty new trips and the very first trip, and reports the fifty before.
         rows_read[batch], window = 0, AUGUST + timedelta(hours=6 * batch)
         quotes = [(0, trip_id, window, 12.0) for trip_id in [0, *range(2000 * batch, 2000 * batch + 50)]]
         outcomes = [(trip_id - 2000, 10.0) for _, trip_id, *_ in quotes[1:] if batch]
-        serving.match_quotes(
-            frames.local_frame(spark, quotes, quote_schema),
-            frames.local_frame(spark, outcomes, "trip_id long, trip_duration_min double"),
-            batch,
-            out_dir,
-        )
+        match_quotes(spark, quotes, outcomes, batch, out_dir)
     assert 0 < rows_read[20] == rows_read[3] <= 1.5 * rows_read[2]
     assert read(SlotTable(spark, f"{out_dir}/pending_quotes", {"trip_id": "bigint"})).count() == 50
 
