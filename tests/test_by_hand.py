@@ -227,3 +227,107 @@ def test_report_delays_count_a_redelivered_report_once(spark, tables):
         (date(2022, 7, 25), 1, 60.0, 60.0, 60.0, 60.0),
         (date(2022, 8, 1), 2, 110.0, 155.0, 159.0, 160.0),
     )
+
+
+def test_the_null_block_is_counted_by_payment_and_by_vendor(spark, tables):
+    block = [raw_trip(passenger_count=n, payment_type=0, vendorid=vendor) for n, vendor in [(NAN, 1), (None, None)]]
+    trips = [*block, raw_trip(), raw_trip(payment_type=None), raw_trip(seconds=-1, passenger_count=None)]
+    assert_rows(
+        audit.null_block_profile(spark, tables(raw_trips=trips)),
+        ("payment_type", True, 0, 2),
+        ("payment_type", False, 1, 1),
+        ("payment_type", False, None, 1),
+        ("vendorid", True, 1, 1),
+        ("vendorid", True, None, 1),
+    )
+
+
+def test_the_first_instant_and_other_months_are_dropped_from_a_file(spark, tables):
+    start = datetime(2023, 1, 1)
+    trips = [raw_trip(start), raw_trip(NOON), raw_trip(FEBRUARY, file_month="2023-01"), raw_trip(None)]
+    assert_rows(
+        audit.out_of_month_audit(spark, tables(raw_trips=trips)),
+        ("2023-01", "2023-01", 2, 1, start, NOON),
+        ("2023-01", "2023-02", 1, 1, FEBRUARY, FEBRUARY),
+        ("2023-01", None, 1, 1, None, None),
+    )
+
+
+def test_of_equally_short_trips_the_lowest_id_is_shown(spark, tables):
+    trips = [raw_trip(seconds=-2.5, trip_id=9), raw_trip(seconds=-2.5, trip_id=8, extra=NAN), raw_trip(trip_id=7)]
+    trips += [raw_trip(FEBRUARY, trip_id=6), raw_trip(FEBRUARY, -99, trip_id=5, file_month="2023-01")]
+    shortest = audit.shortest_trip_per_month(spark, tables(raw_trips=trips))
+    columns = shortest.select("file_month", "trip_id", "extra", "trip_duration")
+    assert_rows(columns, ("2023-01", 8, None, -2.5), ("2023-02", 6, 0.0, 600.0))
+
+
+def test_the_split_summary_has_a_row_per_split_with_trips(spark, tables):
+    trips = [featured_trip(JULY, minutes) for minutes in (1.0, 4.0, 7.0)] + [featured_trip(TEST_DAY, 9.0)]
+    assert_rows(
+        train.split_summary(spark, tables(trip_features=trips)),
+        ("train", TEST_DAY - timedelta(days=14), 3, 75.0, 4.0, 4.0, 3.0, 1.0, 7.0, math.log(2), math.log(8)),
+        ("test", TEST_DAY, 1, 25.0, 9.0, 9.0, None, 9.0, 9.0, math.log(10), math.log(10)),
+    )
+
+
+def two_city_trips_and_a_flight() -> list[dict]:
+    """The stumps predict 10, 10 and 37 minutes. Each gives a quarter of its step less, or three quarters more."""
+    flight = {"trip_distance": 9.5, "is_airport_trip": 1, "ratecodeid": 2}
+    city = [featured_trip(TEST_DAY, 8.0, trip_id=2), featured_trip(TEST_DAY, 13.0, trip_id=1, trip_distance=2.9)]
+    return [*city, featured_trip(TEST_DAY + timedelta(hours=17), 45.0, trip_id=3, **flight)]
+
+
+def test_attributions_are_grouped_by_value_rate_hour_and_airport(spark, tables):
+    data = tables(trip_features=two_city_trips_and_a_flight(), **model_tables())
+    assert_rows(
+        explain.attribution_dependence(spark, data),
+        ("trip_distance", 2, 2, -4.0, -4.0, -4.0),
+        ("trip_distance", 9, 1, 12.0, 12.0, 12.0),
+        ("pickup_hour", 0, 2, -0.5, -0.5, -0.5),
+        ("pickup_hour", 17, 1, 1.5, 1.5, 1.5),
+        ("ratecodeid", 1, 2, -0.25, -0.25, -0.25),
+        ("ratecodeid", 2, 1, 0.75, 0.75, 0.75),
+        ("dolocationid", 2, 3, 0.0, 0.0, 0.0),
+    )
+    by_rate = explain.attribution_by_rate_code(spark, data)
+    assert_rows(by_rate, (1, "Standard", 2, -0.25, 10.0, 10.5), (2, "JFK flat", 1, 0.75, 37.0, 45.0))
+    assert_rows(explain.attribution_by_hour(spark, data), (0, 0, 2, -0.5, 10.5), (17, 1, 1, 1.5, 45.0))
+    assert_rows(
+        explain.attribution_by_airport(spark, data).where("airport_rank <= 5"),
+        ("trip_distance", 12.0, -4.0, 1, 2, 1),
+        ("is_airport_trip", 6.0, -2.0, 1, 2, 2),
+        ("pickup_hour", 1.5, -0.5, 1, 2, 3),
+        ("ratecodeid", 0.75, -0.25, 1, 2, 4),
+        ("dayofweek", 0.0, 0.0, 1, 2, 5),
+    )
+
+
+def test_residuals_fill_the_first_the_middle_and_the_last_bin_and_survive_a_reload(spark, tables):
+    data = tables(trip_features=two_city_trips_and_a_flight(), **model_tables())
+    histogram = evaluate.residual_histogram(spark, data)
+    assert histogram.count() == 100
+    assert_rows(histogram.where("trips > 0"), (0, -2.0, 1), (50, 3.0, 1), (99, 7.9, 1))
+    assert_rows(evaluate.model_reload_check(spark, data), ("stumps", 12, False, 3, 19.0, 1, 10.0, 13.0, 3.0, 0))
+
+
+def test_a_late_report_counts_once_on_the_day_of_its_pickup(spark, tables):
+    late = featured_trip(AUGUST, 17.0, reported_at=AUGUST + timedelta(days=3))
+    live = [featured_trip(AUGUST, 7.0), late, late, featured_trip(AUGUST, 121.0)]
+    live.append(featured_trip(AUGUST + timedelta(days=1), 12.0))
+    assert_rows(
+        monitor.daily_mae_degradation(spark, tables(live_trips=live, **model_tables())),
+        (date(2022, 8, 1), 2, 5.0, 4.0, 25.0, True),
+        (date(2022, 8, 2), 1, 2.0, 4.0, -50.0, False),
+    )
+
+
+def test_a_changed_mix_is_attributed_and_slower_traffic_is_not(spark, tables):
+    longer, slower = featured_trip(AUGUST, 26.0, trip_distance=9.0), featured_trip(AUGUST + timedelta(days=13), 15.0)
+    data = tables(trip_features=[featured_trip(TEST_DAY, 10.0)], live_trips=[longer, slower, slower], **model_tables())
+    shifts = explain.explain_weekly_shift(spark, data)
+    assert shifts.count() == 24
+    assert_rows(
+        shifts.where("feature = 'trip_distance' OR attribution_shift != 0"),
+        (date(2022, 8, 1), "trip_distance", 1, 12.0, 4.0, 16.0, 0.0),
+        (date(2022, 8, 8), "trip_distance", 1, 4.0, 4.0, 0.0, 5.0),
+    )

@@ -12,6 +12,7 @@ from tripclock.functions.labels import (
     STANDARD_RATE,
     decode_labels,
 )
+from tripclock.functions.numeric import log_target
 from tripclock.models.model import Model
 from tripclock.models.scoring import output_to_minutes, require_features
 from tripclock.models.shapley import base_value, explanations
@@ -92,6 +93,34 @@ def importance(explained: DataFrame, model: Model) -> DataFrame:
     return means.withColumn("importance_rank", rank_by(F.desc("mean_abs_attribution"), "feature"))
 
 
+def shift_by_period(explained: DataFrame, baseline: DataFrame, model: Model, period: str) -> DataFrame:
+    """Per period and feature: how its attributions differ from those of the explained ``baseline``.
+
+    A period's ``attribution_shift`` adds up, over the features, to the change in the model's mean output.
+    ``unexplained_shift`` is the rest of the change in the mean label, in the unit of that output.
+    """
+    label = log_target(F.col(TARGET)) if model.log_transform else F.col(TARGET)
+    attributions = [F.col("attributions")[position] for position in range(len(model.features))]
+    means = (
+        F.count("*").alias("trips"),
+        F.array(*[F.avg(F.abs(attribution)) for attribution in attributions]).alias("sizes"),
+        F.array(*map(F.avg, attributions)).alias("effects"),
+        F.avg(label - F.col("model_output")).alias("residual"),
+    )
+    usual, position = baseline.agg(*means).first(), F.col("position")
+    usual_size, usual_effect = (F.lit(usual[name]).cast("array<double>")[position] for name in ("sizes", "effects"))
+    periods = explained.groupBy(period).agg(*means)
+    return periods.select("*", F.posexplode(F.lit(list(model.features))).alias("position", "feature")).select(
+        period,
+        "feature",
+        "trips",
+        F.col("sizes")[position].alias("importance"),
+        usual_size.alias("baseline_importance"),
+        (F.col("effects")[position] - usual_effect).alias("attribution_shift"),
+        (F.col("residual") - F.lit(usual.residual)).alias("unexplained_shift"),
+    )
+
+
 def distribution(explained: DataFrame, model: Model) -> DataFrame:
     """:func:`by_feature` with a ``scaled_value`` from 0 to 1 over each feature's range."""
     ranges = explained.selectExpr(*[f"array(min({n}), max({n})) AS {n}" for n in model.features]).first()

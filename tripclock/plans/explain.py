@@ -1,16 +1,18 @@
-"""Jobs that explain the champion's predictions on the test week with exact Shapley values."""
+"""Jobs that explain the champion's predictions with exact Shapley values."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripclock.frames import spread
+from tripclock.functions.clock import week_start
 from tripclock.models.model import Model
 from tripclock.models.scoring import predicted_minutes
 from tripclock.models.store import current_champion, read_saved_models
 from tripclock.operators import explanations
 from tripclock.operators.sampling import sample_exactly
-from tripclock.plans.inputs import read_split
+from tripclock.plans.inputs import read_labelled_live, read_split
 from tripclock.sources.folders import Versions, checkpoint, join_path, output_dir
 from tripclock.sources.results import write_reports
 
@@ -99,6 +101,17 @@ def exemplar_waterfalls(spark: SparkSession, data_dir: str, out_dir: str | None
     return explanations.waterfall(explanations.explain(exemplars, champion), champion, "exemplar")
 
 
+def explain_weekly_shift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Explain how each live week's durations differ from the test week's, feature by feature.
+
+    A large attribution shift means that the mix of trips has changed and the champion follows it. A large
+    unexplained shift means that the same trips take longer or less long, which only retraining can mend.
+    """
+    baseline, champion = _explain_test_week(spark, data_dir, out_dir)
+    live = read_labelled_live(spark, data_dir).withColumn("week_start", week_start(F.col("pickup_datetime")))
+    return explanations.shift_by_period(explanations.explain(live, champion), baseline, champion, "week_start")
+
+
 def _explain_test_week(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, Model]:
     test = spread(read_split(spark, data_dir).test)
     champion = current_champion(spark, data_dir, out_dir)

@@ -4,7 +4,7 @@ Shapley values are computed here from their definition, as a weighted sum over t
 features on each leaf's path.
 """
 
-from tripclock.plans.shared_sql import SPLIT, scored
+from tripclock.plans.shared_sql import FEATURE_LIST, LIVE, SPLIT, scored
 
 # ``explained`` has one row per test trip, chosen model and feature.
 _SHAPLEY = """
@@ -148,3 +148,19 @@ EXPLAIN_CHAMPION_CHECKLIST = f"""{_CHAMPION}, checks(check_no, observed, compare
     FROM checks
 )
 SELECT *, sum(passed::INT) OVER ()::INT AS checks_passed FROM verdicts"""
+
+# A live trip may share its id with a test trip, so ids are made even for the baseline and odd for the others.
+EXPLAIN_WEEKLY_SHIFT = f"""WITH RECURSIVE {SPLIT}, {LIVE}, compared AS (
+    SELECT 2 * trip_id::HUGEINT AS trip_id, NULL::DATE AS week_start, {FEATURE_LIST}, trip_duration_min FROM test
+    UNION ALL
+    SELECT 2 * trip_id::HUGEINT + 1, date_trunc('week', pickup_datetime)::DATE, {FEATURE_LIST}, trip_duration_min
+    FROM live
+), {scored("compared")}, {_SHAPLEY}, means AS (
+    SELECT week_start, feature, count(*) AS trips, avg(abs(attribution)) AS size, avg(attribution) AS effect,
+        avg(if((SELECT log_transform FROM chosen), ln(1 + actual_min), actual_min)) AS mean_label
+    FROM explained GROUP BY ALL
+)
+SELECT w.week_start, feature, w.trips, w.size AS importance, b.size AS baseline_importance,
+    w.effect - b.effect AS attribution_shift,
+    w.mean_label - b.mean_label - sum(attribution_shift) OVER (PARTITION BY w.week_start) AS unexplained_shift
+FROM means w JOIN means b USING (feature) WHERE w.week_start IS NOT NULL AND b.week_start IS NULL"""
