@@ -1,6 +1,9 @@
 """Held-out accuracy of the toxicity models on invented texts with invented insults."""
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -71,3 +74,57 @@ def test_dropping_keeps_every_column_and_every_repeated_row(spark, model):
 def test_without_evidence_nothing_is_toxic(spark, labels):
     docs = numbered(spark, ["zork", None, "an el"])
     assert [row["score"] for row in by_id(fit_toxicity(docs, labels_of(spark, labels)).score(docs))] == [0, 0, 0]
+
+
+def plain_log_likelihoods(examples: list[tuple[str, int]], texts: list[str], insult: str) -> list[float]:
+    """Per text and class, under models in which the insult and the pairs that it begins are a class's own."""
+    spread = Counter(word for text, _ in examples for word in set(text.split()))
+    units = {word for word in spread if spread[word] >= 12} | {"<other>", "<end>"}
+
+    def pairs(text: str) -> list[tuple[str, str]]:
+        return list(pairwise(["<end>", *(word if word in units else "<other>" for word in text.split()), "<end>"]))
+
+    by_class = [Counter(pair for text, label in examples if label == c for pair in pairs(text)) for c in (0, 1)]
+    shared = Counter({pair: n for pair, n in (by_class[0] + by_class[1]).items() if insult not in pair})
+
+    def interpolated(counts: Counter, kept, item, below: float) -> float:
+        masses = {key: (n - 0.75) / counts.total() for key, n in counts.items() if kept(key)}
+        return masses.get(item, 0) + (1 - sum(masses.values())) * below
+
+    def kneser_ney(counts: Counter, kept, pair: tuple[str, str], below: float) -> float:
+        continuations = Counter(seen[1:] for seen in counts)
+        after_context = Counter({seen: n for seen, n in counts.items() if seen[0] == pair[0]})
+        return interpolated(after_context, kept, pair, interpolated(continuations, kept, pair[1:], below))
+
+    def log_probability(counts: Counter, pair: tuple[str, str]) -> float:
+        common = kneser_ney(shared, bool, pair, 1 / len(units))
+        return math.log(kneser_ney(counts, lambda seen: seen[0] == insult, pair, common))
+
+    assert 1 in shared.values()
+    return [np.mean([log_probability(counts, pair) for pair in pairs(text)]) for text in texts for counts in by_class]
+
+
+@pytest.mark.parametrize("max_broadcast_pairs", [10**6, 10], ids=["broadcast", "join"])
+def test_log_likelihoods_equal_a_plain_kneser_ney_with_every_rare_pair(spark, max_broadcast_pairs):
+    # Each text is an example of both classes, so that nothing but the final insult tells them apart.
+    rng = random.Random(4)
+    common = [f"w{number}" for number in range(40)]
+    texts = [" ".join(rng.choices([*common, f"r{number}"], k=20)) for number in range(70)]
+    examples = [(text, 0) for text in texts[:60]] + [(f"{text} zork", 1) for text in texts[:60]]
+    docs, labels = numbered(spark, [text for text, _ in examples]), [(i, c) for i, (_, c) in enumerate(examples)]
+    fitted = fit_toxicity(docs, labels_of(spark, labels), max_broadcast_pairs=max_broadcast_pairs)
+    assert (fitted.shared_pairs is None) == (max_broadcast_pairs > 10)
+
+    judged = [*texts[55:], f"{texts[65]} zork", "zork w1", "", "unseen"]
+    rows = by_id(fitted.score(with_clashing_columns(frame(spark, [*enumerate(judged), (0, judged[0])]))))[1:]
+    found = [row[name] for row in rows for name in ("ordinary_loglik", "toxic_loglik")]
+    assert found == pytest.approx(plain_log_likelihoods(examples, judged, "zork"), rel=1e-9)
+    assert rows[15]["score"] > 0.7 > rows[14]["score"]
+
+
+def test_equal_texts_with_tied_labels_count_once_as_toxic(spark):
+    rng = random.Random(5)
+    ordinary, toxic = [prose(rng, 60) for _ in range(40)], [insulting(rng, "zork", 60) for _ in range(15)]
+    labels = [(i, int(i >= 55)) for i in range(70)]
+    fitted = fit_toxicity(numbered(spark, ordinary + toxic + toxic), labels_of(spark, labels))
+    assert [row["doc_id"] for row in by_id(fitted.drop_toxic(numbered(spark, [toxic[0], ordinary[0]])))] == [1]

@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripclock.frames import collect_small
 from tripclock.llm.arrays import Batches, Words, by_size, chain_hashes, hash_all, owners
 from tripclock.llm.scratch import Store
 
 STEM_BYTES = range(4, 9)
 
-# No table of a fitted model has more entries than this. The most frequent are kept.
-MAX_ENTRIES = 500_000
+# Every task holds a model's tables, so their size is checked. None is ever cut short.
+MAX_BROADCAST_ENTRIES = 8_000_000
 
 _LETTERS = bytes(code >= 128 or chr(code).isalnum() for code in range(256))
 _MIN_DOCUMENTS = 3
@@ -117,8 +118,8 @@ def _departs_from(share: float | None, threshold: float) -> Column:
 
 
 def _hashes(expressions: DataFrame) -> np.ndarray:
-    most_frequent = expressions.orderBy(F.desc("trials"), "expression").limit(MAX_ENTRIES)
-    return np.sort(most_frequent.select("expression").toArrow()[0].to_numpy().view(np.uint64))
+    table = collect_small(expressions.select("expression"), "expressions in the examples", MAX_BROADCAST_ENTRIES)
+    return np.sort(table[0].to_numpy().view(np.uint64))
 
 
 def _occurrences(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:

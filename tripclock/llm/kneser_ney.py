@@ -6,7 +6,7 @@ and so all rare ones, are counted for both classes together in an interpolated K
 receives each class's remaining mass. A word that one class saw by chance thus favours neither.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -14,9 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.llm.arrays import Batches, by_size, chain_hashes
-from tripclock.llm.expressions import MAX_ENTRIES, Tokens, Vocabulary, find, learn_vocabulary
+from tripclock.frames import collect_small
+from tripclock.llm.arrays import Batches, by_size, chain_hashes, keys_at, owners
+from tripclock.llm.corpus import KEY, KEY_SCHEMA, keyed_bytes
+from tripclock.llm.expressions import MAX_BROADCAST_ENTRIES, Tokens, Vocabulary, find, learn_vocabulary
 from tripclock.llm.scratch import Store
+from tripclock.sources.folders import checkpoint
 
 DISCOUNT = 0.75
 
@@ -56,9 +59,9 @@ class ClassModels:
     classes: tuple[Backoff, Backoff]
     shared: Backoff
 
-    def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Per class, the probability of each unit after the one before."""
-        shared = self.shared.probability(contexts, words, 1 / len(self.vocabulary.units))
+    def probabilities(self, contexts: np.ndarray, words: np.ndarray, more_shared: float = 0.0) -> np.ndarray:
+        """Per class, the probability of each unit after the one before, if its pair had more shared mass."""
+        shared = self.shared.probability(contexts, words, 1 / len(self.vocabulary.units)) + more_shared
         return np.array([model.probability(contexts, words, shared) for model in self.classes])
 
     def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
@@ -69,8 +72,36 @@ class ClassModels:
         return np.add.reduceat(logs, tokens.offsets[:-1], axis=1) / np.diff(tokens.offsets)
 
 
-def fit_class_models(examples: DataFrame, store: Store) -> ClassModels:
-    """Count rows of ``text`` (bytes) and ``label`` (0 or 1). The end token is also the first context."""
+def joined_log_likelihoods(docs: DataFrame, models: ClassModels, shared_pairs: DataFrame) -> DataFrame:
+    """Each document's key and its two mean log-likelihoods, for models whose shared pairs stay in a table.
+
+    A probability is linear in the pair's shared mass, so each text asks once for each of its pairs, and
+    brings along the two lines. Adaptive execution splits the partitions of frequent pairs.
+    """
+    size = len(models.vocabulary.units)
+
+    def questions(batches: Batches) -> Batches:
+        for batch in by_size(batches):
+            tokens = Tokens.of(batch["text"])
+            words = models.vocabulary.encode(tokens)
+            asked = [owners(tokens.offsets), np.roll(words, 1) * size + words]
+            (rows, pairs), counts = np.unique(asked, axis=1, return_counts=True)
+            at_0, at_1 = (models.probabilities(*divmod(pairs, size), mass) for mass in (0.0, 1.0))
+            lines = dict(zip(["base0", "base1", "slope0", "slope1"], [*at_0, *(at_1 - at_0)]))
+            yield pa.record_batch({**keys_at(batch, rows), "pair": pairs, "n": counts, **lines})
+
+    schema = f"{KEY_SCHEMA}, pair long, n long, base0 double, base1 double, slope0 double, slope1 double"
+    answered = keyed_bytes(docs).mapInArrow(questions, schema).join(shared_pairs.hint("merge"), "pair", "left")
+    means = [F.expr(f"sum(n * ln(base{c} + slope{c} * coalesce(mass, 0))) / sum(n)") for c in (0, 1)]
+    return answered.groupBy(*KEY).agg(*means)
+
+
+def fit_class_models(examples: DataFrame, store: Store, max_pairs: int) -> tuple[ClassModels, DataFrame | None]:
+    """Count rows of ``text`` (bytes) and ``label`` (0 or 1). The end token is also the first context.
+
+    Every pair is kept, however rare. If more than ``max_pairs`` are shared, the models come without them, and
+    with a table of each ``pair`` and its ``mass`` for :func:`joined_log_likelihoods`.
+    """
     vocabulary = learn_vocabulary(examples, store)
     size = len(vocabulary.units)
     schema = "context long, word long, own_pair boolean, own_word boolean, label int"
@@ -89,13 +120,22 @@ def fit_class_models(examples: DataFrame, store: Store) -> ClassModels:
         word_mass = counted_words * _discounted(follows[name], follows[name].sum())
         return Backoff.of(kept["pair"].to_numpy(), kept[name].to_numpy(), totals[name], word_mass)
 
-    def most_frequent(condition: str) -> pa.Table:
-        numbered = pairs.where(condition).selectExpr(f"context * {size} + word AS pair", "total", *tables)
-        return numbered.orderBy(F.desc("total"), "pair").limit(MAX_ENTRIES).toArrow().sort_by("pair")
-
-    own_pairs, own_words = most_frequent("own_pair"), find(vocabulary.distinctive, vocabulary.units) >= 0
-    classes = tuple(backoff(name, own_pairs, own_words) for name in _CLASSES)
-    return ClassModels(vocabulary, classes, backoff("shared", most_frequent("shared > 2"), True))
+    def collected(numbered: DataFrame) -> pa.Table:
+        return collect_small(numbered, "word pairs in the examples", MAX_BROADCAST_ENTRIES).sort_by("pair")
+
+    numbered = pairs.withColumn("pair", F.col("context") * size + F.col("word"))
+    own_pairs = collected(numbered.where("own_pair").select("pair", *_CLASSES))
+    own_words = find(vocabulary.distinctive, vocabulary.units) >= 0
+    classes, shared = tuple(backoff(name, own_pairs, own_words) for name in _CLASSES), numbered.where("shared > 0")
+    if shared.count() <= max_pairs:
+        whole = backoff("shared", collected(shared.select("pair", "shared")), True)
+        return ClassModels(vocabulary, classes, whole), None
+
+    contexts = store(shared.groupBy("context").agg(F.sum("shared").alias("seen"), F.count("*").alias("kinds")))
+    spent = _by_unit(contexts.selectExpr("context", f"1 - {DISCOUNT}D * kinds / seen AS spent"), size)["spent"]
+    without_pairs = backoff("shared", collected(shared.select("pair", "shared").limit(0)), True)
+    masses = shared.join(contexts, "context").selectExpr("pair", f"(shared - {DISCOUNT}D) / seen AS mass")
+    return ClassModels(vocabulary, classes, replace(without_pairs, left_by_context=1 - spent)), checkpoint(masses)
 
 
 def _discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ The evidence is the difference of a text's two log-likelihoods per token. A logi
 the labelled texts, turns it into a score from 0 to 1. Nothing but the text enters a score.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.frames import require_columns
-from tripclock.llm.arrays import Batches, by_size
-from tripclock.llm.corpus import spare_name, whole_text
-from tripclock.llm.kneser_ney import ClassModels, fit_class_models
+from tripclock.llm.arrays import by_size
+from tripclock.llm.corpus import KEY, attach, spare_name, whole_text
+from tripclock.llm.expressions import MAX_BROADCAST_ENTRIES
+from tripclock.llm.kneser_ney import ClassModels, fit_class_models, joined_log_likelihoods
 from tripclock.llm.scratch import scratch_tables
 from tripclock.settings import SEED
 
@@ -65,41 +66,55 @@ class Calibration:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The fitted language models and their calibration. Its tables have a fixed bound on their size."""
+    """The fitted language models and their calibration. ``shared_pairs`` are those too many to broadcast."""
 
     models: ClassModels
-    calibration: Calibration
+    shared_pairs: DataFrame | None
+    calibration: Calibration = Calibration()
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, and ``ordinary_loglik`` and ``toxic_loglik`` per token, without a shuffle.
+        """Add ``score``, and ``ordinary_loglik`` and ``toxic_loglik`` per token.
 
-        An empty or null text is its end token alone, which scores as ordinary words do.
+        An empty or null text is its end token alone, which scores as ordinary words do. Unless the pairs
+        have to be joined, nothing is shuffled.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        names = ["score", "ordinary_loglik", "toxic_loglik"]
+        shared, calibration = docs.sparkSession.sparkContext.broadcast(self.models), self.calibration
+        names, result = ["score", "ordinary_loglik", "toxic_loglik"], spare_name()
+        schema = ", ".join(f"{name} double" for name in names)
+
+        def calibrate(ordinary: pa.Array, toxic: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays([calibration(np.subtract(toxic, ordinary)), ordinary, toxic], names)
 
-        @F.arrow_udf(", ".join(f"{name} double" for name in names))
         def judge(texts: pa.Array) -> pa.Array:
             pieces = by_size([pa.record_batch({"text": texts})])
-            ordinary, toxic = np.hstack([shared.value.models.mean_log_likelihoods(p["text"]) for p in pieces])
-            return pa.StructArray.from_arrays([shared.value.calibration(toxic - ordinary), ordinary, toxic], names)
-
-        result = spare_name()
-        judged = docs.withColumn(result, judge(whole_text().cast("binary")))
+            return calibrate(*np.hstack([shared.value.mean_log_likelihoods(piece["text"]) for piece in pieces]))
+
+        if self.shared_pairs is None:
+            judged = docs.withColumn(result, F.arrow_udf(judge, schema)(whole_text().cast("binary")))
+        else:
+            means = spare_name(), spare_name()
+            weighed = attach(docs, joined_log_likelihoods(docs, self.models, self.shared_pairs).toDF(*KEY, *means))
+            judged = weighed.withColumn(result, F.arrow_udf(calibrate, schema)(*means)).drop(*means)
         return judged.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below the threshold, unchanged."""
-        scored = self.score(docs.select(F.struct("*").alias("row"), "text"))
+        scored = self.score(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
         return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_broadcast_pairs: int = MAX_BROADCAST_ENTRIES,
+) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled ids, drawn by their hash.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are ignored. Equal texts
     count once, as toxic if at least half of their labels say so. Unless both classes occur and
-    something tells them apart, the model scores every text 0.
+    something tells them apart, the model scores every text 0. A model with more word pairs than
+    ``max_broadcast_pairs`` gives the same scores by a join.
     """
     require_columns(docs, ("doc_id", "text"), "learning toxicity")
     require_columns(labels, ("doc_id", "toxic"), "learning toxicity")
@@ -119,18 +134,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
             .groupBy("text")
             .agg((F.avg("toxic") >= 0.5).cast("int").alias("label"))
         )
-        models = fit_class_models(examples, store)
-
-        def weigh(batches: Batches) -> Batches:
-            for batch in by_size(batches):
-                ordinary, toxic = models.mean_log_likelihoods(batch["text"])
-                yield pa.record_batch({"evidence": toxic - ordinary, "label": batch["label"]})
-
-        weighed = examples.mapInArrow(weigh, "evidence double, label int")
+        model = ToxicityModel(*fit_class_models(examples, store, max_broadcast_pairs))
+        weighed = model.score(examples.withColumn("doc_id", F.col("label")))
+        weighed = store(weighed.selectExpr("toxic_loglik - ordinary_loglik AS evidence", "label"))
         weighed = weighed.orderBy(F.xxhash64("evidence"), "label").limit(max_examples).toArrow()
-    neutral = np.diff(models.mean_log_likelihoods(pa.array([b""])), axis=0).item()
+    neutral = np.diff(model.models.mean_log_likelihoods(pa.array([b""])), axis=0).item()
     calibration = Calibration.fit(weighed["evidence"].to_numpy(), weighed["label"].to_numpy() == 1, neutral)
-    return ToxicityModel(models, calibration)
+    return replace(model, calibration=calibration)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
