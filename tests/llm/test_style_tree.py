@@ -1,13 +1,17 @@
 """Reading single pages, and telling a site's template from its articles. All pages are made up."""
 
+import math
 import random
+from collections import Counter, defaultdict
+from statistics import mean
 
 import pytest
 
 from tests.llm.corpora import prose, with_clashing_columns
 from tripclock.frames import local_frame
 from tripclock.llm.page_structure import PageStructure
-from tripclock.llm.style_tree import extract_main_text
+from tripclock.llm.scratch import scratch_tables
+from tripclock.llm.style_tree import extract_main_text, node_importance, page_trees
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -24,6 +28,12 @@ SCHEMA = "page_id long, url string, html string"
         ('<p>a<span hidden>h</span>b<svg/>c<button>go</button><i style="display: none">n</i>', "abc"),
         ("</div><table><tr><td>a<td>b<tr><td>c</table><p>cut off <a href='", "a b c cut off"),
         ("<form>Search<article>x<form>f</form></article></form>", "x"),
+        ('<article class="post comments-open"><h2>T</h2><p>x</p></article><ol class="comment-list"><li>c', "T x"),
+        ("<form><nav>menu</nav><div>The story</div><form>f</form></form>", "The story"),
+        ('<article><h2 id="social-impact">S</h2><section id="related-work"><p>R</p></section></article>', "S R"),
+        ('<div id="header"><h1>Site</h1></div><div class="entry-header"><h1>T</h1></div><p>The story', "T The story"),
+        ('<div class="content-sidebar"><h1>T</h1><p>The story</p><div class="sidebar">s</div></div>', "T The story"),
+        ('<p>The story</p><div class="related"><article>teaser</article></div><form>A longer label', "The story"),
         pytest.param(f"&#{'9' * 5000};", "\ufffd", id="endless number"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
@@ -105,3 +115,70 @@ def test_copies_nulls_and_clashing_columns(spark):
 
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(local_frame(spark, [], SCHEMA)).collect() == []
+
+
+def test_the_tree_overrules_a_class_word_inside_the_main_branch_only(spark):
+    rng, pages, expected = random.Random(4), [], []
+    for _ in range(6):
+        story, warning, teaser, comment = (prose(rng, 15) for _ in range(4))
+        inside = f'<p>{story}</p><div class="notice">{warning}</div><div class="share">Tell a friend</div>'
+        outside = f'<div class="sidebar">{teaser}</div><div class="comments"><p>{comment}</p></div>'
+        pages += [("marked", f"<article>{inside}</article>{outside}"), ("plain", f"<div>{inside}</div>{outside}")]
+        pages.append(("gazette", f'<div class="cookie">We bake</div><div class="legal-notice"><p>{story}</p></div>'))
+        expected += [f"{story} {warning}", f"{story} {warning}", story]
+    pages.append(("alone", f"<article>{inside}</article>{outside}"))
+    assert texts_of(spark, pages) == [*expected, story]
+
+
+def test_the_depth_of_a_template_does_not_matter(spark):
+    rng = random.Random(5)
+    stories = [(depth, prose(rng, 20)) for depth in (5, 60, 3_000) for _ in range(4)]
+    pages = [(f"depth{depth}", "<div>" * depth + unmarked_page([story], "Buy")) for depth, story in stories]
+    assert texts_of(spark, pages) == [story for _, story in stories]
+
+
+def test_of_equally_long_blocks_the_first_is_the_main_one(spark):
+    # Every text is reprinted by three hosts, so only the main branch stays.
+    layouts = [f"<div><div>first {n}</div></div><div><div>other {n}</div></div>" for n in range(3)]
+    pages = [(f"site{host}", f"{layout}{host}") for host in range(3) for layout in layouts]
+    assert texts_of(spark, pages) == [f"first {n}" for n in range(3)] * 3
+
+
+def plain_importances(pages: list[str]) -> dict[int, tuple[float, float]]:
+    """Each node's importance in the host and in its section, for different pages of one host."""
+    parsed, texts, styles, parents = list(map(PageStructure, pages)), defaultdict(Counter), defaultdict(Counter), {}
+    for page in parsed:
+        parents |= page.parents
+        for node, text in {block[:2] for block in page.blocks}:
+            texts[node][text] += 1
+        for node, children in page.styles.items():
+            styles[node][tuple(children)] += 1
+    below = defaultdict(list)
+    for node, counts in texts.items():
+        section = sum(node in page.parents for page in parsed)
+        values = [(1 - math.log(n, len(pages)), 1 - math.log(n, max(section, 2))) for n in counts.values()]
+        while node is not None:
+            below[node] += values
+            node = parents.get(node)
+
+    def importance(node: int, content: float) -> float:
+        total, weight = styles[node].total(), 0.9 ** len(styles[node])
+        entropy = -sum(n / total * math.log(n / total, total) for n in styles[node].values()) if total > 1 else 1
+        return (1 - weight) * entropy + weight * content
+
+    return {node: tuple(importance(node, mean(scope)) for scope in zip(*values)) for node, values in below.items()}
+
+
+def test_importances_match_their_definition(spark):
+    rng = random.Random(6)
+
+    def branch(depth: int) -> str:
+        tag, text = rng.choice(["div", "section"]), f"<p>{rng.choice(['Home', 'About', prose(rng, 3)])}</p>"
+        return f"<{tag}>{''.join(branch(depth - 1) for _ in range(rng.randint(0, 2) * (depth > 0)))}{text}</{tag}>"
+
+    pages = [f"{branch(6)}<p>page {number}</p>" for number in range(25)]
+    rows = local_frame(spark, [(i, "https://one.example/", html) for i, html in enumerate(pages)], SCHEMA)
+    with scratch_tables(spark) as store:
+        found = node_importance(store(page_trees(rows)), store).collect()
+    expected = {node: pytest.approx(values, abs=1e-8) for node, values in plain_importances(pages).items()}
+    assert {row.node: (row.in_host, row.in_section) for row in found} == expected

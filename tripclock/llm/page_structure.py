@@ -1,16 +1,19 @@
 """Split one HTML page into its block elements and the runs of text in them.
 
 A node is named by a hash of the labels on its path, so that the same part of a template has the
-same name on every page. Broken markup is read as far as it goes.
+same name on every page. Broken markup is read as far as it goes, and to any depth.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+ROOT = 0
+
 # Elements that hold a page's layout. Siblings of the same kind are told apart by their position.
 _CONTAINERS = frozenset(
     "article aside center details dialog div fieldset figure footer form header main menu nav section "
@@ -18,7 +21,8 @@ _CONTAINERS = frozenset(
 )
 # Elements of running text. However many siblings there are, they are one node.
 _FLOW = frozenset("address blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split())
-_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"blockquote", "p", "pre"}
 # Elements whose children belong together, so that no branch of the page starts inside them.
 _UNDIVIDED = _FLOW | frozenset("table tbody tfoot thead tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -33,15 +37,24 @@ _CLOSES = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, and words in a class, id or role, with which pages themselves mark what is not the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# Tags and roles with which pages declare what is not the article.
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
+# Words at either end of a class or id that hint at the same.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination "
-    "popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer header "
+    "masthead menu nav navbar navigation newsletter notice pagination popup promo related share sidebar social "
+    "sponsor sponsored subscribe".split()
 )
-# Names that start with these describe a wrapper's state or topic, as in "has-sidebar".
+_COMMENT_WORDS = frozenset(["comment", "comments"])
+# Names that start or end with these describe a wrapper's topic or state, as in "has-sidebar" or "menu-open".
 _DESCRIBING_WORDS = frozenset("category has is layout no tag with without".split())
+_STATE_WORDS = frozenset("allowed closed disabled enabled off on open".split())
+# A header that is named after one of these holds the headline.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# The marks that an element can have.
+_DECLARED, _COMMENT, _FORM, _HINT = 1, 2, 4, 8
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -53,42 +66,66 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _OUT_OF_RANGE = re.compile("&#[0-9]{100,};?")
 
-# Elements nested deeper than this are merged into their ancestor. Their text is kept.
-_MAX_DEPTH = 48
-
 
 def name_of(text: str, within: int = 0) -> int:
     """A hash that fits a signed 64-bit column."""
     return xxh3_64_intdigest(text.encode(), within) >> 1
 
 
+class Role(NamedTuple):
+    """What the markup tells about a block.
+
+    Attributes:
+        only_hinted: nothing but a class or id speaks against it.
+        in_article: it lies in the page's marked article.
+        running: it is that article's running text: its headline, or text without a box or class of its own.
+        prose: it is a heading or a paragraph.
+        branch: the node that it shares with its neighbours.
+    """
+
+    only_hinted: bool
+    in_article: bool
+    running: bool
+    prose: bool
+    branch: int
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
-    path: tuple[int, ...]
+    node: int = ROOT
+    parent: "_Element | None" = None
     hidden: bool = False
-    marks: frozenset[str] = frozenset()
+    own_marks: int = 0
     in_article: bool = False
     running: bool = False
-    branch_depth: int = 1
+    branch: int = ROOT
+    marks: int = 0
+    holds: set[str] = field(default_factory=set)
     siblings: dict[str, int] = field(default_factory=dict)
 
+    def announce(self, landmark: str) -> None:
+        """Tell the element and all its ancestors that they hold something."""
+        element = self
+        while element and landmark not in element.holds:
+            element.holds.add(landmark)
+            element = element.parent
+
 
 class PageStructure:
     """A parsed page.
 
-    ``styles`` maps each element's path to the labels of its children. ``blocks`` lists, in page
-    order, each run of text as its path, its text, and whether the markup says it is no part of the
-    article: it is furniture, lies outside a marked article, or is mostly links where none is marked.
-
-    ``roles`` says of each block whether it lies in a marked article, whether it is that article's running
-    text (its headline, or text without a box or class of its own), whether it is a heading or paragraph,
-    and how many nodes of its path lead to the branch that it shares with its neighbours.
+    ``parents`` links each node to its parent, which is listed before it. ``styles`` has the labels of each
+    element's children. ``blocks`` lists, in page order, each run of text as its node, its text, and whether
+    the markup alone says it is no part of the article: it is furniture, lies outside a marked article, or is
+    mostly links where none is marked. ``roles`` has the :class:`Role` of each block.
     """
 
     def __init__(self, html: str):
-        self.styles: dict[tuple[int, ...], dict[str, None]] = {}
-        self._open, self._open_tags = [_Element("", (0,))], Counter()
+        self.parents: dict[int, int] = {}
+        self.styles: dict[int, dict[str, None]] = {}
+        self._elements = [_Element("")]
+        self._open, self._open_tags = self._elements[:], Counter()
         self._runs, self._pieces, self._linked, self._in_link = [], [], 0, False
 
         parts = _MARKUP.split(html)
@@ -102,20 +139,38 @@ class PageStructure:
                 self._add_text(text)
         self._end_run()
 
+        self._clear_wrappers()
         has_article = any(element.in_article and not element.marks for element, *_ in self._runs)
-        self.blocks = [
-            (path, text, bool(element.marks) or (not element.in_article if has_article else mostly_links))
-            for element, path, text, mostly_links in self._runs
-        ]
-        self.roles = [
-            (
-                has_article and element.in_article,
-                element.running and element.tag in _FLOW and not element.marks,
-                element.tag in _PROSE,
-                element.branch_depth,
-            )
-            for element, *_ in self._runs
-        ]
+        self.blocks, self.roles = [], []
+        for element, node, text, mostly_links in self._runs:
+            astray = not element.in_article if has_article else mostly_links
+            only_hinted = element.marks == _HINT and not (astray or mostly_links)
+            running = element.running and element.tag in _FLOW and not element.marks
+            in_article = has_article and element.in_article
+            self.blocks.append((node, text, bool(element.marks) or astray))
+            self.roles.append(Role(only_hinted, in_article, running, element.tag in _PROSE, element.branch))
+
+    def _clear_wrappers(self) -> None:
+        """Hand the marks down, except those of the elements that wrap the page's main branch.
+
+        A comment holds no headline. A hint is void where it holds the longest text together with a headline
+        or an article. So is a form that holds either of those two, or all the text that there is.
+        """
+        for element in self._elements[1:]:
+            if "headline" in element.holds:
+                element.own_marks &= ~_COMMENT
+            element.marks = element.parent.marks | element.own_marks
+        eligible = [run for run in self._runs if not run[0].marks & (_DECLARED | _COMMENT) and not run[3]]
+        if eligible:
+            max(eligible, key=lambda run: len(run[2]))[0].announce("longest")
+        all_in_forms = all(element.marks for element, *_ in eligible)
+        for element in self._elements[1:]:
+            has_landmark, has_longest = bool(element.holds - {"longest"}), "longest" in element.holds
+            if has_landmark and has_longest:
+                element.own_marks &= ~_HINT
+            if element.own_marks & _FORM and (has_landmark or has_longest and all_in_forms):
+                element.own_marks, all_in_forms = element.own_marks & ~_FORM, False
+            element.marks = element.parent.marks | element.own_marks
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].hidden:
@@ -128,7 +183,7 @@ class PageStructure:
                 self._add_text(" ")
             return
         self._in_link |= tag == "a"
-        label, marks, hidden, article = _describe(tag, attributes)
+        label, marks, hidden, article = _describe(tag, attributes, self._open[-1].in_article)
         is_block = tag in _CONTAINERS or tag in _FLOW
         if not is_block and (attributes.endswith("/") or not (marks or hidden)):
             return
@@ -141,13 +196,14 @@ class PageStructure:
         if tag in _CONTAINERS:
             parent.siblings[label] = number = parent.siblings.get(label, 0) + 1
             label = f"{label}:{number}"
-        # An article's own header holds its headline, and some sites wrap the whole page in a form.
-        harmless = {"header"} if parent.in_article else {"form"} if article else set()
-        marks, path = (parent.marks | marks) - harmless, self._child(parent, label)[:_MAX_DEPTH]
-        in_article = parent.in_article or article
-        running = article or parent.running and (label in _FLOW or tag in ("h1", "header"))
-        branch_depth = parent.branch_depth if parent.tag in _UNDIVIDED else len(parent.path)
-        self._open.append(_Element(tag, path, parent.hidden or hidden, marks, in_article, running, branch_depth))
+        node, in_article = self._child(parent, label), parent.in_article or article
+        running = article or parent.running and (label in _FLOW or tag in _HEADINGS or tag == "header")
+        branch = parent.branch if parent.tag in _UNDIVIDED else parent.node
+        element = _Element(tag, node, parent, parent.hidden or hidden, marks, in_article, running, branch)
+        if article or tag == "h1":
+            element.announce("article" if article else "headline")
+        self._elements.append(element)
+        self._open.append(element)
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -165,23 +221,42 @@ class PageStructure:
                 self._runs.append((element, self._child(element, "#text"), text, 5 * self._linked >= 4 * len(text)))
             self._pieces, self._linked = [], 0
 
-    def _child(self, parent: _Element, label: str) -> tuple[int, ...]:
-        self.styles.setdefault(parent.path, {})[label] = None
-        return (*parent.path, name_of(label, parent.path[-1]))
+    def _child(self, parent: _Element, label: str) -> int:
+        self.styles.setdefault(parent.node, {})[label] = None
+        self.parents[node := name_of(label, parent.node)] = parent.node
+        return node
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool, bool]:
-    """A start tag's label, its furniture marks, and whether it is hidden and whether it is the article."""
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int, bool, bool]:
+    """A start tag's label, its marks, and whether it is hidden and whether it is the article."""
+    # An article's own header holds its headline.
+    declared = tag in _FURNITURE_TAGS and not (in_article and tag == "header")
+    form = _FORM * (tag == "form")
     if not attributes:
-        return tag, _FURNITURE_TAGS & {tag}, tag in _INVISIBLE, tag in ("article", "main")
+        return tag, _DECLARED * declared | form, tag in _INVISIBLE, tag in ("article", "main")
+
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
-    # Digits are left out, since they number the posts of a template.
-    words = [found for name in names if (found := re.findall("[a-z]+", name))]
-    ends = {word for found in words if found[0] not in _DESCRIBING_WORDS for word in (found[0], found[-1])}
+    classes, ids, roles = (_names(values.get(name, "")) for name in ("class", "id", "role"))
+    # The id of a heading or a section is mostly made from its title, as in "related-work".
+    plain_ids = [words for words in ids if tag not in _HEADINGS and (tag != "section" or len(words) == 1)]
+    hints = _FURNITURE_WORDS & _end_words(classes + plain_ids)
+    if in_article or any(words[0] in _ARTICLE_WORDS and words[-1] == "header" for words in classes + ids):
+        declared, hints = declared and tag != "header", hints - {"header"}
+    declared |= values.get("role") in _FURNITURE_ROLES
+    is_comment = bool(_COMMENT_WORDS & _end_words(classes + ids))
     return (
-        ".".join([tag, *sorted(map("-".join, words))]),
-        _FURNITURE_TAGS & {tag} | _FURNITURE_WORDS & ends,
+        ".".join([tag, *sorted(map("-".join, classes + ids + roles))]),
+        _DECLARED * declared | _COMMENT * is_comment | form | _HINT * bool(hints),
         tag in _INVISIBLE or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""),
         tag in ("article", "main") or values.get("role") == "main",
     )
+
+
+def _names(attribute: str) -> list[list[str]]:
+    """The words of each name. Digits are left out, since they number the posts of a template."""
+    return [words for name in attribute.split() if (words := re.findall("[a-z]+", name))]
+
+
+def _end_words(names: list[list[str]]) -> set[str]:
+    telling = (words for words in names if words[0] not in _DESCRIBING_WORDS and words[-1] not in _STATE_WORDS)
+    return {word for words in telling for word in (words[0], words[-1])}

@@ -12,11 +12,14 @@ for a template. One takes the entropy over just the pages that have the node, wh
 of a small section. The other counts a text over all hosts that have it at the same path, which exposes
 adverts and notices that rotate too fast for one small host to show them twice.
 
-Entropy cannot see furniture that changes from page to page, such as reader comments, nor judge a
-host with very few pages. What a page's own markup declares to be furniture is therefore removed too.
+Entropy cannot see furniture that changes from page to page, such as reader comments, so what a page
+declares to be furniture or comments is removed too. Words like "share" or "notice" in a class are only a
+prior. Inside the main branch the tree overrules them wherever it has enough pages to judge by.
 """
 
-from collections.abc import Callable
+import marshal
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from tripclock.frames import broadcast_if_small, require_columns
 from tripclock.llm.arrays import Batches, by_size
-from tripclock.llm.page_structure import PageStructure, name_of
+from tripclock.llm.page_structure import ROOT, PageStructure, Role, name_of
 from tripclock.llm.scratch import Store, scratch_tables
 from tripclock.sources.folders import checkpoint
 
@@ -37,13 +40,20 @@ MIN_PAGES = 3
 _ATTENUATION = 0.9
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _NODE = ["host", "node"]
-_NODES = "content long, nodes array<struct<path: array<long>, is_text: boolean, features: array<long>>>"
-_BLOCKS = (
-    "blocks array<struct<path: array<long>, text: string, marked: boolean, "
-    "in_article: boolean, running: boolean, prose: boolean, branch_depth: int>>"
-)
-# The pages among which a node is judged: its host's, those of them that have the node, and all.
-_SCOPES = ("in_host", "in_section", "across_hosts")
+# A node links to its ancestors 1, 2, 4, ... levels up, so that a page's size grows only with its nodes.
+_NODES = "content long, nodes array<struct<node: long, links: array<long>, is_text: boolean, features: array<long>>>"
+_PACKED = "packed binary"
+
+
+class _Noise(NamedTuple):
+    """Whether a branch is unimportant among its host's pages, those of them that have it, and all pages."""
+
+    in_host: bool = False
+    in_section: bool = False
+    across_hosts: bool = False
+
+
+_SCOPES = _Noise._fields
 
 
 def extract_main_text(
@@ -54,87 +64,51 @@ def extract_main_text(
     Character references are decoded, white space is collapsed, and blocks are joined by one space.
     Null or empty HTML gives an empty text. Pages without a url count as one host. Copies of a page
     count once in the tree, and a node is judged only if ``min_pages`` different pages have it. A page
-    that consists of unimportant branches alone keeps them. Other columns are ignored.
+    that consists of unimportant branches alone keeps them. Of equally long blocks, the first counts as the
+    longest. Other columns are ignored.
     """
     require_columns(pages, ("page_id", "url", "html"), "extracting main text")
     if min_pages < 2:
         raise ValueError("min_pages must be at least 2")
     with scratch_tables(pages.sparkSession) as store:
-        trees = store(_parse(pages, ["host"], _NODES))
+        trees = store(page_trees(pages))
         judged = node_importance(trees, store).where(F.col("pages") >= min_pages)
-        noisy = store(
-            judged.select("host", F.explode("path").alias("node"), *_SCOPES)
-            .groupBy(*_NODE)
-            .agg(*[(F.max(scope) < min_importance).alias(scope) for scope in _SCOPES])
-            .where(" OR ".join(_SCOPES))
-        )
+        branches = _over_subtrees(store(judged), F.max, _SCOPES)
+        noise = F.array(*[F.col(scope) < min_importance for scope in _SCOPES])
         # A host's pages with the same text nodes share a layout, whose list of branches is as short as a page.
-        paths = F.filter("nodes", lambda node: node["is_text"])["path"]
-        branches = checkpoint(
-            trees.select("host", "layout", F.explode(F.array_distinct(F.flatten(paths))).alias("node"))
+        layouts = checkpoint(
+            trees.select("host", "layout", F.explode("nodes.node").alias("node"))
             .distinct()
-            .join(noisy, _NODE)
+            .join(store(branches.select(*_NODE, noise.alias("noise"))), _NODE)
             .groupBy("layout")
-            .agg(*[F.collect_set(F.when(F.col(scope), F.col("node"))).alias(scope) for scope in _SCOPES])
+            .agg(F.collect_list(F.struct("node", "noise")).alias("branches"))
         )
 
-    unmarked = F.filter("blocks", lambda block: ~block["marked"]) if use_markup else F.col("blocks")
-    own = F.filter("unmarked", lambda block: block["running"] | ~_is_noise(block, "in_host"))
-    kept = F.when(F.size("important") > 0, F.col("important")).otherwise(F.col("unmarked"))
-    return (
-        _parse(pages, ["page_id", "url"], _BLOCKS)
-        .join(broadcast_if_small(branches), "layout", "left")
-        .withColumn("unmarked", unmarked)
-        .withColumn("own", own)
-        .withColumn("important", _without_surroundings(F.col("own")))
-        .select("page_id", "url", F.array_join(kept["text"], " ").alias("text"))
-    )
+    @F.arrow_udf("string")
+    def prune(packed_pages: pa.Array, page_branches: pa.Array) -> pa.Array:
+        texts = []
+        for packed, listed in zip(packed_pages, page_branches):
+            verdicts = {branch["node"]: _Noise(*branch["noise"]) for branch in listed.as_py() or ()}
+            texts.append(_main_text(*marshal.loads(packed.as_py()), verdicts, use_markup))
+        return pa.array(texts, pa.string())
 
-
-def _is_noise(block: Column, scope: str) -> Column:
-    return F.arrays_overlap(block["path"], F.coalesce(scope, F.array()))
-
-
-def _without_surroundings(blocks: Column) -> Column:
-    """Leave out the blocks outside the main branch that a section or other hosts repeat.
-
-    The main branch is the marked article. Without one it is the smallest branch that holds the headings,
-    the paragraphs and the longest text, leaving aside those of the section's template.
-    """
-    varied = F.filter(blocks, lambda block: ~_is_noise(block, "in_section"))
-
-    def by_length(block: Column) -> Column:
-        return F.struct(F.length(block["text"]), F.slice(block["path"], 1, block["branch_depth"]).alias("branch"))
-
-    def keep(in_main: Callable[[Column], Column]) -> Column:
-        return F.filter(
-            blocks, lambda block: in_main(block) | ~(_is_noise(block, "in_section") | _is_noise(block, "across_hosts"))
-        )
-
-    # As the last step of the aggregate, the filter gets the branch once instead of finding it for each block.
-    by_structure = F.aggregate(
-        F.filter(varied, lambda block: block["prose"]),
-        F.coalesce(F.array_max(F.transform(varied, by_length))["branch"], F.array()),
-        lambda branch, block: F.filter(branch, lambda node: F.array_contains(block["path"], node)),
-        lambda branch: keep(lambda block: F.slice(block["path"], 1, F.size(branch)) == branch),
-    )
-    by_markup = keep(lambda block: block["in_article"])
-    return F.when(F.array_contains(blocks["in_article"], True), by_markup).otherwise(by_structure)
+    parsed = _parse(pages, ["page_id", "url"], _PACKED).join(broadcast_if_small(layouts), "layout", "left")
+    return parsed.select("page_id", "url", prune("packed", "branches").alias("text"))
 
 
 def node_importance(trees: DataFrame, store: Store) -> DataFrame:
-    """The merged trees: each node's ``host`` and ``path``, the ``pages`` that have it, and its importance per scope."""
+    """The merged trees: each ``host``, ``node`` and its ``links``, the ``pages`` that have it, and its importances."""
     spread = store(
         _features(trees, ["content"]).where("is_text").groupBy("node", "feature").count().where("count > 1")
     )
-    n, pages, kinds = F.col("n"), F.col("pages"), F.col("kinds")
+    n, pages, kinds, is_text = F.col("n"), F.col("pages"), F.col("kinds"), F.col("is_text")
     presentation = 1 - F.zeroifnull(F.try_divide(F.sum(n * F.log(n)), F.sum(n) * F.log(F.sum(n))))
     nodes = store(
         _features(trees, ["host", "content"])
-        .groupBy(*_NODE, "path", "is_text", "feature")
+        .groupBy(*_NODE, "links", "is_text", "feature")
         .agg(F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("pages"))
         .join(spread, ["node", "feature"], "left")
-        .groupBy(*_NODE, "path", "is_text")
+        .groupBy(*_NODE, "links", "is_text")
         .agg(
             F.sum(pages).alias("pages"),
             F.count("*").alias("kinds"),
@@ -143,23 +117,87 @@ def node_importance(trees: DataFrame, store: Store) -> DataFrame:
             F.avg(1 / F.coalesce("count", F.lit(1))).alias("rarity"),
         )
     )
-    hosts = nodes.groupBy("host").agg(F.max(pages).alias("host_pages"))
+    # Both sides are stored and the result is too, which lets adaptive execution split a large host's join.
+    hosts = nodes.where(F.col("node") == ROOT).select("host", pages.alias("host_pages"))
     content = {
         "in_host": 1 - F.zeroifnull(F.try_divide("entropy", F.log("host_pages"))),
         "in_section": 1 - F.zeroifnull(F.try_divide("entropy", F.log(pages))),
         "across_hosts": F.col("rarity"),
+        "texts": F.lit(1),
     }
-    below = (
-        nodes.where("is_text")
-        .join(hosts, "host")
-        .withColumn("node", F.explode("path"))
-        .groupBy(*_NODE)
-        .agg(*[(F.sum(kinds * content[scope]) / F.sum(kinds)).alias(scope) for scope in _SCOPES])
-    )
-    of_content = F.when(F.col("is_text"), 1.0).otherwise(F.pow(_ATTENUATION, kinds))
+    weighted = {name: F.when(is_text, kinds * value) for name, value in content.items()}
+    below = _over_subtrees(store(nodes.join(hosts, "host").withColumns(weighted)), F.sum, list(weighted))
+
+    of_content = F.when(is_text, 1.0).otherwise(F.pow(_ATTENUATION, kinds))
     of_style = (1 - of_content) * F.col("presentation")
-    importances = [F.round(of_style + of_content * F.col(scope), 9).alias(scope) for scope in _SCOPES]
-    return nodes.join(below, _NODE).select("host", "path", pages, *importances)
+    importances = [F.round(of_style + of_content * F.col(scope) / F.col("texts"), 9).alias(scope) for scope in _SCOPES]
+    return below.select(*_NODE, "links", pages, *importances)
+
+
+def page_trees(pages: DataFrame) -> DataFrame:
+    """Each page's ``host``, a hash of its ``content``, and those of its ``nodes`` that have text below them."""
+    return _parse(pages, ["host"], _NODES)
+
+
+def _over_subtrees(nodes: DataFrame, combine: Callable[[str], Column], figures: Sequence[str]) -> DataFrame:
+    """Replace some columns of stored nodes by their sum or maximum over each node's whole subtree.
+
+    In step k every node hands what it has gathered to its ancestor 2^k levels up, so each step doubles the
+    depth that is covered and makes at most one more row per node.
+    """
+    others = [name for name in nodes.columns if name not in (*_NODE, *figures)]
+    for step in range(nodes.agg(F.max(F.size("links"))).first()[0] or 0):
+        takers = F.posexplode(F.array_compact(F.array("node", F.get("links", step)))).alias("handed_up", "node")
+        own = [F.first(F.when(F.col("handed_up") == 0, F.col(name)), ignorenulls=True).alias(name) for name in others]
+        rows = nodes.select("host", takers, *figures, *others)
+        nodes = rows.groupBy(*_NODE).agg(*[combine(name).alias(name) for name in figures], *own)
+    return nodes
+
+
+class _Block(NamedTuple):
+    node: int
+    text: str
+    marked: bool
+    role: Role
+    noise: _Noise
+
+
+def _main_text(
+    parents: Mapping[int, int], runs: Sequence[tuple], verdicts: Mapping[int, _Noise], use_markup: bool
+) -> str:
+    """Prune one page. A node that too few pages have is judged like its nearest ancestor that enough have."""
+    noise = {ROOT: verdicts.get(ROOT, _Noise())}
+    for node, parent in parents.items():
+        noise[node] = verdicts.get(node, noise[parent])
+    blocks = [_Block(node, text, marked and use_markup, Role(*role), noise[node]) for node, text, marked, *role in runs]
+
+    def is_cleared(block: _Block) -> bool:
+        return block.role.only_hinted and block.node in verdicts and not any(block.noise)
+
+    own = [b for b in blocks if (is_cleared(b) if b.marked else b.role.running or not b.noise.in_host)]
+    in_main = _main_branch([block for block in own if not block.marked] or own, parents)
+    kept = [b for b in own if in_main(b) or not (b.marked or b.noise.in_section or b.noise.across_hosts)]
+    return " ".join(block.text for block in kept or (block for block in blocks if not block.marked))
+
+
+def _main_branch(blocks: Sequence[_Block], parents: Mapping[int, int]) -> Callable[[_Block], bool]:
+    """The test for lying in the main branch, which is the marked article.
+
+    Without one it is the smallest branch that holds the headings, the paragraphs and the longest text,
+    leaving aside those of the section's template.
+    """
+    if any(block.role.in_article for block in blocks):
+        return lambda block: block.role.in_article
+    varied = [block for block in blocks if not block.noise.in_section]
+    trunk = [max(varied, key=lambda block: len(block.text)).role.branch if varied else ROOT]
+    while trunk[-1] != ROOT:
+        trunk.append(parents[trunk[-1]])
+    # For every node, how far above the longest text its way to the root meets that text's.
+    meets_at = {node: height for height, node in enumerate(trunk)}
+    for node, parent in parents.items():
+        meets_at.setdefault(node, meets_at[parent])
+    top = max((meets_at[block.node] for block in varied if block.role.prose), default=0)
+    return lambda block: meets_at[block.node] <= top
 
 
 def _features(trees: DataFrame, same_page: list[str]) -> DataFrame:
@@ -168,21 +206,21 @@ def _features(trees: DataFrame, same_page: list[str]) -> DataFrame:
         trees.groupBy(*same_page)
         .agg(F.min_by("nodes", F.xxhash64("nodes")).alias("nodes"))
         .select(*same_page, F.inline("nodes"))
-        .select("*", F.element_at("path", -1).alias("node"), F.posexplode("features").alias("place", "feature"))
+        .select("*", F.posexplode("features").alias("place", "feature"))
     )
 
 
 def _parse(pages: DataFrame, carry: list[str], wanted: str) -> DataFrame:
-    """Each page's ``layout`` with its nodes or its blocks. Parsing twice is cheaper than storing the text."""
+    """Each page's ``layout`` with its nodes or its packed blocks. Parsing twice is cheaper than storing texts."""
     parsed = StructType.fromDDL(f"layout long, {wanted}")
-    arrow_schema, describe = to_arrow_schema(parsed), _nodes if wanted == _NODES else _blocks
+    arrow_schema, describe = to_arrow_schema(parsed), _nodes if wanted == _NODES else _packed
 
     def parse(batches: Batches) -> Batches:
         for batch in by_size(batches):
             rows = []
             for host, html in zip(batch["host"].to_pylist(), batch["text"].to_pylist()):
                 page = PageStructure(html.decode(errors="replace"))
-                layout = name_of(f"{host} {sorted({path[-1] for path, *_ in page.blocks})}")
+                layout = name_of(f"{host} {sorted({node for node, *_ in page.blocks})}")
                 rows.append({"layout": layout, **describe(page, host)})
             found = pa.RecordBatch.from_pylist(rows, arrow_schema)
             yield pa.record_batch([*batch.select(carry).columns, *found.columns], [*carry, *arrow_schema.names])
@@ -201,14 +239,25 @@ def _nodes(page: PageStructure, host: str) -> dict:
 
     Templates fill in the site's name, so texts are compared without it.
     """
-    texts = {}
-    for path, text, _ in page.blocks:
-        texts.setdefault(path, set()).add(name_of(text.replace(host, "")))
-    nodes = [(path, False, [name_of(" ".join(children))]) for path, children in page.styles.items()]
-    nodes += [(path, True, list(features)) for path, features in texts.items()]
-    content = [name_of(text, path[-1]) for path, text, marked in page.blocks if not marked]
-    return {"content": name_of(str(content)), "nodes": nodes}
-
-
-def _blocks(page: PageStructure, host: str) -> dict:
-    return {"blocks": [block + role for block, role in zip(page.blocks, page.roles)]}
+    texts, links = {}, {ROOT: []}
+    for node, text, _ in page.blocks:
+        texts.setdefault(node, set()).add(name_of(text.replace(host, "")))
+    for node, parent in page.parents.items():
+        links[node] = upwards = [parent]
+        while len(further := links[upwards[-1]]) >= len(upwards):
+            upwards.append(further[len(upwards) - 1])
+    holders = set()
+    for node, parent in reversed(page.parents.items()):
+        if node in texts or node in holders:
+            holders.add(parent)
+
+    nodes = [(node, links[node], False, [name_of(" ".join(page.styles[node]))]) for node in holders]
+    nodes += [(node, links[node], True, list(features)) for node, features in texts.items()]
+    unmarked = [(node, text) for node, text, marked in page.blocks if not marked]
+    content = unmarked or [block[:2] for block, role in zip(page.blocks, page.roles) if role.only_hinted]
+    return {"content": name_of(str([name_of(text, node) for node, text in content])), "nodes": nodes}
+
+
+def _packed(page: PageStructure, host: str) -> dict:
+    """The page as plain values. They only pass through a join, so Spark need not look into them."""
+    return {"packed": marshal.dumps((page.parents, [block + role for block, role in zip(page.blocks, page.roles)]))}
