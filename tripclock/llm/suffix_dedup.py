@@ -3,13 +3,13 @@
 Sorting a suffix per byte would shuffle the corpus some hundred times over. Suffixes start at
 winnowed anchors instead, which fall on the same places of equal text wherever it stands.
 
-1. Suffixes are ranked by a 64-bit fingerprint of their *stem*, a prefix of a third of the length
+1. Suffixes are ranked by a 64-bit fingerprint of their first *block*, a prefix of an eighth of the length
    threshold or more that ends on a later anchor.
 2. Spark sorts the pairs of a suffix's rank and the rank at the end of its prefix, and reranks, which
    about doubles the prefix. A suffix leaves when it is unique, or when it is still tied past the
    threshold. In that case its prefix is a repeat.
 3. Repeats rarely begin or end on an anchor. Their ends, and repeats that only just reach the
-   threshold, are settled byte by byte among the suffixes with the same stem.
+   threshold, are settled byte by byte among the suffixes that the first doubling leaves with the same rank.
 """
 
 from functools import partial, reduce
@@ -44,11 +44,11 @@ def remove_repeated_bytes(
     """
     if min_bytes < 2 * _GRAM:
         raise ValueError(f"min_bytes must be at least {2 * _GRAM}")
-    reach = (min_bytes - _GRAM + 2) // 3
+    reach = (min_bytes - _GRAM) // 4 + 1
     extension = Extension(in_words=False, width=min_bytes, reach=reach, spare_first=False, part_size=part_size)
     with scratch_tables(docs.sparkSession) as store:
-        stems = keyed_bytes(docs).mapInArrow(partial(_stems, min_bytes, reach), f"{_PREFIX}, stem long")
-        ranked = name_by_sorting(stems, ["stem"], store, drop_unique=True)
+        blocks = keyed_bytes(docs).mapInArrow(partial(_blocks, min_bytes, reach), f"{_PREFIX}, block long")
+        ranked = _rerank(name_by_sorting(blocks, ["block"], store, drop_unique=True), min_bytes, store)
         findings = ranked.unionByName(double_prefixes(ranked, min_bytes, store), allowMissingColumns=True)
         merge = partial(_merge_runs, min_bytes, reach)
         merged = store(_by_document(findings).mapInArrow(merge, f"{_PREFIX}, seed long, settled boolean"))
@@ -70,27 +70,32 @@ def double_prefixes(ranked: DataFrame, min_bytes: int, store: Store) -> DataFram
         repeats.append(ranked.where(long_enough).drop("name"))
         if ranked.where(~long_enough).isEmpty():
             return reduce(DataFrame.union, repeats)
-        pairs = _by_document(ranked).mapInArrow(partial(_pair_ranks, min_bytes), f"{_PREFIX}, head long, tail long")
-        ranked = name_by_sorting(pairs, ["head", "tail"], store, drop_unique=True)
+        ranked = _rerank(ranked, min_bytes, store)
 
 
-def _stems(min_bytes: int, reach: int, batches: Batches) -> Batches:
-    """One row per suffix that is long enough to hold a window's first anchor.
+def _rerank(ranked: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+    """One doubling: the suffixes that are still tied on a prefix of twice as many blocks."""
+    pairs = _by_document(ranked).mapInArrow(partial(_pair_ranks, min_bytes), f"{_PREFIX}, head long, tail long")
+    return name_by_sorting(pairs, ["head", "tail"], store, drop_unique=True)
 
-    The stem lies inside every such window, and is cut alike in all occurrences of one.
+
+def _blocks(min_bytes: int, reach: int, batches: Batches) -> Batches:
+    """One row per anchor that another follows in its text, a stride or more further on.
+
+    The stride is so short that two blocks from a window's first anchor lie inside the window, and are cut
+    alike in all its occurrences.
     """
+    stride = (min_bytes - _GRAM - 3 * (reach - 1)) // 2
     for batch in by_size(batches, 1 << 17):
         data, offsets = flat_bytes(batch["text"])
         text = data.tobytes()
         grams = np.ndarray(len(text), "<u8", text + bytes(_GRAM), strides=1)
         anchors = winnow(grams * _SCATTER, offsets, _GRAM, reach)
         rows = np.searchsorted(offsets, anchors, side="right") - 1
-        has_room = anchors + min_bytes - reach + 1 <= offsets[rows + 1]
-        starts, rows = anchors[has_room], rows[has_room]
-        last_stretch = starts + min_bytes - _GRAM - 2 * (reach - 1)
-        ends = anchors[np.searchsorted(anchors, last_stretch)] + _GRAM
-        stems = hash_all(text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-        yield _prefixes(batch, rows, starts - offsets[rows], ends - starts, stem=stems.view(np.int64))
+        ends = np.r_[anchors, len(text)][np.searchsorted(anchors, anchors + stride)] + _GRAM
+        starts, ends, rows = (values[ends <= offsets[rows + 1]] for values in (anchors, ends, rows))
+        blocks = hash_all(text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+        yield _prefixes(batch, rows, starts - offsets[rows], ends - starts, block=blocks.view(np.int64))
 
 
 def _by_document(prefixes: DataFrame) -> DataFrame:
@@ -110,7 +115,7 @@ def _pair_ranks(min_bytes: int, batches: Batches) -> Batches:
 
 
 def _merge_runs(min_bytes: int, reach: int, batches: Batches) -> Batches:
-    """Merge the repeats, which have no name, into runs. A stem is settled if a run holds all its windows."""
+    """Merge the repeats, which have no name, into runs. A suffix is settled if a run holds all its windows."""
     for batch, document in whole_groups(batches, KEY):
         start, length = batch["start"].to_numpy(), batch["length"].to_numpy()
         is_repeat = batch["name"].is_null().to_numpy(zero_copy_only=False)
@@ -120,11 +125,11 @@ def _merge_runs(min_bytes: int, reach: int, batches: Batches) -> Batches:
         run = np.cumsum(opens_run) - 1
         before, after = place - place[opens_run][run], covered[np.roll(opens_run, -1)][run] - place
 
-        runs, stems = np.flatnonzero(opens_run & (after > 0)), np.flatnonzero(~is_repeat)
-        rows = np.r_[runs, stems]
-        seeds = pa.concat_arrays([pa.nulls(len(runs), pa.int64()), batch["name"].take(stems)])
+        runs, named = np.flatnonzero(opens_run & (after > 0)), np.flatnonzero(~is_repeat)
+        rows = np.r_[runs, named]
+        seeds = pa.concat_arrays([pa.nulls(len(runs), pa.int64()), batch["name"].take(named)])
         settled = (before >= reach - 1) & (after >= min_bytes)
-        yield _prefixes(batch, rows, start[rows], np.r_[after[runs], length[stems]], seed=seeds, settled=settled[rows])
+        yield _prefixes(batch, rows, start[rows], np.r_[after[runs], length[named]], seed=seeds, settled=settled[rows])
 
 
 def _prefixes(
