@@ -5,18 +5,17 @@ windows therefore have an anchor at the same place among their first ``reach`` s
 enough to compare texts around anchors that are known to match. Such a set of anchors is a *seed*.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from tripclock.llm.arrays import Batches, Words, by_size, flat_bytes, hash_all, keys_at, whole_groups
+from tripclock.llm.arrays import Batches, Words, by_size, chain_hashes, flat_bytes, hash_all, keys_at, whole_groups
 from tripclock.llm.corpus import KEY, KEY_SCHEMA, attach, keyed_bytes, spare_name, whole_text
 from tripclock.llm.scratch import Store
 from tripclock.sources.folders import checkpoint
@@ -26,10 +25,11 @@ ANCHORS_PER_PART = 2500
 
 _POSITION_BITS = np.uint64(2**32 - 1)
 _CONTEXTS_PER_BATCH = 10_000
+_BANDS = 4
 
 # An anchor with the text around it, which starts ``before`` symbols earlier.
 _CONTEXT = {"position": "int", "settled": "boolean", "seed": "long", "before": "int", "context": "binary"}
-_FINDING = f"{KEY_SCHEMA}, start int, end int, digest binary, unfinished struct<{ddl(_CONTEXT)}>"
+_FINDING = f"{KEY_SCHEMA}, start int, end int, narrowed struct<{ddl(_CONTEXT)}>"
 
 
 def winnow(hashes: np.ndarray, offsets: np.ndarray, gram: int, reach: int) -> np.ndarray:
@@ -98,9 +98,11 @@ class Extension:
     With ``spare_first`` the earliest occurrence of a window is not reported.
 
     A seed with more than ``part_size`` anchors is split into parts, each of which settles its own
-    repeats. Their distinct contexts are then regrouped by where and how they leave the passage that
-    they share, and extended again. Parts of groups that are still too large pass on one occurrence
-    per distinct window, and those meet by a 128-bit digest.
+    repeats. To meet those of other parts, its distinct contexts are then *narrowed*: the windows around an
+    anchor are divided into a few bands by where they start. All windows of a band overlap in a core that
+    is longer than the seed, and that becomes their new seed. Contexts that differ in the core part ways,
+    and those that differ only outside the band become copies. This is repeated for the seeds that are
+    still crowded. At the latest when a band is one window, a seed holds nothing but copies.
     """
 
     in_words: bool
@@ -109,6 +111,10 @@ class Extension:
     spare_first: bool
     part_size: int = ANCHORS_PER_PART
 
+    def __post_init__(self) -> None:
+        if self.part_size < 2:
+            raise ValueError("part_size must be at least 2")
+
     def repeats(self, docs: DataFrame, anchors: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
         """Spans (key, ``start``, ``end``), which may overlap, that the repeated windows cover.
 
@@ -117,26 +123,20 @@ class Extension:
         """
         anchor = F.struct("position", "settled", "seed", "part")
         wanted = self._with_parts(anchors, seeds, store).groupBy(*KEY).agg(F.collect_list(anchor).alias("anchors"))
-        schema, span = f"{KEY_SCHEMA}, {ddl(_CONTEXT)}", [*KEY, "start", "end"]
         texts = keyed_bytes(docs).dropDuplicates(KEY).join(wanted, KEY)
-        found = store(self._extend_parts(texts.mapInArrow(self._cut_contexts, f"{schema}, part int"), last=False))
-        spans, unfinished = found.where("unfinished IS NULL").select(span), found.where("unfinished IS NOT NULL")
-        if unfinished.isEmpty():
-            return spans
-
-        one_of_each = F.min_by("unfinished", F.xxhash64(*KEY, "start")).alias("pattern")
-        contexts = unfinished.select(*KEY, "start", "unfinished", "unfinished.*")
-        patterns = store(contexts.groupBy("seed").agg(one_of_each))
-        regrouped = store(contexts.drop("unfinished").join(patterns, "seed").mapInArrow(self._regroup, schema))
-        parts = self._with_parts(regrouped, regrouped.groupBy("seed").count(), store)
-        found = store(self._extend_parts(parts, last=True))
-
-        # Neighbouring anchors may pass on the same occurrence, so places are compared, not counted.
-        place, same_window = F.struct(*KEY, "start"), Window.partitionBy("digest")
-        latest = place if self.spare_first else F.max(place).over(same_window)
-        repeated = F.min(place).over(same_window) < latest
-        across_parts = found.where("digest IS NOT NULL").withColumn("repeated", repeated).where("repeated")
-        return spans.union(found.where("digest IS NULL").select(span)).union(across_parts.select(span))
+        contexts = texts.mapInArrow(self._cut_contexts, f"{KEY_SCHEMA}, {ddl(_CONTEXT)}, part int")
+        spans, band = [], 1
+        while band * _BANDS < self.reach:
+            band *= _BANDS
+        while True:
+            ordered = contexts.repartition("seed", "part").sortWithinPartitions("seed", "part", *KEY, "position")
+            found = store(ordered.mapInArrow(partial(self._extend, band), _FINDING))
+            spans.append(found.where("narrowed IS NULL").select(*KEY, "start", "end"))
+            narrowed = found.where("narrowed.seed IS NOT NULL").select(*KEY, "narrowed.*")
+            if narrowed.isEmpty():
+                return reduce(DataFrame.union, spans)
+            contexts = self._with_parts(narrowed, narrowed.groupBy("seed").count().where("count > 1"), store)
+            band = max(band // _BANDS, 1)
 
     def _with_parts(self, anchors: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
         """Give the anchors of the listed seeds a ``part``, which is 0 for a seed that stays whole."""
@@ -144,10 +144,6 @@ class Extension:
         part = F.when(F.col("parts") > 1, 1 + F.pmod(F.xxhash64(*KEY, "position"), "parts")).otherwise(0)
         return anchors.join(sized, "seed").withColumn("part", part.cast("int")).drop("parts")
 
-    def _extend_parts(self, contexts: DataFrame, last: bool) -> DataFrame:
-        ordered = contexts.repartition("seed", "part").sortWithinPartitions("seed", "part", *KEY, "position")
-        return ordered.mapInArrow(partial(self._extend, last), _FINDING)
-
     def _cut_contexts(self, batches: Batches) -> Batches:
         """For each anchor, the text of all windows that can start within reach before it."""
         for batch in by_size(batches):
@@ -170,37 +166,31 @@ class Extension:
                 columns = {name: anchors[name][some] for name in anchors.schema.names} | {"context": contexts}
                 yield pa.record_batch(keys_at(batch, rows[some]) | columns).select([*KEY, *_CONTEXT, "part"])
 
-    def _regroup(self, batches: Batches) -> Batches:
-        """Compare each context with its seed's ``pattern``, and give it up to three new seeds.
+    def _narrowed(self, contexts: pa.RecordBatch, lengths: np.ndarray, parts: np.ndarray, band: int) -> Batches:
+        """Each context once per band of shifts in which it has a window, trimmed to that band's windows.
 
-        A window that reaches a margin beyond the first mismatch on one side can only equal windows
-        that have the same text on that side, which becomes its seed. The other windows keep their
-        seed, in a context trimmed to them. Most trimmed contexts are copies of each other.
+        Of the contexts in one part that become copies only the first is passed on: the rest are settled.
         """
-        margin = 1 if self.in_words else 3
-        for batch in batches:
-            pattern = pa.RecordBatch.from_struct_array(batch["pattern"])
-            symbols, offsets, spell = self._symbols(pa.concat_arrays([batch["context"], pattern["context"]]))
-            before = np.array([batch["before"].to_numpy(), pattern["before"].to_numpy()])
-            at = offsets[:-1].reshape(2, -1) + before
-            after = offsets[1:].reshape(2, -1) - at
-            starts = at[0] - _agreement(symbols, at - 1, -1, before.min(axis=0)) - margin
-            ends = at[0] + _agreement(symbols, at, 1, after.min(axis=0)) + margin
-
-            contexts, first, last = batch.select([*KEY, *_CONTEXT]), at[0] - before[0], at[0] + after[0]
-            sides = (starts >= first, starts, at[0]), (ends <= last, at[0], ends)
-            for side, (reaches, low, high) in enumerate(sides):
-                # With the side's number, a context whose two sides read alike does not meet itself.
-                text = hash_all(map(spell, low[reaches].tolist(), high[reaches].tolist())).view(np.int64)
-                yield _with_columns(contexts.filter(reaches), seed=batch["seed"].to_numpy()[reaches] ^ text ^ side)
-            low, high = np.maximum(starts + 1, first) - first, np.minimum(ends - 1, last) - first
-            trimmed = [self._slice(*cut) for cut in zip(batch["context"].to_pylist(), low.tolist(), high.tolist())]
-            yield _with_columns(contexts, before=before[0] - low, context=trimmed).filter(high - low >= self.width)
+        texts, before = contexts["context"].to_pylist(), contexts["before"].to_numpy()
+        after, seeds = lengths - before, contexts["seed"].to_numpy().view(np.uint64)
+        for least in range(0, self.reach, band):
+            most = min(least + band, self.reach) - 1
+            left, right = np.minimum(before, most), np.minimum(after, self.width - least)
+            if not len(rows := np.flatnonzero(left + right >= self.width)):
+                continue
+            chosen, at = [texts[row] for row in rows], before[rows]
+            cores = hash_all(map(self._slice, chosen, at - least, at + self.width - most))
+            new_seeds = chain_hashes(seeds[rows], cores + np.uint64(least)).view(np.int64)
+            trimmed = pa.array(map(self._slice, chosen, at - left[rows], at + right[rows]), pa.binary())
+            alike = _earliest(rows, parts[rows], left[rows])
+            is_first = _earliest(rows, alike, trimmed.dictionary_encode().indices.to_numpy()) == rows
+            narrowed = _with_columns(contexts.take(rows), seed=new_seeds, before=left[rows], context=trimmed)
+            yield narrowed.filter(is_first)
 
     def _slice(self, text: bytes, start: int, end: int) -> bytes:
         return b" ".join(text.split()[start:end]) if self.in_words else text[start:end]
 
-    def _extend(self, last: bool, batches: Batches) -> Batches:
+    def _extend(self, band: int, batches: Batches) -> Batches:
         """Copies of a context are repeats from end to end, so only the first of them is extended."""
         for batch, first_of_seed in whole_groups(batches, ["seed", "part"]):
             everyone, position = np.arange(batch.num_rows), batch["position"].to_numpy()
@@ -209,19 +199,15 @@ class Extension:
             original = _earliest(everyone, _earliest(everyone, first_of_seed, before), spelling)
             distinct, copy_of, copies = np.unique(original, return_inverse=True, return_counts=True)
 
-            symbols, offsets, spell = self._symbols(batch["context"].take(distinct))
+            symbols, offsets = self._symbols(batch["context"].take(distinct))
             at = offsets[:-1] + before[distinct]
-            split = batch["part"].to_numpy()[distinct] > 0
             start, end = position.copy(), position.copy()
-            passed_on = []
             for shift, rows, earliest in self._equal_windows(symbols, offsets, at, copy_of[first_of_seed[distinct]]):
                 later = earliest != rows
                 hit = distinct[rows[later] if self.spare_first else np.r_[rows[later], earliest[later]]]
                 # All windows of an anchor overlap, so together they cover one span.
                 start[hit] = np.minimum(start[hit], position[hit] - shift)
                 end[hit] = position[hit] - shift + self.width
-                firsts = rows[~later & split[rows]]
-                passed_on.append([firsts, at[firsts] - shift])
 
             length = np.diff(offsets)[copy_of]
             whole = (original != everyone if self.spare_first else copies[copy_of] > 1) & (length >= self.width)
@@ -229,15 +215,12 @@ class Extension:
             rows = np.flatnonzero((end > start) & ~batch["settled"].to_numpy(zero_copy_only=False))
             yield _findings(batch, rows, start[rows], end[rows])
 
-            if last:
-                rows, windows = np.hstack(passed_on)
-                digests = [xxh3_128_digest(spell(i, i + self.width)) for i in windows.tolist()]
-                start = (position[distinct[rows]] + windows - at[rows]).astype(np.int32)
-                yield _findings(batch, distinct[rows], start, start + self.width, digest=digests)
-            else:
-                rows = distinct[split]
-                contexts = batch.select(list(_CONTEXT)).take(rows).to_struct_array()
-                yield _findings(batch, rows, position[rows], position[rows], unfinished=contexts)
+            split = batch["part"].to_numpy()[distinct] > 0
+            crowded, lengths = distinct[split], np.diff(offsets)[split]
+            for narrowed in self._narrowed(batch.take(crowded), lengths, first_of_seed[crowded], band):
+                rows, nowhere = np.arange(narrowed.num_rows), narrowed["position"]
+                contexts = narrowed.select(list(_CONTEXT)).to_struct_array()
+                yield _with_columns(_findings(narrowed, rows, nowhere, nowhere), narrowed=contexts)
 
     def _equal_windows(
         self, symbols: np.ndarray, offsets: np.ndarray, at: np.ndarray, partner: np.ndarray
@@ -250,15 +233,12 @@ class Extension:
             rows = np.flatnonzero((before >= shift) & (after >= self.width - shift))
             yield shift, rows, _earliest(rows, leftwards[shift][rows], right[rows])
 
-    def _symbols(self, contexts: pa.Array) -> tuple[np.ndarray, np.ndarray, Callable[[int, int], np.ndarray]]:
-        """Symbols as small numbers, their offsets, and a spelling of any run that all tasks share."""
+    def _symbols(self, contexts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts' symbols as small numbers, and their offsets."""
         if not self.in_words:
-            data, offsets = flat_bytes(contexts)
-            return data, offsets, lambda start, end: data[start:end]
+            return flat_bytes(contexts)
         words = Words.of(contexts)
-        numbers, vocabulary = words.encode()
-        hashes = hash_all(vocabulary)
-        return numbers, words.offsets, lambda start, end: hashes[numbers[start:end]]
+        return words.encode()[0], words.offsets
 
 
 def _matches(
@@ -300,10 +280,7 @@ def _with_columns(batch: pa.RecordBatch, **columns: object) -> pa.RecordBatch:
     return pa.record_batch({name: columns.get(name, batch[name]) for name in batch.schema.names}, schema=batch.schema)
 
 
-def _findings(
-    batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.ndarray, **passed_on: object
-) -> pa.RecordBatch:
-    """Spans that are repeats, unless they come with a ``digest`` or an ``unfinished`` context."""
-    kinds = {"digest": pa.binary(), "unfinished": pa.struct(batch.select(list(_CONTEXT)).schema)}
-    blank = {name: pa.nulls(len(rows), kind) for name, kind in kinds.items()}
-    return _with_columns(pa.record_batch({**keys_at(batch, rows), "start": start, "end": end, **blank}), **passed_on)
+def _findings(batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """Spans that are repeats, unless they are given a ``narrowed`` context."""
+    blank = pa.nulls(len(rows), pa.struct(batch.select(list(_CONTEXT)).schema))
+    return pa.record_batch({**keys_at(batch, rows), "start": start, "end": end, "narrowed": blank})
