@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import BLANK_TEXTS, by_id, frame, numbered, patchwork, prose, with_clashing_columns
-from tripclock.llm.language_model import fit_weights, score_texts
+from tripclock.llm import language_model
+from tripclock.llm.language_model import BUCKET_EDGES, fit_weights, score_texts
 from tripclock.llm.ngram_counts import FAN_OUT, count_ngrams
 from tripclock.llm.scratch import scratch_tables
 
@@ -57,6 +58,32 @@ def test_base_scores_match_their_formula_on_odd_rows(spark):
         assert -math.inf < row["score"] < 0
 
 
+def test_scores_equal_a_plain_interpolation_with_the_learnt_weights(spark, monkeypatch):
+    learnt = []
+
+    def recording(*tally):
+        learnt.append(fit_weights(*tally))
+        return learnt[-1]
+
+    monkeypatch.setattr(language_model, "fit_weights", recording)
+    rows = by_id(score_texts(numbered(spark, TEXTS), F.col("doc_id") % 4 != 1))
+    (weights,), training = learnt, [text for number, text in enumerate(TEXTS) if number % 4 != 1]
+    counts = Counter(gram for text in training for order in (1, 2, 3) for gram in ngrams(text, order))
+    contexts, types = Counter(gram[:-1] for gram in counts.elements()), sum(len(gram) == 1 for gram in counts)
+
+    def probability(trigram):
+        mixed = 1 / (types + 1)
+        for order in (1, 2, 3):
+            if seen := contexts[trigram[-order:-1]]:
+                weight = weights[order - 1][sum(seen >= edge for edge in BUCKET_EDGES.tolist())]
+                mixed = weight * counts[trigram[-order:]] / seen + (1 - weight) * mixed
+        return mixed
+
+    expected = [sum(math.log10(probability(gram)) for gram in ngrams(text, 3)) for text in TEXTS]
+    assert [row["score"] for row in rows] == pytest.approx(expected, rel=1e-9)
+    assert len(set(weights[1:, 1:5].ravel())) == 8
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     rng = random.Random(2)
     training = [" ".join(rng.choices("ab", k=rng.choice([0, 1, 1, 2]))) for _ in range(300)]

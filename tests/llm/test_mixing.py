@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, with_clashing_columns
 from tripclock.frames import local_frame
@@ -57,6 +58,45 @@ def test_blocks_hold_exactly_the_words_that_usage_reports(docs):
         assert abs(sum(row["taken"] for row in usage if row["source"] == source) - target) <= 0.5
 
 
+def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, capped = {name: 1 + number % 3 for number, name in enumerate(names)}, {}
+    while True:
+        free = [name for name in names if name not in capped]
+        unit = (sum(sizes.values()) - sum(capped.values())) / sum(weights[name] for name in free)
+        over = {name: 3 * sizes[name] for name in free if unit * weights[name] > 3 * sizes[name]}
+        if not over:
+            return capped | {name: unit * weights[name] for name in free}
+        capped |= over
+
+
+def test_targets_blocks_and_taken_words_equal_those_of_a_plain_packer(docs):
+    mixture, streams = mix_sources(docs, block_words=16, shards=4, seed=7), {}
+    for row in docs.orderBy(F.xxhash64(F.lit(7), "doc_id", F.xxhash64("text"))).collect():
+        streams.setdefault(row.source, []).extend((row.doc_id, word) for word in (row.text or "").split())
+    targets = plain_targets({source: len(stream) for source, stream in streams.items()})
+
+    taken, blocks = Counter(), mixture.blocks().collect()
+    for block in blocks:
+        packed = streams[block.source][16 * block.block :][: block.n_words]
+        assert block.text == " ".join(word for _, word in packed)
+        taken.update(doc_id for doc_id, _ in packed)
+    assert len({(block.source, block.epoch, block.block) for block in blocks}) == len(blocks)
+    for source, stream in streams.items():
+        per_epoch = [sum(b.n_words for b in blocks if (b.source, b.epoch) == (source, epoch)) for epoch in range(3)]
+        assert per_epoch == [np.clip(round(targets[source]) - n * len(stream), 0, len(stream)) for n in range(3)]
+
+    usage = by_id(mixture.usage())
+    assert [row["target"] for row in usage] == pytest.approx([targets[row["source"]] for row in usage])
+    assert [row["taken"] for row in usage] == [taken[row["doc_id"]] for row in usage]
+
+
+def test_a_very_long_text_fills_its_blocks_in_order(spark):
+    words = [f"w{number}" for number in range(200_000)]
+    blocks = mix_sources(local_frame(spark, [(1, "\t".join(words), "s")], SCHEMA)).blocks().collect()
+    assert " ".join(block.text for block in sorted(blocks, key=lambda block: block.block)).split(" ") == words
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(docs):
     def taken(table, seed):
         return by_id(mix_sources(table, {"big": 1, "Zed": 1}, 0.3, block_words=16, seed=seed).usage())
