@@ -4,7 +4,8 @@ A stage takes a session, the documents that the stage before it kept, and the da
 holds ``labels`` and ``benchmark``. All but the last return whole, unchanged rows of their input,
 whatever columns it has. A null text is an empty one, and empty texts are copies of each other.
 Repeated rows are copies too. A null id loses every tie, a null source is a source of its own, and no
-documents give no rows.
+documents give no rows. Every stage reads a text whole, however long, and the mix spreads it over as many
+blocks as it takes.
 """
 
 import argparse
