@@ -10,7 +10,13 @@ from tests.llm.corpora import BLANK_TEXTS, by_id, frame, numbered, prose, with_c
 from tripclock.frames import local_frame
 from tripclock.llm.components import LINK_SCHEMA, component_roots
 from tripclock.llm.scratch import scratch_tables
-from tripclock.llm.simhash import cell_masks, drop_near_duplicates, near_duplicate_groups, spanning_links
+from tripclock.llm.simhash import (
+    cell_masks,
+    deal_into_tiles,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    spanning_links,
+)
 
 
 def test_groups_match_brute_force(spark):
@@ -31,7 +37,7 @@ def test_groups_match_brute_force(spark):
     assert 10 < len(set(expected)) < len(texts) / 2
 
 
-@pytest.mark.parametrize("part_size", [2048, 20])
+@pytest.mark.parametrize("part_size", [2048, 20, 2])
 def test_no_link_is_lost_in_dense_cells(spark, part_size):
     rng = random.Random(2)
     centres = [rng.getrandbits(63) for _ in range(3)]
@@ -39,11 +45,36 @@ def test_no_link_is_lost_in_dense_cells(spark, part_size):
     prints = sorted({rng.choice(centres) ^ flip for flip in flips})
     table = local_frame(spark, [(value,) for value in prints], "fingerprint long")
     with scratch_tables(spark) as store:
-        roots = dict(component_roots(spanning_links(table, 4, part_size), store).collect())
+        roots = dict(component_roots(spanning_links(table, 4, store, part_size), store).collect())
     assert [roots.get(value, value) for value in prints] == [prints[i] for i in brute_force.components(prints, 4)]
     assert 50 < len(roots) < len(prints) - 50
 
 
+def test_every_close_pair_meets_in_a_tile_after_repeated_splits(spark):
+    rng = random.Random(4)
+    prints = list({-1 ^ sum(1 << bit for bit in rng.sample(range(63), 3)) for _ in range(400)})
+    with scratch_tables(spark) as store:
+        table = local_frame(spark, [(value,) for value in prints], "fingerprint long")
+        rows = deal_into_tiles(table, 4, store, part_size=4).toArrow().to_pylist()
+    tiles = {value: set() for value in prints}
+    for row in rows:
+        tiles[row["fingerprint"]].add((row["mask"], row["cell"], row["low"], row["high"]))
+    close = [(one, other) for one, other in combinations(prints, 2) if (one ^ other).bit_count() <= 4]
+    assert len(close) > 1000 and all(tiles[one] & tiles[other] for one, other in close)
+    # The first masks have up to 22 bits, and one split adds up to 9.
+    assert max((row["mask"] % 2**64).bit_count() for row in rows) > 22 + 9
+
+
+@pytest.mark.parametrize("size", [2_000, 10_000])
+def test_copies_of_a_crowded_cell_grow_in_proportion(spark, size):
+    rng, shared_bits = random.Random(5), cell_masks(size, 4)[0]
+    table = local_frame(spark, [(rng.getrandbits(63) & ~shared_bits,) for _ in range(size)], "fingerprint long")
+    with scratch_tables(spark) as store:
+        copies = deal_into_tiles(table, 4, store, part_size=100).count()
+    # Fourteen of the fifteen tables are sparse, and the one cell of the other is split five ways.
+    assert copies == (14 + 5) * size
+
+
 @pytest.mark.parametrize("fingerprints", [10, 10**9, 10**11])
 def test_any_four_differing_bits_leave_a_mask_untouched(fingerprints):
     masks = cell_masks(fingerprints, 4)

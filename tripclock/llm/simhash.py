@@ -6,16 +6,17 @@ discarded from the table alone and only the survivors are compared.
 
 A table over the whole corpus would still have to look at every pair. Tables are therefore built per
 *cell*: the fingerprints that agree on some blocks of bits, chosen so that any two within the
-distance share at least one cell. No link is lost to that.
+distance share at least one cell. A very crowded cell is split again in the same way, on the bits in
+which its members differ. No link is lost to either.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -23,7 +24,7 @@ from tripclock.frames import broadcast_if_small
 from tripclock.llm.arrays import Batches, by_size, scramble, whole_groups
 from tripclock.llm.components import LINK_SCHEMA, component_roots, unite
 from tripclock.llm.corpus import KEY, KEY_SCHEMA, attach, id_of, keep_one_row_of, keyed_bytes
-from tripclock.llm.scratch import scratch_tables
+from tripclock.llm.scratch import Store, scratch_tables
 from tripclock.sources.folders import checkpoint
 
 SHINGLE_WORDS = 4
@@ -34,6 +35,8 @@ _HASH_SEED = 42
 _PIVOTS = scramble(np.arange(1, 17, dtype=np.uint64))
 _WANTED_CELL_SIZE = 16
 _MAX_TABLES = 256
+_CELL = ["mask", "cell"]
+_TILE = [*_CELL, "low", "high"]
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -72,30 +75,34 @@ def drop_near_duplicates(
     return keep_one_row_of(docs, groups.where(F.struct(*KEY) == F.col("first")))
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, part_size: int = PART_SIZE) -> DataFrame:
-    """Links between distinct fingerprints that connect exactly what all close pairs would connect.
+def spanning_links(fingerprints: DataFrame, max_distance: int, store: Store, part_size: int = PART_SIZE) -> DataFrame:
+    """Links between distinct fingerprints that connect exactly what all close pairs would connect."""
+    tiles = deal_into_tiles(fingerprints, max_distance, store, part_size).repartition(*_TILE)
+    return tiles.sortWithinPartitions(*_TILE, "fingerprint").mapInArrow(partial(_link_tiles, max_distance), LINK_SCHEMA)
 
-    A cell with more than ``part_size`` fingerprints is split into parts, and every two parts form a
-    tile of their own, so a task's memory and time are bounded however dense the cell.
+
+def deal_into_tiles(fingerprints: DataFrame, max_distance: int, store: Store, part_size: int = PART_SIZE) -> DataFrame:
+    """Copy distinct fingerprints into *tiles* of bounded size, so that any two close ones meet in a tile.
+
+    A cell with more than ``part_size`` fingerprints is divided into parts, and every two parts form a
+    tile of their own. That copies a fingerprint once per other part, so a cell with more than a few
+    parts is split into finer cells instead, as often as it takes.
     """
-    masks = cell_masks(fingerprints.count(), max_distance)
-    cells = fingerprints.select(
-        "fingerprint",
-        F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in masks])).alias("table", "cell"),
-    )
-    crowded = cells.groupBy("table", "cell").agg(F.ceil(F.count("*") / part_size).alias("parts")).where("parts > 1")
+    masks = [F.lit(mask).cast("long") for mask in cell_masks(fingerprints.count(), max_distance)]
+    cells, tiles = _cells(fingerprints, F.array(*masks)), []
     part = F.pmod(F.xxhash64("fingerprint"), "parts")
-    tile = ["table", "cell", "low", "high"]
-    return (
-        cells.join(broadcast_if_small(crowded), ["table", "cell"], "left")
-        .withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), part)))
-        .withColumns({"low": F.least(part, "other"), "high": F.greatest(part, "other")})
-        .select(*tile, "fingerprint")
-        .fillna(0)
-        .repartition(*tile)
-        .sortWithinPartitions(*tile, "fingerprint")
-        .mapInArrow(partial(_link_tiles, tile, max_distance), LINK_SCHEMA)
-    )
+    while True:
+        crowded = store(_crowded(cells, max_distance, part_size))
+        cells = cells.join(broadcast_if_small(crowded), _CELL, "left")
+        tiles.append(
+            cells.where("finer IS NULL")
+            .withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), part)))
+            .withColumns({"low": F.least(part, "other"), "high": F.greatest(part, "other")})
+            .select(*_TILE, "fingerprint")
+        )
+        if crowded.where("finer IS NOT NULL").isEmpty():
+            return reduce(DataFrame.union, tiles).fillna(0)
+        cells = store(_cells(cells, F.col("finer")).distinct())
 
 
 def cell_masks(fingerprints: int, max_distance: int) -> list[int]:
@@ -117,6 +124,27 @@ def cell_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _cells(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    masked = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    return masked.withColumn("cell", F.expr("fingerprint & mask"))
+
+
+def _crowded(cells: DataFrame, max_distance: int, part_size: int) -> DataFrame:
+    """The cells of several ``parts``, with the ``finer`` masks of those that are to be split.
+
+    The bits that vary within a cell are dealt in turn to one more mask than a link has differing bits.
+    """
+    ways = max_distance + 1
+    bits = "filter(sequence(0, 63), place -> getbit(varying, place) = 1)"
+    dealt = f"filter({bits}, (place, turn) -> turn % {ways} = way)"
+    mask = f"aggregate({dealt}, mask, (so_far, place) -> so_far | shiftleft(1L, place))"
+    worth_splitting = F.expr(f"parts > {2 * ways} AND bit_count(varying) >= {ways}")
+    finer = F.when(worth_splitting, F.expr(f"transform(sequence(0, {max_distance}), way -> {mask})"))
+    parts, varying = F.ceil(F.count("*") / part_size), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)")
+    sized = cells.groupBy(*_CELL).agg(parts.alias("parts"), varying.alias("varying"))
+    return sized.where("parts > 1").select(*_CELL, "parts", finer.alias("finer"))
+
+
 def _components(docs: DataFrame, shingle_words: int, max_distance: int, part_size: int) -> DataFrame:
     """Each document's key and ``fingerprint``, and the ``first`` key of its component."""
     if shingle_words < 1:
@@ -124,7 +152,7 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int, part_siz
     with scratch_tables(docs.sparkSession) as store:
         schema = f"{KEY_SCHEMA}, fingerprint long"
         prints = store(keyed_bytes(docs).mapInArrow(partial(_fingerprints, shingle_words), schema).distinct())
-        links = spanning_links(store(prints.select("fingerprint").distinct()), max_distance, part_size)
+        links = spanning_links(store(prints.select("fingerprint").distinct()), max_distance, store, part_size)
         roots = component_roots(links, store).withColumnRenamed("node", "fingerprint")
         members = store(
             prints.join(roots, "fingerprint", "left").withColumn("parent", F.coalesce("parent", "fingerprint"))
@@ -139,9 +167,9 @@ def _fingerprints(shingle_words: int, batches: Batches) -> Batches:
         yield batch.select(KEY).append_column("fingerprint", pa.array(prints, pa.int64()))
 
 
-def _link_tiles(tile_columns: list[str], max_distance: int, batches: Batches) -> Batches:
+def _link_tiles(max_distance: int, batches: Batches) -> Batches:
     """Sweep each tile along its first coordinate, and emit a spanning forest instead of the pairs."""
-    for batch, tiles in whole_groups(batches, tile_columns):
+    for batch, tiles in whole_groups(batches, _TILE):
         prints = batch["fingerprint"].to_numpy().view(np.uint64)
         table = np.bitwise_count(_PIVOTS[:, None] ^ prints).astype(np.int8)
         order = np.lexsort((table[0], tiles))
