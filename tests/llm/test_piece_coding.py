@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpora import BLANK_TEXTS, CLASHING_NAMES, by_id, frame, numbered, prose, with_clashing_columns
 from tripclock.frames import local_frame
 from tripclock.llm import piece_coding
-from tripclock.llm.piece_coding import decode_ids, decode_pieces, encode_pieces, encode_texts
+from tripclock.llm.piece_coding import decode_ids, decode_pieces, encode_pieces, encode_texts, round_trip_pieces
 from tripclock.llm.piece_model import DEFAULT_MODEL, PieceModel
 
 # Runs of spaces are pieces of equal score, and repeated letters give overlapping pairs.
@@ -82,22 +82,36 @@ def test_the_settings_of_the_model_file_are_honoured_or_refused(path, tmp_path):
         PieceModel.read(squeezing)
 
 
-def test_round_trip_of_odd_rows(spark, model, library, many_small_tasks):
+def in_two_steps(docs, model):
+    return decode_pieces(encode_pieces(docs, model), model)
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, round_trip_pieces])
+def test_round_trip_of_odd_rows(spark, model, library, many_small_tasks, round_trip):
     rng = random.Random(2)
     texts = [*BLANK_TEXTS, prose(rng, 200_000), " " * 100_000, *(prose(rng, 30) for _ in range(20))]
     docs = with_clashing_columns(frame(spark, [*enumerate(texts), (3, texts[3]), (None, "no id")]), "ids", "decoded")
-    result = decode_pieces(encode_pieces(docs, model), model)
-    rows = by_id(result)
+    rows = by_id(round_trip(docs, model))
     assert len(rows) == len(texts) + 2
     assert [row["ids"] for row in rows] == [library.encode(row["text"] or "") for row in rows]
     assert [row["decoded"] for row in rows] == [row["text"] or "" for row in rows]
     assert {row[name] for row in rows for name in CLASHING_NAMES} == {"mine"}
 
 
+@pytest.mark.parametrize("round_trip", [in_two_steps, round_trip_pieces])
+def test_rows_stay_in_step_when_one_batch_is_worked_off_in_slices(spark, model, library, round_trip):
+    rng = random.Random(3)
+    texts = [prose(rng, words) for words in (0, 150_000, 3, 0, 200_000, 100_000, 1, 0)]
+    rows = by_id(round_trip(numbered(spark, texts).coalesce(1), model))
+    assert [row["ids"] for row in rows] == library.encode(texts)
+    assert [row["decoded"] for row in rows] == texts
+
+
 def test_missing_and_foreign_ids_have_a_text(spark, model):
     rows = local_frame(spark, [(0, None), (1, []), (2, [1, 264, None, 99_999, 2])], "doc_id long, ids array<int>")
     assert [row["decoded"] for row in by_id(decode_pieces(rows, model))] == ["", "", "a ⁇  ⁇ "]
 
 
-def test_an_empty_table_has_no_ids(spark, model):
-    assert decode_pieces(encode_pieces(numbered(spark, []), model), model).collect() == []
+@pytest.mark.parametrize("round_trip", [in_two_steps, round_trip_pieces])
+def test_an_empty_table_has_no_ids(spark, model, round_trip):
+    assert round_trip(numbered(spark, []), model).collect() == []

@@ -55,13 +55,17 @@ def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
     return {name: batch[name].take(rows) for name in KEY}
 
 
+def slices_by_size(offsets: np.ndarray, size: int) -> list[slice]:
+    """Runs of whole lists with about ``size`` elements each, given the offsets that separate the lists."""
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1)).tolist()
+    return [slice(start, end) for start, end in pairwise([*cuts, len(offsets) - 1])]
+
+
 def by_size(batches: Batches, text_bytes: int = 1 << 20) -> Batches:
     """Cut batches between rows into pieces of about so much ``text``, which bounds a task's memory."""
     for batch in batches:
-        _, offsets = flat_bytes(batch["text"])
-        cuts = np.flatnonzero(np.diff(offsets[:-1] // text_bytes, prepend=-1))
-        for start, end in pairwise([*cuts, batch.num_rows]):
-            yield batch.slice(start, end - start)
+        for rows in slices_by_size(flat_bytes(batch["text"])[1], text_bytes):
+            yield batch[rows]
 
 
 def changes(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:

@@ -5,9 +5,10 @@ can cross a cut. The distinct words of a batch lie end to end in one array of sy
 each word finds its pair of lowest rank, the leftmost among equals, and all words merge theirs at once.
 The merged-away symbols and the words without a pair are then compacted out, until no word is left.
 
-Both directions are maps over Arrow batches and shuffle nothing.
+Both directions are maps that shuffle nothing, and work on about a megabyte of whole rows at a time.
 """
 
+from collections.abc import Iterator
 from heapq import heappop, heappush
 from itertools import groupby
 
@@ -17,14 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.frames import require_columns
-from tripclock.llm.arrays import by_size, flat_bytes
-from tripclock.llm.corpus import whole_text
-from tripclock.llm.piece_model import BYTE, CONTROL, NO_PIECE, NORMAL, UNKNOWN, PieceModel
+from tripclock.llm.arrays import flat_bytes, slices_by_size
+from tripclock.llm.corpus import spare_name, whole_text
+from tripclock.llm.piece_model import BYTE, CONTROL, NO_PIECE, UNKNOWN, PieceModel
 
 # A word takes a round per merge, which is quadratic in its length. Longer ones use a heap instead.
 LONGEST_WORD_IN_ROUNDS = 512
 
 _POSITION_BITS = 2**32 - 1
+_BYTES_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 18
 
 # Python reads each byte that is not valid UTF-8 as one of these surrogates.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -39,9 +42,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     require_columns(docs, ["text"], "encoding texts")
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = by_size([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([encode_texts(part["text"], model) for part in parts])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _encode_batches(batches, model)
 
     # The optimizer would otherwise copy the call into each expression that uses the ids.
     return docs.withColumn("ids", encode.asNondeterministic()(whole_text().cast("binary")))
@@ -56,12 +58,28 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     require_columns(encoded, ["ids"], "decoding pieces")
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return decode_ids(ids, model)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for rows in slices_by_size(_bounds(ids), _IDS_AT_ONCE):
+                yield decode_ids(ids[rows], model)
 
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def round_trip_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode_pieces` and then :func:`decode_pieces`, by one Python worker per task instead of two."""
+    require_columns(docs, ["text"], "encoding texts")
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode_batches(batches, model):
+            yield pa.StructArray.from_arrays([ids, decode_ids(ids, model)], ["ids", "decoded"])
+
+    both = spare_name()
+    coded = docs.withColumn(both, there_and_back.asNondeterministic()(whole_text().cast("binary")))
+    return coded.withColumns({name: F.col(both)[name] for name in ("ids", "decoded")}).drop(both)
+
+
 def encode_texts(texts: pa.Array, model: PieceModel) -> pa.ListArray:
     """The ids of each text, which is given as UTF-8 bytes."""
     prefix = " " * model.dummy_prefix
@@ -82,18 +100,16 @@ def encode_texts(texts: pa.Array, model: PieceModel) -> pa.ListArray:
 
 def decode_ids(ids: pa.ListArray, model: PieceModel) -> pa.Array:
     """The text of each list of ids."""
-    size, bounds = len(model.surfaces), np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))]
+    size, bounds = len(model.surfaces), _bounds(ids)
     flat = ids.flatten().fill_null(NO_PIECE).to_numpy()
     flat = np.where((flat >= 0) & (flat < size), flat, int(np.argmax(model.kinds == UNKNOWN)))
     kinds = model.kinds[flat]
 
-    # The first visible piece of a text is looked up in a second table, which lacks the added space.
-    prefix = b" " * model.dummy_prefix
-    opening = [text.removeprefix(prefix) if kind == NORMAL else text for text, kind in zip(model.surfaces, model.kinds)]
+    # The first visible piece of a text is looked up in the table's second half, which lacks the added space.
     visible = np.r_[np.flatnonzero(kinds != CONTROL), len(flat)]
     firsts = visible[np.searchsorted(visible, bounds[:-1])]
     flat[firsts[firsts < bounds[1:]]] += size
-    data, offsets = flat_bytes(pa.array([*model.surfaces, *opening], pa.large_binary()).take(flat))
+    data, offsets = flat_bytes(model.surface_table.take(flat))
 
     if not np.any((kinds[:-1] == CONTROL) & (kinds[1:] == BYTE)):
         try:
@@ -109,6 +125,16 @@ def decode_ids(ids: pa.ListArray, model: PieceModel) -> pa.Array:
     return pa.array(map(repaired, bounds[:-1], bounds[1:]), pa.string())
 
 
+def _encode_batches(batches: Iterator[pa.Array], model: PieceModel) -> Iterator[pa.ListArray]:
+    for texts in batches:
+        for rows in slices_by_size(flat_bytes(texts)[1], _BYTES_AT_ONCE):
+            yield encode_texts(texts[rows], model)
+
+
+def _bounds(ids: pa.ListArray) -> np.ndarray:
+    return np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))]
+
+
 def _as_string(text: bytes) -> str:
     try:
         return text.decode()

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -128,6 +129,13 @@ class PieceModel:
         pairs = (divmod(pair, len(self.surfaces)) for pair in self.pairs.tolist())
         return dict(zip(pairs, zip(self.ranks[self.products].tolist(), self.products.tolist())))
 
+    @cached_property
+    def surface_table(self) -> pa.Array:
+        """The surfaces of all pieces, and then again as they read at the start of a text."""
+        prefix, pieces = b" " * self.dummy_prefix, zip(self.surfaces, self.kinds)
+        opening = [surface.removeprefix(prefix) if kind == NORMAL else surface for surface, kind in pieces]
+        return pa.array([*self.surfaces, *opening], pa.large_binary())
+
     @cached_property
     def _letter_table(self) -> np.ndarray:
         table = np.full(0x110000, NO_PIECE, np.int32)

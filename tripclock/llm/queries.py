@@ -15,7 +15,7 @@ from tripclock.llm.language_model import score_texts
 from tripclock.llm.lexical_search import rank_documents
 from tripclock.llm.manifest import FIELDS, build_manifest, folded_root, leaf_digest
 from tripclock.llm.mixing import mix_sources
-from tripclock.llm.piece_coding import decode_pieces, encode_pieces
+from tripclock.llm.piece_coding import round_trip_pieces
 from tripclock.llm.piece_model import PieceModel
 from tripclock.llm.pii import find_personal_data
 from tripclock.llm.pii_candidates import KINDS
@@ -131,9 +131,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and the text that they decode to."""
-    model = PieceModel.read(model_path)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded, model).select(
+    return round_trip_pieces(read_table(spark, data_dir, "documents"), PieceModel.read(model_path)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
