@@ -72,3 +72,8 @@ def map_concurrently(
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
+    """Run independent functions that launch Spark jobs all at once, and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions, len(actions))

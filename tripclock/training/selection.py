@@ -19,7 +19,7 @@ from tripclock.operators.evaluation import measure
 from tripclock.operators.features import available_features
 from tripclock.operators.ranking import earliest_trips
 from tripclock.operators.splitting import TimeSplit
-from tripclock.session import map_concurrently
+from tripclock.session import map_concurrently, side_by_side
 from tripclock.settings import FEATURES, HOLDOUT_DAYS
 from tripclock.sources.folders import join_path
 
@@ -28,11 +28,15 @@ RELOAD_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Lineup:
-    """The models to compare besides the mean and the linear one. ``None`` leaves a model out."""
+    """The models to compare besides the mean and the linear one. ``None`` leaves a model out.
+
+    All are fitted at once. Boosting takes longest, as a chain of thousands of short jobs, so the forest
+    grows one part at a time and leaves it cores.
+    """
 
     features: tuple[str, ...] = FEATURES
     holdout_days: int = HOLDOUT_DAYS
-    random_forest: ForestSettings | None = ForestSettings()
+    random_forest: ForestSettings | None = ForestSettings(parts_at_once=1)
     boosted_raw: BoostSettings | None = BoostSettings()
     boosted_log: BoostSettings | None = LOG_TARGET
     boosted_compact: BoostSettings | None = COMPACT
@@ -105,7 +109,7 @@ def train_and_select(
         if isinstance(settings, ForestSettings | BoostSettings)
     ]
     fits += [partial(fit, split.train, features) for fit in (fit_mean, fit_linear)]
-    fitted = map_concurrently(spark, lambda fit: fit(), fits, workers=len(fits))
+    fitted = side_by_side(spark, *fits)
 
     models = record_runs(split, fitted, out_dir, boroughs)
     models.sort(key=lambda model: (model.val_metrics.mae, model.name))
