@@ -169,6 +169,11 @@ def test_copies_are_thinned_out_before_any_shuffle(spark):
     assert thinned.count() == 6_002 and "Exchange" not in operators_of(thinned)
 
 
+def test_thinning_tells_large_ids_apart_beside_a_null(spark):
+    ids = spark.range(8, numPartitions=1).selectExpr(f"IF(id < 2, NULL, {2**60} + id DIV 2) AS row")
+    assert [found.row for found in thin_copies(ids, ["row"]).collect()] == [None, 2**60 + 1, 2**60 + 2, 2**60 + 3]
+
+
 def test_a_temporary_setting_lasts_until_its_last_user_is_done(spark):
     defaults = {_COALESCE_PARTITIONS: "false", "spark.sql.shuffle.partitions": "3"}
     first_user = contextlib.ExitStack()
