@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tripclock.llm.arrays import Batches, Words, by_size, chain_hashes, hash_all
 from tripclock.llm.corpus import keyed_bytes
-from tripclock.llm.scratch import Store
+from tripclock.llm.scratch import Store, scratch_tables
 
 BLOCK_BYTES = 3 << 20
 FAN_OUT = 2048
@@ -134,6 +134,7 @@ def _resolve(questions: DataFrame, shards: int, width: int, hops_left: int, stor
     """Answer questions put to so many ``shards``. Each further hop divides a shard into ``width`` finer ones.
 
     There are as many relays in a hop as shards in the last, so every group is about the same size.
+    A hop's own tables go as soon as its answers are handed back.
     """
     if not hops_left:
         return store(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS))
@@ -143,10 +144,11 @@ def _resolve(questions: DataFrame, shards: int, width: int, hops_left: int, stor
         return pa.table(_questions(pooled["relay"][0], grams, _add_up(pooled, numbers), shards * width))
 
     relay = F.pmod(F.xxhash64("block"), F.lit(width**hops_left))
-    relays = store(questions.withColumn("relay", relay)).groupBy("shard", "relay")
-    answers = _resolve(relays.applyInArrow(ask_on, _QUESTIONS), shards * width, width, hops_left - 1, store)
-    by_relay = answers.withColumn("coarser", F.expr(f"int(shard div {width})")).groupBy("coarser", "block")
-    return store(relays.cogroup(by_relay).applyInArrow(_hand_back, _ANSWERS))
+    with scratch_tables(questions.sparkSession) as hold:
+        relays = hold(questions.withColumn("relay", relay)).groupBy("shard", "relay")
+        answers = _resolve(relays.applyInArrow(ask_on, _QUESTIONS), shards * width, width, hops_left - 1, hold)
+        by_relay = answers.withColumn("coarser", F.expr(f"int(shard div {width})")).groupBy("coarser", "block")
+        return store(relays.cogroup(by_relay).applyInArrow(_hand_back, _ANSWERS))
 
 
 def _pack_blocks(block_bytes: int, batches: Batches) -> Batches:
