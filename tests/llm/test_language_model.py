@@ -43,6 +43,13 @@ def test_every_token_gets_its_corpus_wide_counts(spark, monkeypatch, fan_out):
     assert corpus.types == len({gram for part in parts for gram in part if len(gram) == 1})
 
 
+def test_relays_that_serve_the_shards_in_turns_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    docs = numbered(spark, TEXTS)
+    direct, relayed = (by_id(score_texts(docs, F.col("doc_id") % 4 != 1, 2, fan_out=width)) for width in (FAN_OUT, 2))
+    assert relayed == direct
+
+
 def test_base_scores_match_their_formula_on_odd_rows(spark):
     table = [*enumerate(TEXTS), (0, TEXTS[0]), (0, "same id"), (None, "no id")]
     docs = with_clashing_columns(frame(spark, table), "score", "part")

@@ -34,6 +34,7 @@ FAN_OUT = 2048
 PARTS = 2
 
 _TOKENS_PER_SHARD = 1_000_000
+_RELAY_TURNS = 8
 _SIZES = ["uncounted_tokens", *(f"tokens_in_{part}" for part in range(PARTS))]
 _TEXT_START = np.uint64(1)
 
@@ -119,10 +120,11 @@ def count_ngrams(
     shards = max((uncounted + sum(tokens)) // _TOKENS_PER_SHARD, 4 * cores)
     hops = next(hops for hops in count(1) if fan_out**hops >= shards)
     width = min(math.ceil(shards ** (1 / hops)), fan_out)
+    turns = min(width, _RELAY_TURNS)
 
     # One order at a time, the largest first, so that the disks hold only one of these shuffles.
     answers = [
-        _resolve(blocks.mapInArrow(partial(_ask, n, width), _QUESTIONS), width, width, hops - 1, store)
+        _resolve(blocks.mapInArrow(partial(_ask, n, width), _QUESTIONS), width, width, hops - 1, store, turns)
         .withColumn("order", F.lit(n))
         for n in range(order, 0, -1)
     ]
@@ -130,11 +132,12 @@ def count_ngrams(
     return CountedCorpus(blocks, reduce(DataFrame.union, answers), order, tuple(tokens), types)
 
 
-def _resolve(questions: DataFrame, shards: int, width: int, hops_left: int, store: Store) -> DataFrame:
+def _resolve(questions: DataFrame, shards: int, width: int, hops_left: int, store: Store, turns: int = 1) -> DataFrame:
     """Answer questions put to so many ``shards``. Each further hop divides a shard into ``width`` finer ones.
 
     There are as many relays in a hop as shards in the last, so every group is about the same size.
-    A hop's own tables go as soon as its answers are handed back.
+    A hop shuffles its questions three times. To spare the disks it serves the shards in so many ``turns``,
+    and its own tables go as soon as its answers are handed back.
     """
     if not hops_left:
         return store(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS))
@@ -145,10 +148,13 @@ def _resolve(questions: DataFrame, shards: int, width: int, hops_left: int, stor
 
     relay = F.pmod(F.xxhash64("block"), F.lit(width**hops_left))
     with scratch_tables(questions.sparkSession) as hold:
-        relays = hold(questions.withColumn("relay", relay)).groupBy("shard", "relay")
-        answers = _resolve(relays.applyInArrow(ask_on, _QUESTIONS), shards * width, width, hops_left - 1, hold)
-        by_relay = answers.withColumn("coarser", F.expr(f"int(shard div {width})")).groupBy("coarser", "block")
-        return store(relays.cogroup(by_relay).applyInArrow(_hand_back, _ANSWERS))
+        waiting, handed_back = hold(questions.withColumn("relay", relay)), []
+        for turn in range(turns):
+            relays = waiting.where(F.col("shard") % turns == turn).groupBy("shard", "relay")
+            answers = _resolve(relays.applyInArrow(ask_on, _QUESTIONS), shards * width, width, hops_left - 1, hold)
+            by_relay = answers.withColumn("coarser", F.expr(f"int(shard div {width})")).groupBy("coarser", "block")
+            handed_back.append(store(relays.cogroup(by_relay).applyInArrow(_hand_back, _ANSWERS)))
+    return reduce(DataFrame.union, handed_back)
 
 
 def _pack_blocks(block_bytes: int, batches: Batches) -> Batches:
