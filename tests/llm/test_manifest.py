@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpora import BLANK_TEXTS, prose, with_clashing_columns
 from tripclock.frames import local_frame
-from tripclock.llm.manifest import build_manifest, folded_root, leaf_digest
+from tripclock.llm.manifest import Manifest, build_manifest, folded_root, leaf_digest
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -59,6 +60,47 @@ def test_a_proof_holds_only_for_the_unchanged_document(spark):
     assert dict(verdicts.collect()) == {row.doc_id: row.doc_id % 2 == 1 for row in docs.collect()}
 
 
+def test_a_stored_manifest_finds_changed_added_and_missing_rows(spark, out_dir):
+    def table(rows: list[tuple]):
+        return local_frame(spark, rows, "doc_id long, source string, text string")
+
+    same = [(1, "a", "one"), (None, "a", None), (2, "", prose(random.Random(3), 50_000))]
+    before = table([*same, (3, "b", None), (4, None, "four"), *[(5, "b", "copy")] * 3, (6, "b", "six")])
+    after = table([*same, (3, "b", ""), (5, "b", "copy"), (5, "b", "Copy"), *[(6, "b", "six")] * 2, (7, "c", "new")])
+    built = build_manifest(before, fields=before.columns)
+    built.write(out_dir)
+    stored = Manifest.read(spark, out_dir, trusted_root=built.root)
+    assert entries_of(stored) == entries_of(built) and stored.fields == ("doc_id", "source", "text")
+
+    audit = stored.audit(with_clashing_columns(after, "leaf", "present", "intact"))
+    assert audit.columns == ["doc_id", "intact", "changed", "added", "missing", "unproven"]
+    assert {row.doc_id: row[1:] for row in audit.collect()} == {
+        **dict.fromkeys([None, 1, 2], (1, 0, 0, 0, 0)),
+        3: (0, 1, 0, 0, 0),
+        4: (0, 0, 0, 1, 0),
+        5: (1, 1, 0, 1, 0),
+        6: (1, 0, 1, 0, 0),
+        7: (0, 0, 1, 0, 0),
+    }
+    rebuilt = build_manifest(after, fields=after.columns)
+    assert Counter(row.source for row in stored.sources_differing_from(rebuilt).collect()) == Counter([None, "b", "c"])
+
+    # Entries made up to match the changed corpus do not lead to the trusted root.
+    forged = replace(stored, entries=rebuilt.entries).audit(after)
+    assert forged.agg(F.sum("intact"), F.sum("unproven")).first() == (0, 9)
+    with pytest.raises(ValueError, match=built.root):
+        Manifest.read(spark, out_dir, trusted_root=rebuilt.root)
+
+
+def test_an_empty_manifest_vouches_for_nothing_and_an_unsealed_one_is_refused(spark, out_dir):
+    with pytest.raises(FileNotFoundError):
+        Manifest.read(spark, out_dir)
+    nothing, one = local_frame(spark, [], SCHEMA), local_frame(spark, [(7, "a", "en", 2, "hi")], SCHEMA)
+    build_manifest(nothing).write(out_dir)
+    stored = Manifest.read(spark, out_dir)
+    assert stored.audit(nothing).collect() == [] and stored.audit(one).collect() == [(7, 0, 0, 1, 0, 0)]
+
+
 def test_an_empty_corpus_has_no_root(spark):
     manifest = build_manifest(local_frame(spark, [], SCHEMA))
     assert (manifest.root, manifest.subroots.collect(), manifest.entries.collect()) == (None, [], [])

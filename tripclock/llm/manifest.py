@@ -5,21 +5,25 @@ the root can check one document without the others, and two corpora differ only
 subroots do. Texts are read once and never shuffled; :mod:`~tripclock.llm.time_forward` builds the trees.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripclock.frames import broadcast_if_small, require_columns
 from tripclock.llm.scratch import Store, scratch_tables
 from tripclock.llm.time_forward import PROOF, Sweeps
-from tripclock.sources.folders import checkpoint
+from tripclock.sources.folders import checkpoint, exists, join_path, literal_path, publish_text, read_text
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN_OUT = 16
 BLOCK_LEVELS = 3
 
+_TABLES = ("subroots", "entries")
+_SEAL = "root.json"
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -29,11 +33,61 @@ class Manifest:
         root: the digest of the whole corpus; an empty one has none.
         subroots: each ``source`` with its ``subroot``.
         entries: per row its ``doc_id``, ``source``, ``leaf``, ``subroot``, ``root`` and ``proof``.
+        fields: the columns that a leaf covers.
     """
 
     root: str | None
     subroots: DataFrame
     entries: DataFrame
+    fields: tuple[str, ...] = FIELDS
+
+    def write(self, folder: str) -> None:
+        """Store the manifest in a new folder. The root comes last, so one that was cut short cannot be read."""
+        for name in _TABLES:
+            getattr(self, name).write.parquet(join_path(folder, name), compression="zstd")
+        seal = json.dumps({"root": self.root, "fields": self.fields})
+        publish_text(self.entries.sparkSession, join_path(folder, _SEAL), seal)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, trusted_root: str | None = None) -> "Manifest":
+        """A stored manifest. Give the root from a safer place if others can write to the folder."""
+        if not exists(spark, join_path(folder, _SEAL)):
+            raise FileNotFoundError(f"{folder} holds no complete manifest")
+        seal = json.loads(read_text(spark, join_path(folder, _SEAL)))
+        if trusted_root not in (None, seal["root"]):
+            raise ValueError(f"the manifest in {folder} has the root {seal['root']}, not {trusted_root}")
+        tables = {name: spark.read.parquet(literal_path(join_path(folder, name))) for name in _TABLES}
+        return cls(seal["root"], **tables, fields=tuple(seal["fields"]))
+
+    def audit(self, docs: DataFrame) -> DataFrame:
+        """Hold a copy of the corpus, or of a part, against the manifest, without building a tree.
+
+        Returns per ``doc_id`` of either side, null included, its rows that are ``intact``, ``changed``,
+        ``added`` and ``missing``. Each entry vouches for one row, so a further copy counts as added. An entry
+        whose proof does not lead to the root vouches for none, and counts as ``unproven``. Only a rebuilt root
+        shows a row that was removed together with its entry.
+        """
+        require_columns(docs, ("doc_id", *self.fields), "auditing documents")
+        holds = F.zeroifnull((folded_root(F.col("leaf"), F.col("proof")) == F.lit(self.root)).cast("int"))
+        listed = self.entries.select("doc_id", "leaf", F.lit(0), F.lit(1), holds)
+        present = docs.select("doc_id", leaf_digest(*self.fields), F.lit(1), F.lit(0), F.lit(0))
+        counts = ("present", "listed", "proven")
+        sums = [F.sum(name).alias(name) for name in counts]
+        by_leaf = present.union(listed).toDF("doc_id", "leaf", *counts).groupBy("doc_id", "leaf").agg(*sums)
+        by_id = by_leaf.groupBy("doc_id").agg(F.sum(F.least("present", "proven")).alias("intact"), *sums)
+        return by_id.selectExpr(
+            "doc_id",
+            "intact",
+            "least(present, proven) - intact AS changed",
+            "greatest(present - proven, 0) AS added",
+            "greatest(proven - present, 0) AS missing",
+            "listed - proven AS unproven",
+        )
+
+    def sources_differing_from(self, other: "Manifest") -> DataFrame:
+        """Each ``source`` that only one of two corpora has, or in which they differ. No document is read."""
+        twins = self.subroots.union(other.subroots).groupBy("source", "subroot").count()
+        return twins.where("count = 1").select("source").distinct()
 
 
 def leaf_digest(*fields: str | Column) -> Column:
@@ -86,7 +140,7 @@ def build_manifest(
     entries = sweeps.deliver(parents, leaves).select(
         "doc.*", source, *[digest.alias(name) for name, digest in digests.items()], "proof"
     )
-    return Manifest(root, proven.select(source, F.col("digest").alias("subroot")), entries)
+    return Manifest(root, proven.select(source, F.col("digest").alias("subroot")), entries, tuple(fields))
 
 
 def _with_places(rows: DataFrame, order: Sequence[str | Column], store: Store) -> DataFrame:
