@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.frames import collect_small
 from tripclock.llm.arrays import Batches, by_size, chain_hashes, keys_at, owners
 from tripclock.llm.corpus import KEY, KEY_SCHEMA, keyed_bytes
-from tripclock.llm.expressions import MAX_BROADCAST_ENTRIES, Tokens, Vocabulary, find, learn_vocabulary
+from tripclock.llm.expressions import Tokens, Vocabulary, find, learn_vocabulary
 from tripclock.llm.scratch import Store
 from tripclock.sources.folders import checkpoint
 
@@ -36,13 +35,16 @@ class Backoff:
     word_mass: np.ndarray
 
     @classmethod
-    def of(
-        cls, pairs: np.ndarray, counts: np.ndarray, context_totals: np.ndarray, word_mass: np.ndarray
-    ) -> "Backoff":
-        """Discount the counts of sorted pairs, each numbered ``context * len(word_mass) + word``."""
-        contexts = pairs // len(word_mass)
-        mass = _discounted(counts, context_totals[contexts])
-        return cls(pairs, np.r_[mass, 0.0], 1 - np.bincount(contexts, mass, len(word_mass)), word_mass)
+    def of(cls, runs: pa.Table, context_totals: np.ndarray, word_mass: np.ndarray) -> "Backoff":
+        """Discount the pairs of :func:`_collect_runs`, and number each ``context * len(word_mass) + word``."""
+        contexts, words = runs["context"].to_numpy(), runs["words"].combine_chunks()
+        lengths, size = words.value_lengths().to_numpy(), len(word_mass)
+        mass = _discounted(runs["count"].to_numpy(), context_totals[contexts])
+        pairs = np.repeat(contexts * size, lengths)
+        pairs += words.flatten().to_numpy()
+        pair_mass = np.r_[np.repeat(mass, lengths)[np.argsort(pairs)], 0.0]
+        pairs.sort()
+        return cls(pairs, pair_mass, 1 - np.bincount(contexts, mass * lengths, size), word_mass)
 
     def probability(self, contexts: np.ndarray, words: np.ndarray, below: np.ndarray | float) -> np.ndarray:
         """The probability of each word after its context, given that under the model below."""
@@ -116,28 +118,34 @@ def fit_class_models(examples: DataFrame, store: Store, max_pairs: int) -> tuple
     totals = _by_unit(pairs.groupBy("context").agg(*[F.sum(name).alias(name) for name in tables]), size)
     follows = _by_unit(pairs.groupBy("word").agg(*[F.count_if(F.col(n) > 0).alias(n) for n in tables]), size)
 
-    def backoff(name: str, kept: pa.Table, counted_words: np.ndarray | bool) -> Backoff:
+    def backoff(name: str, kept: DataFrame, counted_words: np.ndarray | bool) -> Backoff:
         word_mass = counted_words * _discounted(follows[name], follows[name].sum())
-        return Backoff.of(kept["pair"].to_numpy(), kept[name].to_numpy(), totals[name], word_mass)
+        return Backoff.of(_collect_runs(kept, name), totals[name], word_mass)
 
-    def collected(numbered: DataFrame) -> pa.Table:
-        return collect_small(numbered, "word pairs in the examples", MAX_BROADCAST_ENTRIES).sort_by("pair")
-
-    numbered = pairs.withColumn("pair", F.col("context") * size + F.col("word"))
-    own_pairs = collected(numbered.where("own_pair").select("pair", *_CLASSES))
-    own_words = find(vocabulary.distinctive, vocabulary.units) >= 0
-    classes, shared = tuple(backoff(name, own_pairs, own_words) for name in _CLASSES), numbered.where("shared > 0")
+    # The classes' own pairs are among the distinctive expressions, whose number has been checked.
+    own_pairs, own_words = pairs.where("own_pair"), find(vocabulary.distinctive, vocabulary.units) >= 0
+    classes, shared = tuple(backoff(name, own_pairs, own_words) for name in _CLASSES), pairs.where("shared > 0")
     if shared.count() <= max_pairs:
-        whole = backoff("shared", collected(shared.select("pair", "shared")), True)
-        return ClassModels(vocabulary, classes, whole), None
+        return ClassModels(vocabulary, classes, backoff("shared", shared, True)), None
 
     contexts = store(shared.groupBy("context").agg(F.sum("shared").alias("seen"), F.count("*").alias("kinds")))
     spent = _by_unit(contexts.selectExpr("context", f"1 - {DISCOUNT}D * kinds / seen AS spent"), size)["spent"]
-    without_pairs = backoff("shared", collected(shared.select("pair", "shared").limit(0)), True)
-    masses = shared.join(contexts, "context").selectExpr("pair", f"(shared - {DISCOUNT}D) / seen AS mass")
+    without_pairs = backoff("shared", shared.limit(0), True)
+    masses = shared.join(contexts, "context").selectExpr(
+        f"context * {size} + word AS pair", f"(shared - {DISCOUNT}D) / seen AS mass"
+    )
     return ClassModels(vocabulary, classes, replace(without_pairs, left_by_context=1 - spent)), checkpoint(masses)
 
 
+def _collect_runs(pairs: DataFrame, counts: str) -> pa.Table:
+    """Per ``context`` and ``count``, the ``words`` that follow it so often. The pairs' number must be checked.
+
+    Most pairs are seen only a few times, so this takes little more than four bytes for each.
+    """
+    runs = pairs.groupBy("context", F.col(counts).alias("count"))
+    return runs.agg(F.collect_list(F.col("word").cast("int")).alias("words")).orderBy("context", "count").toArrow()
+
+
 def _discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)
 
