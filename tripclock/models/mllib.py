@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ _LABEL_STEPS = 2**14
 # The rows on which a sequence spends its first tree. Powers of two keep their sums and means exact.
 _DECOY_FEATURE, _DECOY_LABEL, _DECOY_WEIGHT = -(2.0**200), 2.0**200, 2.0**-100
 _DECOYS_PER_SAMPLE = 30
+_IDS_PER_PARTITION = 2**33
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
@@ -83,16 +84,46 @@ def without_leaf_values(placed: DataFrame, values: np.ndarray) -> DataFrame:
     return placed.selectExpr("features", f"label - array({listed})[leaf] AS label")
 
 
-def lay_out(rows: DataFrame, features: Sequence[str], label: Column, count: int) -> DataFrame:
+def lay_out(
+    rows: DataFrame, features: Sequence[str], label: Column, count: int, sequence_params: Mapping | None = None
+) -> DataFrame:
     """Spread ``count`` training rows evenly, in an order set by ``trip_id``, and checkpoint their points.
 
     MLlib samples rows by their position. A layout that depends on the rows alone makes a fit the
     same for any files and any cluster, and lets a lost executor's share be rebuilt as it was. Every
     partition sends a histogram per tree node, so there are few until the rows call for more.
+
+    Given the parameters of a :func:`grow_sequence`, the points include the decoys that it needs.
     """
     few = min(math.ceil(count / _MIN_PARTITION_ROWS), _FEW_PARTITIONS)
     ordered = rows.repartition(max(math.ceil(count / _MAX_PARTITION_ROWS), few, 2), "trip_id")
-    return checkpoint(as_points(ordered.sortWithinPartitions("trip_id"), features, label))
+    points = as_points(ordered.sortWithinPartitions("trip_id"), features, label)
+    return checkpoint(_with_decoys(points, sequence_params) if sequence_params else points)
+
+
+def _with_decoys(points: DataFrame, params: Mapping) -> DataFrame:
+    """Add a ``weight``, and enough decoys to fill a leaf and to show in the sample that thresholds come from.
+
+    They lie among the points, as a partition of their own would cost two tasks for every level of every tree.
+    """
+    sample_rows = max(params["maxBins"] ** 2, 10_000)
+    copies = math.ceil(_DECOYS_PER_SAMPLE * (1 + params["minInstancesPerNode"] / 10) / params["subsamplingRate"])
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    marked = points.withColumn("copies", F.when(place % sample_rows == 0, copies).otherwise(0))
+    copied = marked.withColumn("copy", F.explode(F.sequence(F.lit(0), "copies")))
+
+    length, is_decoy = points.schema["features"].metadata, F.col("copy") > 0
+    lowest = array_to_vector(F.array_repeat(F.lit(_DECOY_FEATURE), length["ml_attr"]["num_attrs"]))
+    return copied.select(
+        F.when(is_decoy, lowest).otherwise(F.col("features")).alias("features", metadata=length),
+        F.when(is_decoy, _DECOY_LABEL).otherwise(F.col("label")).alias("label"),
+        F.when(is_decoy, _DECOY_WEIGHT).otherwise(1.0).alias("weight"),
+    )
+
+
+def without_decoys(points: DataFrame) -> DataFrame:
+    """The points as they would have been laid out for single trees."""
+    return points.where("weight = 1").drop("weight")
 
 
 def derived_seed(seed: int, step: int) -> int:
@@ -106,8 +137,8 @@ def grow(points: DataFrame, learner: type = RandomForestRegressor, **params: obj
     return learner(**params).fit(rounded)
 
 
-def grow_sequence(points: DataFrame, count: int, rounds: int, rate: float, **params: object) -> list[Tree]:
-    """Boost ``count`` points for some rounds, and return the trees, each shrunk by ``rate``.
+def grow_sequence(points: DataFrame, rounds: int, rate: float, **params: object) -> list[Tree]:
+    """Boost the points for some rounds, and return the trees, each shrunk by ``rate``.
 
     ``GBTRegressor`` bins and caches the points once for all rounds, but does not shrink its first tree.
     That tree is therefore spent on a few decoy rows, which lie below all points and have a label so large
@@ -117,15 +148,9 @@ def grow_sequence(points: DataFrame, count: int, rounds: int, rate: float, **par
     No trees come back if the first one did more than that. It happens when it drew no feature with few
     enough values to have a threshold just above the decoys.
     """
-    samples = count / max(params["maxBins"] ** 2, 10_000) + 1 + params["minInstancesPerNode"] / 10
-    copies, field = math.ceil(_DECOYS_PER_SAMPLE * samples / params["subsamplingRate"]), points.schema["features"]
-    lowest = F.array_repeat(F.lit(_DECOY_FEATURE), field.metadata["ml_attr"]["num_attrs"])
-    decoys = points.sparkSession.range(copies, numPartitions=math.ceil(copies / _MAX_PARTITION_ROWS))
-    decoys = decoys.select(array_to_vector(lowest), F.lit(_DECOY_LABEL), F.lit(_DECOY_WEIGHT))
-
     # MLlib fits twice the residual, and the decoys take up a bin.
     params |= {"maxIter": rounds + 1, "stepSize": rate / 2, "maxBins": params["maxBins"] + 1, "weightCol": "weight"}
-    first, *trees = trees_of(grow(points.withColumn("weight", F.lit(1.0)).union(decoys), GBTRegressor, **params))
+    first, *trees = trees_of(grow(points, GBTRegressor, **params))
     only_decoys = first.left[first.threshold < _DECOY_FEATURE / 4]
     is_spent = set(np.flatnonzero(first.value)) == set(only_decoys) and first.value.max() == _DECOY_LABEL
     return [tree.scaled(rate / 2) for tree in trees] if is_spent else []
