@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from tests import builders
+from tripclock.models import levels, mllib
 from tripclock.session import build_session
 from tripclock.streaming import runtime
 
@@ -53,6 +54,13 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def large_tables(monkeypatch) -> None:
+    """Fit trees as if every table were large. Laying rows out for MLlib is then an error."""
+    monkeypatch.setattr(levels, "MIN_ROWS", 1)
+    monkeypatch.delattr(mllib, "lay_out")
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Run a job whose stream dies after its first batch is written but before it is committed."""
