@@ -115,5 +115,19 @@ def test_the_sql_trees_give_the_probabilities_of_the_fitted_model(spark, monkeyp
     assert ours == pytest.approx(theirs, abs=1e-12) and len(set(ours)) > 50
 
 
+def test_every_labelled_span_of_the_corpus_reaches_the_classifier(spark, monkeypatch):
+    sizes = []
+
+    def counting(labelled, _):
+        sizes.append(labelled.count())
+        return pii.SpanClassifier(("0D",), (1.0,) * len(pii.KINDS))
+
+    monkeypatch.setattr(pii, "fit_span_classifier", counting)
+    # The phone numbers are made up for the test. Each holds one wide span inside the validated one.
+    for count in (1, 5001):
+        find_personal_data(frame(spark, [(i, f"Ring +1 (555) 010-{i:04d} today") for i in range(count)]))
+    assert sizes[1] - sizes[0] == 5000
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert by_id(find_personal_data(frame(spark, []))) == []
