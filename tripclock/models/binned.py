@@ -3,18 +3,24 @@
 A block holds a column of bins per feature, a ticket and a label per row: some 27 bytes for a trip. Which
 rows a tree draws follows from their tickets, and labels are added up as integers, so no result depends on
 how the rows are dealt out. Tasks take one block at a time, and only totals leave them.
+
+A fit is a chain of thousands of short jobs, and building an RDD takes longer than a level's work. All levels
+therefore run the same RDD, whose tasks read the tree so far from a local property of their job.
 """
 
 import gc
 import math
+import pickle
+import zlib
+from base64 import b64decode, b64encode
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, SparkContext, StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +38,11 @@ _MIN_PARTITION_ROWS = 100_000
 _MAX_PARTITION_ROWS = 4_000_000
 _MAX_LINEAGE = 25
 _FAN_IN = 16
+_LEVEL_PROPERTY = "tripclock.level"
 
 # Up to this size, comparing whole columns of bins is faster than looking up each row's own test.
-_SMALL_TREE_NODES = 400
+_SMALL_TREE_NODES = 1_500
+_SMALL_TREE_DEPTH = 12
 
 # Features with few bins are tallied together, by the byte that their bins combine to, unless a level is wide.
 _BUNDLE_BINS = 255
@@ -107,6 +115,7 @@ class BinnedRows:
         self.bins, self._spark = bins, rows.sparkSession
         self._rows = rows.select(*bins.features, F.hash("trip_id").alias("ticket"), label.alias("label"))
         self._files, self._cached, self._lineage = ExitStack(), [], 0
+        self._level_totals: RDD | None = None
 
     def __enter__(self) -> "BinnedRows":
         count, cores = self._rows.count(), self._spark.sparkContext.defaultParallelism
@@ -129,9 +138,10 @@ class BinnedRows:
         ends = np.cumsum(list(map(math.prod, bundles)))
         slots = np.zeros(len(tree.feature), np.min_scalar_type(len(nodes)))
         slots[nodes] = np.arange(len(nodes)) + 1
-        draws = partial(_draws, [round(chance * 2**32) for chance in chances], seed)
-        tally = partial(_by_bin, self.bins.tests_of(tree), slots, bundles, draws, self.bins.label_steps)
-        combined = self._add_up(tally, len(nodes) * ends[-1]).reshape(2, len(nodes), -1)
+        limits, size = [round(chance * 2**32) for chance in chances], len(nodes) * int(ends[-1])
+        level = size, self.bins.tests_of(tree), slots, bundles, limits, seed, self.bins.label_steps
+        with _at_level(self._spark.sparkContext, level):
+            combined = self._add_up(self._level_totals, size).reshape(2, len(nodes), -1)
         if len(bundles) == len(self.bins.features):
             return combined
         by_feature = [
@@ -144,7 +154,8 @@ class BinnedRows:
     def leaf_totals(self, trees: Sequence[Tree]) -> list[np.ndarray]:
         """Per tree, two rows: all rows that end in each node, drawn or not, and the sum of their labels."""
         starts, steps = np.cumsum([0, *(len(tree.feature) for tree in trees)]), self.bins.label_steps
-        totals = self._add_up(partial(_by_leaf, list(map(self.bins.tests_of, trees)), starts, steps), starts[-1])
+        tallies = self._cached[-1].flatMap(partial(_by_leaf, list(map(self.bins.tests_of, trees)), starts, steps))
+        totals = self._add_up(tallies.mapPartitions(partial(_merged, starts[-1])), starts[-1])
         return np.split(totals / [[1], [steps]], starts[1:-1], axis=1)
 
     def loss_curve(self, trees: Sequence[Tree], measure: Callable[[np.ndarray], np.ndarray]) -> list[float]:
@@ -156,19 +167,22 @@ class BinnedRows:
 
     def subtract(self, trees: Sequence[Tree]) -> None:
         """Take the trees' values off the labels one by one. The next aggregate does the work."""
-        blocks = self._cached[-1].map(partial(_without, self._with_values(trees)))
+        blocks = self._cached[-1].map(partial(_pickled_once(_without), self._with_values(trees)))
         self._lineage += 1
         if self._lineage < _MAX_LINEAGE:
-            self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            self._cache(blocks)
         else:
             self._store(blocks)
 
     def _with_values(self, trees: Sequence[Tree]) -> list[tuple[Tests, np.ndarray]]:
         return [(self.bins.tests_of(tree), tree.value) for tree in trees]
 
-    def _add_up(self, tally: Callable[[Block], Iterator[Tally]], size: int) -> np.ndarray:
-        """Each task adds up its blocks. The totals of many tasks are merged by shuffles, so few are collected."""
-        parts = self._cached[-1].flatMap(tally).mapPartitions(partial(_merged, size))
+    def _cache(self, blocks: RDD) -> None:
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        self._level_totals = blocks.mapPartitions(_pickled_once(_tally_level))
+
+    def _add_up(self, parts: RDD, size: int) -> np.ndarray:
+        """Add up the tasks' totals. Those of many tasks are merged by new shuffles, so few are collected."""
         while (groups := math.ceil(parts.getNumPartitions() / _FAN_IN)) > 1:
             keyed = parts.mapPartitionsWithIndex(lambda index, own: ((index // _FAN_IN, part) for part in own))
             parts = keyed.partitionBy(groups, int).values().mapPartitions(partial(_merged, size))
@@ -183,14 +197,45 @@ class BinnedRows:
             blocks.saveAsPickleFile(path, batchSize=1)
             stored = self._spark.sparkContext.pickleFile(literal_path(path), 1).coalesce(blocks.getNumPartitions())
             self.__exit__()
-            self._cached, self._lineage = [stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)], 0
-            self._files = files.pop_all()
+            self._cache(stored)
+            self._files, self._lineage = files.pop_all(), 0
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
 
 
+class _Pickled:
+    """A task function that keeps its pickled form. Functions travel by value, and are slow to pickle."""
+
+    def __init__(self, function: Callable) -> None:
+        self._function, self._pickled = function, cloudpickle.dumps(function)
+
+    def __call__(self, *arguments: object) -> object:
+        return self._function(*arguments)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+_pickled_once = cache(_Pickled)
+
+
+@contextmanager
+def _at_level(context: SparkContext, level: tuple) -> Iterator[None]:
+    """Tell :func:`_tally_level` what to add up in this thread's jobs. A retried task is told the same."""
+    context.setLocalProperty(_LEVEL_PROPERTY, b64encode(zlib.compress(pickle.dumps(level), 1)).decode())
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_LEVEL_PROPERTY, None)
+
+
+def _tally_level(blocks: Iterable[Block]) -> Iterator[Tally]:
+    size, *level = pickle.loads(zlib.decompress(b64decode(TaskContext.get().getLocalProperty(_LEVEL_PROPERTY))))
+    return _merged(size, (tally for block in blocks for tally in _by_bin(*level, block)))
+
+
 def _types(thresholds: Sequence[np.ndarray]) -> list:
     return [*(np.min_scalar_type(len(own)) for own in thresholds), np.int32, np.float64]
 
@@ -231,12 +276,11 @@ def _draws(limits: Sequence[int], seed: int, tickets: np.ndarray) -> np.ndarray:
 
 
 def _reached(tests: Tests, marks: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
-    """For each row, the unsigned integer with which its leaf is marked."""
+    """For each row, the number with which its leaf is marked."""
     feature, last_left, children, depth = tests
     size = len(columns[0])
-    if len(feature) <= _SMALL_TREE_NODES:
-        nodes = list(zip(feature.tolist(), last_left.tolist(), children.tolist(), marks))
-        return np.broadcast_to(_select(nodes, columns, 0), size)
+    if len(feature) <= _SMALL_TREE_NODES and depth <= _SMALL_TREE_DEPTH:
+        return _select(tests, marks, columns)
     cells, rows, node = np.concatenate(columns), np.arange(size), np.zeros(size, np.intp)
     column_start, children = np.maximum(feature, 0).astype(np.intp) * size, children.astype(np.intp).ravel()
     for _ in range(depth):
@@ -245,26 +289,28 @@ def _reached(tests: Tests, marks: np.ndarray, columns: list[np.ndarray]) -> np.n
     return marks.take(node)
 
 
-def _select(nodes: list[tuple], columns: list[np.ndarray], node: int) -> np.ndarray:
-    feature, last_left, children, mark = nodes[node]
-    if feature == LEAF:
-        return mark
-    left, right = _select(nodes, columns, children[0]), _select(nodes, columns, children[1])
-    if left.ndim == right.ndim == 0 and left == right:
-        return left
-    return left ^ ((columns[feature] > last_left).view(np.uint8) * (left ^ right))
-
-
-def _leaves(tests: Tests, columns: list[np.ndarray]) -> np.ndarray:
-    nodes = len(tests[0])
-    return _reached(tests, np.arange(nodes, dtype=np.min_scalar_type(nodes)), columns).astype(np.intp)
+def _select(tests: Tests, marks: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
+    """Keep the rows of each node as a bitmap. The turns that a row takes spell the number of its path."""
+    feature, last_left, children, depth = tests
+    size, goes_right = len(columns[0]), cache(lambda tested, last: np.packbits(columns[tested] > last))
+    level = path_ends = np.zeros(1, np.intp)
+    inside, path = np.packbits(np.ones((1, size), np.bool_), axis=1), np.zeros(size, np.min_scalar_type(2**depth - 1))
+    for _ in range(depth):
+        inner = feature[level] != LEAF
+        level, inside = level[inner], inside[inner]
+        right = inside & list(map(goes_right, feature[level].tolist(), last_left[level].tolist()))
+        path += path + np.unpackbits(np.bitwise_or.reduce(right), count=size)
+        level, path_ends = children[level].T.ravel(), children[path_ends].ravel()
+        if len(path_ends) < 2**depth:
+            inside = np.concatenate([inside ^ right, right])
+    return marks.take(path_ends).take(path)
 
 
 def _by_bin(
-    tests: Tests, slots: np.ndarray, bundles: list[list[int]], draws: Callable, steps: float, block: Block
+    tests: Tests, slots: np.ndarray, bundles: list[list[int]], limits: list[int], seed: int, steps: float, block: Block
 ) -> Iterator[Tally]:
     columns, tickets, labels = block
-    times = draws(tickets)
+    times = np.ones(len(tickets), np.uint8) if limits == [2**32] else _draws(limits, seed, tickets)
     if len(slots) > _SMALL_TREE_NODES:
         drawn = np.flatnonzero(times > 0)
         *columns, times, labels = (column.take(drawn) for column in (*columns, times, labels))
@@ -286,13 +332,13 @@ def _by_leaf(trees: Sequence[Tests], starts: np.ndarray, steps: float, block: Bl
     columns, _, labels = block
     counts, sums = np.ones(len(labels), np.int64), np.rint(labels * steps).astype(np.int64)
     for start, tests in zip(starts, trees):
-        yield start + _leaves(tests, columns), counts, sums
+        yield _reached(tests, start + np.arange(len(tests[0])), columns), counts, sums
 
 
 def _without(trees: Sequence[tuple[Tests, np.ndarray]], block: Block) -> Block:
     columns, tickets, labels = block
     for tests, values in trees:
-        labels = labels - values.take(_leaves(tests, columns))
+        labels = labels - _reached(tests, values, columns)
     return columns, tickets, labels
 
 
