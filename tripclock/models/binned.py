@@ -1,8 +1,12 @@
 """Large training tables as cached blocks of bin numbers, and the aggregates that trees are grown from.
 
-A block holds a column of bins per feature, a ticket and a label per row: some 27 bytes for a trip. Which
-rows a tree draws follows from their tickets, and labels are added up as integers, so no result depends on
-how the rows are dealt out. Tasks take one block at a time, and only totals leave them.
+Features are bundled, and a row's bins in a bundle combine to one code. A block holds a column of codes per
+bundle, a ticket and a label per row: 20 bytes for a trip. Which rows a tree draws follows from their tickets,
+and labels are added up as integers, so no result depends on how the rows are dealt out. Tasks take one block
+at a time, and only totals leave them.
+
+A row's leaf is found as in QuickScorer (Lucchese et al., 2015): each of its codes looks up a bitmap of the
+leaves that admit it, and just one leaf is in all of them.
 
 A fit is a chain of thousands of short jobs, and building an RDD takes longer than a level's work. All levels
 therefore run the same RDD, whose tasks read the tree so far from a local property of their job.
@@ -16,7 +20,7 @@ from base64 import b64decode, b64encode
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,20 +44,25 @@ _MAX_LINEAGE = 25
 _FAN_IN = 16
 _LEVEL_PROPERTY = "tripclock.level"
 
-# Up to this size, comparing whole columns of bins is faster than looking up each row's own test.
+# Up to this size, bitmaps of the leaves are faster than looking up each row's own test.
 _SMALL_TREE_NODES = 1_500
-_SMALL_TREE_DEPTH = 12
 
-# Features with few bins are tallied together, by the byte that their bins combine to, unless a level is wide.
-_BUNDLE_BINS = 255
-_MAX_BUNDLED_NODES = 64
+_BUNDLE_CODES = 4_096
+# Rows are tallied by code while a task has a row for so many cells. Wider levels are tallied by bin.
+_MAX_CELLS_PER_ROW = 3
 
-# Bins by feature, tickets and labels.
+# Per bundle, the number of bins of each of its features. The first feature is the lowest digit of a code.
+Layout = list[dict[int, int]]
+# Codes by bundle, tickets and labels.
 Block = tuple[list[np.ndarray], np.ndarray, np.ndarray]
 # Cells of a table of totals, and the rows and the label steps to add to each.
 Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
-# A tree as tasks get it: per node the feature, the last bin that goes left and both children; then its depth.
-Tests = tuple[np.ndarray, np.ndarray, np.ndarray, int]
+# Some leaves, and by feature and bin a word with a bit for each of them that admits the bin.
+Bitmaps = tuple[np.ndarray, list[np.ndarray]]
+# Per node the feature, the last bin that goes left and both children; then the tree's depth.
+Steps = tuple[np.ndarray, np.ndarray, np.ndarray, int]
+# A tree as tasks get it: a small one has bitmaps, and a large one steps.
+Tests = tuple[Layout, list[Bitmaps] | None, Steps | None]
 
 
 @dataclass(frozen=True)
@@ -88,24 +97,44 @@ class Bins:
         """Where each feature's bins begin in a histogram, and where the last ones end."""
         return np.cumsum([0, *(len(thresholds) + 1 for thresholds in self.thresholds)])
 
-    def bundles(self, max_bins: int) -> list[list[int]]:
-        """The numbers of bins, in runs of features that have at most so many combinations or are one alone."""
-        runs = []
-        for size in np.diff(self.starts).tolist():
-            if runs and math.prod(runs[-1]) * size <= max_bins:
-                runs[-1].append(size)
+    @cached_property
+    def layout(self) -> Layout:
+        """The features with the most bins come first, and each joins the first bundle that has room for it."""
+        bundles = []
+        for feature, size in sorted(enumerate(np.diff(self.starts).tolist()), key=lambda own: -own[1]):
+            with_room = [bundle for bundle in bundles if _code_count(bundle) * size <= _BUNDLE_CODES]
+            if with_room:
+                with_room[0][feature] = size
             else:
-                runs.append([size])
-        return runs
+                bundles.append({feature: size})
+        return sorted(bundles, key=min)
 
-    def tests_of(self, tree: Tree) -> Tests:
-        """The tests of a tree that was grown on these bins."""
+    def tests_of(self, tree: Tree, leaves: np.ndarray | None = None) -> Tests:
+        """The tests of a tree that was grown on these bins. They may serve to find only some of its leaves."""
         last_left = np.zeros(len(tree.feature), np.uint16)
         for feature, thresholds in enumerate(self.thresholds):
             tested = tree.feature == feature
             last_left[tested] = thresholds.searchsorted(tree.threshold[tested])
+        if len(tree.feature) <= _SMALL_TREE_NODES:
+            leaves = np.flatnonzero(tree.feature == LEAF) if leaves is None else leaves
+            return self.layout, self._bitmaps(tree, last_left, leaves), None
         children = np.where(tree.feature == LEAF, np.arange(len(tree.feature)), [tree.left, tree.right])
-        return tree.feature, last_left, children.T.astype(np.int32), sum(1 for _ in tree.inner_levels())
+        depth = sum(1 for _ in tree.inner_levels())
+        return self.layout, None, (tree.feature, last_left, children.T.astype(np.int32), depth)
+
+    def _bitmaps(self, tree: Tree, last_left: np.ndarray, leaves: np.ndarray) -> list[Bitmaps]:
+        starts = self.starts
+        cells, admits = np.arange(starts[-1]), np.ones((len(tree.feature), starts[-1]), np.bool_)
+        for level in tree.inner_levels():
+            first, end = starts[tree.feature[level], None], starts[tree.feature[level] + 1, None]
+            cut = first + last_left[level, None]
+            admits[tree.left[level]] = admits[level] & ((cells <= cut) | (cells >= end))
+            admits[tree.right[level]] = admits[level] & ((cells > cut) | (cells < first))
+        bitmaps = []
+        for own in np.split(leaves, range(64, len(leaves), 64)):
+            bits = (1 << np.arange(len(own), dtype=np.uint64)).astype(np.min_scalar_type(2 ** len(own) - 1))
+            bitmaps.append((own, np.split(bits @ admits[own], starts[1:-1])))
+        return bitmaps
 
 
 class BinnedRows:
@@ -116,13 +145,14 @@ class BinnedRows:
         self._rows = rows.select(*bins.features, F.hash("trip_id").alias("ticket"), label.alias("label"))
         self._files, self._cached, self._lineage = ExitStack(), [], 0
         self._level_totals: RDD | None = None
+        self._count = 0
 
     def __enter__(self) -> "BinnedRows":
-        count, cores = self._rows.count(), self._spark.sparkContext.defaultParallelism
-        few = min(math.ceil(count / _MIN_PARTITION_ROWS), cores)
-        packed = self._rows.mapInArrow(partial(_pack, self.bins.thresholds), "arrays array<binary>")
-        dealt = packed.repartition(max(math.ceil(count / _MAX_PARTITION_ROWS), few, 2))
-        self._store(dealt.rdd.mapPartitions(partial(_unpack, self.bins.thresholds)))
+        self._count, cores = self._rows.count(), self._spark.sparkContext.defaultParallelism
+        few = min(math.ceil(self._count / _MIN_PARTITION_ROWS), cores)
+        packed = self._rows.mapInArrow(partial(_pack, self.bins.thresholds, self.bins.layout), "arrays array<binary>")
+        dealt = packed.repartition(max(math.ceil(self._count / _MAX_PARTITION_ROWS), few, 2))
+        self._store(dealt.rdd.mapPartitions(partial(_unpack, self.bins.layout)))
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -134,22 +164,14 @@ class BinnedRows:
 
         ``chances`` are those of a row to be drawn at least once, twice and so on.
         """
-        bundles = self.bins.bundles(_BUNDLE_BINS if len(nodes) <= _MAX_BUNDLED_NODES else 0)
-        ends = np.cumsum(list(map(math.prod, bundles)))
         slots = np.zeros(len(tree.feature), np.min_scalar_type(len(nodes)))
         slots[nodes] = np.arange(len(nodes)) + 1
-        limits, size = [round(chance * 2**32) for chance in chances], len(nodes) * int(ends[-1])
-        level = size, self.bins.tests_of(tree), slots, bundles, limits, seed, self.bins.label_steps
+        rows = (tree.cover[nodes].sum() if len(slots) > 1 else self._count) / self._level_totals.getNumPartitions()
+        by_code = len(nodes) * sum(map(_code_count, self.bins.layout)) <= _MAX_CELLS_PER_ROW * rows
+        limits = [round(chance * 2**32) for chance in chances]
+        level = self.bins.tests_of(tree, nodes), slots, bool(by_code), limits, seed, self.bins.label_steps
         with _at_level(self._spark.sparkContext, level):
-            combined = self._add_up(self._level_totals, size).reshape(2, len(nodes), -1)
-        if len(bundles) == len(self.bins.features):
-            return combined
-        by_feature = [
-            cells.reshape(2, len(nodes), math.prod(sizes[:place]), size, -1).sum(axis=(2, 4))
-            for sizes, cells in zip(bundles, np.split(combined, ends[:-1], axis=2))
-            for place, size in enumerate(sizes)
-        ]
-        return np.concatenate(by_feature, axis=2)
+            return self._add_up(self._level_totals, len(nodes) * self.bins.starts[-1]).reshape(2, len(nodes), -1)
 
     def leaf_totals(self, trees: Sequence[Tree]) -> list[np.ndarray]:
         """Per tree, two rows: all rows that end in each node, drawn or not, and the sum of their labels."""
@@ -232,32 +254,48 @@ def _at_level(context: SparkContext, level: tuple) -> Iterator[None]:
 
 
 def _tally_level(blocks: Iterable[Block]) -> Iterator[Tally]:
-    size, *level = pickle.loads(zlib.decompress(b64decode(TaskContext.get().getLocalProperty(_LEVEL_PROPERTY))))
-    return _merged(size, (tally for block in blocks for tally in _by_bin(*level, block)))
+    level = pickle.loads(zlib.decompress(b64decode(TaskContext.get().getLocalProperty(_LEVEL_PROPERTY))))
+    (layout, _, _), slots, by_code, *_ = level
+    nodes, widths = int(slots.max()), _widths(layout, by_code)
+    totals = _totals(nodes * sum(widths), (tally for block in blocks for tally in _by_node(*level, block)))
+    yield _filled(_by_feature(layout, totals.reshape(2, nodes, -1)).reshape(2, -1) if by_code else totals)
+
+
+def _code_count(bundle: dict[int, int]) -> int:
+    return math.prod(bundle.values())
+
 
+def _widths(layout: Layout, by_code: bool) -> list[int]:
+    """The number of codes of each bundle, or else of bins of each feature."""
+    if by_code:
+        return list(map(_code_count, layout))
+    return [size for _, size in sorted(item for bundle in layout for item in bundle.items())]
 
-def _types(thresholds: Sequence[np.ndarray]) -> list:
-    return [*(np.min_scalar_type(len(own)) for own in thresholds), np.int32, np.float64]
 
+def _types(layout: Layout) -> list:
+    return [*(np.min_scalar_type(_code_count(bundle)) for bundle in layout), np.int32, np.float64]
 
-def _pack(thresholds: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _pack(
+    thresholds: Sequence[np.ndarray], layout: Layout, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matrix = as_matrix(batch.columns)
         if np.isnan(matrix).any():
             raise ValueError("trees cannot be fitted on a feature or label that is null or NaN")
-        columns = [*map(np.searchsorted, thresholds, matrix), *matrix[-2:]]
-        packed = [column.astype(kind).tobytes() for column, kind in zip(columns, _types(thresholds))]
+        columns = [*_bundled(layout, list(map(np.searchsorted, thresholds, matrix))), *matrix[-2:]]
+        packed = [column.astype(kind).tobytes() for column, kind in zip(columns, _types(layout))]
         yield pa.record_batch({"arrays": [packed]})
 
 
-def _unpack(thresholds: Sequence[np.ndarray], packed: Iterator[tuple]) -> Iterator[Block]:
+def _unpack(layout: Layout, packed: Iterator[tuple]) -> Iterator[Block]:
     def block(pieces: list) -> Block:
-        *columns, tickets, labels = map(np.concatenate, zip(*pieces))
-        return columns, tickets.view(np.uint32), labels
+        *codes, tickets, labels = map(np.concatenate, zip(*pieces))
+        return codes, tickets.view(np.uint32), labels
 
     pieces, size = [], 0
     for (arrays,) in packed:
-        pieces.append(list(map(np.frombuffer, arrays, _types(thresholds))))
+        pieces.append(list(map(np.frombuffer, arrays, _types(layout))))
         if (size := size + len(pieces[-1][0])) >= _BLOCK_ROWS:
             yield block(pieces)
             pieces, size = [], 0
@@ -265,6 +303,31 @@ def _unpack(thresholds: Sequence[np.ndarray], packed: Iterator[tuple]) -> Iterat
         yield block(pieces)
 
 
+def _bundled(layout: Layout, bins: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Codes by bundle, from bins by feature."""
+    return [np.ravel_multi_index([bins[f] for f in bundle], list(bundle.values()), order="F") for bundle in layout]
+
+
+def _unbundled(layout: Layout, codes: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Bins by feature, from codes by bundle."""
+    bins = {}
+    for bundle, code in zip(layout, codes):
+        for feature, size in bundle.items():
+            higher = code // size
+            bins[feature], code = code - higher * size, higher
+    return [bins[feature] for feature in range(len(bins))]
+
+
+def _by_feature(layout: Layout, by_code: np.ndarray) -> np.ndarray:
+    """Totals by bin, from totals by code. Both are 2 by nodes by cells."""
+    by_bin = {}
+    for bundle, cells in zip(layout, np.split(by_code, np.cumsum(_widths(layout, True)), axis=2)):
+        for feature, size in bundle.items():
+            cells = cells.reshape(*by_code.shape[:2], -1, size)
+            by_bin[feature], cells = cells.sum(axis=2), cells.sum(axis=3)
+    return np.concatenate([by_bin[feature] for feature in range(len(by_bin))], axis=2)
+
+
 def _draws(limits: Sequence[int], seed: int, tickets: np.ndarray) -> np.ndarray:
     """How often each row is drawn. Ticket and seed are mixed by the last steps of MurmurHash3."""
     mixed, times = tickets ^ np.uint32(seed), np.zeros(len(tickets), np.uint8)
@@ -275,13 +338,13 @@ def _draws(limits: Sequence[int], seed: int, tickets: np.ndarray) -> np.ndarray:
     return times
 
 
-def _reached(tests: Tests, marks: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
-    """For each row, the number with which its leaf is marked."""
-    feature, last_left, children, depth = tests
-    size = len(columns[0])
-    if len(feature) <= _SMALL_TREE_NODES and depth <= _SMALL_TREE_DEPTH:
-        return _select(tests, marks, columns)
-    cells, rows, node = np.concatenate(columns), np.arange(size), np.zeros(size, np.intp)
+def _reached(tests: Tests, marks: np.ndarray, codes: list[np.ndarray]) -> np.ndarray:
+    """For each row, the number with which its leaf is marked. Leaves that the tests leave out must have 0."""
+    layout, bitmaps, steps = tests
+    if bitmaps:
+        return _select(layout, bitmaps, marks, codes)
+    (feature, last_left, children, depth), size = steps, len(codes[0])
+    cells, rows, node = np.concatenate(_unbundled(layout, codes)), np.arange(size), np.zeros(size, np.intp)
     column_start, children = np.maximum(feature, 0).astype(np.intp) * size, children.astype(np.intp).ravel()
     for _ in range(depth):
         goes_right = cells.take(column_start.take(node) + rows) > last_left.take(node)
@@ -289,57 +352,49 @@ def _reached(tests: Tests, marks: np.ndarray, columns: list[np.ndarray]) -> np.n
     return marks.take(node)
 
 
-def _select(tests: Tests, marks: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
-    """Keep the rows of each node as a bitmap. The turns that a row takes spell the number of its path."""
-    feature, last_left, children, depth = tests
-    size, goes_right = len(columns[0]), cache(lambda tested, last: np.packbits(columns[tested] > last))
-    level = path_ends = np.zeros(1, np.intp)
-    inside, path = np.packbits(np.ones((1, size), np.bool_), axis=1), np.zeros(size, np.min_scalar_type(2**depth - 1))
-    for _ in range(depth):
-        inner = feature[level] != LEAF
-        level, inside = level[inner], inside[inner]
-        right = inside & list(map(goes_right, feature[level].tolist(), last_left[level].tolist()))
-        path += path + np.unpackbits(np.bitwise_or.reduce(right), count=size)
-        level, path_ends = children[level].T.ravel(), children[path_ends].ravel()
-        if len(path_ends) < 2**depth:
-            inside = np.concatenate([inside ^ right, right])
-    return marks.take(path_ends).take(path)
-
-
-def _by_bin(
-    tests: Tests, slots: np.ndarray, bundles: list[list[int]], limits: list[int], seed: int, steps: float, block: Block
+def _select(layout: Layout, bitmaps: list[Bitmaps], marks: np.ndarray, codes: list[np.ndarray]) -> np.ndarray:
+    """Of a word's leaves, a row reaches one or none. The bits below the one that is left tell which."""
+    codes, found = [code.astype(np.intp, copy=False) for code in codes], []
+    for leaves, by_bin in bitmaps:
+        by_code = (reduce(np.bitwise_and.outer, [by_bin[f] for f in reversed(bundle)]) for bundle in layout)
+        left = reduce(np.bitwise_and, map(np.take, by_code, codes))
+        by_bit = np.zeros(65, marks.dtype)
+        by_bit[: len(leaves)] = marks[leaves]
+        found.append(by_bit.take(np.bitwise_count(left - 1)))
+    return reduce(np.add, found)
+
+
+def _by_node(
+    tests: Tests, slots: np.ndarray, by_code: bool, limits: list[int], seed: int, steps: float, block: Block
 ) -> Iterator[Tally]:
-    columns, tickets, labels = block
-    times = np.ones(len(tickets), np.uint8) if limits == [2**32] else _draws(limits, seed, tickets)
-    if len(slots) > _SMALL_TREE_NODES:
+    (layout, bitmaps, _), (codes, tickets, labels) = tests, block
+    times = np.ones(len(labels), np.uint8) if limits == [2**32] else _draws(limits, seed, tickets)
+    if not bitmaps:
         drawn = np.flatnonzero(times > 0)
-        *columns, times, labels = (column.take(drawn) for column in (*columns, times, labels))
-    slot = _reached(tests, slots, columns)
+        *codes, times, labels = (column.take(drawn) for column in (*codes, times, labels))
+    slot = _reached(tests, slots, codes) if len(slots) > 1 else np.ones_like(times)
     rows = np.flatnonzero((slot > 0) & (times > 0))
-    first_cell = (slot.take(rows) - 1).astype(np.intp) * sum(map(math.prod, bundles))
-    counts = times.take(rows).astype(np.int64)
-    sums = np.rint(labels.take(rows) * steps).astype(np.int64) * counts
-    remaining = iter(columns)
-    for sizes in bundles:
-        code = next(remaining)
-        for size in sizes[1:]:
-            code = code * size + next(remaining)
-        yield first_cell + code.take(rows), counts, sums
-        first_cell += math.prod(sizes)
+    if len(rows) < len(slot):
+        *codes, slot, times, labels = (column.take(rows) for column in (*codes, slot, times, labels))
+    widths, counts = _widths(layout, by_code), times.astype(np.int64)
+    first_cell, sums = (slot - 1).astype(np.intp) * sum(widths), np.rint(labels * steps).astype(np.int64) * counts
+    for width, column in zip(widths, codes if by_code else _unbundled(layout, codes)):
+        yield first_cell + column, counts, sums
+        first_cell += width
 
 
 def _by_leaf(trees: Sequence[Tests], starts: np.ndarray, steps: float, block: Block) -> Iterator[Tally]:
-    columns, _, labels = block
+    codes, _, labels = block
     counts, sums = np.ones(len(labels), np.int64), np.rint(labels * steps).astype(np.int64)
-    for start, tests in zip(starts, trees):
-        yield _reached(tests, start + np.arange(len(tests[0])), columns), counts, sums
+    for start, end, tests in zip(starts, starts[1:], trees):
+        yield _reached(tests, np.arange(start, end), codes), counts, sums
 
 
 def _without(trees: Sequence[tuple[Tests, np.ndarray]], block: Block) -> Block:
-    columns, tickets, labels = block
+    codes, tickets, labels = block
     for tests, values in trees:
-        labels = labels - _reached(tests, values, columns)
-    return columns, tickets, labels
+        labels = labels - _reached(tests, values, codes)
+    return codes, tickets, labels
 
 
 def _losses(trees: Sequence[tuple[Tests, np.ndarray]], measure: Callable, block: Block) -> np.ndarray:
@@ -355,15 +410,20 @@ def _totals(size: int, tallies: Iterable[Tally]) -> np.ndarray:
     for cells, *figures in tallies:
         for total, figure in zip(totals, figures):
             # An unpickled array has a type object of its own, for which NumPy would take its slow path.
-            np.add.at(total, cells, figure.view(np.int64))
+            np.add.at(total, cells, figure.astype(np.int64, copy=False).view(np.int64))
     return totals
 
 
 def _merged(size: int, tallies: Iterable[Tally]) -> Iterator[Tally]:
-    """One tally of the cells that any row has reached."""
+    yield _filled(_totals(size, tallies))
+
+
+def _filled(totals: np.ndarray) -> Tally:
+    """A task's result: the cells that any row has reached, in the narrowest types that hold them."""
     # Workers collect garbage after every task, and walking all loaded modules takes longer than a level's work.
     if len(gc.get_objects()) > 20_000:
         gc.freeze()
-    counts, sums = _totals(size, tallies)
-    cells = np.flatnonzero(counts > 0)
-    yield cells.astype(np.min_scalar_type(size)), counts[cells], sums[cells]
+    cells = np.flatnonzero(totals[0] > 0)
+    counts, sums = totals.take(cells, axis=1)
+    narrow = np.min_scalar_type(totals.shape[1]), np.min_scalar_type(counts.max(initial=0))
+    return cells.astype(narrow[0]), counts.astype(narrow[1]), sums
