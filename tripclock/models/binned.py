@@ -10,6 +10,9 @@ leaves that admit it, and just one leaf is in all of them.
 
 A fit is a chain of thousands of short jobs, and building an RDD takes longer than a level's work. All levels
 therefore run the same RDD, whose tasks read the tree so far from a local property of their job.
+
+Caching all blocks anew takes longer than taking a tree off the labels that a level needs. The last few trees
+are therefore *pending*: every aggregate subtracts them on the way, until a new cache is worth its cost.
 """
 
 import gc
@@ -40,13 +43,17 @@ BOOTSTRAP = tuple(1 - sum(1 / math.e / math.factorial(k) for k in range(times))
 _BLOCK_ROWS = 50_000
 _MIN_PARTITION_ROWS = 100_000
 _MAX_PARTITION_ROWS = 4_000_000
-_MAX_LINEAGE = 25
+_MAX_LINEAGE = 50
 _FAN_IN = 16
 _LEVEL_PROPERTY = "tripclock.level"
 
 # Up to this size, bitmaps of the leaves are faster than looking up each row's own test.
 _SMALL_TREE_NODES = 1_500
 
+# Caching blocks anew takes about as long as so many nodes do while pending, plus a fixed time worth so many rows.
+_CACHING_NODES = 128
+_CACHING_ROWS = 400_000
+
 _BUNDLE_CODES = 4_096
 # Rows are tallied by code while a task has a row for so many cells. Wider levels are tallied by bin.
 _MAX_CELLS_PER_ROW = 3
@@ -63,6 +70,8 @@ Bitmaps = tuple[np.ndarray, list[np.ndarray]]
 Steps = tuple[np.ndarray, np.ndarray, np.ndarray, int]
 # A tree as tasks get it: a small one has bitmaps, and a large one steps.
 Tests = tuple[Layout, list[Bitmaps] | None, Steps | None]
+# A tree's tests, and the value of each node.
+Valued = tuple[Tests, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -145,14 +154,14 @@ class BinnedRows:
         self._rows = rows.select(*bins.features, F.hash("trip_id").alias("ticket"), label.alias("label"))
         self._files, self._cached, self._lineage = ExitStack(), [], 0
         self._level_totals: RDD | None = None
-        self._count = 0
+        self._count, self._tasks, self._pending = 0, 0, []
 
     def __enter__(self) -> "BinnedRows":
         self._count, cores = self._rows.count(), self._spark.sparkContext.defaultParallelism
         few = min(math.ceil(self._count / _MIN_PARTITION_ROWS), cores)
         packed = self._rows.mapInArrow(partial(_pack, self.bins.thresholds, self.bins.layout), "arrays array<binary>")
-        dealt = packed.repartition(max(math.ceil(self._count / _MAX_PARTITION_ROWS), few, 2))
-        self._store(dealt.rdd.mapPartitions(partial(_unpack, self.bins.layout)))
+        self._tasks = max(math.ceil(self._count / _MAX_PARTITION_ROWS), few, 2)
+        self._store(packed.repartition(self._tasks).rdd.mapPartitions(partial(_unpack, self.bins.layout)))
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -166,7 +175,7 @@ class BinnedRows:
         """
         slots = np.zeros(len(tree.feature), np.min_scalar_type(len(nodes)))
         slots[nodes] = np.arange(len(nodes)) + 1
-        rows = (tree.cover[nodes].sum() if len(slots) > 1 else self._count) / self._level_totals.getNumPartitions()
+        rows = (tree.cover[nodes].sum() if len(slots) > 1 else self._count) / self._tasks
         by_code = len(nodes) * sum(map(_code_count, self.bins.layout)) <= _MAX_CELLS_PER_ROW * rows
         limits = [round(chance * 2**32) for chance in chances]
         level = self.bins.tests_of(tree, nodes), slots, bool(by_code), limits, seed, self.bins.label_steps
@@ -176,32 +185,44 @@ class BinnedRows:
     def leaf_totals(self, trees: Sequence[Tree]) -> list[np.ndarray]:
         """Per tree, two rows: all rows that end in each node, drawn or not, and the sum of their labels."""
         starts, steps = np.cumsum([0, *(len(tree.feature) for tree in trees)]), self.bins.label_steps
-        tallies = self._cached[-1].flatMap(partial(_by_leaf, list(map(self.bins.tests_of, trees)), starts, steps))
-        totals = self._add_up(tallies.mapPartitions(partial(_merged, starts[-1])), starts[-1])
+        tally = partial(_pickled_once(_tally_leaves), list(map(self.bins.tests_of, trees)), starts, steps)
+        totals = self._add_up(self._blocks().mapPartitions(tally), starts[-1])
         return np.split(totals / [[1], [steps]], starts[1:-1], axis=1)
 
     def loss_curve(self, trees: Sequence[Tree], measure: Callable[[np.ndarray], np.ndarray]) -> list[float]:
         """The mean loss after each tree is taken off the labels. No rows give no curve."""
-        losses = self._cached[-1].map(partial(_losses, self._with_values(trees), measure))
+        losses = self._blocks().map(partial(_losses, self._with_values(trees), measure))
         count, *sums = losses.fold(np.zeros(len(trees) + 1), np.add)
         self._release(keep=1)
         return [float(total / count) for total in sums] if count else []
 
     def subtract(self, trees: Sequence[Tree]) -> None:
         """Take the trees' values off the labels one by one. The next aggregate does the work."""
-        blocks = self._cached[-1].map(partial(_pickled_once(_without), self._with_values(trees)))
-        self._lineage += 1
-        if self._lineage < _MAX_LINEAGE:
-            self._cache(blocks)
+        self._pending, self._lineage = self._pending + self._with_values(trees), self._lineage + 1
+        nodes = sum(max(len(values), _CACHING_NODES) for _, values in self._pending)
+        task_rows = max(self._count / self._tasks, _MIN_PARTITION_ROWS)
+        if self._lineage >= _MAX_LINEAGE:
+            self._store(self._blocks())
+        elif nodes > _CACHING_NODES * (1 + _CACHING_ROWS / task_rows):
+            self._cache(self._blocks())
         else:
-            self._store(blocks)
+            self._plan_levels()
+
+    def _blocks(self) -> RDD:
+        """The blocks without the pending trees."""
+        cached = self._cached[-1]
+        return cached.map(partial(_pickled_once(_without), self._pending)) if self._pending else cached
 
-    def _with_values(self, trees: Sequence[Tree]) -> list[tuple[Tests, np.ndarray]]:
+    def _with_values(self, trees: Sequence[Tree]) -> list[Valued]:
         return [(self.bins.tests_of(tree), tree.value) for tree in trees]
 
     def _cache(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        self._level_totals = blocks.mapPartitions(_pickled_once(_tally_level))
+        self._pending = []
+        self._plan_levels()
+
+    def _plan_levels(self) -> None:
+        self._level_totals = self._cached[-1].mapPartitions(partial(_pickled_once(_tally_level), self._pending))
 
     def _add_up(self, parts: RDD, size: int) -> np.ndarray:
         """Add up the tasks' totals. Those of many tasks are merged by new shuffles, so few are collected."""
@@ -253,14 +274,18 @@ def _at_level(context: SparkContext, level: tuple) -> Iterator[None]:
         context.setLocalProperty(_LEVEL_PROPERTY, None)
 
 
-def _tally_level(blocks: Iterable[Block]) -> Iterator[Tally]:
+def _tally_level(pending: Sequence[Valued], blocks: Iterable[Block]) -> Iterator[Tally]:
     level = pickle.loads(zlib.decompress(b64decode(TaskContext.get().getLocalProperty(_LEVEL_PROPERTY))))
     (layout, _, _), slots, by_code, *_ = level
     nodes, widths = int(slots.max()), _widths(layout, by_code)
-    totals = _totals(nodes * sum(widths), (tally for block in blocks for tally in _by_node(*level, block)))
+    totals = _totals(nodes * sum(widths), (tally for block in blocks for tally in _by_node(pending, *level, block)))
     yield _filled(_by_feature(layout, totals.reshape(2, nodes, -1)).reshape(2, -1) if by_code else totals)
 
 
+def _tally_leaves(trees: Sequence[Tests], starts: np.ndarray, steps: float, blocks: Iterable[Block]) -> Iterator[Tally]:
+    return _merged(starts[-1], (tally for block in blocks for tally in _by_leaf(trees, starts, steps, block)))
+
+
 def _code_count(bundle: dict[int, int]) -> int:
     return math.prod(bundle.values())
 
@@ -365,7 +390,14 @@ def _select(layout: Layout, bitmaps: list[Bitmaps], marks: np.ndarray, codes: li
 
 
 def _by_node(
-    tests: Tests, slots: np.ndarray, by_code: bool, limits: list[int], seed: int, steps: float, block: Block
+    pending: Sequence[Valued],
+    tests: Tests,
+    slots: np.ndarray,
+    by_code: bool,
+    limits: list[int],
+    seed: int,
+    steps: float,
+    block: Block,
 ) -> Iterator[Tally]:
     (layout, bitmaps, _), (codes, tickets, labels) = tests, block
     times = np.ones(len(labels), np.uint8) if limits == [2**32] else _draws(limits, seed, tickets)
@@ -376,6 +408,7 @@ def _by_node(
     rows = np.flatnonzero((slot > 0) & (times > 0))
     if len(rows) < len(slot):
         *codes, slot, times, labels = (column.take(rows) for column in (*codes, slot, times, labels))
+    _, _, labels = _without(pending, (codes, None, labels))
     widths, counts = _widths(layout, by_code), times.astype(np.int64)
     first_cell, sums = (slot - 1).astype(np.intp) * sum(widths), np.rint(labels * steps).astype(np.int64) * counts
     for width, column in zip(widths, codes if by_code else _unbundled(layout, codes)):
@@ -390,14 +423,14 @@ def _by_leaf(trees: Sequence[Tests], starts: np.ndarray, steps: float, block: Bl
         yield _reached(tests, np.arange(start, end), codes), counts, sums
 
 
-def _without(trees: Sequence[tuple[Tests, np.ndarray]], block: Block) -> Block:
+def _without(trees: Sequence[Valued], block: Block) -> Block:
     codes, tickets, labels = block
     for tests, values in trees:
         labels = labels - _reached(tests, values, codes)
     return codes, tickets, labels
 
 
-def _losses(trees: Sequence[tuple[Tests, np.ndarray]], measure: Callable, block: Block) -> np.ndarray:
+def _losses(trees: Sequence[Valued], measure: Callable, block: Block) -> np.ndarray:
     sums = [len(block[-1])]
     for tree in trees:
         block = _without([tree], block)
