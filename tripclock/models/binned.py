@@ -45,6 +45,7 @@ _MIN_PARTITION_ROWS = 100_000
 _MAX_PARTITION_ROWS = 4_000_000
 _MAX_LINEAGE = 50
 _FAN_IN = 16
+_LARGE_ARRAY_BYTES = 30 * 2**20
 _LEVEL_PROPERTY = "tripclock.level"
 
 # Up to this size, bitmaps of the leaves are faster than looking up each row's own test.
@@ -424,6 +425,7 @@ def _by_leaf(trees: Sequence[Tests], starts: np.ndarray, steps: float, block: Bl
 
 
 def _without(trees: Sequence[Valued], block: Block) -> Block:
+    _keep_freed_memory()
     codes, tickets, labels = block
     for tests, values in trees:
         labels = labels - _reached(tests, values, codes)
@@ -438,7 +440,16 @@ def _losses(trees: Sequence[Valued], measure: Callable, block: Block) -> np.ndar
     return np.array(sums)
 
 
+def _keep_freed_memory() -> None:
+    """Spare this process the page faults of getting the memory for each block's arrays from the system anew.
+
+    They take longer than the arithmetic. Once glibc has freed one large array, it keeps twice that much for reuse.
+    """
+    np.empty(_LARGE_ARRAY_BYTES, np.uint8)
+
+
 def _totals(size: int, tallies: Iterable[Tally]) -> np.ndarray:
+    _keep_freed_memory()
     totals = np.zeros((2, size), np.int64)
     for cells, *figures in tallies:
         for total, figure in zip(totals, figures):
