@@ -6,7 +6,8 @@ and labels are added up as integers, so no result depends on how the rows are de
 at a time, and only totals leave them.
 
 A row's leaf is found as in QuickScorer (Lucchese et al., 2015): each of its codes looks up a bitmap of the
-leaves that admit it, and just one leaf is in all of them.
+leaves that admit it, and just one leaf is in all of them. The top of a tree has so few tests that putting each
+to all rows is faster still.
 
 A fit is a chain of thousands of short jobs, and building an RDD takes longer than a level's work. All levels
 therefore run the same RDD, whose tasks read the tree so far from a local property of their job.
@@ -51,6 +52,12 @@ _LEVEL_PROPERTY = "tripclock.level"
 
 # Up to this size, bitmaps of the leaves are faster than looking up each row's own test.
 _SMALL_TREE_NODES = 1_500
+# Up to this size, comparing whole columns is faster than the bitmaps.
+_TINY_TREE_NODES = 31
+
+# A cell's draws and label steps are added up at once, as one complex number. Its real part has the steps without
+# their lowest bits, and its imaginary part those bits, with the draws above them. Up to so many draws, both are exact.
+_LOW_BITS, _DRAWS_SHIFT, _MAX_PAIRED_DRAWS = 9, 31, 2**22 - 1
 
 # Caching blocks anew takes about as long as so many nodes do while pending, plus a fixed time worth so many rows.
 _CACHING_NODES = 128
@@ -73,6 +80,8 @@ Bitmaps = tuple[np.ndarray, list[np.ndarray]]
 Steps = tuple[np.ndarray, np.ndarray, np.ndarray, int]
 # A tree as tasks get it: a small one has bitmaps, and a large one steps.
 Tests = tuple[Layout, list[Bitmaps] | None, Steps | None]
+# A leaf's slot, or else a feature, the last bin that goes left and both sides.
+Branch = int | tuple[int, int, "Branch", "Branch"]
 # A tree's tests, and the value of each node.
 Valued = tuple[Tests, np.ndarray]
 
@@ -123,10 +132,7 @@ class Bins:
 
     def tests_of(self, tree: Tree, leaves: np.ndarray | None = None) -> Tests:
         """The tests of a tree that was grown on these bins. They may serve to find only some of its leaves."""
-        last_left = np.zeros(len(tree.feature), np.uint16)
-        for feature, thresholds in enumerate(self.thresholds):
-            tested = tree.feature == feature
-            last_left[tested] = thresholds.searchsorted(tree.threshold[tested])
+        last_left = self._last_left(tree)
         if len(tree.feature) <= _SMALL_TREE_NODES:
             leaves = np.flatnonzero(tree.feature == LEAF) if leaves is None else leaves
             return self.layout, self._bitmaps(tree, last_left, leaves), None
@@ -134,6 +140,25 @@ class Bins:
         depth = sum(1 for _ in tree.inner_levels())
         return self.layout, None, (tree.feature, last_left, children.T.astype(np.int32), depth)
 
+    def branches_of(self, tree: Tree, slots: np.ndarray) -> Branch:
+        """The tests of a tiny tree, nested, as far as they tell its leaves' slots apart."""
+        last_left = self._last_left(tree)
+
+        def branch(node: int) -> Branch:
+            if tree.feature[node] == LEAF:
+                return int(slots[node])
+            left, right = branch(tree.left[node]), branch(tree.right[node])
+            return left if left == right else (int(tree.feature[node]), int(last_left[node]), left, right)
+
+        return branch(0)
+
+    def _last_left(self, tree: Tree) -> np.ndarray:
+        last_left = np.zeros(len(tree.feature), np.uint16)
+        for feature, thresholds in enumerate(self.thresholds):
+            tested = tree.feature == feature
+            last_left[tested] = thresholds.searchsorted(tree.threshold[tested])
+        return last_left
+
     def _bitmaps(self, tree: Tree, last_left: np.ndarray, leaves: np.ndarray) -> list[Bitmaps]:
         starts = self.starts
         cells, admits = np.arange(starts[-1]), np.ones((len(tree.feature), starts[-1]), np.bool_)
@@ -181,7 +206,9 @@ class BinnedRows:
         rows = (tree.cover[nodes].sum() if len(slots) > 1 else self._count) / self._tasks
         by_code = len(nodes) * sum(map(_code_count, self.bins.layout)) <= _MAX_CELLS_PER_ROW * rows
         limits = [round(chance * 2**32) for chance in chances]
-        level = self.bins.tests_of(tree, nodes), slots, bool(by_code), limits, seed, self.bins.label_steps
+        is_tiny = len(slots) <= _TINY_TREE_NODES
+        route = self.bins.branches_of(tree, slots) if is_tiny else (self.bins.tests_of(tree, nodes), slots)
+        level = self.bins.layout, len(nodes), bool(by_code), self.bins.label_steps, (is_tiny, route, limits, seed)
         with _at_level(self._spark.sparkContext, level):
             return self._add_up(self._level_totals, len(nodes) * self.bins.starts[-1]).reshape(2, len(nodes), -1)
 
@@ -279,11 +306,28 @@ def _at_level(context: SparkContext, level: tuple) -> Iterator[None]:
 
 def _tally_level(pending: Sequence[Valued], blocks: Iterable[Block]) -> Iterator[Tally]:
     send_promptly()
+    _keep_freed_memory()
     level = pickle.loads(zlib.decompress(b64decode(TaskContext.get().getLocalProperty(_LEVEL_PROPERTY))))
-    (layout, _, _), slots, by_code, *_ = level
-    nodes, widths = int(slots.max()), _widths(layout, by_code)
-    totals = _totals(nodes * sum(widths), (tally for block in blocks for tally in _by_node(pending, *level, block)))
-    yield _filled(_by_feature(layout, totals.reshape(2, nodes, -1)).reshape(2, -1) if by_code else totals)
+    layout, nodes, by_code, steps, choice = level
+    widths = _widths(layout, by_code)
+    pairs, draws = np.zeros(nodes * sum(widths), np.complex128), 0
+
+    def so_far() -> Tally:
+        return _unpaired(_by_feature(layout, pairs.reshape(1, nodes, -1)).ravel() if by_code else pairs)
+
+    for block in blocks:
+        (codes, _, labels), slot, times = _chosen(layout, *choice, block)
+        if draws + (more := int(times.sum())) > _MAX_PAIRED_DRAWS:
+            yield so_far()
+            pairs[:], draws = 0, 0
+        draws += more
+        columns = [code.astype(np.intp) for code in codes] if by_code or pending else codes
+        figures = _paired(times, _without(pending, (columns, None, labels))[-1], steps)
+        first_cell, start = (slot - 1).astype(np.intp) * sum(widths) if nodes > 1 else None, 0
+        for width, column in zip(widths, columns if by_code else _unbundled(layout, codes)):
+            np.add.at(pairs[start:], column if first_cell is None else first_cell + column, figures)
+            start += width
+    yield so_far()
 
 
 def _tally_leaves(trees: Sequence[Tests], starts: np.ndarray, steps: float, blocks: Iterable[Block]) -> Iterator[Tally]:
@@ -309,7 +353,7 @@ def _types(layout: Layout) -> list:
 def _pack(
     thresholds: Sequence[np.ndarray], layout: Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(row, _BLOCK_ROWS) for whole in batches for row in range(0, len(whole), _BLOCK_ROWS)):
         matrix = as_matrix(batch.columns)
         if np.isnan(matrix).any():
             raise ValueError("trees cannot be fitted on a feature or label that is null or NaN")
@@ -349,7 +393,7 @@ def _unbundled(layout: Layout, codes: Sequence[np.ndarray]) -> list[np.ndarray]:
 
 
 def _by_feature(layout: Layout, by_code: np.ndarray) -> np.ndarray:
-    """Totals by bin, from totals by code. Both are 2 by nodes by cells."""
+    """Totals by bin, from totals by code. Both are figures by nodes by cells."""
     by_bin = {}
     for bundle, cells in zip(layout, np.split(by_code, np.cumsum(_widths(layout, True)), axis=2)):
         for feature, size in bundle.items():
@@ -362,7 +406,8 @@ def _draws(limits: Sequence[int], seed: int, tickets: np.ndarray) -> np.ndarray:
     """How often each row is drawn. Ticket and seed are mixed by the last steps of MurmurHash3."""
     mixed, times = tickets ^ np.uint32(seed), np.zeros(len(tickets), np.uint8)
     for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
-        mixed = (mixed ^ (mixed >> shift)) * np.uint32(factor)
+        mixed ^= mixed >> shift
+        mixed *= np.uint32(factor)
     for limit in limits:
         times += (mixed < limit).view(np.uint8)
     return times
@@ -394,50 +439,87 @@ def _select(layout: Layout, bitmaps: list[Bitmaps], marks: np.ndarray, codes: li
     return reduce(np.add, found)
 
 
-def _by_node(
-    pending: Sequence[Valued],
-    tests: Tests,
-    slots: np.ndarray,
-    by_code: bool,
-    limits: list[int],
-    seed: int,
-    steps: float,
-    block: Block,
-) -> Iterator[Tally]:
-    (layout, bitmaps, _), (codes, tickets, labels) = tests, block
-    times = np.ones(len(labels), np.uint8) if limits == [2**32] else _draws(limits, seed, tickets)
-    if not bitmaps:
-        drawn = np.flatnonzero(times > 0)
-        *codes, times, labels = (column.take(drawn) for column in (*codes, times, labels))
-    slot = _reached(tests, slots, codes) if len(slots) > 1 else np.ones_like(times)
-    rows = np.flatnonzero((slot > 0) & (times > 0))
-    if len(rows) < len(slot):
-        *codes, slot, times, labels = (column.take(rows) for column in (*codes, slot, times, labels))
-    _, _, labels = _without(pending, (codes, None, labels))
-    widths, counts = _widths(layout, by_code), times.astype(np.int64)
-    first_cell, sums = (slot - 1).astype(np.intp) * sum(widths), np.rint(labels * steps).astype(np.int64) * counts
-    for width, column in zip(widths, codes if by_code else _unbundled(layout, codes)):
-        yield first_cell + column, counts, sums
-        first_cell += width
+def _compared(layout: Layout, branch: Branch, codes: list[np.ndarray], bins: dict[int, np.ndarray]) -> np.ndarray:
+    """Put a branch's tests to every row, and pick between its sides' slots bytewise. ``bins`` keeps tested columns."""
+    if isinstance(branch, int):
+        return np.uint8(branch)
+    feature, last_left, *sides = branch
+    if feature not in bins:
+        ((bundle, code),) = [(bundle, code) for bundle, code in zip(layout, codes) if feature in bundle]
+        digits = code // math.prod(list(bundle.values())[: list(bundle).index(feature)])
+        bins[feature] = digits - digits // bundle[feature] * bundle[feature]
+    left, right = (_compared(layout, side, codes, bins) for side in sides)
+    return left ^ ((bins[feature] > last_left).view(np.uint8) * (left ^ right))
+
+
+def _chosen(
+    layout: Layout, is_tiny: bool, route: Branch | tuple[Tests, np.ndarray], limits: list[int], seed: int, block: Block
+) -> tuple[Block, np.ndarray | None, np.ndarray]:
+    """The drawn rows in a level's leaves, their slots unless they are all at the root, and how often each is drawn."""
+    codes, tickets, labels = block
+    rows = slot = times = None
+
+    def at(column: np.ndarray | None, places: np.ndarray | None) -> np.ndarray | None:
+        return column if column is None or places is None else column.take(places)
+
+    def narrow(kept: np.ndarray) -> tuple:
+        places = np.flatnonzero(kept)
+        return places if rows is None else rows.take(places), at(slot, places), at(times, places)
+
+    # Walking a large tree is dearer than a draw, and a draw is dearer than the other ways to a leaf.
+    is_walked, is_drawn = not is_tiny and not route[0][1], limits != [2**32]
+    if is_walked and is_drawn:
+        times = _draws(limits, seed, tickets)
+        rows, slot, times = narrow(times > 0)
+    if not isinstance(route, int):
+        slot = _compared(layout, route, codes, {}) if is_tiny else _reached(*route, [at(code, rows) for code in codes])
+        rows, slot, times = narrow(slot > 0)
+    if is_drawn and not is_walked:
+        times = _draws(limits, seed, at(tickets, rows))
+        rows, slot, times = narrow(times > 0)
+    labels = at(labels, rows)
+    times = np.ones(len(labels), np.uint8) if times is None else times
+    return ([at(code, rows) for code in codes], None, labels), slot, times
+
+
+def _paired(times: np.ndarray, labels: np.ndarray, steps: float) -> np.ndarray:
+    """Each row's draws and label steps as one complex number."""
+    pairs, sums, draws = np.empty(len(labels), np.complex128), np.rint(labels * steps).astype(np.int64), np.int64(1)
+    if times.max(initial=1) > 1:
+        draws = times.astype(np.int64)
+        sums *= draws
+    low = sums & (2**_LOW_BITS - 1)
+    pairs.real, pairs.imag = sums - low, low + (draws << _DRAWS_SHIFT)
+    return pairs
+
+
+def _unpaired(pairs: np.ndarray) -> Tally:
+    """The draws and the label steps of the cells that any row has reached."""
+    cells = np.flatnonzero(pairs.imag > 0)
+    filled = pairs.take(cells)
+    high, rest = filled.real.astype(np.int64), filled.imag.astype(np.int64)
+    return _narrowed(len(pairs), cells, rest >> _DRAWS_SHIFT, high + (rest & (2**_DRAWS_SHIFT - 1)))
 
 
 def _by_leaf(trees: Sequence[Tests], starts: np.ndarray, steps: float, block: Block) -> Iterator[Tally]:
     codes, _, labels = block
+    indices = [code.astype(np.intp) for code in codes]
     counts, sums = np.ones(len(labels), np.int64), np.rint(labels * steps).astype(np.int64)
     for start, end, tests in zip(starts, starts[1:], trees):
-        yield _reached(tests, np.arange(start, end), codes), counts, sums
+        yield _reached(tests, np.arange(start, end), indices if tests[1] else codes), counts, sums
 
 
 def _without(trees: Sequence[Valued], block: Block) -> Block:
     _keep_freed_memory()
     codes, tickets, labels = block
+    indices = [code.astype(np.intp, copy=False) for code in codes] if len(trees) > 1 else codes
     for tests, values in trees:
-        labels = labels - _reached(tests, values, codes)
+        labels = labels - _reached(tests, values, indices if tests[1] else codes)
     return codes, tickets, labels
 
 
 def _losses(trees: Sequence[Valued], measure: Callable, block: Block) -> np.ndarray:
-    sums = [len(block[-1])]
+    block, sums = ([code.astype(np.intp) for code in block[0]], *block[1:]), [len(block[-1])]
     for tree in trees:
         block = _without([tree], block)
         sums.append(measure(block[-1]).sum())
@@ -463,15 +545,14 @@ def _totals(size: int, tallies: Iterable[Tally]) -> np.ndarray:
 
 
 def _merged(size: int, tallies: Iterable[Tally]) -> Iterator[Tally]:
-    yield _filled(_totals(size, tallies))
+    totals = _totals(size, tallies)
+    cells = np.flatnonzero(totals[0] > 0)
+    yield _narrowed(size, cells, *totals.take(cells, axis=1))
 
 
-def _filled(totals: np.ndarray) -> Tally:
-    """A task's result: the cells that any row has reached, in the narrowest types that hold them."""
+def _narrowed(size: int, cells: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> Tally:
+    """A task's result, in the narrowest types that hold it."""
     # Workers collect garbage after every task, and walking all loaded modules takes longer than a level's work.
     if len(gc.get_objects()) > 20_000:
         gc.freeze()
-    cells = np.flatnonzero(totals[0] > 0)
-    counts, sums = totals.take(cells, axis=1)
-    narrow = np.min_scalar_type(totals.shape[1]), np.min_scalar_type(counts.max(initial=0))
-    return cells.astype(narrow[0]), counts.astype(narrow[1]), sums
+    return cells.astype(np.min_scalar_type(size)), counts.astype(np.min_scalar_type(counts.max(initial=0))), sums
